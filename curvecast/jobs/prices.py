@@ -79,12 +79,15 @@ class PriceTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, BAR_KEY)
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return self._table.read()
 
     def start_from(self, bars: DataFrame) -> None:
         """Write the bars of the price files, unless the table exists already."""
-        if not self._table.exists():
+        if not self.exists():
             self._table.upsert(bars.selectExpr(*self._COLUMNS, "bigint(NULL) AS bar_id", "'file' AS origin"))
 
     def merge(self, feed: DataFrame) -> None:

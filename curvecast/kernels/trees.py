@@ -13,6 +13,9 @@ from curvecast.kernels.batches import without_float_warnings
 # Means that differ by less than this share of the largest label differ by rounding alone.
 _NOISE = 1e-12
 
+# Gains within this share of each other are a tie, which the lowest cut wins.
+_TIE = 1e-9
+
 
 class Sample(NamedTuple):
     """Training data sorted by x. An entry stands for ``count`` examples with these label statistics."""
@@ -92,7 +95,7 @@ def _grow(histogram: Histogram, count: np.ndarray, total: np.ndarray, depth: int
         gap = abs(sum_left / n_left - sum_right / n_right)
         splits = (n_left > 0) & (n_right > 0) & (gap > histogram.noise)
         gain = np.where(splits, gap * gap * n_left * n_right / (n_left + n_right), 0.0)
-        best = splits & (gain == _per_leaf(np.maximum, gain, starts))
+        best = splits & (gain >= (1 - _TIE) * _per_leaf(np.maximum, gain, starts))
         starts = starts | (bin_no == _per_leaf(np.minimum, np.where(best, bin_no, len(bin_no)), starts))
     means = _per_leaf(np.add, total, starts) / np.maximum(_per_leaf(np.add, count, starts), 1)
     return Steps(histogram.cuts, starts, means)

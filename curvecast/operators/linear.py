@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curvecast.functions.arrays import dot, minus, plus, sum_of_squares, times
 from curvecast.functions.regression import line_weight, rmse
 from curvecast.kernels.fits import descend
-from curvecast.operators.examples import features_at, forecast_rows, with_examples
+from curvecast.operators.examples import features_at, forecast_rows, labels_at, with_examples
 from curvecast.settings import NEXT_SESSION, DescentSettings, ForecastSettings
 
 # Two features count as one if their squared cosine is within this of 1.
@@ -60,6 +60,28 @@ def descent_report(examples: DataFrame, settings: DescentSettings = DescentSetti
     return fitted.select("ticker", "fit.*", "exact_weight")
 
 
+def compare_with_legacy(series: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Each ticker's errors over the bars that both alignments score.
+
+    ``reported_rmse`` is what legacy documents show, and ``truth_rmse`` how far their true prices are from the
+    real ones. ``legacy_rmse`` holds the legacy predictions against the real prices, and ``honest_rmse`` those
+    that do not see their own day. The legacy line's errors are null where its descent diverges.
+    """
+    legacy = ForecastSettings.as_written(settings.train_len, settings.score_len)
+    honest_weight = line_weight(features_at(settings.train_span, settings), labels_at(settings.train_span))
+    return (
+        with_weight(with_examples(series, legacy), legacy)
+        .withColumns({"real": labels_at(legacy.score_span), "predictions": times("score_x", "weight")})
+        .select(
+            "ticker",
+            rmse("predictions", "score_y").alias("reported_rmse"),
+            rmse("score_y", "real").alias("truth_rmse"),
+            rmse("predictions", "real").alias("legacy_rmse"),
+            rmse(times(features_at(legacy.score_span, settings), honest_weight), "real").alias("honest_rmse"),
+        )
+    )
+
+
 def linear_forecast(examples: DataFrame) -> DataFrame:
     """The exact line's forecast of every bar in the scoring period."""
     return forecast_rows(examples.withColumn("predictions", times("score_x", exact_weight())))

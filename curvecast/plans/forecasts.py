@@ -71,6 +71,17 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return example_rows(feed_series(feed(spark, data_dir), ForecastSettings().needs), features=["open", "close"])
 
 
+def training_examples_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both periods under the legacy alignment, which shows the label's own close leaking into its feature."""
+    settings = ForecastSettings.as_written()
+    return example_rows(feed_series(feed(spark, data_dir), settings.needs), settings)
+
+
+def forecast_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each ticker's legacy documents are off, and how their errors compare with an honest forecast's."""
+    return linear.compare_with_legacy(feed_series(feed(spark, data_dir), ForecastSettings().needs))
+
+
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's least-squares line through the origin, with its training and test error."""
     return linear.line_report(_examples(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curvecast.jobs import prices as jobs
 from curvecast.operators import quality
-from curvecast.operators.price_files import check_lines, file_bars
+from curvecast.operators.price_files import check_lines, file_bars, unloaded_lines
 from curvecast.plans.inputs import feed, listed, price_lines
-from curvecast.session import scratch_folder
+from curvecast.session import checkpoint, scratch_folder
 from curvecast.sources.tables import table
 
 
@@ -21,6 +21,12 @@ def ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_folder(spark, folder, out).prices.drop("line_no")
 
 
+def quarantined_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that loading would refuse, with its text and the reason, for the files' supplier to mend."""
+    checked = checkpoint(check_lines(price_lines(spark, data_dir)))
+    return unloaded_lines(checked, file_bars(checked))
+
+
 def merge_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a price table from the files and merge the feed, with its corrections and repeats, into it."""
     prices = jobs.PriceTable(spark, scratch_folder(spark, "prices"))

@@ -64,6 +64,11 @@ def similarity_report(spark: SparkSession, data_dir: str, target: str = DEFAULT_
     return compare_with_target(curves(spark, data_dir), target)
 
 
+def recommend_from_feed(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """From the feed's current bars, the six tickers that moved most like the target, nearest in price first."""
+    return recommend.recommend_from_report(similarity_report(spark, data_dir, target))
+
+
 def recommend_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched ticker's six closest tickers under each of the four curve measures."""
     return recommend.shortlists_by_metric(curves(spark, data_dir), targets=_watched(spark, data_dir))

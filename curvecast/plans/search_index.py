@@ -7,6 +7,7 @@ from curvecast.jobs import index as jobs
 from curvecast.operators import documents
 from curvecast.operators.examples import feed_examples
 from curvecast.operators.linear import linear_forecast
+from curvecast.operators.models import best_forecast, with_models
 from curvecast.operators.versions import DOCUMENT_KEY, current_bars
 from curvecast.plans.inputs import feed, published
 from curvecast.session import scratch_folder
@@ -15,6 +16,12 @@ from curvecast.sources.files import read_bulk_files
 from curvecast.sources.tables import table
 
 
+def forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed ticker's forecast by its best model, as the actions that a search client takes in bulk."""
+    forecast = best_forecast(with_models(feed_examples(feed(spark, data_dir))))
+    return documents.as_actions(documents.as_documents(forecast))
+
+
 def upsert_forecast_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish fresh linear forecasts over the existing index, and show what was inserted, replaced and kept."""
     index = jobs.restore_index(table(spark, data_dir, "index_writes"), scratch_folder(spark, "index"))

@@ -19,6 +19,10 @@ def _used_by(name: str) -> list[str]:
     return list(dict.fromkeys(needed for used in direct for needed in [*_used_by(used), used]))
 
 
+def is_stated(name: str) -> bool:
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The self-contained SQL of the file ``<name>.sql``."""
     parts = ",\n".join(f"{part} AS (\n{_read(part)})" for part in [*_used_by(name), name])

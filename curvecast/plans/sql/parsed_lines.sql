@@ -12,7 +12,7 @@ WITH fields AS (
         ) AS prices
     FROM price_lines
 )
-SELECT file_name, line_no, date_text,
+SELECT file_name, line_no, line_text, date_text,
     CASE WHEN file_name LIKE '%.csv' THEN left(file_name, length(file_name) - 4) END AS ticker,
     trim(line_text, ' ') = '' AS blank,
     CASE

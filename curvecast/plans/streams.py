@@ -1,4 +1,7 @@
-"""The streaming jobs, run over all that a data folder holds so far."""
+"""The streaming jobs, run over all that a data folder holds so far.
+
+Given the ``out`` folder of an earlier run, each resumes there and reads only the files that are new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,62 +20,64 @@ from curvecast.streaming.index import ForecastErrors, IndexUpserts
 from curvecast.streaming.requests import RequestAnswers, RequestCounts
 
 
-def stream_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load price lines as they land, quarantine bad ones and keep a status row per ticker."""
-    job = PriceFileLoader(spark, scratch_folder(spark, "price-lines"))
+    job = PriceFileLoader(spark, out or scratch_folder(spark, "price-lines"))
     return job.catch_up(stream(spark, data_dir, "price_lines"))
 
 
-def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_bars(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep a table of current bars under running versions, corrections and repeats."""
-    job = CurrentBars(spark, scratch_folder(spark, "current-bars"))
+    job = CurrentBars(spark, out or scratch_folder(spark, "current-bars"))
     return job.catch_up(stream(spark, data_dir, "price_bars"))
 
 
-def stream_return_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_return_profiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every ticker's return curve current as bars arrive."""
-    job = ReturnProfiles(spark, scratch_folder(spark, "profiles"))
+    job = ReturnProfiles(spark, out or scratch_folder(spark, "profiles"))
     return job.catch_up(stream(spark, data_dir, "price_bars"))
 
 
-def stream_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_next_forecast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every ticker's linear forecast of the coming session current as bars arrive."""
-    job = NextForecasts(spark, scratch_folder(spark, "next-forecasts"))
+    job = NextForecasts(spark, out or scratch_folder(spark, "next-forecasts"))
     return job.catch_up(stream(spark, data_dir, "price_bars"))
 
 
-def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_scoring(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score every arriving bar version with the line fitted beforehand on its ticker's price file."""
     series = usable(screened_files(price_lines(spark, data_dir), ForecastSettings().needs))
-    job = BarScorer(spark, scratch_folder(spark, "scoring"), with_weight(with_examples(series)))
+    job = BarScorer(spark, out or scratch_folder(spark, "scoring"), with_weight(with_examples(series)))
     return job.catch_up(stream(spark, data_dir, "price_bars"))
 
 
-def stream_target_recommendations(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def stream_target_recommendations(
+    spark: SparkSession, data_dir: str, out: str | None = None, target: str = DEFAULT_TARGET
+) -> DataFrame:
     """Keep the target's six recommendations current while all tickers' bars arrive."""
-    job = TargetRecommendations(spark, scratch_folder(spark, "target"), target)
+    job = TargetRecommendations(spark, out or scratch_folder(spark, "target"), target)
     return job.catch_up(stream(spark, data_dir, "price_bars"))
 
 
-def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_answers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Answer requests as they arrive, once each, from the stored bars."""
-    job = RequestAnswers(spark, scratch_folder(spark, "answers"), curves(spark, data_dir))
+    job = RequestAnswers(spark, out or scratch_folder(spark, "answers"), curves(spark, data_dir))
     return job.catch_up(stream(spark, data_dir, "rec_requests"))
 
 
-def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count requests per hour and symbol as they arrive, apart from those that must be refused."""
-    job = RequestCounts(spark, scratch_folder(spark, "request-counts"), listed(spark, data_dir))
+    job = RequestCounts(spark, out or scratch_folder(spark, "request-counts"), listed(spark, data_dir))
     return job.catch_up(stream(spark, data_dir, "rec_requests"))
 
 
-def stream_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply a stream of document writes to a stored index, the latest write of a key winning."""
-    job = IndexUpserts(spark, scratch_folder(spark, "index"))
+    job = IndexUpserts(spark, out or scratch_folder(spark, "index"))
     return job.catch_up(stream(spark, data_dir, "index_writes"))
 
 
-def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Track each ticker's published forecast error while documents and corrected bars both arrive."""
-    job = ForecastErrors(spark, scratch_folder(spark, "forecast-errors"))
+    job = ForecastErrors(spark, out or scratch_folder(spark, "forecast-errors"))
     return job.catch_up(job.interleave(stream(spark, data_dir, "index_writes"), stream(spark, data_dir, "price_bars")))

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from curvecast.sources.tables import SCHEMAS
@@ -49,3 +50,14 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
     for got, wanted in pairs:
         assert same(got, wanted, tolerance), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)
+
+
+def grouped(rows: list[dict], key: str, order: str | None = None) -> dict[object, list[dict]]:
+    groups = {}
+    for row in sorted(rows, key=lambda row: row[order]) if order else rows:
+        groups.setdefault(row[key], []).append(row)
+    return groups
+
+
+def column(rows: list[dict], name: str) -> np.ndarray:
+    return np.array([row[name] for row in rows])
