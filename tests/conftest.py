@@ -1,3 +1,4 @@
+import contextlib
 import functools
 import os
 
@@ -5,6 +6,7 @@ import pytest
 
 from curvecast.plans.catalog import ANALYSES
 from curvecast.session import build_session
+from curvecast.sinks.tables import Output
 from tests.compare import rows_of
 from tests.market import write_quirky_market
 
@@ -65,3 +67,23 @@ def configured(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which a job is cut off just before it would commit to the output with the given name."""
+
+    @contextlib.contextmanager
+    def before_commit_to(name: str):
+        commit = Output._commit
+
+        def commit_or_stop(output, **changes):
+            if output.path.endswith(f"/{name}"):
+                raise RuntimeError("stopped for the test")
+            commit(output, **changes)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Output, "_commit", commit_or_stop)
+            yield
+
+    return before_commit_to
