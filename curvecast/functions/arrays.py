@@ -71,6 +71,6 @@ def starts_complete(values: ColumnOrName, length: Column | int) -> Column:
     return F.size(F.array_compact(F.slice(values, 1, length))) == length
 
 
-def digest(values: ColumnOrName) -> Column:
-    """A short key that numerically equal arrays share. Adding 0 turns -0.0 into 0.0."""
-    return F.sha2(F.transform(values, lambda value: value + 0.0).cast("string"), 256)
+def digest(*arrays: ColumnOrName) -> Column:
+    """A 128-bit key that numerically equal arrays without nulls share, to be shuffled in their place."""
+    return F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(seed), *arrays)) for seed in (1, 2)])

@@ -37,6 +37,15 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator == 0, 0.0).otherwise(F.try_divide(numerator, denominator))
 
 
+def evaluated_once(*columns: ColumnOrName) -> Column:
+    """Select the named columns such that filters on them stay behind them.
+
+    Spark pushes a filter below a projection by copying its expressions, however costly those are. It does
+    not do so with a generator, which is why this one generates a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def utc_instant(instant: datetime) -> Column:
     """A timestamp without zone, to compare with the tables' own. A naive ``instant`` is taken as UTC."""
     naive = instant.astimezone(UTC).replace(tzinfo=None) if instant.tzinfo else instant

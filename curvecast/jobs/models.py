@@ -10,7 +10,7 @@ from curvecast.functions.values import utc_instant
 from curvecast.operators.examples import with_examples
 from curvecast.operators.linear import with_weight
 from curvecast.operators.models import model_rows, with_models
-from curvecast.operators.series import skipped, usable
+from curvecast.operators.series import SERIES_ARRAYS, skipped, usable
 from curvecast.settings import ForecastSettings
 from curvecast.sinks.recent_bars import RecentBars
 from curvecast.sinks.tables import KeyedTable, Table
@@ -58,8 +58,7 @@ class LineStore:
         return self.read()
 
     def _merge(self, touched: DataFrame, mark: str | None) -> None:
-        window = F.concat(F.col("dates").cast("string"), digest("opens"), digest("closes"))
-        changed = touched.withColumn("fingerprint", F.when(F.col("fault").isNull(), F.sha2(window, 256)))
+        changed = touched.withColumn("fingerprint", F.when(F.col("fault").isNull(), digest(*SERIES_ARRAYS)))
         if self._lines.exists():
             fitted_on = self.read().select("ticker", F.col("fingerprint").alias("fitted_on"))
             changed = changed.join(fitted_on, "ticker", "left").where("fingerprint IS DISTINCT FROM fitted_on")

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvecast.functions.text import PRICE_FILE_SUFFIX, csv_line
@@ -68,39 +68,44 @@ def ingest_folder(spark: SparkSession, folder: str, out: str) -> Ingestion:
     return Ingestion(prices, Table(spark, f"{out}/quarantine").replace(unloaded_lines(checked, prices)))
 
 
-class PriceTable:
-    """Daily opens and closes that start from the price files and then follow the feed.
+def _feed_over_files(rows: DataFrame) -> DataFrame:
+    """Per bar, the prices with the highest ``bar_id``, or the file's if the feed has none."""
 
-    ``origin`` tells whether a bar is from a ``file``, was ``replaced`` by the feed or ``inserted`` by it.
-    """
+    def in_force(price: str) -> Column:
+        return F.when(F.max("bar_id").isNull(), F.max(price)).otherwise(F.max_by(price, "bar_id")).alias(price)
+
+    return rows.groupBy(*BAR_KEY).agg(
+        in_force("open_price"),
+        in_force("close_price"),
+        F.max("bar_id").alias("bar_id"),
+        F.bool_or("in_files").alias("in_files"),
+    )
+
+
+class PriceTable:
+    """Daily opens and closes that start from the price files and then follow the feed."""
 
     _COLUMNS = (*BAR_KEY, "open_price", "close_price")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, BAR_KEY)
+        self._table = Table(spark, path, _feed_over_files)
 
     def exists(self) -> bool:
         return self._table.exists()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """All bars. ``origin`` tells whether one is from a ``file``, or ``replaced`` or ``inserted`` by the feed."""
+        origin = F.when(F.col("bar_id").isNull(), "file").when(F.col("in_files"), "replaced").otherwise("inserted")
+        return self._table.read().select(*self._COLUMNS, "bar_id", origin.alias("origin"))
 
     def start_from(self, bars: DataFrame) -> None:
         """Write the bars of the price files, unless the table exists already."""
         if not self.exists():
-            self._table.upsert(bars.selectExpr(*self._COLUMNS, "bigint(NULL) AS bar_id", "'file' AS origin"))
+            self._table.add(bars.selectExpr(*self._COLUMNS, "bigint(NULL) AS bar_id", "true AS in_files"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Write the feed's bars that are newer than the stored ones. Pieces may come in any order, or twice."""
-        first_day, last_day = feed.agg(F.min("trade_date"), F.max("trade_date")).first()
-        stored = self.read().where(F.col("trade_date").between(first_day, last_day))
-        origin = F.when(F.col("origin").isin("file", "replaced"), "replaced").otherwise("inserted")
-        self._table.upsert(
-            current_bars(feed)
-            .join(stored.selectExpr(*BAR_KEY, "bar_id AS stored_id", "origin"), BAR_KEY, "left")
-            .where("stored_id IS NULL OR bar_id > stored_id")
-            .select(*self._COLUMNS, "bar_id", origin.alias("origin"))
-        )
+        """Upsert feed rows at the cost of their own size. Pieces may come in any order, or twice."""
+        self._table.add(current_bars(feed).selectExpr(*self._COLUMNS, "bar_id", "false AS in_files"))
 
 
 def write_price_files(feed: DataFrame, out: str) -> str:

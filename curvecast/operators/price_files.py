@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvecast.functions.text import PRICE_FILE_SUFFIX, parse_date, parse_decimal, ticker_of
-from curvecast.functions.values import is_finite
+from curvecast.functions.values import evaluated_once, is_finite
 from curvecast.operators.series import fault, fault_named, screened_series
 from curvecast.operators.versions import BAR_KEY
 from curvecast.settings import BarNeeds
@@ -95,7 +95,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise("good")
     )
     return parse_lines(_in_price_files(lines)).select(
-        *lines.columns, *BAR_KEY, "open_price", "close_price", verdict.alias("verdict")
+        *lines.columns, "ticker", evaluated_once("trade_date", "open_price", "close_price", verdict.alias("verdict"))
     )
 
 

@@ -190,28 +190,32 @@ def suspicious_bars(feed: DataFrame) -> DataFrame:
 
 
 def revisions(feed: DataFrame) -> DataFrame:
-    """The bars that were revised or came late: how often their close changed and when they settled."""
-    versions = feed.select(*BAR_KEY, "bar_id", finite_or_null("close_price").alias("close"), "received_at").distinct()
-    is_revision = F.col("previous").isNotNull()
-    days_late = F.datediff(F.to_date("received_at"), "trade_date")
+    """The bars that were revised or came late: how often their close changed and when they settled.
 
-    def first(name: str) -> Column:
-        return F.min_by(F.when(is_revision, F.col("previous")[name]).otherwise(F.col(name)), "bar_id")
-
-    return (
-        with_previous(versions, BAR_KEY, ["bar_id"], ["close", "received_at"])
-        # A revision carries the version before it, so punctual first versions can go before the last shuffle.
-        .where(is_revision | (days_late > 0))
-        .groupBy(*BAR_KEY)
+    An aggregate finds those few bars, so that only their versions have to be put in order.
+    """
+    versions = feed.select(*BAR_KEY, "bar_id", finite_or_null("close_price").alias("close"), "received_at")
+    first_received, last_received = F.min_by("received_at", "bar_id"), F.max_by("received_at", "bar_id")
+    notable = checkpoint(
+        versions.groupBy(*BAR_KEY)
         .agg(
-            (F.count_if(is_revision) + 1).alias("n_versions"),
-            F.count_if(is_revision & ~F.col("close").eqNullSafe(F.col("previous.close"))).alias("n_close_changes"),
-            first("close").alias("first_close"),
+            (F.min("bar_id") < F.max("bar_id")).alias("is_revised"),
+            F.min_by("close", "bar_id").alias("first_close"),
             F.max_by("close", "bar_id").alias("last_close"),
-            (F.max_by("received_at", "bar_id") - first("received_at")).cast("bigint").alias("settle_seconds"),
-            F.max_by(days_late, "bar_id").alias("days_late"),
+            (last_received - first_received).cast("bigint").alias("settle_seconds"),
+            F.datediff(F.to_date(last_received), "trade_date").alias("days_late"),
         )
+        .where("is_revised OR days_late > 0")
+    )
+    revised = Lookup(notable.where("is_revised").select(*BAR_KEY), *BAR_KEY)
+    their_versions = revised.attach_to(versions.drop("received_at"), "bar_id", "inner").distinct()
+    changed = F.col("previous").isNotNull() & ~F.col("close").eqNullSafe(F.col("previous.close"))
+    counts = (
+        with_previous(their_versions, BAR_KEY, ["bar_id"], ["close"])
+        .groupBy(*BAR_KEY)
+        .agg(F.count("*").alias("n_versions"), F.count_if(changed).alias("n_close_changes"))
     )
+    return counts.join(notable.drop("is_revised"), BAR_KEY, "right").fillna({"n_versions": 1, "n_close_changes": 0})
 
 
 def identical_series(feed: DataFrame, bars: int = 91) -> DataFrame:
@@ -220,5 +224,5 @@ def identical_series(feed: DataFrame, bars: int = 91) -> DataFrame:
     series = feed_series(feed, BarNeeds(last=bars, opens=False))
     members = checkpoint(series.select("ticker", digest("closes").alias("shape"), is_flat.alias("is_flat")))
     groups = members.groupBy("shape").agg(F.min("ticker").alias("group_ticker"), F.count("*").alias("group_size"))
-    grouped = Lookup(checkpoint(groups.where("group_size > 1")), "shape").attach_to(members, "ticker")
-    return grouped.select("ticker", "group_ticker", "group_size", "is_flat").dropna()
+    grouped = Lookup(checkpoint(groups.where("group_size > 1")), "shape").attach_to(members, "ticker", "inner")
+    return grouped.select("ticker", "group_ticker", "group_size", "is_flat")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import centred, collect_in_order, times
 from curvecast.functions.curves import has_curve, scaled_curve
+from curvecast.functions.values import finite_or_null
 from curvecast.operators.curves import with_curve
 from curvecast.operators.linear import next_session_line
 from curvecast.operators.peers import nearest_peers, search_pool
-from curvecast.operators.series import SERIES_ARRAYS, newest_bars
+from curvecast.operators.series import SERIES_ARRAYS, feed_series, newest_bars
 from curvecast.operators.skew import Lookup
 from curvecast.session import checkpoint
 from curvecast.settings import PRICE_GAP_DECIMALS, ForecastSettings, RecommendSettings
@@ -157,10 +158,11 @@ def shortlists_by_metric(
 
 
 def recommend_with_outlook(
-    curves: DataFrame, settings: RecommendSettings = RecommendSettings(), targets: DataFrame | None = None
+    feed: DataFrame, settings: RecommendSettings = RecommendSettings(), targets: DataFrame | None = None
 ) -> DataFrame:
     """Recommendations with each peer's ``last_close`` and its line's ``next_price`` for the coming session."""
-    pool = search_pool(curves, settings.shortlist, targets, keep=SERIES_ARRAYS)
+    series = feed_series(feed, settings.needs, opens=finite_or_null("open_price"))
+    pool = search_pool(with_curve(series, settings.window), settings.shortlist, targets, keep=SERIES_ARRAYS)
     lines = next_session_line(pool, ForecastSettings(train_len=settings.window, score_len=0))
     outlook = Lookup(lines.select("ticker", "last_close", "next_price"), "ticker")
     recommendations = order_by_price(nearest_peers(pool), settings.limit).drop("space")

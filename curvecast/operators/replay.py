@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import collect_in_order
 from curvecast.functions.curves import has_curve, rounded_distance, squared_distance
-from curvecast.functions.values import finite_or_null
+from curvecast.functions.values import evaluated_once, finite_or_null
 from curvecast.kernels.distances import sliding_curves
 from curvecast.operators.curves import feed_curves, with_curve
 from curvecast.operators.peers import nearest_peers, search_pool
@@ -151,9 +151,8 @@ def curves_known_on(feed: DataFrame, days: list[date], window: int = 90) -> Data
     )
     day = F.col("space")
     in_force = F.filter("versions", lambda v: (v["since"] <= day) & (day < v["until"]))
-    # Generating the array keeps the filter on it from being pushed down, which would evaluate it again.
-    closes = F.explode(F.array(F.slice(in_force["close"], 1, window + 1)))
-    series = versions.withColumn("space", F.explode(F.lit(days).cast("array<date>"))).withColumn("closes", closes)
+    closes = evaluated_once(F.slice(in_force["close"], 1, window + 1).alias("closes"))
+    series = versions.withColumn("space", F.explode(F.lit(days).cast("array<date>"))).select("space", "ticker", closes)
     return with_curve(series.where(has_curve("closes", window)), window)
 
 

@@ -1,8 +1,8 @@
 """Number each ticker's bars, check that the newest are usable and pack those into one row per ticker.
 
-A *series* has the columns ``ticker``, ``dates``, ``opens`` and ``closes``. The arrays run newest first, so
-element r, counted from 1, belongs to recency r. A price that is not finite is null. Everything that is
-computed from a series afterwards needs no further shuffle.
+A *series* has the columns ``ticker``, ``dates``, ``closes`` and, if they are needed, ``opens``. The arrays run
+newest first, so element r, counted from 1, belongs to recency r. A price that is not finite is null.
+Everything that is computed from a series afterwards needs no further shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -51,24 +51,19 @@ def screened_series(
 
     Given ``listed``, the result has exactly those tickers, with the fault ``no_data`` where bars are lacking.
     """
-    needed = F.col("r").between(needs.first, needs.last)
-
-    def packed(value: Column) -> Column:
-        values = collect_in_order(value, "r", where=needed)
-        return F.concat(F.array_repeat(F.lit(None), needs.first - 1), values) if needs.first > 1 else values
-
-    series = numbered.groupBy("ticker").agg(
-        fault(needs).alias("fault"),
-        packed(F.col("trade_date")).alias("dates"),
-        packed(finite_or_null("open_price")).alias("opens"),
-        packed(finite_or_null("close_price")).alias("closes"),
-        *[packed(value).alias(name) for name, value in further_arrays.items()],
-    )
-    if listed is None:
-        return series
-    return listed.join(series, "ticker", "left").withColumn(
-        "fault", F.when(F.col("closes").isNull(), fault_named("no_data")).otherwise(F.col("fault"))
-    )
+    arrays = {"dates": F.col("trade_date"), "closes": finite_or_null("close_price"), **further_arrays}
+    if needs.opens:
+        arrays["opens"] = finite_or_null("open_price")
+    bar = F.struct(*[value.alias(name) for name, value in arrays.items()])
+    bars = collect_in_order(bar, "r", where=F.col("r").between(needs.first, needs.last))
+    if needs.first > 1:
+        bars = F.concat(F.array_repeat(F.lit(None), needs.first - 1), bars)
+    packed = numbered.groupBy("ticker").agg(fault(needs).alias("fault"), bars.alias("bars"))
+    if listed is not None:
+        packed = listed.join(packed, "ticker", "left").withColumn(
+            "fault", F.when(F.col("bars").isNull(), fault_named("no_data")).otherwise(F.col("fault"))
+        )
+    return packed.select("ticker", "fault", *[f"bars.{name}" for name in arrays])
 
 
 def usable(screened: DataFrame) -> DataFrame:
@@ -80,14 +75,16 @@ def skipped(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("fault").isNotNull()).select("ticker", "fault.*")
 
 
-def screened_feed(feed: DataFrame, needs: BarNeeds, listed: DataFrame | None = None) -> DataFrame:
-    """:func:`screened_series` for a bar feed. Tasks drop bars beyond the needs before they shuffle."""
-    return screened_series(numbered_bars(feed).where(F.col("r") <= needs.last), needs, listed)
+def screened_feed(
+    feed: DataFrame, needs: BarNeeds, listed: DataFrame | None = None, **further_arrays: Column
+) -> DataFrame:
+    """:func:`screened_series` for a bar feed. The limit on ``r`` lets Spark drop older bars early."""
+    return screened_series(numbered_bars(feed).where(F.col("r") <= needs.last), needs, listed, **further_arrays)
 
 
-def feed_series(feed: DataFrame, needs: BarNeeds) -> DataFrame:
+def feed_series(feed: DataFrame, needs: BarNeeds, **further_arrays: Column) -> DataFrame:
     """The series of the feed's tickers that meet the needs."""
-    return usable(screened_feed(feed, needs))
+    return usable(screened_feed(feed, needs, **further_arrays))
 
 
 def newest_bars(feed: DataFrame, depth: int) -> DataFrame:

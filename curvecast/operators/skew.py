@@ -30,7 +30,9 @@ def _in_slices(
         .select(*keys, "_slice", carry("_summary").over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    return sliced.join(F.broadcast(carries), [*keys, "_slice"], "left")
+    # Hashing could bring several slices of a hot key together again, so each slice keeps a task of its own.
+    one_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+    return one_per_task.join(F.broadcast(carries), [*keys, "_slice"], "left")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -67,19 +69,19 @@ class Lookup:
     """
 
     def __init__(
-        self, table: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES, rows_per_lane: int = ROWS_PER_LANE
+        self, table: DataFrame, *keys: str, broadcast_bytes: int = BROADCAST_BYTES, rows_per_lane: int = ROWS_PER_LANE
     ):
         row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(table.columns) + 2)
         self._is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
-        self._table, self._key, self._rows_per_lane = table, key, rows_per_lane
+        self._table, self._keys, self._rows_per_lane = table, list(keys), rows_per_lane
 
-    def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Left-join the table to ``rows``. The column ``spread_by`` must vary within a frequent key."""
+    def attach_to(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
+        """Join the table to ``rows``, ``left`` or ``inner``. ``spread_by`` must vary within a frequent key."""
         if self._is_small:
-            return rows.join(F.broadcast(self._table), self._key, "left")
-        rows = checkpoint(rows)
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        rows, key = checkpoint(rows), F.xxhash64(*self._keys)
         frequent = checkpoint(
-            rows.groupBy(F.col(self._key).alias("_frequent"))
+            rows.groupBy(key.alias("_frequent"))
             .agg(F.ceil(F.count("*") / self._rows_per_lane).alias("_lanes"))
             .where(F.col("_lanes") > 1)
             .orderBy(F.desc("_lanes"))
@@ -87,12 +89,12 @@ class Lookup:
         )
 
         def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-            marked = side.join(F.broadcast(frequent), F.col(self._key).eqNullSafe(F.col("_frequent")), "left")
+            marked = side.join(F.broadcast(frequent), key == F.col("_frequent"), "left")
             return marked.select(*side.columns, lane.alias("_lane"))
 
         lanes = F.coalesce("_lanes", F.lit(1))
         spread, copied = in_lanes(rows, _one_of(lanes, spread_by)), in_lanes(self._table, _all_of(lanes))
-        return spread.join(copied, [self._key, "_lane"], "left").drop("_lane")
+        return spread.join(copied, [*self._keys, "_lane"], how).drop("_lane")
 
 
 def apply_to_tiles(

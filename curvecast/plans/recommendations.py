@@ -76,7 +76,7 @@ def recommend_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched ticker's recommendations with their forecast for the coming session."""
-    return recommend.recommend_with_outlook(curves(spark, data_dir), targets=_watched(spark, data_dir))
+    return recommend.recommend_with_outlook(feed(spark, data_dir), targets=_watched(spark, data_dir))
 
 
 def recommend_all_approx(spark: SparkSession, data_dir: str) -> DataFrame:

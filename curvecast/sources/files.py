@@ -7,6 +7,8 @@ from curvecast.functions.text import ticker_of
 from curvecast.session import checkpoint
 from curvecast.sources.tables import DOC_FIELDS
 
+WHOLE_FILE_BYTES = 4 * 2**20
+
 # How every action line of a bulk file begins. JSON strings escape their quotes, so no body contains it.
 _ACTION_START = '{"index":'
 
@@ -20,41 +22,51 @@ def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(fields["ticker"].alias("ticker")).dropna()
 
 
-def _unescape(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+def _plain_file_name() -> Column:
+    """The file's name with percent escapes undone: first those of Spark's URI form, then its own."""
+    name = F.col("_metadata.file_name")
+    for _ in range(2):
+        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    return name
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in a folder: ``file_name``, ``line_no`` from 0 and ``line_text``.
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    text = F.regexp_replace(F.regexp_replace("value", r"\r\n?", "\n"), r"\A\x{FEFF}|\n\z", "")
+    named = files.withColumn("file_name", _plain_file_name())
+    return named.select("file_name", F.posexplode(F.split(text, "\n")).alias("line_no", "line_text"))
 
-    Large files are read in parallel splits. A line's number is its place in its split plus the lines of
-    the splits before, so no file passes through one task. Percent escapes in file names are undone.
-    """
+
+def _lines_of_splits(records: DataFrame) -> DataFrame:
+    """A line's number is its place in its split plus the lines of the splits before."""
     split = ["file_name", "split_start"]
     lines = checkpoint(
-        spark.read.text(folder).select(
-            F.col("_metadata.file_name"),
+        records.select(
+            _plain_file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("read_no"),
             F.col("value").alias("line_text"),
         )
     )
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
+    lines_before = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines")
+    shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.min("read_no").alias("first_read_no"))
-        .select(
-            *split,
-            # Spark reports names in URI form, on top of the escapes that the name itself may hold.
-            _unescape(_unescape(F.col("file_name"))).alias("plain_name"),
-            (F.sum("n_lines").over(in_file) - F.col("n_lines") - F.col("first_read_no")).alias("shift"),
-        )
-    )
-    return lines.join(splits, split).select(
-        F.col("plain_name").alias("file_name"),
-        (F.col("read_no") + F.col("shift")).cast("int").alias("line_no"),
-        "line_text",
+        .select(*split, (lines_before - F.col("first_read_no")).alias("shift"))
     )
+    return lines.join(shifts, split).selectExpr("file_name", "int(read_no + shift) AS line_no", "line_text")
+
+
+def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Every line of every file in a folder: ``file_name``, ``line_no`` from 0 and ``line_text``.
+
+    Small files are read whole and need no shuffle. Larger ones are read in parallel splits, so that no file
+    has to fit into one task.
+    """
+    size = F.col("_metadata.file_size")
+    small = spark.read.text(folder, wholetext=True).where(size.between(1, whole_file_bytes))
+    large = spark.read.text(folder).where(size > whole_file_bytes)
+    lines = _lines_of_whole_files(small)
+    return lines if large.isEmpty() else lines.union(_lines_of_splits(large))
 
 
 def read_ticker_files(spark: SparkSession, folder: str, fields: str) -> DataFrame:

@@ -15,7 +15,7 @@ from curvecast.sinks.files import safe_file_name, write_named_files
 from curvecast.sinks.tables import Journal, KeyedTable, Table
 from curvecast.sources.files import read_bulk_files, read_lines, read_ticker_list
 from curvecast.sources.tables import table
-from tests.compare import assert_same_rows, column, rows_of
+from tests.compare import assert_same_rows, column, grouped, rows_of
 
 
 def pairs(spark, **values):
@@ -83,7 +83,17 @@ def test_named_files_come_back_line_for_line_even_when_split(spark, tmp_path, co
     write_named_files(archive, str(folder), "file_name")
     assert (folder / "BRK.B.csv").read_text().startswith("\nline 1\nline 2\n")
     assert len(list(folder.iterdir())) == 4 and list(tmp_path.iterdir()) == [folder]
-    assert sorted(tuple(row.values()) for row in rows_of(read_lines(spark, str(folder)))) == sorted(lines)
+    read_back = rows_of(read_lines(spark, str(folder), whole_file_bytes=11))
+    assert sorted(tuple(row.values()) for row in read_back) == sorted(lines)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_line_ends_are_read_alike_in_whole_files_and_in_splits(spark, tmp_path, whole_file_bytes):
+    for name, content in {"mixed": b"\xef\xbb\xbfa\r\nb\rc\n\n", "100%": b"d", "empty": b"", "blank": b"\n"}.items():
+        (tmp_path / name).write_bytes(content)
+    files = grouped(rows_of(read_lines(spark, str(tmp_path), whole_file_bytes)), "file_name", "line_no")
+    texts = {name: column(lines, "line_text").tolist() for name, lines in files.items()}
+    assert texts == {"mixed": ["a", "b", "c", ""], "100%": ["d"], "blank": [""]}
 
 
 def test_a_ticker_list_is_read_verbatim(spark, tmp_path):
