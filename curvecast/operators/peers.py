@@ -57,7 +57,7 @@ class SearchSettings:
 
 
 # Close curves differ mostly in fine detail, so they nearly always lie in adjoining cells.
-APPROXIMATE = SearchSettings(reach=0.15)
+APPROXIMATE = SearchSettings(reach=0.2)
 
 
 def search_pool(
