@@ -26,6 +26,10 @@ class Location:
         matches = self._files.globStatus(self._make_path(self._path, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """All names in this folder that match the glob."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._make_path(self._path, pattern))]
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._make_path(self._path, name))
         try:

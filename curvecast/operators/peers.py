@@ -88,6 +88,11 @@ class _Cells:
     has_crowds: bool
 
 
+def _shape() -> Column:
+    """A key that equal curves share. Those of proportional prices are equal but for their last bits."""
+    return digest(F.transform("ratios", lambda ratio: F.rint(ratio * 1e12)))
+
+
 def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, pa.RecordBatch, np.ndarray]]:
     """The rows of the batches space by space, each time with their sketches."""
     for batch in batches:
@@ -97,7 +102,7 @@ def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, pa.Re
 
 
 def _sample(pool: DataFrame, one_in: int) -> pa.Table:
-    """The sketches of a repeatable sample of the pool, with a ``shape`` that equal curves share."""
+    """The sketches of a repeatable sample of the pool. It only decides where the cells' borders lie."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, sketches in _by_space(batches):
@@ -105,7 +110,7 @@ def _sample(pool: DataFrame, one_in: int) -> pa.Table:
             yield rows.drop_columns("ratios").append_column("sketch", column)
 
     drawn = pool.where(F.pmod(F.xxhash64("ticker", "space"), F.lit(one_in)) == 0).select(
-        "space", F.xxhash64("ticker").alias("salt"), F.xxhash64("space", "ratios").alias("shape"), "ratios"
+        "space", F.xxhash64("ticker").alias("salt"), F.xxhash64("space", _shape()).alias("shape"), "ratios"
     )
     return drawn.mapInArrow(sketched, f"{drawn.drop('ratios').schema.toDDL()}, sketch array<double>").toArrow()
 
@@ -204,7 +209,7 @@ def _search_once_per_curve(pool: DataFrame, longest: int, settings: SearchSettin
 
     Of equal curves, only the first few by ticker can ever be chosen, and one search answers for them all.
     """
-    members = pool.withColumn("twins", F.concat_ws(":", digest("ratios"), "shortlist", "space"))
+    members = pool.withColumn("twins", F.concat_ws(":", _shape(), "shortlist", "space"))
     twin_no = F.col("twin_no")
     kept = checkpoint(
         members.withColumn("twin_no", F.row_number().over(Window.partitionBy("twins").orderBy("ticker")))

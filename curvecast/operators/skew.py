@@ -61,11 +61,37 @@ def _all_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
 
 
+class Lanes:
+    """Salting for just the frequent keys of some stored rows, each over as many lanes as its rows fill."""
+
+    def __init__(self, rows: DataFrame, *keys: str, rows_per_lane: int = ROWS_PER_LANE):
+        self._key = F.xxhash64(*keys)
+        self._frequent = checkpoint(
+            rows.groupBy(self._key.alias("_frequent"))
+            .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+            .where(F.col("_lanes") > 1)
+            .orderBy(F.desc("_lanes"), "_frequent")
+            .limit(MAX_SALTED_KEYS)
+        )
+
+    def spread(self, rows: DataFrame, by: str, name: str) -> DataFrame:
+        """Put each row into one of its key's lanes. The column ``by`` must vary within a frequent key."""
+        return self._with(rows, _one_of(F.coalesce("_lanes", F.lit(1)), by).alias(name))
+
+    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
+        """Put each row into all of its key's lanes."""
+        return self._with(rows, _all_of(F.coalesce("_lanes", F.lit(1))).alias(name))
+
+    def _with(self, rows: DataFrame, lane: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(self._frequent), self._key == F.col("_frequent"), "left")
+        return marked.select(*rows.columns, lane)
+
+
 class Lookup:
     """A table with few rows per key, to be joined to rows among which some keys are very frequent.
 
     The table is measured once, so it should be stored or checkpointed. If it is small it is broadcast.
-    Otherwise the frequent keys, and only those, are salted over as many lanes as their rows fill.
+    Otherwise the join is salted.
     """
 
     def __init__(
@@ -79,22 +105,10 @@ class Lookup:
         """Join the table to ``rows``, ``left`` or ``inner``. ``spread_by`` must vary within a frequent key."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        rows, key = checkpoint(rows), F.xxhash64(*self._keys)
-        frequent = checkpoint(
-            rows.groupBy(key.alias("_frequent"))
-            .agg(F.ceil(F.count("*") / self._rows_per_lane).alias("_lanes"))
-            .where(F.col("_lanes") > 1)
-            .orderBy(F.desc("_lanes"))
-            .limit(MAX_SALTED_KEYS)
-        )
-
-        def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-            marked = side.join(F.broadcast(frequent), key == F.col("_frequent"), "left")
-            return marked.select(*side.columns, lane.alias("_lane"))
-
-        lanes = F.coalesce("_lanes", F.lit(1))
-        spread, copied = in_lanes(rows, _one_of(lanes, spread_by)), in_lanes(self._table, _all_of(lanes))
-        return spread.join(copied, [*self._keys, "_lane"], how).drop("_lane")
+        rows = checkpoint(rows)
+        lanes = Lanes(rows, *self._keys, rows_per_lane=self._rows_per_lane)
+        spread, repeated = lanes.spread(rows, spread_by, "_lane"), lanes.repeat(self._table, "_lane")
+        return spread.join(repeated, [*self._keys, "_lane"], how).drop("_lane")
 
 
 def apply_to_tiles(

@@ -8,38 +8,45 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvecast.functions.arrays import sum_of_squares
-from curvecast.functions.values import utc_instant
+from curvecast.functions.arrays import collect_in_order, plus, sum_of_squares, times
+from curvecast.functions.values import ratio_or_zero, utc_instant
 from curvecast.kernels.batches import to_matrix
 from curvecast.kernels.distances import kth_smallest
 from curvecast.operators.audience import listing_lookup
-from curvecast.operators.skew import apply_to_tiles
+from curvecast.operators.skew import ROWS_PER_LANE, Lanes, apply_to_tiles
 from curvecast.session import checkpoint
 
 HEAD_TICKERS = 512
 
 # Scores are compared and reported in whole units of this size.
 _SCORE_UNIT = 1e-5
+_TASTE_LENGTH = 12
 _INTERESTS_PER_BLOCK = 1_000_000
 _TILE_ROWS = 1024
 
 
-def _learn_tastes(interests: DataFrame, size: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Visitors with their ``n_seen``, and tickers, both with a ``taste`` vector from implicit-feedback ALS.
+def learn_tastes(
+    interests: DataFrame, seed: int = 1, rows_per_lane: int = ROWS_PER_LANE
+) -> tuple[DataFrame, DataFrame]:
+    """Visitors and tickers, each with its ``n_interests`` and a ``taste`` vector from implicit-feedback ALS.
 
-    ALS takes 32-bit ids. Keys whose hashes collide share a taste, but stay apart in everything else.
+    ALS solves for one id in one task. A crawler, or a ticker that everyone asks for, therefore takes part
+    under several ids whose vectors are added up. Ids are 32-bit hashes; keys that collide share a taste, but
+    stay apart in everything else.
     """
-    learner = ALS(rank=12, maxIter=8, regParam=0.5, implicitPrefs=True, alpha=5.0, seed=seed)
-    ratings = interests.selectExpr("hash(visitor_id) AS user", "hash(ticker) AS item", "1F AS rating")
-    model = learner.setNumBlocks(max(4, size // _INTERESTS_PER_BLOCK)).fit(ratings)
+    ratings = interests.withColumn("rating", F.lit(1.0))
+    for key, other, id_name in (("visitor_id", "ticker", "user"), ("ticker", "visitor_id", "item")):
+        laned = Lanes(interests, key, rows_per_lane=rows_per_lane).spread(ratings, other, id_name)
+        ratings = laned.withColumn(id_name, F.hash(key, id_name))
+    learner = ALS(rank=_TASTE_LENGTH, maxIter=8, regParam=0.5, implicitPrefs=True, alpha=5.0, seed=seed)
+    model = learner.setNumBlocks(max(4, interests.count() // _INTERESTS_PER_BLOCK)).fit(ratings)
 
-    def with_taste(rows: DataFrame, key: str, factors: DataFrame) -> DataFrame:
-        joined = rows.join(factors, F.hash(key) == F.col("id"))
-        return joined.select(*rows.columns, F.col("features").cast("array<double>").alias("taste"))
+    def tastes(key: str, id_name: str, factors: DataFrame) -> DataFrame:
+        taste = F.aggregate(collect_in_order("features", "id"), F.array_repeat(F.lit(0.0), _TASTE_LENGTH), plus)
+        by_id = ratings.groupBy(key, F.col(id_name).alias("id")).count().join(factors, "id")
+        return by_id.groupBy(key).agg(F.sum("count").alias("n_interests"), taste.alias("taste"))
 
-    visitors = interests.groupBy("visitor_id").agg(F.count("*").alias("n_seen"))
-    tickers = interests.select("ticker").distinct()
-    return with_taste(visitors, "visitor_id", model.userFactors), with_taste(tickers, "ticker", model.itemFactors)
+    return tastes("visitor_id", "user", model.userFactors), tastes("ticker", "item", model.itemFactors)
 
 
 def _scores(visitors: pa.Array, tickers: np.ndarray) -> np.ndarray:
@@ -97,11 +104,13 @@ def recommend_to_visitors(
         known = known.where(F.col("requested_at") < utc_instant(before))
     asked = listing_lookup(listed).attach_to(known.select("visitor_id", "q").distinct(), "visitor_id")
     interests = checkpoint(asked.select("visitor_id", "ticker").dropna())
-    if size := interests.count():
-        visitors, tickers = _learn_tastes(interests, size, seed)
-        scored = best_scores(visitors.withColumn("wanted", F.col("n_seen") + count), tickers)
-    else:
+    if interests.isEmpty():
         scored = interests.withColumn("score", F.lit(0.0))
+    else:
+        visitors, tickers = learn_tastes(interests, seed)
+        # At unit length, a faint taste's scores are told apart as finely as a strong one's.
+        unit = times("taste", ratio_or_zero(F.lit(1.0), F.sqrt(sum_of_squares("taste"))))
+        scored = best_scores(visitors.withColumns({"taste": unit, "wanted": F.col("n_interests") + count}), tickers)
     by_score = Window.partitionBy("visitor_id").orderBy(F.desc("score"), "ticker")
     return (
         scored.join(interests, ["visitor_id", "ticker"], "left_anti")

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder and then becomes visible through a small numbered manifest. Readers follow
 the newest manifest, so a stopped run leaves the previous result intact and can simply be started again.
-Folders that the newest manifest does not name are left for the storage's retention rules. An output has
-one writer at a time.
+Superseded folders stay, because someone may still be reading them; :meth:`Output.unused_folders` lists them
+for clean-up. An output has one writer at a time.
 """
 
 import json
@@ -46,6 +46,12 @@ class Output:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return [self._folder(part) for part in self._manifest["parts"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and of abandoned writes. One that is being written is not among them."""
+        in_force = {part["name"] for part in self._manifest["parts"]}
+        names = set(Location(self.spark, self.path).matches("v[0-9]*-????????")) - in_force
+        return sorted(f"{self.path}/{name}" for name in names if int(name[1:-9]) <= self.version)
+
     def _folder(self, part: dict) -> str:
         return f"{self.path}/{part['name']}"
 

@@ -33,7 +33,8 @@ class StreamJob(ABC):
         return self.output.read()
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start following the stream with the given trigger, such as ``processingTime="1 minute"``."""
+        """Start following the stream with the given trigger, by default batch after batch."""
+        trigger = trigger or {"processingTime": "0 seconds"}
         return [
             writer.option("checkpointLocation", f"{self.folder}/offsets/{name}").trigger(**trigger).start()
             for name, writer in self.writers(stream).items()

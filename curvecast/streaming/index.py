@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvecast.functions.text import file_name_of, ticker_of
+from curvecast.functions.text import file_name_of, parse_date, ticker_of
 from curvecast.operators.documents import errors_by_ticker
 from curvecast.operators.versions import BAR_KEY, DOCUMENT_KEY, current_bars, current_documents
 from curvecast.session import checkpoint
@@ -57,9 +57,13 @@ class ForecastErrors(StreamJob):
         writes = batch.where(F.col("write_id").isNotNull()).select(*DOCUMENT_KEY, "write_id", "doc")
         feed = batch.where(F.col("bar_id").isNotNull()).select(*BAR_KEY, "bar_id", "open_price", "close_price")
         new_documents, new_bars = self._documents.add(current_documents(writes)), self._bars.add(current_bars(feed))
-        touched = checkpoint(new_bars.select("ticker").union(new_documents.select(ticker_of("doc_type"))).distinct())
-        documents = self._documents.read(only=touched.select(file_name_of("ticker").alias("doc_type")))
-        self.output.upsert(errors_by_ticker(documents, self._bars.read(only=touched)))
+        touched = new_documents.select("doc_type").union(new_bars.select(file_name_of("ticker"))).distinct()
+        documents = checkpoint(self._documents.read(only=touched))
+        bars = self._bars.read(only=documents.select(ticker_of("doc_type").alias("ticker")).distinct())
+        # Documents cover only recent months, so most of the stored history need not be read.
+        day = parse_date(F.col("doc.date"))
+        covered = F.col("trade_date").between(*documents.agg(F.min(day), F.max(day)).first())
+        self.output.upsert(errors_by_ticker(documents, bars.where(covered)))
 
     def result(self) -> DataFrame:
         return self.output.read().where("n_docs > 0")

@@ -1,5 +1,7 @@
 """Every analysis whose result SQL can state must return exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curvecast.plans.catalog import ANALYSES
@@ -7,6 +9,16 @@ from curvecast.plans.sql import is_stated, statement
 from tests.compare import assert_same_rows, sql_rows
 
 
+@pytest.fixture(scope="module", autouse=True)
+def computed_side_by_side(request, run, sample_dir, quirky_dir):
+    """On small tables an analysis mostly waits for planning, so the selected ones are run ahead together."""
+    folders = {"sample_dir": sample_dir, "quirky_dir": quirky_dir}
+    with ThreadPoolExecutor(6) as threads:
+        for item in request.session.items:
+            if item.module is request.module:
+                threads.submit(run, item.callspec.params["name"], folders[item.callspec.params["data_dir"]])
+
+
 @pytest.mark.parametrize("name", [name for name in ANALYSES if is_stated(name)])
 def test_matches_sql(run, data_dir, name):
     expected = sql_rows(data_dir, statement(name))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from curvecast.operators.landscape import cluster_curves, distance_quantiles
-from curvecast.operators.visitors import best_scores
+from curvecast.operators.visitors import best_scores, learn_tastes
 from curvecast.plans.catalog import ANALYSES
 from curvecast.plans.sql import statement
 from tests.compare import assert_same_rows, column, grouped, rows_of, sql_rows
@@ -43,7 +43,8 @@ def test_approximate_peers_carry_true_distances(run, data_dir):
     for target, rows in found.items():
         named = [(row["ssd"], row["ticker"]) for row in rows]
         assert len(set(named)) == 6 and named == sorted(named)
-        assert set(named) <= {(pair["ssd"], pair["ticker"]) for pair in pairs[target]} or named[0][0] > 1e9
+        true = {pair["ticker"]: pair["ssd"] for pair in pairs[target]}
+        assert column(rows, "ssd") == pytest.approx([true[ticker] for _, ticker in named], rel=1e-12)
     hits = [row["ssd"] <= pairs[target][5]["ssd"] for target, rows in found.items() for row in rows]
     assert np.mean(hits) >= 0.9
 
@@ -125,6 +126,17 @@ def test_visitor_recommendations_beat_popularity_on_later_requests(run):
     assert hits >= 1.4 * baseline
 
 
+def test_tastes_survive_the_splitting_of_frequent_keys(spark):
+    circles = spark.range(900).selectExpr("id % 300 AS visitor_id", "concat(id % 2, ':', pmod(hash(id), 20)) AS ticker")
+    everyone = spark.range(300).selectExpr("id", "'HOT'")
+    visitors, tickers = map(rows_of, learn_tastes(circles.union(everyone).distinct().checkpoint(), rows_per_lane=50))
+    assert (len(visitors), len(tickers), column(tickers, "n_interests").max()) == (300, 41, 300)
+    scores = column(visitors, "taste") @ column(tickers, "taste").T
+    circle = np.array([row["ticker"][0] for row in tickers])
+    own = (column(visitors, "visitor_id") % 2).astype(str)[:, None] == circle
+    assert scores[:, circle == "H"].mean() > scores[own].mean() > 2 * scores[~own & (circle != "H")].mean()
+
+
 def test_pruned_scoring_misses_no_best_ticker(spark):
     draw = np.random.default_rng(3)
     tastes, offers = draw.normal(size=(200, 4)), draw.normal(size=(1500, 4)) * draw.lognormal(0, 1, (1500, 1))

@@ -197,6 +197,10 @@ def test_comparison_reports_each_models_training_error(run, data_dir):
         assert row["best_model"] == first_least(row)
         for name in ("lrm", "tree", "gradient"):
             assert row[f"rmse_{name}"] == pytest.approx(naive.rmse(naive.fit(name, e.x, e.y)(e.x), e.y), **TOLERANCE)
+    varying = [row for row in report if row["label_sd"] > 1e-9]
+    for name in MODEL_NAMES:
+        assert 0.6 < np.median(column(varying, f"rmse_{name}") / column(varying, "rmse_lrm")) < 1.3
+    assert np.mean(column(report, "best_model") == "lrm") < 0.8
 
 
 def test_published_forecast_comes_from_the_winner(run, data_dir):

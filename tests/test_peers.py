@@ -48,6 +48,7 @@ def shortlists(found) -> dict[str, list[tuple[float, str]]]:
         pytest.param(random_curves(300), SMALL_CELLS, id="many cells"),
         pytest.param(random_curves(300), OVERSIZED_CELLS, id="cells in tiles"),
         pytest.param(crowded_curves(0), SMALL_CELLS, id="a crowd of copies"),
+        pytest.param(crowded_curves(1e-16), SMALL_CELLS, id="a crowd of proportional prices"),
         pytest.param(crowded_curves(4e-4), SMALL_CELLS, id="a crowd that ties when rounded"),
     ],
 )

@@ -33,7 +33,10 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     with pytest.raises(Exception, match="broken"):
         Table(spark, str(tmp_path)).replace(spark.range(9).selectExpr("if(id = 8, raise_error('broken'), id) AS v"))
     assert as_dict(Table(spark, str(tmp_path)).read()) == {"a": 1}
-    assert as_dict(Table(spark, str(tmp_path)).replace(pairs(spark, b=2))) == {"b": 2}
+    restarted = Table(spark, str(tmp_path))
+    assert restarted.unused_folders() == []
+    assert as_dict(restarted.replace(pairs(spark, b=2))) == {"b": 2}
+    assert restarted.unused_folders() == sorted({str(path) for path in tmp_path.glob("v*")} - {*restarted.folders()})
 
 
 def test_a_second_writer_is_refused_and_an_unwritten_table_says_so(spark, tmp_path):

@@ -80,7 +80,7 @@ def test_a_continuous_trigger_works_off_many_batches_and_keeps_few_parts(spark,
     assert rows_of(job.catch_up(feed)) == []
     for bar_id in (3, 9, 9, 1, 4, 2, 8, 7, 6):
         land(tmp_path, "price_bars", [bar(bar_id, "A", LAST_DAY, float(bar_id))])
-    (query,) = job.start(feed, processingTime="0 seconds")
+    (query,) = job.start(feed)
     try:
         query.processAllAvailable()
     finally:
