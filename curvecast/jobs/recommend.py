@@ -126,5 +126,8 @@ def write_recommendation_files(
 
 def read_recommendation_files(spark: SparkSession, folder: str) -> DataFrame:
     """``target``, ``line_no`` from 1 and ``ticker`` for every line of the ``.rec`` files in a folder."""
-    lines = read_lines(spark, folder).withColumn("target", stem_of("file_name", RECOMMENDATION_SUFFIX))
-    return lines.dropna().selectExpr("target", "line_no + 1 AS line_no", "line_text AS ticker")
+    return read_lines(spark, folder, RECOMMENDATION_SUFFIX).select(
+        stem_of("file_name", RECOMMENDATION_SUFFIX).alias("target"),
+        (F.col("line_no") + 1).alias("line_no"),
+        F.col("line_text").alias("ticker"),
+    )

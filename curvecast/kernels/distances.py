@@ -43,7 +43,7 @@ def kth_distance_bound(targets: np.ndarray, candidates: np.ndarray, k: np.ndarra
     bound = np.empty(len(targets))
     for rows, lower, target_slack, candidate_slack in _brackets(targets, candidates):
         bound[rows] = kth_smallest(lower + candidate_slack, k[rows]) + target_slack[:, 0]
-    return np.maximum(bound, 0)
+    return np.where(np.isnan(bound), np.inf, np.maximum(bound, 0))
 
 
 def _ranked_as(distances: np.ndarray) -> np.ndarray:
@@ -74,12 +74,14 @@ def close_pairs(
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def curve_positions(closes: np.ndarray, window: int) -> np.ndarray:
+    """The positions in newest-first closes at which a whole return curve has its newest bar."""
+    bad_before = np.concatenate([[0], np.cumsum(~np.isfinite(closes))])
+    return np.flatnonzero((bad_before[window + 1 :] == bad_before[: -window - 1]) & (closes[window:] != 0))
+
+
 @without_float_warnings
-def sliding_curves(closes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every return curve within newest-first closes: its newest position, its values and its mean close."""
-    if len(closes) <= window:
-        return np.empty(0, dtype=int), np.empty((0, window)), np.empty(0)
-    spans = np.lib.stride_tricks.sliding_window_view(closes, window + 1)
-    positions = np.flatnonzero(np.isfinite(spans).all(axis=1) & (spans[:, -1] != 0))
-    spans = spans[positions]
-    return positions, spans[:, :-1] / spans[:, -1:] - 1, spans[:, :-1].mean(axis=1)
+def curves_at(closes: np.ndarray, positions: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The return curves and the mean closes at some of the :func:`curve_positions`."""
+    spans = closes[positions[:, None] + np.arange(window)]
+    return spans / closes[positions + window, None] - 1, spans.mean(axis=1)

@@ -28,12 +28,13 @@ from curvecast.functions.curves import rounded_distance
 from curvecast.kernels.batches import positions_by_value, to_lists, to_matrix
 from curvecast.kernels.cells import cells_in_reach, home_cells, lay_out, sketch
 from curvecast.kernels.distances import RESOLUTION, close_pairs, kth_distance_bound
-from curvecast.operators.skew import TILE_ROWS, Lookup, apply_to_tiles
+from curvecast.operators.skew import Lookup, apply_to_tiles
 from curvecast.session import checkpoint
 
 POOL_COLUMNS = ["space", "ticker", "ratios", "mean_close", "shortlist"]
 
 _SAMPLES_PER_CELL = 16
+_PAIRS_PER_TILE = 8_000_000
 _UNLIMITED = 2**31 - 1
 
 
@@ -45,6 +46,7 @@ class SearchSettings:
         min_cell, max_cell: curves per cell. Small pools get small cells, so that all cores have work.
         max_sample: the most sketches, of 128 bytes each, that are collected to place the cells. It also
             bounds the number of cells; those of a still larger pool grow and are searched in tiles.
+        tile_rows: the most candidates that a task holds at a time.
         reach: the share of a target's squared radius within which cells are visited. Below 1 the search is
             approximate: no returned distance exceeds the true one of its place divided by ``reach``.
     """
@@ -52,7 +54,7 @@ class SearchSettings:
     min_cell: int = 128
     max_cell: int = 2048
     max_sample: int = 500_000
-    tile_rows: int = TILE_ROWS
+    tile_rows: int = 4096
     reach: float = 1.0
 
 
@@ -167,7 +169,7 @@ def _route(points: DataFrame, cells: _Cells, reach: float, radius: float | None
     return checkpoint(groups.groupBy("space", "cell", "part").applyInArrow(route, schema))
 
 
-def _visit(routed: DataFrame, tile_rows: int) -> DataFrame:
+def _visit(routed: DataFrame, cells: _Cells, tile_rows: int) -> DataFrame:
     """Second pass: every target's best candidates in each cell that it visits, itself included."""
     of_target = ["space", "target", "target_mean", "shortlist", "at_home"]
 
@@ -191,10 +193,16 @@ def _visit(routed: DataFrame, tile_rows: int) -> DataFrame:
     )
     residents = routed.select("space", "cell", "ticker", "mean_close", "ratios")
     schema = f"{visitors.select(*of_target).schema.toDDL()}, ticker string, mean_close double, ssd double"
-    pairs = apply_to_tiles(visitors, residents, ["space", "cell"], ("target", "ticker"), compare, schema, tile_rows)
+    # Many visitors per tile save copies of the residents, as long as the pairs that they return fit in memory.
+    tile = (min(8 * tile_rows, _PAIRS_PER_TILE // min(cells.longest_shortlist + 1, tile_rows)), tile_rows)
+    pairs = apply_to_tiles(visitors, residents, ["space", "cell"], ("target", "ticker"), compare, schema, tile)
     return pairs.withColumn("ssd", rounded_distance("ssd"))
 
 
+def _search(points: DataFrame, cells: _Cells, settings: SearchSettings) -> DataFrame:
+    return _visit(_route(points, cells, settings.reach), cells, settings.tile_rows)
+
+
 def _closest(pairs: DataFrame, longest: int, extra: int = 0) -> DataFrame:
     """Each target's shortlist. The constant limit lets every task trim its rows before the shuffle."""
     by_distance = Window.partitionBy("space", "target").orderBy("ssd", "ticker")
@@ -217,7 +225,7 @@ def _search_once_per_curve(pool: DataFrame, longest: int, settings: SearchSettin
         .withColumn("shortlist", F.when(twin_no == 1, F.col("shortlist")).otherwise(0))
         .select(*POOL_COLUMNS, F.col("twins").alias("target"))
     )
-    pairs = _visit(_route(kept, _place_cells(kept, settings), settings.reach), settings.tile_rows)
+    pairs = _search(kept, _place_cells(kept, settings), settings)
     shared = _closest(pairs, longest, extra=1).selectExpr("target AS twins", "ticker", "mean_close", "ssd")
     targets = members.where("shortlist > 0").selectExpr(
         "twins", "space", "ticker AS target", "mean_close AS target_mean", "shortlist"
@@ -238,8 +246,7 @@ def nearest_peers(pool: DataFrame, settings: SearchSettings = SearchSettings())
     if cells.has_crowds:
         pairs = _search_once_per_curve(pool, cells.longest_shortlist, settings)
     else:
-        points = pool.select(*POOL_COLUMNS, F.col("ticker").alias("target"))
-        pairs = _visit(_route(points, cells, settings.reach), settings.tile_rows)
+        pairs = _search(pool.select(*POOL_COLUMNS, F.col("ticker").alias("target")), cells, settings)
     peers = _closest(pairs.where(F.col("target") != F.col("ticker")), cells.longest_shortlist)
     return peers.select("space", "target", "place", "ticker", "ssd", _price_gap())
 
@@ -247,12 +254,13 @@ def nearest_peers(pool: DataFrame, settings: SearchSettings = SearchSettings())
 def pairs_within(curves: DataFrame, max_ssd: float, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Every pair of tickers whose rounded distance is at most ``max_ssd``, once, however many there are."""
     pool = search_pool(curves, _UNLIMITED)
-    routed = _route(pool.withColumn("target", F.col("ticker")), _place_cells(pool, settings), 1.0, max_ssd)
+    cells = _place_cells(pool, settings)
+    routed = _route(pool.withColumn("target", F.col("ticker")), cells, reach=1.0, radius=max_ssd)
     # Closeness is mutual, so of two cells only the lower one needs to visit the other.
     upwards = routed.withColumn("visits", F.filter("visits", lambda visited: visited >= F.col("cell")))
     once = ~F.col("at_home") | (F.col("target") < F.col("ticker"))
     return (
-        _visit(upwards, settings.tile_rows)
+        _visit(upwards, cells, settings.tile_rows)
         .where(once & (F.col("ssd") <= max_ssd))
         .select(
             F.least("target", "ticker").alias("ticker_a"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curvecast.functions.arrays import collect_in_order
 from curvecast.functions.curves import has_curve, rounded_distance, squared_distance
 from curvecast.functions.values import evaluated_once, finite_or_null
-from curvecast.kernels.distances import sliding_curves
+from curvecast.kernels.distances import curve_positions, curves_at
 from curvecast.operators.curves import feed_curves, with_curve
 from curvecast.operators.peers import nearest_peers, search_pool
 from curvecast.operators.recommend import order_by_price, peer_lists
@@ -53,23 +53,23 @@ def _scan_segments(segments: DataFrame, measure: Callable[[_Segment], dict], sch
 def _daily_distances(feed: DataFrame, target: str, window: int, segment_bars: int) -> DataFrame:
     """Every other ticker's distance and price gap on each day on which it and the target had a curve.
 
-    The target's curves, at most one per calendar day, are broadcast; all other histories stay where they are.
+    The target's closes, at most one per calendar day, are broadcast; all other histories stay where they are.
     """
     own = current_bars(feed.where(F.col("ticker") == target)).select("trade_date", "close_price").toArrow()
-    own_dates, own_closes = (column.to_numpy() for column in own.sort_by([("trade_date", "descending")]).columns)
-    own_positions, *own_profile = sliding_curves(own_closes, window)
-    shared = feed.sparkSession.sparkContext.broadcast((own_dates[own_positions], *own_profile))
+    dates, closes = (column.to_numpy() for column in own.sort_by([("trade_date", "descending")]).columns)
+    positions = curve_positions(closes, window)
+    shared = feed.sparkSession.sparkContext.broadcast((dates[positions], positions, closes))
 
     def measure(segment: _Segment) -> dict:
-        days, own_curves, own_means = shared.value
-        positions, curves, means = sliding_curves(segment.closes, window)
+        days, own_positions, own_closes = shared.value
         newest_then = len(segment.dates) - np.searchsorted(segment.dates[::-1], days, side="right")
-        day = np.flatnonzero(np.isin(newest_then, positions) & ~(days >= segment.next_date))
-        curve = np.searchsorted(positions, newest_then[day])
+        comparable = np.isin(newest_then, curve_positions(segment.closes, window)) & ~(days >= segment.next_date)
+        own_curves, own_means = curves_at(own_closes, own_positions[comparable], window)
+        curves, means = curves_at(segment.closes, newest_then[comparable], window)
         return {
-            "as_of": days[day],
-            "ssd": ((own_curves[day] - curves[curve]) ** 2).sum(axis=1),
-            "price_gap": abs(own_means[day] - means[curve]),
+            "as_of": days[comparable],
+            "ssd": ((own_curves - curves) ** 2).sum(axis=1),
+            "price_gap": abs(own_means - means),
         }
 
     others = history_segments(feed.where(F.col("ticker") != target), window + 1, segment_bars)
@@ -106,13 +106,14 @@ def best_past_matches(
     pattern = np.array(own["ratios"] if own else [])
 
     def measure(segment: _Segment) -> dict:
-        positions, curves, _ = sliding_curves(segment.closes[horizon:], window)
+        positions = horizon + curve_positions(segment.closes[horizon:], window)
+        curves, _ = curves_at(segment.closes, positions, window)
         return {
-            "r": segment.r + positions + horizon,
-            "end_date": segment.dates[positions + horizon],
+            "r": segment.r + positions,
+            "end_date": segment.dates[positions],
             "ssd": ((curves - pattern) ** 2).sum(axis=1),
-            "end_close": segment.closes[positions + horizon],
-            "later_close": segment.closes[positions],
+            "end_close": segment.closes[positions],
+            "later_close": segment.closes[positions - horizon],
         }
 
     segments = history_segments(feed if own else feed.limit(0), horizon + window + 1, segment_bars)

@@ -11,7 +11,6 @@ from curvecast.session import checkpoint
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_LANE = 200_000
 MAX_SALTED_KEYS = 10_000
-TILE_ROWS = 4096
 
 
 def _in_slices(
@@ -118,9 +117,9 @@ def apply_to_tiles(
     ids: tuple[str, str],
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
-    tile_rows: int = TILE_ROWS,
+    tile_rows: tuple[int, int],
 ) -> DataFrame:
-    """Let the rows of both sides that share ``keys`` meet in ``function``, about ``tile_rows`` at a time.
+    """Let the rows of both sides that share ``keys`` meet in ``function``, about ``tile_rows`` of each at a time.
 
     A key with more rows is divided by the hashes of the two ``ids`` into a grid of tiles, in which any two
     rows meet exactly once. Both sides are read twice. One row per key is broadcast, so the caller must
@@ -130,8 +129,8 @@ def apply_to_tiles(
     grids = (
         sides.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
+            F.ceil(F.count_if("_left") / tile_rows[0]).alias("_rows"),
+            F.ceil(F.count_if(~F.col("_left")) / tile_rows[1]).alias("_columns"),
         )
         .where(F.least("_rows", "_columns") > 0)
     )

@@ -22,7 +22,7 @@ HEAD_TICKERS = 512
 _SCORE_UNIT = 1e-5
 _TASTE_LENGTH = 12
 _INTERESTS_PER_BLOCK = 1_000_000
-_TILE_ROWS = 1024
+_TILE_ROWS = (2048, 1024)
 
 
 def learn_tastes(

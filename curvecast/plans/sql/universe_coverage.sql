@@ -2,7 +2,9 @@
 -- uses: parsed_lines
 WITH counts AS (
     SELECT ticker, coalesce(l.n, 0) AS times_listed, coalesce(f.n, 0) AS n_file_lines, coalesce(b.n, 0) AS n_feed_dates
-    FROM (SELECT split_part(line_text, ',', 1) AS ticker, count(*) AS n FROM ticker_lines WHERE ticker <> '' GROUP BY 1) l
+    FROM (
+        SELECT split_part(line_text, ',', 1) AS ticker, count(*) AS n FROM ticker_lines WHERE ticker <> '' GROUP BY 1
+    ) l
     FULL JOIN (
         SELECT ticker, count(*) FILTER (line_no > 0) AS n FROM parsed_lines WHERE ticker IS NOT NULL GROUP BY 1
     ) f USING (ticker)

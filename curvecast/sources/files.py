@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curvecast.functions.text import ticker_of
+from curvecast.functions.text import PRICE_FILE_SUFFIX, ticker_of
 from curvecast.session import checkpoint
 from curvecast.sources.tables import DOC_FIELDS
 
@@ -56,24 +56,25 @@ def _lines_of_splits(records: DataFrame) -> DataFrame:
     return lines.join(shifts, split).selectExpr("file_name", "int(read_no + shift) AS line_no", "line_text")
 
 
-def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Every line of every file in a folder: ``file_name``, ``line_no`` from 0 and ``line_text``.
+def read_lines(
+    spark: SparkSession, folder: str, suffix: str = PRICE_FILE_SUFFIX, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Every line of a folder's files that end in ``suffix``: ``file_name``, ``line_no`` from 0 and ``line_text``.
 
     Small files are read whole and need no shuffle. Larger ones are read in parallel splits, so that no file
     has to fit into one task.
     """
-    size = F.col("_metadata.file_size")
-    small = spark.read.text(folder, wholetext=True).where(size.between(1, whole_file_bytes))
-    large = spark.read.text(folder).where(size > whole_file_bytes)
+    size, names = F.col("_metadata.file_size"), f"*{suffix}"
+    small = spark.read.text(folder, wholetext=True, pathGlobFilter=names).where(size.between(1, whole_file_bytes))
+    large = spark.read.text(folder, pathGlobFilter=names).where(size > whole_file_bytes)
     lines = _lines_of_whole_files(small)
     return lines if large.isEmpty() else lines.union(_lines_of_splits(large))
 
 
 def read_ticker_files(spark: SparkSession, folder: str, fields: str) -> DataFrame:
     """``ticker``, ``line_no`` and the declared ``fields`` of every line below a header in ``<ticker>.csv`` files."""
-    lines = read_lines(spark, folder).withColumn("ticker", ticker_of("file_name"))
-    data_lines = lines.where("line_no > 0 AND ticker IS NOT NULL")
-    return data_lines.withColumn("fields", F.from_csv("line_text", fields)).select("ticker", "line_no", "fields.*")
+    parsed = read_lines(spark, folder).where("line_no > 0").withColumn("fields", F.from_csv("line_text", fields))
+    return parsed.select(ticker_of("file_name").alias("ticker"), "line_no", "fields.*")
 
 
 def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:

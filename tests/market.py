@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,16 @@ def listing(spark: SparkSession, tickers) -> DataFrame:
     return spark.createDataFrame(pa.table({"ticker": list(tickers)}))
 
 
+def random_curves(count: int, length: int = 20) -> dict[str, np.ndarray]:
+    walks = np.random.default_rng(count).normal(0, 0.02, (count, length)).cumsum(axis=1)
+    return {f"T{i * 7919 % 10007}": curve for i, curve in enumerate(walks)}
+
+
+def curve_frame(spark: SparkSession, curves: Mapping[str, np.ndarray]) -> DataFrame:
+    columns = {"ticker": list(curves), "ratios": list(curves.values()), "mean_close": np.arange(len(curves)) / 2}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def weekdays(count: int, last: date = LAST_DAY) -> list[date]:
     """The ``count`` weekdays up to ``last``, newest first."""
     days = (last - timedelta(back) for back in itertools.count())

@@ -12,7 +12,7 @@ from curvecast.operators.visitors import best_scores, learn_tastes
 from curvecast.plans.catalog import ANALYSES
 from curvecast.plans.sql import statement
 from tests.compare import assert_same_rows, column, grouped, rows_of, sql_rows
-from tests.test_peers import as_frame, random_curves
+from tests.market import curve_frame, random_curves
 
 
 def assert_within_half_a_point(quantiles: list[dict], distances: np.ndarray) -> None:
@@ -33,7 +33,7 @@ def test_distance_quantiles_of_tiny_and_of_sampled_universes(spark, count):
     curves = random_curves(count, 5)
     matrix = np.array(list(curves.values()))
     distances = ((matrix[:, None] - matrix) ** 2).sum(axis=2)[np.triu_indices(count, 1)].round(5)
-    assert_within_half_a_point(rows_of(distance_quantiles(as_frame(spark, curves))), distances)
+    assert_within_half_a_point(rows_of(distance_quantiles(curve_frame(spark, curves))), distances)
 
 
 def test_approximate_peers_carry_true_distances(run, data_dir):
@@ -72,7 +72,7 @@ def test_clusters_are_tight_and_settled(run, data_dir):
 def test_no_cluster_stays_empty_and_equal_curves_stay_together(spark, distinct):
     shapes = [np.full(3, 100.0**level) for level in range(distinct)]
     curves = {f"T{level}-{copy}": shape for level, shape in enumerate(shapes) for copy in range(14)}
-    rows = rows_of(cluster_curves(as_frame(spark, curves)))
+    rows = rows_of(cluster_curves(curve_frame(spark, curves)))
     assert len(set(column(rows, "cluster_ticker"))) == min(distinct, 12)
     assert len({(row["ticker"].split("-")[0], row["cluster_ticker"]) for row in rows}) == distinct
 

@@ -126,7 +126,7 @@ def test_every_line_is_loaded_or_quarantined_and_loading_again_changes_nothing(s
     # Deliberately damaged lines, made up for the test.
     lines = [HEADER, "2024-01-03,N/A,0,0,1", "2024-01-03,1,0,0,2", "", "2024-01-03,3,0,0,4", "2024-02-30,1,1,1,1"]
     (tmp_path / "in").mkdir()
-    for name in ("A.csv", "A.csv.bak"):
+    for name in ("A.csv", "A.csv.bak", "A.csv.gz"):
         (tmp_path / "in" / name).write_text("\r\n".join(lines))
     for _ in range(2):
         prices.ingest_folder(spark, f"{tmp_path}/in", str(tmp_path))

@@ -4,7 +4,6 @@ import itertools
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from curvecast import RecommendSettings
@@ -15,22 +14,12 @@ from curvecast.operators.replay import best_past_matches, daily_recommendations
 from curvecast.sources.tables import table
 from tests import naive
 from tests.compare import assert_same_rows, column, grouped, rows_of
-from tests.market import TARGET, bars, frame
+from tests.market import TARGET, bars, curve_frame, frame, random_curves
 
 SMALL_CELLS = SearchSettings(min_cell=16, max_cell=16)
 OVERSIZED_CELLS = SearchSettings(min_cell=16, max_cell=16, max_sample=60, tile_rows=40)
 
 
-def random_curves(count: int, length: int = 20) -> dict[str, np.ndarray]:
-    walks = np.random.default_rng(count).normal(0, 0.02, (count, length)).cumsum(axis=1)
-    return {f"T{i * 7919 % 10007}": curve for i, curve in enumerate(walks)}
-
-
-def as_frame(spark, curves):
-    columns = {"ticker": list(curves), "ratios": list(curves.values()), "mean_close": np.arange(len(curves)) / 2}
-    return spark.createDataFrame(pa.table(columns))
-
-
 def crowded_curves(noise: float) -> dict[str, np.ndarray]:
     """A third of the tickers have the same curve but for the noise."""
     curves, draw = random_curves(300), np.random.default_rng(0)
@@ -53,7 +42,7 @@ def shortlists(found) -> dict[str, list[tuple[float, str]]]:
     ],
 )
 def test_search_is_exact(spark, curves, settings):
-    found = nearest_peers(search_pool(as_frame(spark, curves)), settings).checkpoint()
+    found = nearest_peers(search_pool(curve_frame(spark, curves)), settings).checkpoint()
     assert shortlists(found) == {target: naive.closest(curves, target, 6) for target in curves}
     means = dict(zip(curves, np.arange(len(curves)) / 2))
     assert all(row["price_gap"] == abs(means[row["target"]] - means[row["ticker"]]) for row in rows_of(found))
@@ -63,21 +52,21 @@ def test_each_target_gets_its_own_shortlist_length(spark):
     curves = crowded_curves(0)
     lengths = dict(zip(curves, [1, 40, 3, 150, 6, 1000, 2]))
     targets = spark.createDataFrame(list(lengths.items()), "ticker string, shortlist int")
-    found = nearest_peers(search_pool(as_frame(spark, curves), targets=targets), SMALL_CELLS)
+    found = nearest_peers(search_pool(curve_frame(spark, curves), targets=targets), SMALL_CELLS)
     assert shortlists(found) == {target: naive.closest(curves, target, length) for target, length in lengths.items()}
 
 
 def test_overflowing_curves_disturb_no_other(spark):
     curves = random_curves(100)
     wild = {"HUGE": np.full(20, 1e200), "ENDLESS": np.full(20, np.inf)}
-    found = shortlists(nearest_peers(search_pool(as_frame(spark, curves | wild)), SMALL_CELLS))
+    found = shortlists(nearest_peers(search_pool(curve_frame(spark, curves | wild)), SMALL_CELLS))
     assert [len(found.pop(ticker)) for ticker in wild] == [6, 6]
     assert found == {target: naive.closest(curves, target, 6) for target in curves}
 
 
 def test_every_close_pair_is_found_once(spark):
     curves = crowded_curves(0)
-    found = rows_of(pairs_within(as_frame(spark, curves), 0.02, replace(SMALL_CELLS, tile_rows=50)))
+    found = rows_of(pairs_within(curve_frame(spark, curves), 0.02, replace(SMALL_CELLS, tile_rows=50)))
     distances = {(a, b): naive.ssd(curves[a], curves[b]) for a, b in itertools.combinations(sorted(curves), 2)}
     expected = [(*pair, ssd) for pair, ssd in distances.items() if ssd <= 0.02]
     assert sorted((row["ticker_a"], row["ticker_b"], row["ssd"]) for row in found) == expected
@@ -85,7 +74,7 @@ def test_every_close_pair_is_found_once(spark):
 
 def test_approximate_search_finds_nearly_all_true_peers(spark):
     curves = random_curves(4000, 90)
-    found = shortlists(nearest_peers(search_pool(as_frame(spark, curves)), APPROXIMATE))
+    found = shortlists(nearest_peers(search_pool(curve_frame(spark, curves)), APPROXIMATE))
     assert {len({ticker for _, ticker in peers}) for peers in found.values()} == {6} and len(found) == len(curves)
     matrix = np.array(list(curves.values()))
     norms = (matrix**2).sum(axis=1)
@@ -116,14 +105,14 @@ def test_the_five_measures_by_hand(spark):
 
 
 def test_one_target_and_many_targets_agree_and_show_ten_at_most(spark):
-    curves, settings = as_frame(spark, random_curves(40)), RecommendSettings(window=20, shortlist=12)
+    curves, settings = curve_frame(spark, random_curves(40)), RecommendSettings(window=20, shortlist=12)
     alone = rows_of(recommend_from_report(compare_with_target(curves, "T0"), settings))
     assert len(alone) == 10
     assert_same_rows(rows_of(recommend_many(curves, settings).where("target = 'T0'")), alone)
 
 
 def test_a_lone_ticker_is_served_with_no_peers(spark):
-    assert rows_of(answer_table(as_frame(spark, random_curves(1)))) == [{"q": "T0", "status": "ok", "peers": []}]
+    assert rows_of(answer_table(curve_frame(spark, random_curves(1)))) == [{"q": "T0", "status": "ok", "peers": []}]
 
 
 def test_short_history_segments_change_nothing(spark, run, quirky_dir):

@@ -19,7 +19,8 @@ from tests.compare import assert_same_rows, column, grouped, rows_of
 def skewed(spark, configured):
     """Half of all rows share one key, and Spark is kept from merging or broadcasting the small partitions."""
     configured({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    return spark.range(4000).selectExpr("if(id % 2 = 0, 'hot', string(id % 101)) AS key", "id", "nullif(id % 7, 0) AS v")
+    key = "if(id % 2 = 0, 'hot', string(id % 101)) AS key"
+    return spark.range(4000).selectExpr(key, "id", "nullif(id % 7, 0) AS v")
 
 
 def largest_task_share(rows) -> float:
@@ -56,7 +57,8 @@ def test_any_two_rows_of_a_key_meet_in_exactly_one_small_tile(skewed):
         return pa.table({"largest": [max(map(len, ids))], "products": [int(ids[0].sum() * ids[1].sum())]})
 
     schema = "largest bigint, products bigint"
-    tiles = rows_of(apply_to_tiles(skewed, skewed.where("key <> '7'"), ["key"], ("id", "id"), describe, schema, 400))
+    others = skewed.where("key <> '7'")
+    tiles = rows_of(apply_to_tiles(skewed, others, ["key"], ("id", "id"), describe, schema, (400, 300)))
     totals = [column(rows, "id").sum() for key, rows in grouped(rows_of(skewed), "key").items() if key != "7"]
     assert column(tiles, "products").sum() == sum(total * total for total in totals)
     assert column(tiles, "largest").max() < 500

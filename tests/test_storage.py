@@ -5,7 +5,6 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from curvecast.jobs.index import write_bulk_files
 from curvecast.operators.versions import current_documents
@@ -94,7 +93,7 @@ def test_named_files_come_back_line_for_line_even_when_split(spark, tmp_path, co
 def test_line_ends_are_read_alike_in_whole_files_and_in_splits(spark, tmp_path, whole_file_bytes):
     for name, content in {"mixed": b"\xef\xbb\xbfa\r\nb\rc\n\n", "100%": b"d", "empty": b"", "blank": b"\n"}.items():
         (tmp_path / name).write_bytes(content)
-    files = grouped(rows_of(read_lines(spark, str(tmp_path), whole_file_bytes)), "file_name", "line_no")
+    files = grouped(rows_of(read_lines(spark, str(tmp_path), "", whole_file_bytes)), "file_name", "line_no")
     texts = {name: column(lines, "line_text").tolist() for name, lines in files.items()}
     assert texts == {"mixed": ["a", "b", "c", ""], "100%": ["d"], "blank": [""]}
 
@@ -117,7 +116,7 @@ def test_bulk_files_are_strict_json_and_can_be_read_in_splits(spark, run, quirky
     assert_same_rows(exported, run("export_bulk_documents", quirky_dir))
     reasons = column(rows_of(Table(spark, f"{tmp_path}/quarantine").read()), "reason")
     assert set(reasons) == {"no_document", "bad_type"}
-    assert len(exported) + len(reasons) == documents.agg(F.count("*")).first()[0]
+    assert len(exported) + len(reasons) == documents.count()
 
 
 def session_without_folder(master: str, configured_folder: str | None = None) -> Mock:
