@@ -52,7 +52,7 @@ class Location:
     def for_tasks(self) -> "TaskFolder":
         """Create this folder and return a handle that tasks can write through."""
         self._files.mkdirs(self._path)
-        uri = self._files.makeQualified(self._path).toUri().toASCIIString()
+        uri = self._files.resolvePath(self._path).toUri().toASCIIString()
         return TaskFolder(re.sub(r"^s3[an]:", "s3:", uri))
 
 

@@ -54,6 +54,7 @@ def send_batches(batches: DataFrame, sender: Sender, receipts_folder: str) -> No
     Tasks write receipts as they go, so they outlive a failed job. Delivery is at least once: a batch whose
     receipt was not yet written is sent again, followed by all later ones, which keyed documents tolerate.
     A receipt holds a digest of its payload, so a last batch that has grown since is sent again too.
+    Keep ``spark.speculation`` off, or two attempts at one task could overtake each other.
     """
     spark = batches.sparkSession
     folder = Location(spark, receipts_folder).for_tasks()
