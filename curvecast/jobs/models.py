@@ -29,7 +29,7 @@ class LineStore:
     """Every ticker's line, refitted only when a bar in its window has changed."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: ForecastSettings = ForecastSettings()):
-        self._windows = RecentBars(spark, f"{folder}/windows", settings.needs)
+        self._windows = RecentBars(spark, f"{folder}/windows", settings)
         self._lines = KeyedTable(spark, f"{folder}/lines", ["ticker"])
         self._settings = settings
 

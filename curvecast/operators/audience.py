@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curvecast.operators.peers import nearest_peers, search_pool
 from curvecast.operators.skew import Lookup, with_previous
 from curvecast.session import checkpoint
+from curvecast.settings import SHORTLIST
 
 HOUR_KEY = ["request_date", "request_hour", "status", "ticker"]
 
@@ -26,7 +27,7 @@ def most_requested(requests: DataFrame, min_share: float = 0.0015) -> DataFrame:
     return totals.where(F.col("n_requests") >= min_share * totals.agg(F.sum("n_requests")).scalar())
 
 
-def exposure(curves: DataFrame, requests: DataFrame, shortlist: int = 6) -> DataFrame:
+def exposure(curves: DataFrame, requests: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
     """How often each ticker is a peer, mutually so, shown in an answer, and asked for itself."""
     asked = requests.groupBy(F.col("q").alias("ticker")).agg(F.count_distinct("request_id").alias("n_asked"))
     pool = search_pool(curves.join(asked, "ticker", "left"), shortlist, keep=["n_asked"])
@@ -46,7 +47,9 @@ def exposure(curves: DataFrame, requests: DataFrame, shortlist: int = 6) -> Data
     return demand.join(as_peer, "ticker", "left").select(*as_peer.columns, "n_asked").fillna(0)
 
 
-def follow_rates(curves: DataFrame, requests: DataFrame, shortlist: int = 6, within_seconds: int = 1800) -> DataFrame:
+def follow_rates(
+    curves: DataFrame, requests: DataFrame, shortlist: int = SHORTLIST, within_seconds: int = 1800
+) -> DataFrame:
     """Per target, how often the visitor's very next request came soon and named one of its peers."""
     visits = requests.where(F.col("visitor_id").isNotNull()).distinct()
     steps = with_previous(visits, ["visitor_id"], ["requested_at", "request_id"], ["q", "requested_at"])

@@ -23,7 +23,7 @@ from curvecast.operators.examples import with_examples
 from curvecast.operators.peers import nearest_peers, search_pool
 from curvecast.operators.series import SERIES_ARRAYS, feed_series, newest_bars, newest_first, numbered_bars
 from curvecast.operators.skew import Lookup
-from curvecast.settings import BarNeeds, ForecastSettings
+from curvecast.settings import SCORE_LEN, SHORTLIST, TRAIN_LEN, BarNeeds, ForecastSettings
 
 # Errors that agree to this many decimals count as equal when the best training period is chosen.
 _ERROR_DECIMALS = 8
@@ -40,7 +40,7 @@ def _history_examples(feed: DataFrame) -> DataFrame:
     )
 
 
-def rolling_forecast(feed: DataFrame, train_len: int = 90) -> DataFrame:
+def rolling_forecast(feed: DataFrame, train_len: int = TRAIN_LEN) -> DataFrame:
     """Forecast every bar in history with a line fitted on the ``train_len`` examples just before it."""
     before = Window.partitionBy("ticker").orderBy("r").rangeBetween(1, train_len)
     x, y = F.col("x"), F.col("y")
@@ -91,7 +91,7 @@ def walk_forward(feed: DataFrame, fold_len: int = 30, train_folds: int = 3) -> D
 
 
 def training_length_trials(
-    feed: DataFrame, train_lens: Sequence[int] = (30, 60, 90, 120, 180), score_len: int = 90
+    feed: DataFrame, train_lens: Sequence[int] = (30, 60, 90, 120, 180), score_len: int = SCORE_LEN
 ) -> DataFrame:
     """Fit each ticker's line on every training length that its history allows, and mark the best."""
     longest = ForecastSettings(max(train_lens), score_len)
@@ -112,7 +112,9 @@ def _relative_change(new: ColumnOrName, old: ColumnOrName) -> Column:
     return F.zip_with(new, old, lambda after, before: after / before - 1)
 
 
-def peer_assisted(feed: DataFrame, train_len: int = 90, score_len: int = 90, peers: int = 6) -> DataFrame:
+def peer_assisted(
+    feed: DataFrame, train_len: int = TRAIN_LEN, score_len: int = SCORE_LEN, peers: int = SHORTLIST
+) -> DataFrame:
     """Forecast each ticker's move from its peers' mean move on the day before, against repeating the close.
 
     Peers are chosen on the training period alone, so nothing leaks from the bars that are scored.

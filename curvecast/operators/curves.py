@@ -10,10 +10,10 @@ from curvecast.operators.series import feed_series
 from curvecast.operators.skew import with_position
 from curvecast.operators.versions import current_bars
 from curvecast.session import checkpoint
-from curvecast.settings import RecommendSettings
+from curvecast.settings import WINDOW, RecommendSettings
 
 
-def with_curve(series: DataFrame, window: Column | int = 90, bars_ago: Column | int = 0) -> DataFrame:
+def with_curve(series: DataFrame, window: Column | int = WINDOW, bars_ago: Column | int = 0) -> DataFrame:
     """Add ``ratios``, the newest-first return curve, and ``mean_close``, over the same window of bars."""
     closes = F.slice("closes", bars_ago + 1, window + 1)
     return series.withColumns({"ratios": return_curve(closes, window), "mean_close": mean(F.slice(closes, 1, window))})
@@ -79,7 +79,7 @@ def compare_with_target(curves: DataFrame, target: str) -> DataFrame:
     )
 
 
-def rank_on_target_dates(feed: DataFrame, target: str, window: int = 90, max_stale_days: int = 7) -> DataFrame:
+def rank_on_target_dates(feed: DataFrame, target: str, window: int = WINDOW, max_stale_days: int = 7) -> DataFrame:
     """Rank all tickers by their distance from the target on the target's own trading days.
 
     A day without a close takes the latest one that is at most ``max_stale_days`` older, so holidays and

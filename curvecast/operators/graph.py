@@ -67,7 +67,8 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         joined = lower.join(upper.toDF("parent", "ancestor"), "parent", "left")
         return joined.select("ticker", F.coalesce("ancestor", "parent"))
 
-    return functools.reduce(inherit, reversed(levels or [links])).toDF("ticker", "group")
+    groups = functools.reduce(inherit, reversed(levels)) if levels else links.limit(0)
+    return groups.toDF("ticker", "group")
 
 
 def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from curvecast.operators.graph import connected_groups, shortest_paths
 from curvecast.operators.peers import nearest_peers, search_pool
 from curvecast.operators.skew import Lookup, with_position
 from curvecast.session import checkpoint
+from curvecast.settings import SHORTLIST
 
 # With this many random pairs, a percentile is off by half a point of rank less than once in a million runs.
 SAMPLED_PAIRS = 300_000
@@ -22,7 +23,7 @@ SAMPLED_PAIRS = 300_000
 _CURVES_PER_TASK = 100_000
 
 
-def mutual_peer_groups(curves: DataFrame, shortlist: int = 6) -> DataFrame:
+def mutual_peer_groups(curves: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
     """Groups of tickers that chains of mutual recommendations connect, each named for its least ticker."""
     pool = search_pool(curves, shortlist)
     links = checkpoint(
@@ -43,7 +44,7 @@ def mutual_peer_groups(curves: DataFrame, shortlist: int = 6) -> DataFrame:
     return named.select("ticker", "group_ticker", "group_size", "n_links")
 
 
-def reach_from(curves: DataFrame, target: str, shortlist: int = 6) -> DataFrame:
+def reach_from(curves: DataFrame, target: str, shortlist: int = SHORTLIST) -> DataFrame:
     """All tickers that recommendations, followed in either direction, lead to from the target."""
     pool = search_pool(curves, shortlist)
     links = nearest_peers(pool).selectExpr("target AS a", "ticker AS b")

@@ -30,6 +30,7 @@ from curvecast.kernels.cells import cells_in_reach, home_cells, lay_out, sketch
 from curvecast.kernels.distances import RESOLUTION, close_pairs, kth_distance_bound
 from curvecast.operators.skew import Lookup, apply_to_tiles
 from curvecast.session import checkpoint
+from curvecast.settings import SHORTLIST
 
 POOL_COLUMNS = ["space", "ticker", "ratios", "mean_close", "shortlist"]
 
@@ -63,7 +64,7 @@ APPROXIMATE = SearchSettings(reach=0.2)
 
 
 def search_pool(
-    curves: DataFrame, shortlist: int = 6, targets: DataFrame | None = None, keep: Sequence[str] = ()
+    curves: DataFrame, shortlist: int = SHORTLIST, targets: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Checkpoint curves as a pool, with the further columns in ``keep``.
 

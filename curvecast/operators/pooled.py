@@ -9,7 +9,7 @@ from curvecast.kernels.trees import Sample
 from curvecast.operators.series import newest_first, numbered_bars
 from curvecast.operators.trees import grow_tree_models
 from curvecast.session import checkpoint
-from curvecast.settings import MODEL_NAMES, TreeSettings
+from curvecast.settings import MODEL_NAMES, SCORE_LEN, TreeSettings
 
 # Labels are limited so that unadjusted splits cannot dominate the fit.
 LABEL_LIMIT = 0.2
@@ -95,7 +95,7 @@ def fit_pooled(examples: DataFrame, settings: TreeSettings = TreeSettings()) ->
     return dict(zip(MODEL_NAMES, [x * weight, *trees]))
 
 
-def pooled_forecast(feed: DataFrame, score_len: int = 90, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def pooled_forecast(feed: DataFrame, score_len: int = SCORE_LEN, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Train on all tickers' older examples and predict each ticker's newest, however short its history."""
     examples = checkpoint(return_examples(feed))
     models = fit_pooled(examples.where(F.col("r") > score_len), settings)

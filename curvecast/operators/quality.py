@@ -11,7 +11,7 @@ from curvecast.operators.series import feed_series
 from curvecast.operators.skew import Lookup, with_previous
 from curvecast.operators.versions import BAR_KEY, current_bars
 from curvecast.session import checkpoint
-from curvecast.settings import BarNeeds
+from curvecast.settings import WINDOW, BarNeeds
 
 LINES_PER_CHUNK = 8192
 
@@ -135,7 +135,7 @@ def disagreements(file_bars: DataFrame, feed: DataFrame, tolerance: float = 0.00
     )
 
 
-def missed_sessions(feed: DataFrame, window_bars: int = 91) -> DataFrame:
+def missed_sessions(feed: DataFrame, window_bars: int = WINDOW + 1) -> DataFrame:
     """Each run of sessions, the days on which most tickers traded, that a ticker missed since its first day.
 
     ``is_stale`` marks a series that never resumed, ``in_window`` a gap that shifts its newest bars. The
@@ -218,7 +218,7 @@ def revisions(feed: DataFrame) -> DataFrame:
     return counts.join(notable.drop("is_revised"), BAR_KEY, "right").fillna({"n_versions": 1, "n_close_changes": 0})
 
 
-def identical_series(feed: DataFrame, bars: int = 91) -> DataFrame:
+def identical_series(feed: DataFrame, bars: int = WINDOW + 1) -> DataFrame:
     """Tickers whose newest closes equal another's, grouped by a digest so that no pairs are formed."""
     is_flat = F.array_min("closes") == F.array_max("closes")
     series = feed_series(feed, BarNeeds(last=bars, opens=False))

@@ -14,10 +14,10 @@ from curvecast.operators.peers import nearest_peers, search_pool
 from curvecast.operators.series import SERIES_ARRAYS, feed_series, newest_bars
 from curvecast.operators.skew import Lookup
 from curvecast.session import checkpoint
-from curvecast.settings import PRICE_GAP_DECIMALS, ForecastSettings, RecommendSettings
+from curvecast.settings import LIMIT, PRICE_GAP_DECIMALS, ForecastSettings, RecommendSettings
 
 
-def order_by_price(shortlists: DataFrame, limit: int = 10, keys: Sequence[str] = ("space", "target")) -> DataFrame:
+def order_by_price(shortlists: DataFrame, limit: int = LIMIT, keys: Sequence[str] = ("space", "target")) -> DataFrame:
     """Add ``rank``, from 1 for the peer nearest in mean price, and keep ``limit`` peers per list."""
     by_price = Window.partitionBy(*keys).orderBy(F.round("price_gap", PRICE_GAP_DECIMALS), "ssd", "ticker")
     ranked = shortlists.select(*keys, F.row_number().over(by_price).alias("rank"), "ticker", "ssd", "price_gap")
@@ -41,7 +41,7 @@ def _peers_or_empty() -> Column:
     return F.coalesce("peers", F.array().cast("array<string>")).alias("peers")
 
 
-def peer_lists(pool: DataFrame, limit: int = 10) -> DataFrame:
+def peer_lists(pool: DataFrame, limit: int = LIMIT) -> DataFrame:
     """``space``, ``target`` and its ordered ``peers`` for every target of a pool, even one that has none."""
     lists = (
         order_by_price(nearest_peers(pool), limit)

@@ -20,7 +20,7 @@ from curvecast.operators.series import SEGMENT_BARS, feed_series, history_segmen
 from curvecast.operators.skew import Lookup
 from curvecast.operators.versions import BAR_KEY, current_bars, latest
 from curvecast.session import checkpoint
-from curvecast.settings import BarNeeds, RecommendSettings
+from curvecast.settings import WINDOW, BarNeeds, RecommendSettings
 
 _SEGMENTS_PER_BATCH = 256
 
@@ -95,7 +95,7 @@ def daily_recommendations(
 
 
 def best_past_matches(
-    feed: DataFrame, target: str, window: int = 90, horizon: int = 20, segment_bars: int = SEGMENT_BARS
+    feed: DataFrame, target: str, window: int = WINDOW, horizon: int = 20, segment_bars: int = SEGMENT_BARS
 ) -> DataFrame:
     """The stretch of each ticker's history that is most like the target's present curve, and what followed.
 
@@ -127,7 +127,7 @@ def best_past_matches(
     return best.select("ticker", "best.end_date", "best.ssd", next_return.alias("next_return"))
 
 
-def curves_known_on(feed: DataFrame, days: list[date], window: int = 90) -> DataFrame:
+def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) -> DataFrame:
     """Every ticker's curve on each of ``days``, as ``space``, from the rows received before that day began.
 
     The feed is reduced once, not once per day. Each version gets the stretch of days on which it was in

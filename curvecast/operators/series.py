@@ -34,7 +34,9 @@ def fault_named(reason: str, first_bad_line: Column | None = None) -> Column:
 def fault(needs: BarNeeds) -> Column:
     """Aggregate a ticker's numbered bars to ``reason`` and ``first_bad_line``; null if the needs are met."""
     needed = F.col("r").between(needs.first, needs.last)
-    priced = is_finite("close_price") & is_finite("open_price") if needs.opens else is_finite("close_price")
+    priced = is_finite("close_price")
+    if needs.opens:
+        priced = priced & is_finite("open_price")
     first_bad = F.min(F.when(needed & ~priced, F.col("r")))
     found = F.when(F.count_if(needed) <= needs.last - needs.first, fault_named("short_history"))
     found = found.when(first_bad.isNotNull(), fault_named("bad_price", first_bad))
@@ -57,6 +59,7 @@ def screened_series(
     bar = F.struct(*[value.alias(name) for name, value in arrays.items()])
     bars = collect_in_order(bar, "r", where=F.col("r").between(needs.first, needs.last))
     if needs.first > 1:
+        # Nulls stand in for the bars that are not needed, so that element r is still bar r.
         bars = F.concat(F.array_repeat(F.lit(None), needs.first - 1), bars)
     packed = numbered.groupBy("ticker").agg(fault(needs).alias("fault"), bars.alias("bars"))
     if listed is not None:

@@ -138,6 +138,7 @@ def apply_to_tiles(
 
     def tiled(side: DataFrame, row: Column, column: Column) -> GroupedData:
         on_grid = side.join(F.broadcast(grids), keys).select(*side.columns, row, column)
+        # Naming all columns anew lets both sides stem from the same DataFrame.
         return on_grid.toDF(*side.columns, "_row", "_column").groupBy(*keys, "_row", "_column")
 
     return (

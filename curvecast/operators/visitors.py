@@ -15,6 +15,7 @@ from curvecast.kernels.distances import kth_smallest
 from curvecast.operators.audience import listing_lookup
 from curvecast.operators.skew import ROWS_PER_LANE, Lanes, apply_to_tiles
 from curvecast.session import checkpoint
+from curvecast.settings import SHORTLIST
 
 HEAD_TICKERS = 512
 
@@ -93,7 +94,7 @@ def best_scores(visitors: DataFrame, tickers: DataFrame, head_tickers: int = HEA
 
 
 def recommend_to_visitors(
-    requests: DataFrame, listed: DataFrame, before: datetime | None = None, count: int = 6, seed: int = 1
+    requests: DataFrame, listed: DataFrame, before: datetime | None = None, count: int = SHORTLIST, seed: int = 1
 ) -> DataFrame:
     """The ``count`` listed tickers that suit each visitor best among those that only others have asked for.
 

@@ -12,6 +12,15 @@ MODEL_NAMES = ("lrm", "tree", "forest", "gradient")
 DISTANCE_DECIMALS = 5
 PRICE_GAP_DECIMALS = 8
 
+# Default lengths, in bars, of the training period, the scoring period and the compared window.
+TRAIN_LEN = 90
+SCORE_LEN = 90
+WINDOW = 90
+
+# By default this many of the closest tickers are kept, and never more than LIMIT are shown.
+SHORTLIST = 6
+LIMIT = 10
+
 # The most documents that one bulk request carries.
 BULK_SIZE = 180
 
@@ -79,8 +88,8 @@ class ForecastSettings:
         max_rmse: tickers whose winner's training error is not below this are skipped.
     """
 
-    train_len: int = 90
-    score_len: int = 90
+    train_len: int = TRAIN_LEN
+    score_len: int = SCORE_LEN
     feature: str = "close"
     feature_lag: int = 1
     truth_lag: int = 0
@@ -100,7 +109,7 @@ class ForecastSettings:
         _require(self.predict_with in (None, *MODEL_NAMES), f"predict_with must be one of {MODEL_NAMES}")
 
     @classmethod
-    def as_written(cls, train_len: int = 90, score_len: int = 90, **others) -> "ForecastSettings":
+    def as_written(cls, train_len: int = TRAIN_LEN, score_len: int = SCORE_LEN, **others) -> "ForecastSettings":
         """The legacy alignment, for comparing with documents that are already in an index.
 
         It is no honest forecast: the feature is the label's own day, the true price is a training period
@@ -143,9 +152,9 @@ NEXT_SESSION = ForecastSettings(score_len=0)
 class RecommendSettings:
     """Compare the last ``window`` bars, keep the ``shortlist`` closest tickers and show ``limit`` of them."""
 
-    window: int = 90
-    shortlist: int = 6
-    limit: int = 10
+    window: int = WINDOW
+    shortlist: int = SHORTLIST
+    limit: int = LIMIT
 
     def __post_init__(self) -> None:
         _require(self.window >= 2, "the window must hold at least 2 bars")

@@ -1,14 +1,14 @@
 """The stored state from which incremental jobs work: every ticker's newest bars."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvecast.operators.series import numbered_bars, screened_series
-from curvecast.settings import BarNeeds
+from curvecast.operators.series import screened_feed
+from curvecast.settings import ForecastSettings, RecommendSettings
 from curvecast.sinks.tables import KeyedTable
 
-_BAR_COLUMNS = ["ticker", "trade_date", "bar_id", "open_price", "close_price"]
-
 
 class RecentBars:
     """One screened series per ticker, kept current without ever reading the feed's history again.
@@ -17,18 +17,21 @@ class RecentBars:
     bounded however late or disordered rows arrive. Applying the same rows twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, needs: BarNeeds):
-        if needs.first != 1:
-            raise ValueError("a stored window must begin at the newest bar")
+    def __init__(self, spark: SparkSession, path: str, settings: ForecastSettings | RecommendSettings):
         self._table = KeyedTable(spark, path, ["ticker"])
-        self._needs = needs
+        self._needs, self._settings = settings.needs, asdict(settings)
+        if self._needs.first != 1:
+            raise ValueError("a stored window must begin at the newest bar")
+        if self._table.mark not in (None, self._settings):
+            raise ValueError(f"{path} was built with other settings; start afresh in a new folder")
 
     def update(self, arrivals: DataFrame) -> DataFrame:
         """Merge feed rows in, and return the screened series of just the tickers that they touch."""
-        versions = arrivals.select(*_BAR_COLUMNS)
+        array_of = {"trade_date": "dates", "bar_id": "bar_ids", "close_price": "closes"}
+        if self._needs.opens:
+            array_of["open_price"] = "opens"
+        versions = arrivals.select("ticker", *array_of)
         if self._table.exists():
             stored = self._table.read(only=arrivals.select("ticker").distinct())
-            unpacked = stored.select("ticker", F.inline(F.arrays_zip("dates", "bar_ids", "opens", "closes")))
-            versions = versions.union(unpacked)
-        newest = numbered_bars(versions).where(F.col("r") <= self._needs.last)
-        return self._table.upsert(screened_series(newest, self._needs, bar_ids=F.col("bar_id")))
+            versions = versions.union(stored.select("ticker", F.inline(F.arrays_zip(*array_of.values()))))
+        return self._table.upsert(screened_feed(versions, self._needs, bar_ids=F.col("bar_id")), mark=self._settings)

@@ -21,9 +21,14 @@ from curvecast.operators.versions import latest
 # O(log n) parts, and a row has been rewritten O(log n) times.
 PARTS_PER_MERGE = 8
 
+Mark = int | str | dict | None
+
 
 class Output:
-    """A path whose newest manifest names the folders that are in force."""
+    """A path whose newest manifest names the folders that are in force.
+
+    An instance shows the output as it was when opened, plus its own writes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -90,19 +95,21 @@ class Table(Output):
         self._combine = combine
 
     @property
-    def mark(self) -> int | str | None:
-        """How far the input had been taken at the last write. It is committed together with the rows."""
+    def mark(self) -> Mark:
+        """The writer's own note, such as how far its input was taken. It is committed together with the rows."""
         return self._manifest.get("mark")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """All rows, or those whose key columns match a row of ``only``."""
+        if self._manifest.get("is_combined") and not self._combine:
+            raise ValueError(f"{self.path} holds changes by key; open it with the class that wrote it")
         return self._read(self.folders(), only)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         return self._write(rows, [], mark=None)
 
-    def add(self, rows: DataFrame, mark: int | str | None = None) -> DataFrame:
+    def add(self, rows: DataFrame, mark: Mark = None) -> DataFrame:
         """Add rows that are already combined among themselves, and return them as stored."""
         written = self._write(rows, self._manifest["parts"], mark=self.mark if mark is None else mark)
         self._merge_small_parts()
@@ -124,7 +131,7 @@ class Table(Output):
     def _write(self, rows: DataFrame, kept: list[dict], generation: int = 0, **notes) -> DataFrame:
         part = self._new_part(generation)
         rows.write.parquet(self._folder(part))
-        self._commit(parts=[*kept, part], schema=rows.schema.jsonValue(), **notes)
+        self._commit(parts=[*kept, part], schema=rows.schema.jsonValue(), is_combined=bool(self._combine), **notes)
         return self._read([self._folder(part)])
 
     def _merge_small_parts(self) -> None:
@@ -148,7 +155,7 @@ class KeyedTable:
         self._parts = Table(spark, path, lambda rows: latest(rows, keys, "_version"))
 
     @property
-    def mark(self) -> int | str | None:
+    def mark(self) -> Mark:
         return self._parts.mark
 
     def exists(self) -> bool:
@@ -158,7 +165,7 @@ class KeyedTable:
         """All rows, or those whose key columns match a row of ``only``."""
         return self._alive(self._parts.read(only))
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, mark: int | str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, mark: Mark = None) -> DataFrame:
         """Insert or overwrite ``rows``, drop the other keys given in ``delete``, and return the rows as stored."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:

@@ -13,7 +13,7 @@ from curvecast.operators.versions import BAR_KEY, current_bars
 from curvecast.settings import NEXT_SESSION, ForecastSettings, RecommendSettings
 from curvecast.sinks.recent_bars import RecentBars
 from curvecast.sinks.tables import Journal, KeyedTable, Table
-from curvecast.streaming.base import StreamJob
+from curvecast.streaming.base import LookupJob, StreamJob
 
 
 class CurrentBars(StreamJob):
@@ -33,7 +33,7 @@ class ReturnProfiles(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: RecommendSettings = RecommendSettings()):
         super().__init__(spark, folder)
         self.output = KeyedTable(spark, f"{folder}/profiles", ["ticker"])
-        self._windows = RecentBars(spark, f"{folder}/windows", settings.needs)
+        self._windows = RecentBars(spark, f"{folder}/windows", settings)
         self._window = settings.window
 
     def apply(self, batch: DataFrame) -> None:
@@ -77,7 +77,7 @@ class NextForecasts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: ForecastSettings = NEXT_SESSION):
         super().__init__(spark, folder)
         self.output = KeyedTable(spark, f"{folder}/forecasts", ["ticker"])
-        self._windows = RecentBars(spark, f"{folder}/windows", settings.needs)
+        self._windows = RecentBars(spark, f"{folder}/windows", settings)
         self._settings = settings
 
     def apply(self, batch: DataFrame) -> None:
@@ -86,25 +86,28 @@ class NextForecasts(StreamJob):
         self.output.upsert(forecasts, delete=skipped(touched).select("ticker"))
 
 
-class BarScorer(StreamJob):
+class BarScorer(LookupJob):
     """Every bar version, once, with the next price by lines that were fitted beforehand.
 
-    The ``lines``, a ``ticker`` and ``weight`` each, are stored on first use; a resumed job keeps to those.
+    The ``lines``, a ``ticker`` and ``weight`` each, are stored at the first start; a resumed job keeps to those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lines: DataFrame):
         super().__init__(spark, folder)
         self.output = Journal(spark, f"{folder}/scored", "bar_id")
-        stored = Table(spark, f"{folder}/lines")
+        self._lines = lines
+
+    def load_lookup(self) -> Lookup:
+        stored = Table(self.spark, f"{self.folder}/lines")
         if not stored.exists():
-            stored.replace(lines.select("ticker", "weight"))
-        self._lines = Lookup(stored.read(), "ticker")
+            stored.replace(self._lines.select("ticker", "weight"))
+        return Lookup(stored.read(), "ticker")
 
     def apply(self, batch: DataFrame) -> None:
         versions = self.output.unseen(batch.select("bar_id", *BAR_KEY, "close_price"))
         status = F.when(F.col("weight").isNull(), "no_model").when(~is_finite("close_price"), "bad_price")
         self.output.append(
-            self._lines.attach_to(versions, "bar_id").select(
+            self.lookup.attach_to(versions, "bar_id").select(
                 "bar_id",
                 *BAR_KEY,
                 status.otherwise("ok").alias("status"),

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curvecast.operators.skew import Lookup
 from curvecast.sinks.tables import Journal, KeyedTable, Table
 
 
@@ -55,3 +56,17 @@ class StreamJob(ABC):
 
     def _apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
         self.apply(batch)
+
+
+class LookupJob(StreamJob):
+    """A job that joins every batch to a static table, which is made ready before the stream starts."""
+
+    lookup: Lookup
+
+    @abstractmethod
+    def load_lookup(self) -> Lookup:
+        """Compute or read the static table."""
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        self.lookup = self.load_lookup()
+        return super().start(stream, **trigger)

@@ -8,10 +8,10 @@ from curvecast.operators.recommend import answer, answer_table
 from curvecast.operators.skew import Lookup
 from curvecast.settings import RecommendSettings
 from curvecast.sinks.tables import Journal, Table
-from curvecast.streaming.base import StreamJob
+from curvecast.streaming.base import LookupJob
 
 
-class RequestAnswers(StreamJob):
+class RequestAnswers(LookupJob):
     """One answer per request. All tickers' peers are found when the job starts, so a batch is a mere lookup."""
 
     def __init__(
@@ -19,25 +19,32 @@ class RequestAnswers(StreamJob):
     ):
         super().__init__(spark, folder)
         self.output = Journal(spark, f"{folder}/answers", "request_id")
-        self._by_symbol = Lookup(Table(spark, f"{folder}/peers").replace(answer_table(curves, settings)), "q")
+        self._curves, self._settings = curves, settings
+
+    def load_lookup(self) -> Lookup:
+        by_symbol = answer_table(self._curves, self._settings)
+        return Lookup(Table(self.spark, f"{self.folder}/peers").replace(by_symbol), "q")
 
     def apply(self, batch: DataFrame) -> None:
-        self.output.append(answer(self.output.unseen(batch), self._by_symbol, "no_service").drop("q"))
+        self.output.append(answer(self.output.unseen(batch), self.lookup, "no_service").drop("q"))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*HOUR_KEY).agg(F.sum("n_requests").alias("n_requests"))
 
 
-class RequestCounts(StreamJob):
+class RequestCounts(LookupJob):
     """Requests per hour, status and listed symbol. A journal of ids keeps repeats from counting twice."""
 
     def __init__(self, spark: SparkSession, folder: str, listed: DataFrame):
         super().__init__(spark, folder)
         self.output = Table(spark, f"{folder}/counts", _add_up)
         self._counted = Journal(spark, f"{folder}/counted", "request_id")
-        self._listings = listing_lookup(listed)
+        self._listed = listed
+
+    def load_lookup(self) -> Lookup:
+        return listing_lookup(self._listed)
 
     def apply(self, batch: DataFrame) -> None:
-        self._counted.append(classify_requests(self._counted.unseen(batch), self._listings))
+        self._counted.append(classify_requests(self._counted.unseen(batch), self.lookup))
         self.output.follow(self._counted, lambda new: _add_up(new.withColumn("n_requests", F.lit(1))))

@@ -195,3 +195,5 @@ def test_a_refresh_touches_only_changed_tickers_and_only_once(spark, tmp_path, s
     files = set(tmp_path.rglob("*"))
     store().refresh(feed)
     assert set(tmp_path.rglob("*")) == files and store().taken_until == max(row[-1] for row in rows)
+    with pytest.raises(ValueError, match="other settings"):
+        LineStore(spark, f"{tmp_path}/store", ForecastSettings(5, 5, feature="open"))

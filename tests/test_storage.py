@@ -60,6 +60,8 @@ def test_upserts_and_deletions_survive_merging_and_nothing_is_removed(spark, tmp
     assert (as_dict(reopened.read()), reopened.mark) == ({"a": 3, "back": 4, "kept": 0}, "here")
     assert as_dict(reopened.read(only=pairs(spark, a=0, gone=0).select("k"))) == {"a": 3}
     assert len(Table(spark, str(tmp_path)).folders()) == 2
+    with pytest.raises(ValueError, match="changes by key"):
+        Table(spark, str(tmp_path)).read()
     assert set(as_dict(early_reader).values()) == {0} and early_files <= set(tmp_path.rglob("*"))
 
 
