@@ -47,7 +47,7 @@ class SearchSettings:
         min_cell, max_cell: curves per cell. Small pools get small cells, so that all cores have work.
         max_sample: the most sketches, of 128 bytes each, that are collected to place the cells. It also
             bounds the number of cells; those of a still larger pool grow and are searched in tiles.
-        tile_rows: the most candidates that a task holds at a time.
+        tile_rows: about the most candidates that a task holds at a time.
         reach: the share of a target's squared radius within which cells are visited. Below 1 the search is
             approximate: no returned distance exceeds the true one of its place divided by ``reach``.
     """
@@ -112,7 +112,7 @@ def _sample(pool: DataFrame, one_in: int) -> pa.Table:
             column = to_lists(sketches.ravel(), np.full(len(sketches), sketches.shape[1]))
             yield rows.drop_columns("ratios").append_column("sketch", column)
 
-    drawn = pool.where(F.pmod(F.xxhash64("ticker", "space"), F.lit(one_in)) == 0).select(
+    drawn = pool.where(F.xxhash64("ticker", "space") / 2.0**64 + 0.5 <= 1 / one_in).select(
         "space", F.xxhash64("ticker").alias("salt"), F.xxhash64("space", _shape()).alias("shape"), "ratios"
     )
     return drawn.mapInArrow(sketched, f"{drawn.drop('ratios').schema.toDDL()}, sketch array<double>").toArrow()

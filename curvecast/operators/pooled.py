@@ -1,5 +1,7 @@
 """One set of the four regressors for all tickers together, learned from returns instead of prices."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +45,18 @@ def return_examples(feed: DataFrame) -> DataFrame:
     )
 
 
-def _times_drawn(seed: int, tree_no: int) -> Column:
-    uniform = F.pmod(F.xxhash64("ticker", "trade_date", F.lit(seed), F.lit(tree_no)), F.lit(2**30)) / 2**30
-    return _step_function(uniform, _POISSON_STEPS, list(range(len(_POISSON_STEPS) + 1)))
-
-
-def _step_function(x: Column, cuts: list[float], values: list[float]) -> Column:
-    """A known step function as a binary search that Spark can compile."""
+def _step_function(x: str, cuts: list[float], values: Sequence[float]) -> str:
+    """SQL for a known step function of ``x``, as a binary search that Spark can compile."""
     if not cuts:
-        return F.lit(values[0])
+        return f"double('{values[0]}')"
     half = len(cuts) // 2
     below = _step_function(x, cuts[:half], values[: half + 1])
-    return F.when(x <= cuts[half], below).otherwise(_step_function(x, cuts[half + 1 :], values[half + 1 :]))
+    return f"if({x} <= double('{cuts[half]}'), {below}, {_step_function(x, cuts[half + 1 :], values[half + 1 :])})"
+
+
+def _times_drawn(seed: int, tree_no: int) -> Column:
+    uniform = f"xxhash64(ticker, trade_date, {seed:d}, {tree_no:d}) / pow(2, 64) + 0.5"
+    return F.expr(_step_function(uniform, _POISSON_STEPS, range(len(_POISSON_STEPS) + 1)))
 
 
 def fit_pooled(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> dict[str, Column]:
@@ -89,7 +91,7 @@ def fit_pooled(examples: DataFrame, settings: TreeSettings = TreeSettings()) ->
     resamples = [sample._replace(count=cells[name], total=cells[f"{name}_total"]) for name in draws]
     weight = float(cells["xy"].sum() / cells["xx"].sum()) if cells["xx"].any() else 0.0
     trees = [
-        _step_function(x, tree.cuts[tree.starts][1:].tolist(), tree.values[tree.starts].tolist())
+        F.expr(_step_function("feature", tree.cuts[tree.starts][1:].tolist(), tree.values[tree.starts].tolist()))
         for tree in grow_tree_models(sample, resamples, settings)
     ]
     return dict(zip(MODEL_NAMES, [x * weight, *trees]))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from curvecast.cli import main
+from curvecast.plans.catalog import ANALYSES
 from tests.market import bars, file_lines, walk, write_market
 
 CLOSES = {"A": walk(1, 30), "TWIN": walk(1, 30), "BRK.B": walk(2, 30)}
@@ -72,3 +73,8 @@ def test_command(curvecast, command, expected):
 def test_bad_arguments_are_refused(curvecast, command):
     with pytest.raises(SystemExit):
         curvecast(command)
+
+
+def test_every_analysis_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "analyses.md").read_text()
+    assert [name for name, analysis in ANALYSES.items() if f"| `{name}` | {analysis.__doc__} |" not in listing] == []
