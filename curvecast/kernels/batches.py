@@ -29,6 +29,11 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def to_column(values: np.ndarray) -> pa.Array:
+    """A vector as a column of its elements, a matrix as a column of its rows."""
+    return pa.array(values) if values.ndim == 1 else to_lists(values.ravel(), np.full(len(values), values.shape[1]))
+
+
 def positions_by_value(column: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
     """Every distinct value of a column with the positions that hold it."""
     for value in pc.unique(column):

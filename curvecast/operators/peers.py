@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import digest
 from curvecast.functions.curves import rounded_distance
-from curvecast.kernels.batches import positions_by_value, to_lists, to_matrix
+from curvecast.kernels.batches import positions_by_value, to_column, to_lists, to_matrix
 from curvecast.kernels.cells import cells_in_reach, home_cells, lay_out, sketch
 from curvecast.kernels.distances import RESOLUTION, close_pairs, kth_distance_bound
 from curvecast.operators.skew import Lookup, apply_to_tiles
@@ -109,8 +109,7 @@ def _sample(pool: DataFrame, one_in: int) -> pa.Table:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows, sketches in _by_space(batches):
-            column = to_lists(sketches.ravel(), np.full(len(sketches), sketches.shape[1]))
-            yield rows.drop_columns("ratios").append_column("sketch", column)
+            yield rows.drop_columns("ratios").append_column("sketch", to_column(sketches))
 
     drawn = pool.where(F.xxhash64("ticker", "space") / 2.0**64 + 0.5 <= 1 / one_in).select(
         "space", F.xxhash64("ticker").alias("salt"), F.xxhash64("space", _shape()).alias("shape"), "ratios"

@@ -142,28 +142,35 @@ def missed_sessions(feed: DataFrame, window_bars: int = WINDOW + 1) -> DataFrame
     arrays involved hold each calendar day at most once.
     """
     tickers = checkpoint(feed.groupBy("ticker").agg(F.sort_array(F.collect_set("trade_date"), False).alias("days")))
-    sessions = (
+    calendar = checkpoint(
         tickers.select(F.explode("days").alias("day"))
         .groupBy("day")
         .count()
         .where(2 * F.col("count") > tickers.agg(F.count("*")).scalar())
-        .agg(F.sort_array(F.collect_list("day")))
+        .agg(F.sort_array(F.collect_list("day")).alias("sessions"))
     )
     missed = (
-        tickers.withColumn("sessions", sessions.scalar())
-        .select("*", F.posexplode(F.array_except("sessions", "days")).alias("miss_no", "day"))
-        .where(F.col("day") > F.element_at("days", -1))
+        tickers.select(
+            "ticker",
+            F.array_except(calendar.scalar(), "days").alias("missed"),
+            F.element_at("days", -1).alias("first_day"),
+            F.get("days", window_bars - 1).alias("window_start"),
+            F.get("days", 0).alias("last_day"),
+        )
+        .select("*", F.posexplode_outer("missed").alias("miss_no", "day"))
+        .where(F.col("day") > F.col("first_day"))
+        .join(F.broadcast(calendar.select(F.posexplode("sessions").alias("session_no", "day"))), "day")
     )
     # Within one run, the count of sessions and the count of misses rise together.
-    run = F.array_position("sessions", F.col("day")) - F.col("miss_no")
+    run = F.col("session_no") - F.col("miss_no")
     return (
         missed.groupBy("ticker", run.alias("run"))
         .agg(
             F.min("day").alias("gap_start"),
             F.max("day").alias("gap_end"),
             F.count("*").cast("int").alias("n_sessions"),
-            (F.max(F.get("days", 0)) <= F.max("day")).alias("is_stale"),
-            F.coalesce(F.max(F.get("days", window_bars - 1)) <= F.max("day"), F.lit(True)).alias("in_window"),
+            (F.max("last_day") <= F.max("day")).alias("is_stale"),
+            F.coalesce(F.max("window_start") <= F.max("day"), F.lit(True)).alias("in_window"),
         )
         .drop("run")
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from datetime import date
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import collect_in_order
-from curvecast.functions.curves import has_curve, rounded_distance, squared_distance
-from curvecast.functions.values import evaluated_once, finite_or_null
+from curvecast.functions.curves import rounded_distance, squared_distance
+from curvecast.functions.values import finite_or_null
+from curvecast.kernels.batches import to_column
 from curvecast.kernels.distances import curve_positions, curves_at
 from curvecast.operators.curves import feed_curves, with_curve
 from curvecast.operators.peers import nearest_peers, search_pool
@@ -22,32 +22,29 @@ from curvecast.operators.versions import BAR_KEY, current_bars, latest
 from curvecast.session import checkpoint
 from curvecast.settings import WINDOW, BarNeeds, RecommendSettings
 
-_SEGMENTS_PER_BATCH = 256
+_HISTORIES_PER_BATCH = 64
 
 
-class _Segment(NamedTuple):
-    """A row of :func:`~curvecast.operators.series.history_segments`, with NaN for a missing close."""
-
-    dates: np.ndarray
-    closes: np.ndarray
-    r: int
-    next_date: np.datetime64
+def _expand_histories(histories: DataFrame, expand: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """Turn every ticker's row into the many rows that ``expand`` makes of its other columns.
 
+    Sliding a window along a history costs an order of magnitude less in NumPy than in array expressions.
+    Lists arrive as arrays with NaN for null, and a matrix in the result becomes a column of lists.
+    """
+    fields = histories.drop("ticker").columns
 
-def _scan_segments(segments: DataFrame, measure: Callable[[_Segment], dict], schema: str) -> DataFrame:
-    """The columns that ``measure`` finds in every segment, as rows beside the segment's ``ticker``."""
+    def expand_part(part: pa.RecordBatch) -> pa.RecordBatch:
+        found = [expand(*row) for row in zip(*(part[name].to_numpy(zero_copy_only=False) for name in fields))]
+        source = np.repeat(np.arange(len(found)), [len(next(iter(columns.values()))) for columns in found])
+        stacked = {name: to_column(np.concatenate([columns[name] for columns in found])) for name in found[0]}
+        return pa.record_batch({"ticker": part["ticker"].take(source), **stacked})
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _SEGMENTS_PER_BATCH):
-                part = batch.slice(start, _SEGMENTS_PER_BATCH)
-                fields = [part[name].to_numpy(zero_copy_only=False) for name in _Segment._fields]
-                found = [measure(_Segment(*segment)) for segment in zip(*fields)]
-                source = np.repeat(np.arange(len(found)), [len(columns["ssd"]) for columns in found])
-                stacked = {name: np.concatenate([columns[name] for columns in found]) for name in found[0]}
-                yield pa.record_batch({"ticker": part["ticker"].take(source), **stacked})
+            for start in range(0, len(batch), _HISTORIES_PER_BATCH):
+                yield expand_part(batch.slice(start, _HISTORIES_PER_BATCH))
 
-    return segments.mapInArrow(scan, f"ticker string, {schema}").withColumn("ssd", rounded_distance("ssd"))
+    return histories.mapInArrow(expand_batches, f"ticker string, {schema}")
 
 
 def _daily_distances(feed: DataFrame, target: str, window: int, segment_bars: int) -> DataFrame:
@@ -56,24 +53,26 @@ def _daily_distances(feed: DataFrame, target: str, window: int, segment_bars: in
     The target's closes, at most one per calendar day, are broadcast; all other histories stay where they are.
     """
     own = current_bars(feed.where(F.col("ticker") == target)).select("trade_date", "close_price").toArrow()
-    dates, closes = (column.to_numpy() for column in own.sort_by([("trade_date", "descending")]).columns)
-    positions = curve_positions(closes, window)
-    shared = feed.sparkSession.sparkContext.broadcast((dates[positions], positions, closes))
-
-    def measure(segment: _Segment) -> dict:
-        days, own_positions, own_closes = shared.value
-        newest_then = len(segment.dates) - np.searchsorted(segment.dates[::-1], days, side="right")
-        comparable = np.isin(newest_then, curve_positions(segment.closes, window)) & ~(days >= segment.next_date)
-        own_curves, own_means = curves_at(own_closes, own_positions[comparable], window)
-        curves, means = curves_at(segment.closes, newest_then[comparable], window)
+    own_dates, own_closes = (column.to_numpy() for column in own.sort_by([("trade_date", "descending")]).columns)
+    own_positions = curve_positions(own_closes, window)
+    shared = feed.sparkSession.sparkContext.broadcast((own_dates[own_positions], own_positions, own_closes))
+
+    def measure(dates: np.ndarray, closes: np.ndarray, next_date: np.datetime64) -> dict[str, np.ndarray]:
+        days, target_positions, target_closes = shared.value
+        newest_then = len(dates) - np.searchsorted(dates[::-1], days, side="right")
+        comparable = np.isin(newest_then, curve_positions(closes, window)) & ~(days >= next_date)
+        target_curves, target_means = curves_at(target_closes, target_positions[comparable], window)
+        curves, means = curves_at(closes, newest_then[comparable], window)
         return {
             "as_of": days[comparable],
-            "ssd": ((own_curves - curves) ** 2).sum(axis=1),
-            "price_gap": abs(own_means - means),
+            "ssd": ((target_curves - curves) ** 2).sum(axis=1),
+            "price_gap": abs(target_means - means),
         }
 
     others = history_segments(feed.where(F.col("ticker") != target), window + 1, segment_bars)
-    return _scan_segments(others, measure, "as_of date, ssd double, price_gap double")
+    return _expand_histories(
+        others.select("ticker", "dates", "closes", "next_date"), measure, "as_of date, ssd double, price_gap double"
+    ).withColumn("ssd", rounded_distance("ssd"))
 
 
 def daily_recommendations(
@@ -105,20 +104,22 @@ def best_past_matches(
     own = feed_curves(feed.where(F.col("ticker") == target), RecommendSettings(window)).select("ratios").first()
     pattern = np.array(own["ratios"] if own else [])
 
-    def measure(segment: _Segment) -> dict:
-        positions = horizon + curve_positions(segment.closes[horizon:], window)
-        curves, _ = curves_at(segment.closes, positions, window)
+    def measure(dates: np.ndarray, closes: np.ndarray, r: int) -> dict[str, np.ndarray]:
+        positions = horizon + curve_positions(closes[horizon:], window)
+        curves, _ = curves_at(closes, positions, window)
         return {
-            "r": segment.r + positions,
-            "end_date": segment.dates[positions],
+            "r": r + positions,
+            "end_date": dates[positions],
             "ssd": ((curves - pattern) ** 2).sum(axis=1),
-            "end_close": segment.closes[positions],
-            "later_close": segment.closes[positions - horizon],
+            "end_close": closes[positions],
+            "later_close": closes[positions - horizon],
         }
 
     segments = history_segments(feed if own else feed.limit(0), horizon + window + 1, segment_bars)
+    schema = "r bigint, end_date date, ssd double, end_close double, later_close double"
     best = (
-        _scan_segments(segments, measure, "r bigint, end_date date, ssd double, end_close double, later_close double")
+        _expand_histories(segments.select("ticker", "dates", "closes", "r"), measure, schema)
+        .withColumn("ssd", rounded_distance("ssd"))
         .where((F.col("ticker") != target) | (F.col("r") > window))
         .groupBy("ticker")
         .agg(F.min(F.struct("ssd", "r", "end_date", "end_close", "later_close")).alias("best"))
@@ -140,7 +141,7 @@ def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) ->
     later_versions = Window.partitionBy(*BAR_KEY).orderBy(F.desc("bar_id"))
     pushed_back = F.count_if(F.col("since") == first_day).over(newer_bars.rangeBetween(Window.unboundedPreceding, -1))
     superseded_on = F.min("since").over(later_versions.rowsBetween(Window.unboundedPreceding, -1))
-    version = F.struct("since", "until", finite_or_null("close_price").alias("close"))
+    version = F.struct("since", "until", "close_price")
     versions = (
         latest(arrivals.withColumn("since", since), [*BAR_KEY, "since"], "bar_id")
         .withColumn("pushed_back", pushed_back)
@@ -150,11 +151,21 @@ def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) ->
         .groupBy("ticker")
         .agg(F.reverse(collect_in_order(version, "trade_date")).alias("versions"))
     )
-    day = F.col("space")
-    in_force = F.filter("versions", lambda v: (v["since"] <= day) & (day < v["until"]))
-    closes = evaluated_once(F.slice(in_force["close"], 1, window + 1).alias("closes"))
-    series = versions.withColumn("space", F.explode(F.lit(days).cast("array<date>"))).select("space", "ticker", closes)
-    return with_curve(series.where(has_curve("closes", window)), window)
+    calendar = np.array(days, dtype="datetime64[D]")
+
+    def daily_curves(starts: np.ndarray, ends: np.ndarray, closes: np.ndarray) -> dict[str, np.ndarray]:
+        in_force = (starts <= calendar[:, None]) & (calendar[:, None] < ends)
+        recency = np.cumsum(in_force, axis=1)
+        long_enough = recency[:, -1] > window
+        # The days' windows one after the other, each with its base close.
+        windows = closes[np.nonzero((in_force & (recency <= window + 1))[long_enough])[1]]
+        positions = np.arange(0, len(windows), window + 1)
+        whole = np.isin(positions, curve_positions(windows, window))
+        ratios, means = curves_at(windows, positions[whole], window)
+        return {"space": calendar[long_enough][whole], "ratios": ratios, "mean_close": means}
+
+    histories = versions.select("ticker", "versions.since", "versions.until", "versions.close_price")
+    return _expand_histories(histories, daily_curves, "space date, ratios array<double>, mean_close double")
 
 
 def answers_as_of(requests: DataFrame, feed: DataFrame, settings: RecommendSettings = RecommendSettings()) -> DataFrame:

@@ -32,7 +32,9 @@ def _plain_file_name() -> Column:
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace("value", r"\r\n?", "\n"), r"\A\x{FEFF}|\n\z", "")
-    named = files.withColumn("file_name", _plain_file_name())
+    # Spark charges every file 4 MB when it forms tasks, which leaves a task of price files almost empty.
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 16)
+    named = files.withColumn("file_name", _plain_file_name()).coalesce(tasks)
     return named.select("file_name", F.posexplode(F.split(text, "\n")).alias("line_no", "line_text"))
 
 
