@@ -219,6 +219,7 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = argparse.ArgumentParser(prog="curvecast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():

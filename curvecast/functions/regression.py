@@ -18,6 +18,7 @@ def line_weight(x: ColumnOrName, y: ColumnOrName) -> Column:
 
 
 def rmse(predictions: ColumnOrName, labels: ColumnOrName) -> Column:
+    """The root mean squared difference of two equally long arrays."""
     return F.sqrt(F.try_divide(sum_of_squares(minus(predictions, labels)), F.size(labels)))
 
 

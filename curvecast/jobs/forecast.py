@@ -88,4 +88,5 @@ def write_forecast_files(forecast: DataFrame, out: str) -> str:
 
 
 def read_forecast_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The data lines of the files that :func:`write_forecast_files` wrote."""
     return read_ticker_files(spark, folder, "trade_date date, trueprice double, predictprice double")

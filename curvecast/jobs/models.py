@@ -22,6 +22,7 @@ def save_models(examples: DataFrame, path: str, settings: ForecastSettings = For
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`save_models` stored last."""
     return Table(spark, path).read()
 
 

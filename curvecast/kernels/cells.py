@@ -16,6 +16,7 @@ Layout = int | tuple
 
 
 def sketch(curves: np.ndarray) -> np.ndarray:
+    """The leading cosine coefficients of every curve."""
     length = curves.shape[1]
     basis = np.cos(np.outer(np.arange(length) + 0.5, np.arange(min(length, SKETCH_LENGTH))) * np.pi / length)
     # Clipping never lengthens a distance. Dropping the last digits gives every machine the same sketch.

@@ -26,6 +26,12 @@ class Sample(NamedTuple):
     low: np.ndarray
     high: np.ndarray
 
+    @classmethod
+    def of_examples(cls, x: np.ndarray, y: np.ndarray) -> "Sample":
+        order = np.argsort(x, axis=1, kind="stable")
+        labels = np.take_along_axis(y, order, axis=1)
+        return cls(np.take_along_axis(x, order, axis=1), np.ones_like(labels), labels, labels, labels)
+
 
 class Steps(NamedTuple):
     """Step functions by bin: the cut on the bin's left, whether a leaf starts there, and the value."""
@@ -53,13 +59,17 @@ class Histogram:
         self.noise = _NOISE * np.maximum(abs(sample.low), abs(sample.high)).max(axis=1, keepdims=True)
 
     def per_bin(self, values: np.ndarray, combine: np.ufunc = np.add, empty: float = 0.0) -> np.ndarray:
+        """Values that are given per entry of the sample, combined per bin."""
         result = np.full(self.shape, empty)
         combine.at(result.ravel(), self._slots.ravel(), values.ravel())
         return result
 
 
 def _cut_places(sample: Sample, bins: int) -> np.ndarray:
-    """Whether to cut after each entry: wherever x changes, or else nearest to each equal share."""
+    """Whether to cut after each entry: wherever x changes, or else nearest to each equal share.
+
+    A cut is taken when the count so far is nearer to the next share than it would be after the next value.
+    """
     changes = sample.x[:, :-1] < sample.x[:, 1:]
     so_far = np.cumsum(sample.count, axis=1)
     at_value_end = np.where(np.pad(changes, ((0, 0), (0, 1)), constant_values=True), so_far, np.inf)
@@ -87,6 +97,7 @@ def _either_side(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
 
 @without_float_warnings
 def _grow(histogram: Histogram, count: np.ndarray, total: np.ndarray, depth: int) -> Steps:
+    """Split all leaves of all tickers at once, ``depth`` times, each where its squared error falls most."""
     starts = np.zeros(histogram.shape, dtype=bool)
     starts[:, 0] = True
     bin_no = np.arange(histogram.shape[1])

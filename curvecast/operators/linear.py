@@ -17,6 +17,7 @@ _COLLINEAR = 1e-9
 
 
 def exact_weight() -> Column:
+    """The least-squares weight for a row of examples."""
     return line_weight("train_x", "train_y")
 
 

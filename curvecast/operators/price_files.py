@@ -100,6 +100,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
+    """The typed bars of the lines that :func:`check_lines` found good, repeated dates included."""
     return checked.where("verdict = 'good'").select(*BAR_KEY, "line_no", "open_price", "close_price")
 
 

@@ -52,35 +52,28 @@ def coverage(list_entries: DataFrame, lines: DataFrame, feed: DataFrame) -> Data
     return totals.withColumn("status", status)
 
 
-def audit_files(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Per file, whether it has a header and how many lines are blank, unreadable, repeated or out of order.
-
-    Files are checked in chunks of lines and then at the seams between them, so a huge file is no hot key.
-    """
+def _audit_chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """The findings within each chunk of a file's lines, with the chunk's dates and its first and last one."""
     line_no = F.col("line_no")
     is_filled = (line_no > 0) & ~F.col("is_blank")
-    counts = {
-        "n_lines": line_no > 0,
-        "n_blank": (line_no > 0) & F.col("is_blank"),
-        "n_bad_date": is_filled & F.col("trade_date").isNull(),
-        "n_bad_price": is_filled & ~F.col("is_priced"),
-    }
     dated_line_no = F.when(F.col("day").isNotNull(), line_no)
-    chunks = checkpoint(
+    return (
         parse_lines(lines)
-        .select(
-            "file_name",
-            "line_no",
-            F.floor(line_no / lines_per_chunk).alias("chunk"),
-            F.when(line_no > 0, F.col("trade_date")).alias("day"),
-            ((line_no == 0) & F.col("date_text").rlike(_HEADER_FIELD)).alias("has_header"),
-            *[counted.alias(name) for name, counted in counts.items()],
+        .withColumns(
+            {
+                "chunk": F.floor(line_no / lines_per_chunk),
+                "day": F.when(line_no > 0, F.col("trade_date")),
+                "is_header": (line_no == 0) & F.col("date_text").rlike(_HEADER_FIELD),
+            }
         )
         .withColumn("is_later", F.col("day") > _last_before("day", ["file_name", "chunk"], "line_no"))
         .groupBy("file_name", "chunk")
         .agg(
-            F.bool_or("has_header").alias("has_header"),
-            *[F.count_if(name).alias(name) for name in counts],
+            F.bool_or("is_header").alias("has_header"),
+            F.count_if(line_no > 0).alias("n_lines"),
+            F.count_if((line_no > 0) & F.col("is_blank")).alias("n_blank"),
+            F.count_if(is_filled & F.col("day").isNull()).alias("n_bad_date"),
+            F.count_if(is_filled & ~F.col("is_priced")).alias("n_bad_price"),
             F.count_if("is_later").alias("n_later"),
             F.count("day").alias("n_dated"),
             F.collect_set("day").alias("days"),
@@ -88,6 +81,15 @@ def audit_files(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
             F.max_by("day", dated_line_no).alias("last_day"),
         )
     )
+
+
+def audit_files(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Per file, whether it has a header and how many lines are blank, unreadable, repeated or out of order.
+
+    Files are checked in chunks of lines and then at the seams between them, so a huge file is no hot key.
+    """
+    chunks = checkpoint(_audit_chunks(lines, lines_per_chunk))
+    counts = ["n_lines", "n_blank", "n_bad_date", "n_bad_price"]
     totals = (
         chunks.withColumn("seam_is_later", F.col("first_day") > _last_before("last_day", ["file_name"], "chunk"))
         .groupBy("file_name")

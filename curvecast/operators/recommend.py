@@ -58,6 +58,7 @@ def requested_tickers(requests: DataFrame) -> DataFrame:
 
 
 def watched_tickers(watchlist: DataFrame) -> DataFrame:
+    """Every distinct symbol of a watchlist, exactly as entered."""
     return watchlist.select("ticker").dropna().distinct()
 
 

@@ -128,11 +128,10 @@ def best_past_matches(
     return best.select("ticker", "best.end_date", "best.ssd", next_return.alias("next_return"))
 
 
-def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) -> DataFrame:
-    """Every ticker's curve on each of ``days``, as ``space``, from the rows received before that day began.
+def _versions_in_force(feed: DataFrame, days: list[date], window: int) -> DataFrame:
+    """Per ticker, newest bar first, the closes in force during ``days``, each with ``since`` and ``until``.
 
-    The feed is reduced once, not once per day. Each version gets the stretch of days on which it was in
-    force, and bars that had left the window before the first day are dropped.
+    Bars that had left the window before the first day are dropped.
     """
     first_day, last_day = (F.lit(pick(days, default=None)).cast("date") for pick in (min, max))
     since = F.greatest(F.date_add(F.to_date("received_at"), 1), first_day)
@@ -142,7 +141,7 @@ def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) ->
     pushed_back = F.count_if(F.col("since") == first_day).over(newer_bars.rangeBetween(Window.unboundedPreceding, -1))
     superseded_on = F.min("since").over(later_versions.rowsBetween(Window.unboundedPreceding, -1))
     version = F.struct("since", "until", "close_price")
-    versions = (
+    return (
         latest(arrivals.withColumn("since", since), [*BAR_KEY, "since"], "bar_id")
         .withColumn("pushed_back", pushed_back)
         .where(F.col("pushed_back") <= window)
@@ -150,7 +149,15 @@ def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) ->
         .where(F.col("since") < F.col("until"))
         .groupBy("ticker")
         .agg(F.reverse(collect_in_order(version, "trade_date")).alias("versions"))
+        .select("ticker", "versions.since", "versions.until", "versions.close_price")
     )
+
+
+def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) -> DataFrame:
+    """Every ticker's curve on each of ``days``, as ``space``, from the rows received before that day began.
+
+    The feed is reduced once, not once per day.
+    """
     calendar = np.array(days, dtype="datetime64[D]")
 
     def daily_curves(starts: np.ndarray, ends: np.ndarray, closes: np.ndarray) -> dict[str, np.ndarray]:
@@ -164,7 +171,7 @@ def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) ->
         ratios, means = curves_at(windows, positions[whole], window)
         return {"space": calendar[long_enough][whole], "ratios": ratios, "mean_close": means}
 
-    histories = versions.select("ticker", "versions.since", "versions.until", "versions.close_price")
+    histories = _versions_in_force(feed, days, window)
     return _expand_histories(histories, daily_curves, "space date, ratios array<double>, mean_close double")
 
 

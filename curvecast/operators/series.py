@@ -28,6 +28,7 @@ def numbered_bars(feed: DataFrame) -> DataFrame:
 
 
 def fault_named(reason: str, first_bad_line: Column | None = None) -> Column:
+    """A value for the column ``fault``, which says why a ticker cannot be used."""
     return F.struct(F.lit(reason).alias("reason"), F.lit(first_bad_line).cast("int").alias("first_bad_line"))
 
 
@@ -70,6 +71,7 @@ def screened_series(
 
 
 def usable(screened: DataFrame) -> DataFrame:
+    """The tickers without a fault."""
     return screened.where(F.col("fault").isNull()).drop("fault")
 
 

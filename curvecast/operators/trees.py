@@ -31,6 +31,13 @@ def _as_arrow(trees: list[Steps]) -> pa.Array:
     return to_lists(pa.StructArray.from_arrays(fields, ["cuts", "leaf_values"]), np.full(len(leaves), len(trees)))
 
 
+def _resample(sample: Sample, draws: np.ndarray) -> Sample:
+    """The sample with each example counted as often as its position occurs in the same row of ``draws``."""
+    count = np.zeros(sample.x.shape)
+    np.add.at(count, (np.arange(len(draws))[:, None], draws), 1.0)
+    return sample._replace(count=count, total=count * sample.total)
+
+
 def _grown(grow: Callable[[Sample, list[Sample]], list[Steps]], resamples: int = 0, seed: int = 0) -> Column:
     """The trees that ``grow`` makes of each row's training examples and of bootstrap resamples of them.
 
@@ -39,13 +46,9 @@ def _grown(grow: Callable[[Sample, list[Sample]], list[Steps]], resamples: int =
 
     @F.arrow_udf(_TREES_TYPE)
     def grow_batch(features: pa.Array, labels: pa.Array, draws: pa.Array) -> pa.Array:
-        order = np.argsort(to_matrix(features), axis=1, kind="stable")
-        x, y = (np.take_along_axis(to_matrix(column), order, axis=1) for column in (features, labels))
-        drawn = to_matrix(draws).reshape(-1, x.shape[1])
-        slots = drawn + x.shape[1] * np.arange(len(drawn))[:, None]
-        counts = np.bincount(slots.ravel(), minlength=slots.size).reshape(len(x), resamples, x.shape[1])
-        resampled = [Sample(x, count, count * y, y, y) for count in counts.swapaxes(0, 1).astype(float)]
-        return _as_arrow(grow(Sample(x, np.ones_like(y), y, y, y), resampled))
+        sample = Sample.of_examples(to_matrix(features), to_matrix(labels))
+        by_resample = to_matrix(draws).reshape(len(draws), resamples, sample.x.shape[1]).swapaxes(0, 1)
+        return _as_arrow(grow(sample, [_resample(sample, drawn) for drawn in by_resample]))
 
     draws = F.transform(
         F.array_repeat(F.size("train_x"), F.size("train_x") * resamples),

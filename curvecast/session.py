@@ -19,7 +19,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with sensible defaults. Every function of the library also accepts any other session."""
+    """A session with ``SESSION_DEFAULTS`` and then ``settings`` applied. The library works with any other too."""
     builder = SparkSession.builder.appName("curvecast").config(map=SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -53,7 +53,7 @@ def test_a_curve_reaches_the_cell_of_every_curve_within_its_radius(curves, cells
 def test_a_batch_of_trees_equals_trees_grown_one_by_one(seed, size, bins, depth):
     draw = np.random.default_rng(seed)
     x, y = np.sort(draw.integers(0, [[3], [20], [1000]], (3, size)).astype(float)), draw.normal(size=(3, size))
-    grown = grow_tree(Histogram(Sample(x, np.ones_like(y), y, y, y), bins), depth)
+    grown = grow_tree(Histogram(Sample.of_examples(x, y), bins), depth)
     for cuts, starts, values, own_x, own_y in zip(*grown, x, y):
         at = np.concatenate([own_x, own_x + 0.5])
         expected = naive.tree(own_x, own_y, naive.candidate_cuts(own_x, bins), depth)(at)
@@ -63,7 +63,7 @@ def test_a_batch_of_trees_equals_trees_grown_one_by_one(seed, size, bins, depth)
 def test_a_cut_separates_neighbouring_doubles():
     x = np.array([[np.nextafter(1.0, 0), 1.0]])
     y = np.array([[1.0, 2.0]])
-    tree = grow_tree(Histogram(Sample(x, np.ones_like(y), y, y, y), 2), 1)
+    tree = grow_tree(Histogram(Sample.of_examples(x, y), 2), 1)
     assert x[0, 0] <= tree.cuts[0, 1] < x[0, 1]
 
 
