@@ -166,7 +166,7 @@ def _route(points: DataFrame, cells: _Cells, reach: float, radius: float | None
 
     groups = _with_home(points, cells).withColumn("part", F.pmod(F.hash("ticker"), F.lit(cells.oversize)))
     schema = f"{groups.schema.toDDL()}, radius double, visits array<int>"
-    return checkpoint(groups.groupBy("space", "cell", "part").applyInArrow(route, schema))
+    return checkpoint(groups.groupBy("cell", "space", "part").applyInArrow(route, schema))
 
 
 def _visit(routed: DataFrame, cells: _Cells, tile_rows: int) -> DataFrame:
@@ -205,7 +205,7 @@ def _search(points: DataFrame, cells: _Cells, settings: SearchSettings) -> DataF
 
 def _closest(pairs: DataFrame, longest: int, extra: int = 0) -> DataFrame:
     """Each target's shortlist. The constant limit lets every task trim its rows before the shuffle."""
-    by_distance = Window.partitionBy("space", "target").orderBy("ssd", "ticker")
+    by_distance = Window.partitionBy("target", "space").orderBy("ssd", "ticker")
     place = F.col("place")
     return pairs.withColumn("place", F.row_number().over(by_distance)).where(
         (place <= longest + extra) & (place - extra <= F.col("shortlist"))

@@ -17,7 +17,7 @@ from curvecast.session import checkpoint
 from curvecast.settings import LIMIT, PRICE_GAP_DECIMALS, ForecastSettings, RecommendSettings
 
 
-def order_by_price(shortlists: DataFrame, limit: int = LIMIT, keys: Sequence[str] = ("space", "target")) -> DataFrame:
+def order_by_price(shortlists: DataFrame, limit: int = LIMIT, keys: Sequence[str] = ("target", "space")) -> DataFrame:
     """Add ``rank``, from 1 for the peer nearest in mean price, and keep ``limit`` peers per list."""
     by_price = Window.partitionBy(*keys).orderBy(F.round("price_gap", PRICE_GAP_DECIMALS), "ssd", "ticker")
     ranked = shortlists.select(*keys, F.row_number().over(by_price).alias("rank"), "ticker", "ssd", "price_gap")
@@ -45,11 +45,11 @@ def peer_lists(pool: DataFrame, limit: int = LIMIT) -> DataFrame:
     """``space``, ``target`` and its ordered ``peers`` for every target of a pool, even one that has none."""
     lists = (
         order_by_price(nearest_peers(pool), limit)
-        .groupBy("space", "target")
+        .groupBy("target", "space")
         .agg(collect_in_order("ticker", "rank").alias("peers"))
     )
     targets = pool.where("shortlist > 0").select("space", F.col("ticker").alias("target"))
-    return targets.join(lists, ["space", "target"], "left").select("space", "target", _peers_or_empty())
+    return targets.join(lists, ["target", "space"], "left").select("space", "target", _peers_or_empty())
 
 
 def requested_tickers(requests: DataFrame) -> DataFrame:

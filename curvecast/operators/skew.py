@@ -137,9 +137,11 @@ def apply_to_tiles(
     rows, columns = F.col("_rows"), F.col("_columns")
 
     def tiled(side: DataFrame, row: Column, column: Column) -> GroupedData:
-        on_grid = side.join(F.broadcast(grids), keys).select(*side.columns, row, column)
+        on_grid = side.join(F.broadcast(grids), keys).withColumn("_row", row).withColumn("_column", column)
+        # Grouping by a single number gets Spark's radix sort, which never touches the wide rows.
+        numbered = on_grid.select(*side.columns, F.xxhash64(*keys, "_row", "_column"))
         # Naming all columns anew lets both sides stem from the same DataFrame.
-        return on_grid.toDF(*side.columns, "_row", "_column").groupBy(*keys, "_row", "_column")
+        return numbered.toDF(*side.columns, "_tile").groupBy("_tile")
 
     return (
         tiled(left, _one_of(rows, ids[0]), _all_of(columns))
