@@ -42,6 +42,16 @@ def test_forecast_in_both_modes_and_export(curvecast):
     assert sum(file.read_text().count("\n") for file in folder.glob("part-*")) == 2 * (30 + 27)
 
 
+def test_delivery_fails_if_a_document_is_refused(curvecast, monkeypatch):
+    def service(payload: str):
+        return [(400 if '"A:1"' in action else 201, None) for action in payload.splitlines()[::2]]
+
+    monkeypatch.setattr("curvecast.cli.HttpService", lambda url: service)
+    curvecast(f"forecast {FROM_FILES} --train-len 5 --score-len 2")
+    command = "deliver --documents {dir}/out/index --url http://search.invalid --out {dir}/sent"
+    assert curvecast(command, exit_code=1) == "delivered 5 documents, 1 failed"
+
+
 def test_recommend_from_rebuilt_files(curvecast):
     rebuilt = curvecast("rebuild-files --feed {dir}/price_bars.parquet --out {dir}/rebuilt")
     options = f"{FROM_FILES} --prices {rebuilt} --window 20 --count 1"

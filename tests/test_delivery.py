@@ -45,6 +45,17 @@ def test_writes_are_cut_into_batches_of_180_in_order(spark, tmp_path):
     assert [json.loads(body)["trueprice"] for body in lines[1::2]] == list(range(361))
 
 
+def test_receipts_are_written_while_a_task_is_still_sending(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("curvecast.sinks.delivery._RECEIPTS_PER_FILE", 2)
+
+    def sender(index_name: str, doc_type: str, batch_no: int, payload: str) -> None:
+        with open(tmp_path / "seen", "a") as file:
+            file.write(f"{len(list(tmp_path.glob('receipts/*.json')))}\n")
+
+    replay_writes(writes(spark, A=800), sender, str(tmp_path))
+    assert (tmp_path / "seen").read_text().split() == ["0", "0", "1", "1", "2"]
+
+
 def test_a_restart_sends_only_what_has_no_receipt(spark, tmp_path):
     log, out = tmp_path / "sent", str(tmp_path)
     with pytest.raises(Exception, match="the line went dead"):

@@ -78,7 +78,10 @@ def test_groups_span_long_chains_and_hubs_across_many_tasks(spark):
     assert sorted(groups) == sorted([sorted(chain), sorted(["HUB", *spokes]), ["X", "Y"]])
 
 
-def test_paths_are_shortest_and_lead_back_through_the_least_ticker(spark):
+@pytest.mark.parametrize("limits", [{}, {"BROADCAST_TICKERS": 1, "_RINGS_PER_UNION": 3}], ids=["narrow", "wide"])
+def test_paths_are_shortest_and_lead_back_through_the_least_ticker(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"curvecast.operators.graph.{name}", value)
     links = spark.createDataFrame(["SB", "AS", "BC", "CA", "AB", "CD", "XY"], "string")
     links = links.selectExpr("left(value, 1) AS a", "right(value, 1) AS b")
     found = rows_of(shortest_paths(links, spark.sql("SELECT 'S' AS ticker")))
