@@ -18,6 +18,9 @@ class Location:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -66,9 +69,17 @@ class TaskFolder:
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write under a hidden name and reveal the file when it is whole, so that retries do no harm."""
-        self._connection = self._connection or FileSystem.from_uri(self._uri)
-        files, folder = self._connection
+        files, folder = self._connect()
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with files.open_output_stream(draft) as stream:
             yield stream
         files.move(draft, f"{folder}/{name}")
+
+    def open(self, name: str) -> pa.NativeFile:
+        """A file of this folder, for reading at any position."""
+        files, folder = self._connect()
+        return files.open_input_file(f"{folder}/{name}")
+
+    def _connect(self) -> tuple[FileSystem, str]:
+        self._connection = self._connection or FileSystem.from_uri(self._uri)
+        return self._connection

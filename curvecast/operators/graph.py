@@ -1,4 +1,4 @@
-"""Connected groups and shortest paths over links between tickers."""
+"""Connected groups and shortest paths over links."""
 
 import functools
 import math
@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvecast.operators.skew import Lanes, Lookup
 from curvecast.session import checkpoint
 
 LINKS_PER_TASK = 500_000
@@ -17,40 +18,46 @@ BROADCAST_TICKERS = 200_000
 _RINGS_PER_UNION = 64
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes ``0..size - 1``, the least one that a chain of the links ``(a, b)`` leads to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Connect one task's links and point every ticker at the member of its group with the least priority."""
+    """Connect one task's links and point every node at the member of its group with the least priority."""
     chunks = list(chunks)
     if not chunks:
         return
     links = pd.concat(chunks)
-    ends = pd.concat([links[[end, f"{end}_priority"]].set_axis(["ticker", "priority"], axis=1) for end in "ab"])
-    members = ends.drop_duplicates().sort_values(["priority", "ticker"], ignore_index=True)
-    a, b = np.split(pd.Index(members["ticker"]).get_indexer(ends["ticker"]), 2)
-    root = np.arange(len(members))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield members.iloc[root].set_axis(["root", "priority"], axis=1).assign(ticker=members["ticker"].to_numpy())
+    ends = pd.concat([links[[end, f"{end}_priority"]].set_axis(["node", "priority"], axis=1) for end in "ab"])
+    members = ends.drop_duplicates().sort_values(["priority", "node"], ignore_index=True)
+    root = least_connected(*np.split(pd.Index(members["node"]).get_indexer(ends["node"]), 2), len(members))
+    yield members.iloc[root].set_axis(["root", "priority"], axis=1).assign(node=members["node"].to_numpy())
 
 
 def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """A row per ticker and task that saw it, with that task's ``root`` and the least of them as ``parent``."""
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("ticker")) for end in "ab"]
+    """A row per node and task that saw it, with that task's ``root`` and the least of them as ``parent``."""
+    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("node")) for end in "ab"]
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).selectExpr(
-        "high.ticker AS a", "high.priority AS a_priority", "low.ticker AS b", "low.priority AS b_priority"
+        "high.node AS a", "high.priority AS a_priority", "low.node AS b", "low.priority AS b_priority"
     )
-    # Ranges keep a ticker's links together, yet divide those of a hub among several tasks.
-    divided = oriented.repartitionByRange(tasks, "a", "b")
-    roots = divided.mapInPandas(_local_roots, "root string, priority bigint, ticker string")
-    parent = F.min(F.struct("priority", "root")).over(Window.partitionBy("ticker"))["root"]
-    return checkpoint(roots.select("ticker", "root", parent.alias("parent")))
+    # Ranges keep a node's links together, yet divide those of a hub among several tasks.
+    divided = oriented.repartitionByRange(tasks, "a", "b") if tasks > 1 else oriented.coalesce(1)
+    kind = links.schema["a"].dataType.simpleString()
+    roots = divided.mapInPandas(_local_roots, f"root {kind}, priority bigint, node {kind}")
+    parent = F.min(F.struct("priority", "root")).over(Window.partitionBy("node"))["root"]
+    return checkpoint(roots.select("node", "root", parent.alias("parent")))
 
 
 def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """A ``group`` for every ``ticker`` of the stored links ``(a, b)``, equal for tickers that a chain connects.
+    """A ``group`` for every ``node`` of the stored links ``(a, b)``, equal for nodes that a chain connects.
 
-    Each task connects the links that it holds; tickers seen by several tasks link their local groups into
+    Each task connects the links that it holds; nodes seen by several tasks link their local groups into
     a smaller graph, and so on. Random priorities make that take logarithmically many contractions for any
     graph (Bögeholz, Brand and Todor, "In-database Connected Component Analysis", 2020).
     """
@@ -59,16 +66,16 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     is_settled = F.col("root") == F.col("parent")
     while size := links.count():
         contracted = _contract(links, max(least_tasks, math.ceil(size / links_per_task)), seed=len(levels))
-        levels.append(contracted.where(is_settled).select("ticker", "parent").distinct())
+        levels.append(contracted.where(is_settled).select("node", "parent").distinct())
         links = contracted.where(~is_settled).selectExpr("root AS a", "parent AS b").distinct()
         least_tasks = 1
 
     def inherit(upper: DataFrame, lower: DataFrame) -> DataFrame:
-        joined = lower.join(upper.toDF("parent", "ancestor"), "parent", "left")
-        return joined.select("ticker", F.coalesce("ancestor", "parent"))
+        joined = Lookup(checkpoint(upper.toDF("parent", "ancestor")), "parent").attach_to(lower, "node")
+        return joined.select("node", F.coalesce("ancestor", "parent"))
 
     groups = functools.reduce(inherit, reversed(levels)) if levels else links.limit(0)
-    return groups.toDF("ticker", "group")
+    return groups.toDF("node", "group")
 
 
 def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:
@@ -80,9 +87,13 @@ def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:
     steps = checkpoint(links.selectExpr("stack(2, a, b, b, a) AS (via, ticker)"))
     ring = checkpoint(start.select("ticker", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))
     rings, previous = [ring], ring.limit(0)
+    hubs = functools.cache(lambda: Lanes(steps, "via"))
     while size := ring.count():
         frontier = ring.selectExpr("ticker AS via", "hops + 1 AS hops")
-        reached = steps.join(F.broadcast(frontier) if size <= BROADCAST_TICKERS else frontier, "via")
+        if size <= BROADCAST_TICKERS:
+            reached = steps.join(F.broadcast(frontier), "via")
+        else:
+            reached = hubs().spread(steps, "ticker", "lane").join(hubs().repeat(frontier, "lane"), ["via", "lane"])
         known = ring.union(previous).select("ticker")
         unseen = (
             reached.unionByName(known, allowMissingColumns=True)

@@ -35,7 +35,7 @@ def mutual_peer_groups(curves: DataFrame, shortlist: int = SHORTLIST) -> DataFra
     )
     degrees = links.select(F.explode(F.array("a", "b")).alias("ticker")).groupBy("ticker").count()
     members = checkpoint(
-        pool.join(connected_groups(links), "ticker", "left")
+        pool.join(connected_groups(links).toDF("ticker", "group"), "ticker", "left")
         .join(degrees, "ticker", "left")
         .selectExpr("ticker", "coalesce(`group`, ticker) AS `group`", "int(coalesce(count, 0)) AS n_links")
     )

@@ -30,7 +30,7 @@ def _in_slices(
         .where(F.col("_carried").isNotNull())
     )
     # Hashing could bring several slices of a hot key together again, so each slice keeps a task of its own.
-    one_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+    one_per_task = sliced.repartitionById((sliced.agg(F.max("_slice")).first()[0] or 0) + 1, "_slice")
     return one_per_task.join(F.broadcast(carries), [*keys, "_slice"], "left")
 
 
@@ -52,6 +52,24 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return sliced.select(*rows.columns, F.coalesce(in_slice, "_carried").alias("previous"))
 
 
+def with_total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """The sum of ``value`` over the earlier rows of the same non-null ``keys``, with no whole key in one task."""
+    sliced = _in_slices(rows, keys, order, F.sum(value), F.sum)
+    earlier = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.coalesce("_carried", F.lit(0))
+    return sliced.select(*rows.columns, total.alias(name))
+
+
+def _is_small(table: DataFrame, most_bytes: int) -> bool:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(table.columns) + 2)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= most_bytes
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored ``table`` for a join without hot keys: broadcast if it measures small, and shuffled otherwise."""
+    return F.broadcast(table) if _is_small(table, BROADCAST_BYTES) else table
+
+
 def _one_of(count: Column, spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), count)
 
@@ -94,10 +112,9 @@ class Lookup:
     """
 
     def __init__(
-        self, table: DataFrame, *keys: str, broadcast_bytes: int = BROADCAST_BYTES, rows_per_lane: int = ROWS_PER_LANE
+        self, table: DataFrame, *keys: str, broadcast_bytes: int | None = None, rows_per_lane: int = ROWS_PER_LANE
     ):
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(table.columns) + 2)
-        self._is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
+        self._is_small = _is_small(table, BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
         self._table, self._keys, self._rows_per_lane = table, list(keys), rows_per_lane
 
     def attach_to(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with ``SESSION_DEFAULTS`` and then ``settings`` applied. The library works with any other too."""
@@ -46,3 +48,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but Spark frees the shuffles behind ``rows`` at once, not at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        # A DataFrame takes this setting over when it is made.
+        releasing = rows.select("*")
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+    return checkpoint(releasing)

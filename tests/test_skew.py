@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from curvecast.operators.graph import connected_groups, shortest_paths
 from curvecast.operators.quality import audit_files
-from curvecast.operators.skew import Lookup, apply_to_tiles, with_position, with_previous
+from curvecast.operators.skew import Lookup, apply_to_tiles, with_position, with_previous, with_total_before
 from curvecast.sources.tables import table
 from tests.compare import assert_same_rows, column, grouped, rows_of
 
@@ -42,6 +42,15 @@ def test_previous_rows_equal_lags(skewed):
     assert largest_task_share(found) < 0.3
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_totals_before_equal_running_sums(skewed, keys):
+    found = with_total_before(skewed, keys, ["id"], "v", "total")
+    earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = skewed.withColumn("total", F.coalesce(F.sum("v").over(earlier), F.lit(0)))
+    assert_same_rows(rows_of(found), rows_of(plain))
+    assert largest_task_share(found) < 0.3
+
+
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_a_lookup_too_large_to_broadcast_salts_the_hot_key(spark, skewed, hot_key):
     rows = skewed.replace("hot", hot_key, "key")
@@ -74,7 +83,7 @@ def test_groups_span_long_chains_and_hubs_across_many_tasks(spark):
     spokes = [f"S{i}" for i in range(300)]
     links = [*zip(chain, chain[1:]), *(("HUB", spoke) for spoke in spokes), ("X", "Y"), ("Y", "X")]
     found = rows_of(connected_groups(spark.createDataFrame(links, "a string, b string").checkpoint(), 60))
-    groups = [sorted(column(rows, "ticker")) for rows in grouped(found, "group").values()]
+    groups = [sorted(column(rows, "node")) for rows in grouped(found, "group").values()]
     assert sorted(groups) == sorted([sorted(chain), sorted(["HUB", *spokes]), ["X", "Y"]])
 
 
