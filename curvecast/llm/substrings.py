@@ -158,18 +158,24 @@ def _spans_in(groups: pa.RecordBatch, settings: RepeatSettings) -> pa.RecordBatc
     return pa.record_batch({"doc_id": groups["doc_id"], "start": first, "end": end}).filter(end > first)
 
 
-def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Overlapping word spans ``start:end`` per ``doc_id`` that together cover exactly the repeated windows."""
+def grouped_suffixes(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The anchored suffixes of all texts, each with the hash of the ``prefix`` that names its group."""
     crowded = texts.sparkSession.sparkContext.broadcast(crowded_prefixes(texts, settings))
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, settings):
             yield from chunk.grouped(crowded.value)
 
+    return texts.mapInArrow(group, _SUFFIX_SCHEMA)
+
+
+def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Overlapping word spans ``start:end`` per ``doc_id`` that together cover exactly the repeated windows."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spans_in(groups, settings) for groups in whole_groups(batches, "prefix"))
 
-    suffixes = texts.mapInArrow(group, _SUFFIX_SCHEMA).repartition("prefix").sortWithinPartitions("prefix")
+    suffixes = grouped_suffixes(texts, settings).repartition("prefix").sortWithinPartitions("prefix")
     return suffixes.mapInArrow(search, "doc_id bigint, start int, end int")
 
 
