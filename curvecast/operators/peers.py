@@ -5,7 +5,8 @@ of k Nearest Neighbor Joins using MapReduce", 2012):
 
 1. Curves are shuffled into evenly filled cells of similar curves. Within its own cell, every target finds a
    radius that is sure to hold its shortlist.
-2. Every target visits only the cells that its radius touches, and each visit returns a handful of rows.
+2. Every target visits only the cells that its radius touches, and each visit returns a handful of rows. In a
+   crowd, where all distances tie, it visits just the least tickers (see :mod:`curvecast.kernels.crowds`).
 
 A *pool* has the columns ``space``, ``ticker``, ``ratios``, ``mean_close`` and ``shortlist``. Every row is a
 candidate; rows with a ``shortlist`` above 0 are targets too. Curves are compared only within a ``space``,
@@ -15,7 +16,7 @@ with the data, because one row for each is broadcast.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +28,20 @@ from curvecast.functions.arrays import digest
 from curvecast.functions.curves import rounded_distance
 from curvecast.kernels.batches import positions_by_value, to_column, to_lists, to_matrix
 from curvecast.kernels.cells import cells_in_reach, home_cells, lay_out, sketch
+from curvecast.kernels.crowds import Crowd, crowd_centres, followers, members_of, rivals
 from curvecast.kernels.distances import RESOLUTION, close_pairs, kth_distance_bound
-from curvecast.operators.skew import Lookup, apply_to_tiles
+from curvecast.operators.skew import Lookup, apply_to_tiles, with_position
 from curvecast.session import checkpoint
 from curvecast.settings import SHORTLIST
 
 POOL_COLUMNS = ["space", "ticker", "ratios", "mean_close", "shortlist"]
 
+# Spark trims a ranking before its shuffle only up to 1,000 rows, so longer shortlists are searched apart.
+LONGEST_TRIMMED = 999
+
 _SAMPLES_PER_CELL = 16
+_LEADERS_PER_PLACE = 8
+_LEADER_VALUES = 4_000_000
 _PAIRS_PER_TILE = 8_000_000
 _UNLIMITED = 2**31 - 1
 
@@ -88,7 +95,9 @@ class _Cells:
     layouts: Broadcast
     oversize: int
     longest_shortlist: int
-    has_crowds: bool
+    longest_curve: int
+    has_twins: bool
+    crowd_centres: list[tuple[object, np.ndarray]]
 
 
 def _shape() -> Column:
@@ -118,24 +127,54 @@ def _sample(pool: DataFrame, one_in: int) -> pa.Table:
 
 
 def _place_cells(pool: DataFrame, settings: SearchSettings) -> _Cells:
-    size, longest = pool.agg(F.count("*"), F.max("shortlist")).first()
+    size, longest, longest_curve = pool.agg(F.count("*"), F.max("shortlist"), F.max(F.size("ratios"))).first()
     cell_size = min(max(size // 16, settings.min_cell), settings.max_cell)
     one_in = max(math.ceil(cell_size / _SAMPLES_PER_CELL), math.ceil(1.1 * size / settings.max_sample))
-    sample = _sample(pool, one_in)
-    layouts = {}
+    sample = _sample(pool, one_in).sort_by([("space", "ascending"), ("salt", "ascending")])
+    layouts, crowds = {}, []
     for space, positions in positions_by_value(sample["space"].combine_chunks()):
         rows = sample.take(positions)
-        cells = range(max(1, round(len(rows) / _SAMPLES_PER_CELL)))
-        layouts[space] = lay_out(to_matrix(rows["sketch"]), rows["salt"].to_numpy(), cells)
+        sketches, cells = to_matrix(rows["sketch"]), range(max(1, round(len(rows) / _SAMPLES_PER_CELL)))
+        layouts[space] = lay_out(sketches, rows["salt"].to_numpy(), cells)
+        crowds += [(count, space, centre) for count, centre in crowd_centres(sketches, 2 * _SAMPLES_PER_CELL)]
     most_copies = np.unique(sample["shape"].to_numpy(), return_counts=True)[1].max(initial=0)
     return _Cells(
         layouts=pool.sparkSession.sparkContext.broadcast(layouts),
         oversize=max(1, one_in * _SAMPLES_PER_CELL // settings.max_cell),
         longest_shortlist=min(longest or 0, size),
-        has_crowds=most_copies > _SAMPLES_PER_CELL,
+        longest_curve=longest_curve or 1,
+        has_twins=most_copies > _SAMPLES_PER_CELL,
+        crowd_centres=[crowd[1:] for crowd in sorted(crowds, key=lambda crowd: -crowd[0])],
     )
 
 
+def _crowds(points: DataFrame, cells: _Cells) -> list[tuple[object, tuple]]:
+    """The space and the fields of each :class:`Crowd`, for as many of the largest as a fixed broadcast holds.
+
+    Any further crowd is searched like ordinary curves, which gives the same result more slowly.
+    """
+    count = _LEADERS_PER_PLACE * (cells.longest_shortlist + 1)
+    centres = cells.crowd_centres[: _LEADER_VALUES // (count * cells.longest_curve)]
+    if not centres:
+        return []
+
+    def enrol(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for space, rows, sketches in _by_space(batches):
+            for number, (its_space, centre) in enumerate(centres):
+                if its_space == space and len(members := members_of(centre, sketches)):
+                    yield rows.take(members).append_column("crowd", pa.repeat(number, len(members)))
+
+    curves = points.select("space", "ticker", "ratios")
+    place = F.row_number().over(Window.partitionBy("crowd").orderBy("ticker"))
+    enrolled = curves.mapInArrow(enrol, f"{curves.schema.toDDL()}, crowd bigint").withColumn("place", place)
+    leaders = enrolled.where(F.col("place") <= count).toArrow()
+    found = []
+    for number, positions in sorted(positions_by_value(leaders["crowd"].combine_chunks()), key=lambda each: each[0]):
+        (space, centre), own = centres[number], leaders.take(positions)
+        found.append((space, (centre, to_matrix(own["ratios"]), max(own["ticker"].to_pylist()))))
+    return found
+
+
 def _with_home(points: DataFrame, cells: _Cells) -> DataFrame:
     """Add each curve's own ``cell``."""
     layouts = cells.layouts
@@ -149,27 +188,47 @@ def _with_home(points: DataFrame, cells: _Cells) -> DataFrame:
 
 
 def _route(points: DataFrame, cells: _Cells, reach: float, radius: float | None = None) -> DataFrame:
-    """First pass: add ``cell``, the squared ``radius`` to search and the cells that each target ``visits``."""
+    """First pass: add ``cell``, the squared ``radius`` to search and the cells that each target ``visits``.
+
+    ``stays`` lists the cells in which a curve is a candidate: its own, and that of any crowd which it rivals.
+    """
     layouts = cells.layouts
+    crowds = points.sparkSession.sparkContext.broadcast(_crowds(points, cells) if radius is None else [])
 
     def route(cell: pa.Table) -> pa.Table:
         curves, shortlist = to_matrix(cell["ratios"]), cell["shortlist"].to_numpy().astype(np.int64)
-        targets = np.flatnonzero(shortlist)
+        space, sketches, is_roaming = cell["space"][0].as_py(), sketch(curves), shortlist > 0
+        visits, stays = [], [(np.arange(len(cell)), cell["cell"].to_numpy())]
+        for number, (its_space, fields) in enumerate(crowds.value, 1):
+            if its_space == space and len(members_of((crowd := Crowd(*fields)).centre, sketches, radii=2)):
+                # A target is its own nearest candidate, so it needs one more than its shortlist.
+                following = followers(crowd, sketches, curves, shortlist + 1)
+                visits.append((following[is_roaming[following]], -number))
+                stays.append((rivals(crowd, sketches, cell["ticker"].to_numpy()), -number))
+                is_roaming[following] = False
+        targets = np.flatnonzero(is_roaming)
         radii = np.full(len(cell), RESOLUTION + (radius or 0.0))
         if radius is None:
-            # A target is its own nearest candidate, so it needs one more than its shortlist.
             radii[targets] += kth_distance_bound(curves[targets], curves, shortlist[targets] + 1)
-        layout = layouts.value.get(cell["space"][0].as_py(), 0)
-        visitor, visited = cells_in_reach(layout, sketch(curves[targets]), radii[targets] * reach)
-        visits = to_lists(visited, np.bincount(targets[visitor], minlength=len(cell)))
-        return cell.append_column("radius", pa.array(radii)).append_column("visits", visits)
+        visitor, visited = cells_in_reach(layouts.value.get(space, 0), sketches[targets], radii[targets] * reach)
+        return (
+            cell.append_column("radius", pa.array(radii))
+            .append_column("visits", _cells_by_row([*visits, (targets[visitor], visited)], len(cell)))
+            .append_column("stays", _cells_by_row(stays, len(cell)))
+        )
 
     groups = _with_home(points, cells).withColumn("part", F.pmod(F.hash("ticker"), F.lit(cells.oversize)))
-    schema = f"{groups.schema.toDDL()}, radius double, visits array<int>"
+    schema = f"{groups.schema.toDDL()}, radius double, visits array<int>, stays array<int>"
     return checkpoint(groups.groupBy("cell", "space", "part").applyInArrow(route, schema))
 
 
-def _visit(routed: DataFrame, cells: _Cells, tile_rows: int) -> DataFrame:
+def _cells_by_row(entries: list[tuple[np.ndarray, np.ndarray | int]], size: int) -> pa.Array:
+    """Pairs of rows and their cells as one list of cells for each of ``size`` rows."""
+    rows, cells = np.hstack([np.broadcast_arrays(*entry) for entry in entries])
+    return to_lists(cells[np.argsort(rows, kind="stable")].astype(np.int32), np.bincount(rows, minlength=size))
+
+
+def _visit(routed: DataFrame, candidates: DataFrame, longest_shortlist: int, tile_rows: int) -> DataFrame:
     """Second pass: every target's best candidates in each cell that it visits, itself included."""
     of_target = ["space", "target", "target_mean", "shortlist", "at_home"]
 
@@ -191,16 +250,17 @@ def _visit(routed: DataFrame, cells: _Cells, tile_rows: int) -> DataFrame:
         .withColumns({"target_mean": F.col("mean_close"), "at_home": F.col("visited") == F.col("cell")})
         .select(*of_target, F.col("visited").alias("cell"), "ratios", "radius")
     )
-    residents = routed.select("space", "cell", "ticker", "mean_close", "ratios")
+    residents = candidates.select("space", F.explode("stays").alias("cell"), "ticker", "mean_close", "ratios")
     schema = f"{visitors.select(*of_target).schema.toDDL()}, ticker string, mean_close double, ssd double"
     # Many visitors per tile save copies of the residents, as long as the pairs that they return fit in memory.
-    tile = (min(8 * tile_rows, _PAIRS_PER_TILE // min(cells.longest_shortlist + 1, tile_rows)), tile_rows)
+    tile = (min(8 * tile_rows, _PAIRS_PER_TILE // min(longest_shortlist + 1, tile_rows)), tile_rows)
     pairs = apply_to_tiles(visitors, residents, ["space", "cell"], ("target", "ticker"), compare, schema, tile)
     return pairs.withColumn("ssd", rounded_distance("ssd"))
 
 
 def _search(points: DataFrame, cells: _Cells, settings: SearchSettings) -> DataFrame:
-    return _visit(_route(points, cells, settings.reach), cells, settings.tile_rows)
+    routed = _route(points, cells, settings.reach)
+    return _visit(routed, routed, cells.longest_shortlist, settings.tile_rows)
 
 
 def _closest(pairs: DataFrame, longest: int, extra: int = 0) -> DataFrame:
@@ -237,30 +297,82 @@ def _price_gap() -> Column:
     return F.abs(F.col("mean_close") - F.col("target_mean")).alias("price_gap")
 
 
+def _as_targets(pool: DataFrame, where: Column | None = None) -> DataFrame:
+    """The pool with each ticker as its own ``target``, but with a shortlist only ``where`` that holds."""
+    shortlist = F.col("shortlist") if where is None else F.when(where, F.col("shortlist")).otherwise(0)
+    return pool.select(*POOL_COLUMNS).withColumns({"shortlist": shortlist, "target": F.col("ticker")})
+
+
 def nearest_peers(pool: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Each target's ``shortlist`` other tickers with the least rounded distance, ties going by ticker.
 
     The columns are ``space``, ``target``, ``place`` (from 1), ``ticker``, ``ssd`` and ``price_gap``.
     """
-    cells = _place_cells(pool, settings)
-    if cells.has_crowds:
-        pairs = _search_once_per_curve(pool, cells.longest_shortlist, settings)
+    cells, is_long = _place_cells(pool, settings), F.col("shortlist") > LONGEST_TRIMMED
+    longest, has_long = cells.longest_shortlist, cells.longest_shortlist > LONGEST_TRIMMED
+    usual = _as_targets(pool, ~is_long if has_long else None)
+    if has_long:
+        longest = usual.agg(F.max("shortlist")).first()[0]
+    if cells.has_twins:
+        pairs = _search_once_per_curve(usual, longest, settings)
     else:
-        pairs = _search(pool.select(*POOL_COLUMNS, F.col("ticker").alias("target")), cells, settings)
-    peers = _closest(pairs.where(F.col("target") != F.col("ticker")), cells.longest_shortlist)
-    return peers.select("space", "target", "place", "ticker", "ssd", _price_gap())
+        pairs = _search(usual, replace(cells, longest_shortlist=longest), settings)
+    peers = _closest(pairs.where("target <> ticker"), longest)
+    columns = ["space", "target", F.col("place").cast("int"), "ticker", "ssd", _price_gap()]
+    if not has_long:
+        return peers.select(*columns)
+
+    many = checkpoint(_search(_as_targets(pool, is_long), cells, settings).where("target <> ticker"))
+    ranked = with_position(many, ["target", "space"], ["ssd", "ticker"], "place").where("place <= shortlist")
+    return peers.select(*columns).union(ranked.select(*columns))
+
+
+def comparisons(pool: DataFrame, settings: SearchSettings = SearchSettings()) -> int:
+    """How many pairs of curves the second pass would compare, which shows what a pool or a setting costs."""
+    routed = _route(_as_targets(pool), _place_cells(pool, settings), settings.reach)
+    visitors, residents = (
+        routed.select("space", F.explode(role).alias("cell")).groupBy("space", "cell").agg(F.count("*").alias(role))
+        for role in ("visits", "stays")
+    )
+    return visitors.join(residents, ["space", "cell"]).agg(F.sum(F.col("visits") * F.col("stays"))).first()[0] or 0
+
+
+def peers_among(
+    targets: DataFrame, candidates: DataFrame, shortlist: int, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """Rows that include each target's ``shortlist`` closest candidates up to its rounded distance ``max_ssd``.
+
+    Both sides are curves, with no ticker in common. The columns are ``target``, ``ticker``, ``ssd`` and ``price_gap``.
+    """
+    pool = search_pool(candidates, shortlist=0)
+    cells = _place_cells(pool, settings)
+    layouts = cells.layouts
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for space, rows, sketches in _by_space(batches):
+            visits = cells_in_reach(layouts.value.get(space, 0), sketches, rows["radius"].to_numpy())
+            yield rows.append_column("visits", _cells_by_row([visits], len(rows)))
+
+    radius = F.nanvl(F.coalesce("max_ssd", F.lit(math.inf)), F.lit(math.inf)) + RESOLUTION
+    visitors = targets.withColumn("radius", radius).selectExpr(
+        "0 AS space", "ticker AS target", "mean_close", f"{shortlist:d} AS shortlist", "ratios", "radius"
+    )
+    routed = checkpoint(visitors.mapInArrow(route, f"{visitors.schema.toDDL()}, visits array<int>"))
+    residents = checkpoint(_with_home(pool, cells).withColumn("stays", F.array("cell")))
+    pairs = _visit(routed.withColumn("cell", F.lit(-1)), residents, shortlist, settings.tile_rows)
+    return pairs.select("target", "ticker", "ssd", _price_gap())
 
 
 def pairs_within(curves: DataFrame, max_ssd: float, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Every pair of tickers whose rounded distance is at most ``max_ssd``, once, however many there are."""
     pool = search_pool(curves, _UNLIMITED)
     cells = _place_cells(pool, settings)
-    routed = _route(pool.withColumn("target", F.col("ticker")), cells, reach=1.0, radius=max_ssd)
+    routed = _route(_as_targets(pool), cells, reach=1.0, radius=max_ssd)
     # Closeness is mutual, so of two cells only the lower one needs to visit the other.
     upwards = routed.withColumn("visits", F.filter("visits", lambda visited: visited >= F.col("cell")))
     once = ~F.col("at_home") | (F.col("target") < F.col("ticker"))
     return (
-        _visit(upwards, cells, settings.tile_rows)
+        _visit(upwards, routed, cells.longest_shortlist, settings.tile_rows)
         .where(once & (F.col("ssd") <= max_ssd))
         .select(
             F.least("target", "ticker").alias("ticker_a"),
