@@ -22,6 +22,9 @@ SAMPLED_PAIRS = 300_000
 
 _CURVES_PER_TASK = 100_000
 
+# K-means stops when its centres do. This only guards against cycling.
+_MOST_ITERATIONS = 1000
+
 
 def mutual_peer_groups(curves: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
     """Groups of tickers that chains of mutual recommendations connect, each named for its least ticker."""
@@ -87,46 +90,51 @@ def cluster_curves(curves: DataFrame, clusters: int = 12, seed: int = 1) -> Data
     if size <= clusters:
         members = members.withColumn("cluster", F.col("shape"))
     else:
-        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-3).fit(members)
+        model = KMeans(k=clusters, seed=seed, maxIter=_MOST_ITERATIONS, tol=1e-3).fit(members)
         members = model.transform(members).withColumn("cluster", F.col("prediction").cast("string"))
         if missing := clusters - sum(count > 0 for count in model.summary.clusterSizes):
             members = _split_off(members, missing)
     return _around_centres(members).select("ticker", "cluster_ticker", "cluster_size", "distance")
 
 
-def distance_quantiles(
-    curves: DataFrame, percents: Sequence[int] = (1, 5, 10, 25, 50, 75, 90, 95, 99), pairs: int = SAMPLED_PAIRS
-) -> DataFrame:
-    """Percentiles of the distance over all pairs of tickers, from a sample of at most twice ``pairs`` of them.
+def sampled_distances(curves: DataFrame, pairs: int = SAMPLED_PAIRS) -> DataFrame:
+    """The ``ssd`` of some pairs of tickers ``a`` and ``b`` among stored curves: at least ``pairs``, or all.
 
-    Tickers sit in a ring in hash order, and each is compared with its next few neighbours. All take part
-    about equally often, which is steadier than independent draws, and reruns pick the same pairs.
+    Tickers sit in a ring in hash order, and each is compared with its next neighbour or next few. All take part
+    equally often, however many there are, which is steadier than independent draws. Reruns pick the same pairs.
     """
-    shuffled = curves.select(F.lit(0).alias("ring"), F.xxhash64("ticker").alias("draw"), "ticker", "ratios")
-    seated = with_position(shuffled, ["ring"], ["draw", "ticker"], "seat").selectExpr("seat - 1 AS seat", "ratios")
-    size = seated.count()
-    ring = checkpoint(seated.where(F.col("seat") <= pairs))
+    size = curves.count()
+    ring = checkpoint(with_position(curves.withColumn("draw", F.xxhash64("ticker")), [], ["draw", "ticker"], "seat"))
     neighbours = max(1, min(size // 2, math.ceil(pairs / max(size, 1))))
-
     own, step = F.col("own_seat"), F.col("step")
     drawn = (
-        ring.toDF("own_seat", "own_ratios")
-        .where(own < pairs)
-        .repartition(curves.sparkSession.sparkContext.defaultParallelism, "own_seat")
+        ring.selectExpr("ticker AS a", "ratios AS own_ratios", "seat - 1 AS own_seat")
+        .repartition(max(curves.sparkSession.sparkContext.defaultParallelism, size // _CURVES_PER_TASK), "own_seat")
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(neighbours))))
         # Two tickers that sit opposite each other would otherwise be paired twice.
         .where((2 * step < size) | ((2 * step == size) & (own < step)))
-        .withColumn("seat", (own + step) % max(size, 1))
+        .withColumn("seat", (own + step) % max(size, 1) + 1)
     )
     paired = Lookup(ring, "seat").attach_to(drawn, "own_seat")
-    ascending = paired.agg(F.sort_array(F.collect_list(squared_distance("own_ratios", "ratios"))).alias("sample"))
-    place = F.ceil(F.col("pct") * F.size("sample").cast("bigint") / 100).cast("int")
+    return paired.select("a", F.col("ticker").alias("b"), squared_distance("own_ratios", "ratios").alias("ssd"))
+
+
+def distance_quantiles(
+    curves: DataFrame, percents: Sequence[int] = (1, 5, 10, 25, 50, 75, 90, 95, 99), pairs: int = SAMPLED_PAIRS
+) -> DataFrame:
+    """Percentiles of the distance over all pairs of tickers, from ``pairs`` of them or more, if so many exist."""
+    curves = checkpoint(curves.select("ticker", "ratios"))
+    distances = checkpoint(sampled_distances(curves, pairs))
+    size, count = curves.count(), distances.count()
+    places = {percent: -(-percent * count // 100) for percent in percents}
+    place_of = F.create_map(*(F.lit(entry) for item in places.items() for entry in item))
     return (
-        ascending.where(F.size("sample") > 0)
-        .withColumn("pct", F.explode(F.lit(list(percents))))
+        with_position(distances, [], ["ssd", "a", "b"], "place")
+        .where(F.col("place").isin(*places.values()))
+        .withColumn("pct", F.explode(F.filter(F.map_keys(place_of), lambda pct: place_of[pct] == F.col("place"))))
         .select(
             "pct",
             F.lit(min(size * (size - 1) // 2, 2**63 - 1)).cast("bigint").alias("n_pairs"),
-            rounded_distance(F.element_at("sample", place)).alias("ssd"),
+            rounded_distance("ssd").alias("ssd"),
         )
     )

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvecast.functions.values import is_positive, mid_price
 from curvecast.kernels.trees import Sample
 from curvecast.operators.series import newest_first, numbered_bars
+from curvecast.operators.skew import with_total_before
 from curvecast.operators.trees import grow_tree_models
 from curvecast.session import checkpoint
 from curvecast.settings import MODEL_NAMES, SCORE_LEN, TreeSettings
@@ -16,8 +18,8 @@ from curvecast.settings import MODEL_NAMES, SCORE_LEN, TreeSettings
 # Labels are limited so that unadjusted splits cannot dominate the fit.
 LABEL_LIMIT = 0.2
 
-# Features are summarised in cells of one basis point from -100% to +100%; the last holds all beyond.
-_CELLS_PER_UNIT = 10_000
+# Examples are summed up in cells of about equal count, this many for each bin of a tree.
+_CELLS_PER_BIN = 64
 
 # The distribution function of Poisson(1), which stands in for drawing with replacement from many rows.
 _POISSON_STEPS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 8)])).tolist()
@@ -59,18 +61,31 @@ def _times_drawn(seed: int, tree_no: int) -> Column:
     return F.expr(_step_function(uniform, _POISSON_STEPS, range(len(_POISSON_STEPS) + 1)))
 
 
+def _cell_tops(examples: DataFrame, cells: int) -> np.ndarray:
+    """The exact quantiles of ``feature`` at 1, 2, ... out of ``cells``, each once. The last is its maximum."""
+    size, counts = examples.count(), examples.groupBy("feature").count()
+    closes_cell = f"(before + count) * {cells:d} DIV {max(size, 1):d} > before * {cells:d} DIV {max(size, 1):d}"
+    tops = with_total_before(counts, [], ["feature"], "count", "before").where(closes_cell)
+    return np.sort(tops.toArrow()["feature"].to_numpy())
+
+
 def fit_pooled(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> dict[str, Column]:
     """Each model's prediction as an expression on ``feature``. Without examples, all predict no move.
 
-    One aggregation reduces any number of examples to at most 20,001 cells of sums. The line and all the
-    trees follow from those, where an iterative learner would pass over the examples once per tree level.
+    The stored examples are summed up between quantiles of the feature, whatever its scale. The line and all the
+    trees follow from those sums, where an iterative learner would pass over the examples once per tree level.
     """
+    tops = _cell_tops(examples, _CELLS_PER_BIN * max(settings.bins, settings.boosted_bins))
+    if not len(tops):
+        return dict.fromkeys(MODEL_NAMES, F.lit(0.0))
+    # No feature is below -1, so the first split only makes sure that there are the two buckets which Spark wants.
+    splits = np.unique([-np.inf, -2, *np.nextafter(tops, np.inf), np.inf]).tolist()
+    in_cells = Bucketizer(splits=splits, inputCol="feature", outputCol="x").transform(examples)
     draws = {f"draws_{tree_no}": _times_drawn(settings.seed, tree_no) for tree_no in range(settings.forest_trees)}
     x, y = F.col("feature"), F.col("label")
-    cell = F.rint(F.least(x, F.lit(1.0)) * _CELLS_PER_UNIT) / _CELLS_PER_UNIT
     sums = (
-        examples.withColumns(draws)
-        .groupBy(cell.alias("x"))
+        in_cells.withColumns(draws)
+        .groupBy("x")
         .agg(
             F.count("*").alias("count"),
             F.sum(y).alias("total"),
@@ -84,16 +99,15 @@ def fit_pooled(examples: DataFrame, settings: TreeSettings = TreeSettings()) ->
         .toArrow()
         .sort_by("x")
     )
-    if not sums.num_rows:
-        return dict.fromkeys(MODEL_NAMES, F.lit(0.0))
     cells = {name: sums[name].to_numpy().astype(float)[None] for name in sums.column_names}
     sample = Sample(*(cells[name] for name in Sample._fields))
     resamples = [sample._replace(count=cells[name], total=cells[f"{name}_total"]) for name in draws]
     weight = float(cells["xy"].sum() / cells["xx"].sum()) if cells["xx"].any() else 0.0
-    trees = [
-        F.expr(_step_function("feature", tree.cuts[tree.starts][1:].tolist(), tree.values[tree.starts].tolist()))
-        for tree in grow_tree_models(sample, resamples, settings)
-    ]
+    trees = []
+    for tree in grow_tree_models(sample, resamples, settings):
+        # The trees cut between cell numbers, which is to say just above a cell's top.
+        cuts = tops[np.searchsorted(cells["x"][0], tree.cuts[tree.starts][1:]) - 1]
+        trees.append(F.expr(_step_function("feature", cuts.tolist(), tree.values[tree.starts].tolist())))
     return dict(zip(MODEL_NAMES, [x * weight, *trees]))
 
 

@@ -4,16 +4,16 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvecast.functions.arrays import collect_in_order, plus, sum_of_squares, times
+from curvecast.functions.arrays import sum_of_squares, times
 from curvecast.functions.values import ratio_or_zero, utc_instant
 from curvecast.kernels.batches import to_matrix
 from curvecast.kernels.distances import kth_smallest
 from curvecast.operators.audience import listing_lookup
-from curvecast.operators.skew import ROWS_PER_LANE, Lanes, apply_to_tiles
+from curvecast.operators.skew import apply_to_tiles
+from curvecast.operators.tastes import learn_tastes
 from curvecast.session import checkpoint
 from curvecast.settings import SHORTLIST
 
@@ -21,35 +21,9 @@ HEAD_TICKERS = 512
 
 # Scores are compared and reported in whole units of this size.
 _SCORE_UNIT = 1e-5
-_TASTE_LENGTH = 12
-_INTERESTS_PER_BLOCK = 1_000_000
 _TILE_ROWS = (2048, 1024)
 
 
-def learn_tastes(
-    interests: DataFrame, seed: int = 1, rows_per_lane: int = ROWS_PER_LANE
-) -> tuple[DataFrame, DataFrame]:
-    """Visitors and tickers, each with its ``n_interests`` and a ``taste`` vector from implicit-feedback ALS.
-
-    ALS solves for one id in one task. A crawler, or a ticker that everyone asks for, therefore takes part
-    under several ids whose vectors are added up. Ids are 32-bit hashes; keys that collide share a taste, but
-    stay apart in everything else.
-    """
-    ratings = interests.withColumn("rating", F.lit(1.0))
-    for key, other, id_name in (("visitor_id", "ticker", "user"), ("ticker", "visitor_id", "item")):
-        laned = Lanes(interests, key, rows_per_lane=rows_per_lane).spread(ratings, other, id_name)
-        ratings = laned.withColumn(id_name, F.hash(key, id_name))
-    learner = ALS(rank=_TASTE_LENGTH, maxIter=8, regParam=0.5, implicitPrefs=True, alpha=5.0, seed=seed)
-    model = learner.setNumBlocks(max(4, interests.count() // _INTERESTS_PER_BLOCK)).fit(ratings)
-
-    def tastes(key: str, id_name: str, factors: DataFrame) -> DataFrame:
-        taste = F.aggregate(collect_in_order("features", "id"), F.array_repeat(F.lit(0.0), _TASTE_LENGTH), plus)
-        by_id = ratings.groupBy(key, F.col(id_name).alias("id")).count().join(factors, "id")
-        return by_id.groupBy(key).agg(F.sum("count").alias("n_interests"), taste.alias("taste"))
-
-    return tastes("visitor_id", "user", model.userFactors), tastes("ticker", "item", model.itemFactors)
-
-
 def _scores(visitors: pa.Array, tickers: np.ndarray) -> np.ndarray:
     return np.rint(to_matrix(visitors) @ tickers.T / _SCORE_UNIT)
 

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from curvecast.operators.landscape import cluster_curves, distance_quantiles
-from curvecast.operators.visitors import best_scores, learn_tastes
+from curvecast.operators.landscape import cluster_curves, distance_quantiles, sampled_distances
+from curvecast.operators.tastes import learn_tastes
+from curvecast.operators.visitors import best_scores
 from curvecast.plans.catalog import ANALYSES
 from curvecast.plans.sql import statement
+from curvecast.session import checkpoint
 from tests.compare import assert_same_rows, column, grouped, rows_of, sql_rows
 from tests.market import curve_frame, random_curves
 
@@ -36,6 +38,12 @@ def test_distance_quantiles_of_tiny_and_of_sampled_universes(spark, count):
     assert_within_half_a_point(rows_of(distance_quantiles(curve_frame(spark, curves))), distances)
 
 
+def test_every_curve_takes_part_even_if_fewer_pairs_are_asked_for(spark):
+    curves = random_curves(200, 5)
+    pairs = rows_of(sampled_distances(curve_frame(spark, curves), pairs=10))
+    assert Counter(row[end] for row in pairs for end in "ab") == dict.fromkeys(curves, 2)
+
+
 def test_approximate_peers_carry_true_distances(run, data_dir):
     pairs = grouped(sql_rows(data_dir, statement("curve_pairs")), "target", "ssd")
     found = grouped(run("recommend_all_approx", data_dir), "target", "rank")
@@ -126,10 +134,13 @@ def test_visitor_recommendations_beat_popularity_on_later_requests(run):
     assert hits >= 1.4 * baseline
 
 
-def test_tastes_survive_the_splitting_of_frequent_keys(spark):
+def test_splitting_frequent_keys_changes_no_taste(spark):
     circles = spark.range(900).selectExpr("id % 300 AS visitor_id", "concat(id % 2, ':', pmod(hash(id), 20)) AS ticker")
     everyone = spark.range(300).selectExpr("id", "'HOT'")
-    visitors, tickers = map(rows_of, learn_tastes(circles.union(everyone).distinct().checkpoint(), rows_per_lane=50))
+    interests = checkpoint(circles.union(everyone).distinct())
+    visitors, tickers = map(rows_of, learn_tastes(interests, rows_per_lane=20))
+    for split, whole in zip((visitors, tickers), map(rows_of, learn_tastes(interests))):
+        assert_same_rows(split, whole, tolerance=0)
     assert (len(visitors), len(tickers), column(tickers, "n_interests").max()) == (300, 41, 300)
     scores = column(visitors, "taste") @ column(tickers, "taste").T
     circle = np.array([row["ticker"][0] for row in tickers])
