@@ -20,10 +20,12 @@ def return_curve(closes: ColumnOrName, window: Column | int) -> Column:
     )
 
 
-def scaled_curve(ratios: ColumnOrName) -> Column:
-    """The curve stretched to run from 0 to 1; all 0 if it is flat."""
-    extent = F.struct(F.array_min(ratios).alias("low"), F.array_max(ratios).alias("high"))
-    return map_with(ratios, extent, lambda ratio, e: ratio_or_zero(ratio - e["low"], e["high"] - e["low"]))
+def scaled_curve(ratios: ColumnOrName, least_range: float = 0.0) -> Column:
+    """The curve stretched to run from 0 to 1; all 0 if it is flat or its range is below ``least_range``."""
+    spread = F.array_max(ratios) - F.array_min(ratios)
+    spread = F.when(spread < least_range, 0.0).otherwise(spread)
+    extent = F.struct(F.array_min(ratios).alias("low"), spread.alias("range"))
+    return map_with(ratios, extent, lambda ratio, e: ratio_or_zero(ratio - e["low"], e["range"]))
 
 
 def rounded_distance(distance: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvecast.functions.arrays import mean
+from curvecast.functions.arrays import centred, mean, minus, sum_of_squares
 from curvecast.functions.curves import return_curve, rounded_distance, scaled_curve
 from curvecast.functions.values import is_finite
 from curvecast.operators.series import feed_series
@@ -24,57 +24,68 @@ def feed_curves(feed: DataFrame, settings: RecommendSettings = RecommendSettings
     return with_curve(feed_series(feed, settings.needs), settings.window)
 
 
-def _points(curves: DataFrame) -> DataFrame:
-    """One row per ticker and position ``r`` of its curve, with ``ratio`` and ``ratio_norm``."""
-    return (
-        curves.withColumn("scaled", scaled_curve("ratios"))
-        .select("*", F.posexplode_outer("ratios").alias("pos", "ratio"))
-        .withColumns({"r": F.col("pos") + 1, "ratio_norm": F.get("scaled", "pos")})
-    )
-
+def profile_rows(curves: DataFrame, per_bar: dict[str, str] | None = None, least_range: float = 0.0) -> DataFrame:
+    """One row per ticker and bar of its curve, with the raw and the scaled return.
 
-def profile_rows(curves: DataFrame) -> DataFrame:
-    """One row per ticker and bar of its curve, with the raw and the scaled return."""
-    bar = [F.get("dates", "pos").alias("trade_date"), F.get("closes", "pos").alias("close_price")]
-    return _points(curves).select("ticker", "r", *bar, "ratio", "ratio_norm", "mean_close")
-
-
-def _beside_target(points: DataFrame, target: str) -> DataFrame:
-    """Pair every other ticker's points with the target's, whose columns get the prefix ``target_``.
-
-    The broadcast side is a single curve, and the scan that finds it is filtered to the one ticker.
+    ``per_bar`` names further columns and the arrays that they come from, by default the close. A curve whose
+    range is below ``least_range`` is scaled as a flat one.
     """
-    own = points.where(F.col("ticker") == target).toDF(*[f"target_{name}" for name in points.columns])
     return (
-        points.where(F.col("ticker") != target)
-        .join(F.broadcast(own), F.col("r") == F.col("target_r"))
-        .selectExpr("*", "target_ratio - ratio AS diff", "target_ratio_norm - ratio_norm AS diff_norm")
+        curves.withColumn("scaled", scaled_curve("ratios", least_range))
+        .select("*", F.posexplode_outer("ratios").alias("pos", "ratio"))
+        .select(
+            "ticker",
+            (F.col("pos") + 1).alias("r"),
+            F.get("dates", "pos").alias("trade_date"),
+            *[F.get(array, "pos").alias(name) for name, array in (per_bar or {"close_price": "closes"}).items()],
+            "ratio",
+            F.get("scaled", "pos").alias("ratio_norm"),
+            "mean_close",
+        )
     )
 
 
 def align_with_target(curves: DataFrame, target: str) -> DataFrame:
     """Every other ticker's curve beside the target's, paired by position and never by date."""
-    return _beside_target(profile_rows(curves), target).selectExpr(
-        "ticker", "r", "target_trade_date AS target_date", "trade_date AS ticker_date", "diff", "diff_norm"
+    points = profile_rows(curves)
+    own = points.where(F.col("ticker") == target).toDF(*[f"target_{name}" for name in points.columns])
+    # The broadcast side is a single curve, and the scan that finds it is filtered to the one ticker.
+    paired = points.where(F.col("ticker") != target).join(F.broadcast(own), F.col("r") == F.col("target_r"))
+    return paired.selectExpr(
+        "ticker",
+        "r",
+        "target_trade_date AS target_date",
+        "trade_date AS ticker_date",
+        "target_ratio - ratio AS diff",
+        "target_ratio_norm - ratio_norm AS diff_norm",
     )
 
 
-def compare_with_target(curves: DataFrame, target: str) -> DataFrame:
-    """The five measures of similarity between the target and every other ticker.
+def compare_with_target(curves: DataFrame, target: str, *carried: str) -> DataFrame:
+    """The five measures of similarity between the target and every other ticker, and its ``carried`` columns.
 
     ``ssd`` tells how far two curves lie apart and ``diff_var`` how much that gap varies. The ``_norm`` pair
     does so for scaled curves, which compares shape alone. ``price_gap`` compares mean closes.
     """
-    diff, diff_norm = F.col("diff"), F.col("diff_norm")
+
+    def variance(diff: str) -> Column:
+        return F.try_divide(sum_of_squares(centred(diff)), F.size(diff) - 1)
+
+    scaled = curves.select("ticker", "ratios", scaled_curve("ratios").alias("scaled"), "mean_close", *carried)
+    own = scaled.where(F.col("ticker") == target).select(F.array(F.struct("*"))).scalar()
     return (
-        _beside_target(_points(curves), target)
-        .groupBy(F.col("target_ticker").alias("target"), "ticker")
-        .agg(
-            rounded_distance(F.sum(diff * diff)).alias("ssd"),
-            rounded_distance(F.sum(diff_norm * diff_norm)).alias("ssd_norm"),
-            rounded_distance(F.var_samp(diff)).alias("diff_var"),
-            rounded_distance(F.var_samp(diff_norm)).alias("diff_var_norm"),
-            F.max(F.abs(F.col("target_mean_close") - F.col("mean_close"))).alias("price_gap"),
+        scaled.where(F.col("ticker") != target)
+        .withColumn("own", F.explode(own))
+        .withColumns({"diff": minus("own.ratios", "ratios"), "diff_norm": minus("own.scaled", "scaled")})
+        .select(
+            F.col("own.ticker").alias("target"),
+            "ticker",
+            rounded_distance(sum_of_squares("diff")).alias("ssd"),
+            rounded_distance(sum_of_squares("diff_norm")).alias("ssd_norm"),
+            rounded_distance(variance("diff")).alias("diff_var"),
+            rounded_distance(variance("diff_norm")).alias("diff_var_norm"),
+            F.abs(F.col("own.mean_close") - F.col("mean_close")).alias("price_gap"),
+            *carried,
         )
     )
 
