@@ -24,14 +24,13 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name in this folder that matches the glob and sorts last."""
-        matches = self._files.globStatus(self._make_path(self._path, pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._make_path(self._path, name))
 
-    def matches(self, pattern: str) -> list[str]:
+    def matches(self, pattern: str, only_files: bool = False) -> list[str]:
         """All names in this folder that match the glob."""
-        return [match.getPath().getName() for match in self._files.globStatus(self._make_path(self._path, pattern))]
+        found = self._files.globStatus(self._make_path(self._path, pattern)) or []
+        return [match.getPath().getName() for match in found if not only_files or match.isFile()]
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._make_path(self._path, name))

@@ -1,5 +1,6 @@
 """One text file per symbol, written in parallel under the symbol's own name."""
 
+import hashlib
 import itertools
 import re
 from collections.abc import Iterator
@@ -10,11 +11,25 @@ from pyspark.sql import DataFrame
 
 from curvecast.filesystem import Location
 from curvecast.kernels.batches import runs
+from curvecast.session import checkpoint
 
+# The table in an exported folder that says which name each escaped file stands for. No escaped name has an "@".
+NAME_TABLE = "@names"
+NAME_TABLE_SCHEMA = "file_name string, true_name string"
 
-def safe_file_name(name: str) -> str:
-    """Percent-escape whatever could leave the folder or hide the file. Ordinary symbols stay as they are."""
-    return re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):02X}", quote(name, safe=""))
+_LONGEST_STEM = 100
+
+
+def safe_file_name(stem: str) -> str:
+    """A name for ``stem`` that any file system takes, that stays in its folder and that no reader hides.
+
+    Ordinary symbols stay as they are. Other characters are percent-escaped, letters beyond ASCII too, because a JVM
+    in an ASCII locale could not open them. An empty or overlong name becomes a digest and its own ending.
+    """
+    escaped = re.sub(r"^(?=[._])", "%", quote(stem, safe=""))
+    if 0 < len(escaped) <= _LONGEST_STEM:
+        return escaped
+    return f"%%{hashlib.sha256(stem.encode()).hexdigest()}{escaped[-16:]}"
 
 
 def write_named_files(
@@ -23,19 +38,24 @@ def write_named_files(
     """Write ``line_text`` in the order of ``line_no`` to one file per value of the column ``name``.
 
     Lines stream through the writer, so memory does not grow with the length of a file. A null text writes
-    no line, which is how to ask for an empty file.
+    no line, which is how to ask for an empty file. If any name had to be changed, ``NAME_TABLE`` records it.
     """
     target = Location(lines.sparkSession, folder).for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = ((stem, batch["line_text"][rows]) for batch in batches for stem, rows in runs(batch[name]))
         for stem, group in itertools.groupby(pieces, key=lambda piece: piece[0]):
-            with target.create(safe_file_name(stem + suffix)) as file:
+            with target.create(safe_file_name(stem) + suffix) as file:
                 if header is not None:
                     file.write(f"{header}\n".encode())
                 for _, texts in group:
-                    file.write("\n".join([*texts.drop_null().to_pylist(), ""]).encode())
-        return iter(())
+                    text = "\n".join([*texts.drop_null().to_pylist(), ""])
+                    # Readers drop a byte order mark that opens a file, so one that is data needs another before it.
+                    file.write(text.encode("utf-8-sig" if text.startswith("\ufeff") and not file.tell() else "utf-8"))
+            if safe_file_name(stem) != stem:
+                yield pa.record_batch({"file_name": [safe_file_name(stem) + suffix], "true_name": [stem + suffix]})
 
     ordered = lines.repartition(name).sortWithinPartitions(name, "line_no").select(name, "line_text")
-    ordered.mapInArrow(write, "written int").write.format("noop").mode("append").save()
+    renamed = checkpoint(ordered.mapInArrow(write, NAME_TABLE_SCHEMA))
+    if renamed.count():
+        renamed.write.parquet(f"{folder}/{NAME_TABLE}")

@@ -18,13 +18,17 @@ class RecentBars:
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: ForecastSettings | RecommendSettings):
-        self._table = KeyedTable(spark, path, ["ticker"])
+        self._table = KeyedTable(spark, path, ["ticker"], bucket_by="ticker")
         self._needs, self._settings = settings.needs, asdict(settings)
         if self._needs.first != 1:
             raise ValueError("a stored window must begin at the newest bar")
         if self._table.mark not in (None, self._settings):
             raise ValueError(f"{path} was built with other settings; start afresh in a new folder")
 
+    def read(self, tickers: DataFrame | None = None) -> DataFrame:
+        """The screened series of all tickers that have any bars, or of just those among ``tickers``."""
+        return self._table.read(only=tickers)
+
     def update(self, arrivals: DataFrame) -> DataFrame:
         """Merge feed rows in, and return the screened series of just the tickers that they touch."""
         array_of = {"trade_date": "dates", "bar_id": "bar_ids", "close_price": "closes"}
@@ -32,6 +36,8 @@ class RecentBars:
             array_of["open_price"] = "opens"
         versions = arrivals.select("ticker", *array_of)
         if self._table.exists():
-            stored = self._table.read(only=arrivals.select("ticker").distinct())
+            stored = self.read(arrivals.select("ticker").distinct())
+            if arrivals.isEmpty():
+                return stored
             versions = versions.union(stored.select("ticker", F.inline(F.arrays_zip(*array_of.values()))))
         return self._table.upsert(screened_feed(versions, self._needs, bar_ids=F.col("bar_id")), mark=self._settings)

@@ -6,11 +6,13 @@ Superseded folders stay, because someone may still be reading them; :meth:`Outpu
 for clean-up. An output has one writer at a time.
 """
 
+import bisect
+import functools
 import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +23,16 @@ from curvecast.operators.versions import latest
 # O(log n) parts, and a row has been rewritten O(log n) times.
 PARTS_PER_MERGE = 8
 
+# A new table that is read by key is divided into this many folders per part. It keeps its number for good.
+BUCKETS = 16
+
 Mark = int | str | dict | None
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class Output:
     """A path whose newest manifest names the folders that are in force.
 
@@ -34,8 +43,8 @@ class Output:
         self.spark = spark
         self.path = path
         self._log = Location(spark, f"{path}/_manifests")
-        newest = self._log.last_match("[0-9]*.json")
-        self._manifest = json.loads(self._log.read(newest)) if newest else {"version": 0, "parts": []}
+        newest = self._newest_version()
+        self._manifest = json.loads(self._log.read(_manifest_name(newest))) if newest else {"version": 0, "parts": []}
 
     @property
     def version(self) -> int:
@@ -57,6 +66,14 @@ class Output:
         names = set(Location(self.spark, self.path).matches("v[0-9]*-????????")) - in_force
         return sorted(f"{self.path}/{name}" for name in names if int(name[1:-9]) <= self.version)
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        beyond = 1
+        while self._log.has(_manifest_name(beyond)):
+            beyond *= 2
+        doubtful = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect.bisect_left(doubtful, True, key=lambda n: not self._log.has(_manifest_name(n)))
+
     def _folder(self, part: dict) -> str:
         return f"{self.path}/{part['name']}"
 
@@ -65,7 +82,7 @@ class Output:
 
     def _commit(self, **changes) -> None:
         manifest = self._manifest | changes | {"version": self.version + 1}
-        self._log.create(f"{manifest['version']:012d}.json", json.dumps(manifest))
+        self._log.create(_manifest_name(manifest["version"]), json.dumps(manifest))
         self._manifest = manifest
 
 
@@ -87,12 +104,20 @@ class Table(Output):
     """Parquet rows that are replaced as a whole or added to in parts.
 
     Adding costs only the size of the new rows. ``combine`` reduces the rows of several parts to one per
-    key, for example by keeping the newest or by summing; it must be associative.
+    key, for example by keeping the newest or by summing; it must be associative. With ``bucket_by``, every part
+    is divided by a hash of that column, and reading a few of its values opens only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        bucket_by: str | None = None,
+    ):
         super().__init__(spark, path)
         self._combine = combine
+        self._buckets = self._manifest.get("buckets") if self.exists() else bucket_by and [bucket_by, BUCKETS]
 
     @property
     def mark(self) -> Mark:
@@ -105,9 +130,9 @@ class Table(Output):
             raise ValueError(f"{self.path} holds changes by key; open it with the class that wrote it")
         return self._read(self.folders(), only)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, mark: Mark = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, [], mark=None)
+        return self._write(rows, [], mark=mark)
 
     def add(self, rows: DataFrame, mark: Mark = None) -> DataFrame:
         """Add rows that are already combined among themselves, and return them as stored."""
@@ -119,8 +144,22 @@ class Table(Output):
         """Add a summary of the journal's rows that are not yet accounted for, so that each counts exactly once."""
         self.add(summarise(journal.read(after_version=self.mark or 0)), mark=journal.version)
 
+    def _bucket(self) -> Column:
+        column, count = self._buckets
+        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
+    def _scan(self, folders: list[str], only: DataFrame | None) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["schema"])
+        if not self._buckets:
+            return self.spark.read.schema(schema).parquet(*folders)
+        reader = self.spark.read.schema(schema.add("_bucket", "integer"))
+        rows = functools.reduce(DataFrame.union, map(reader.parquet, folders))
+        if only is not None and self._buckets[0] in only.columns:
+            rows = rows.where(F.col("_bucket").isin(only.agg(F.collect_set(self._bucket())).first()[0]))
+        return rows.drop("_bucket")
+
     def _read(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*folders)
+        rows = self._scan(folders, only)
         columns = rows.columns
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
@@ -130,8 +169,13 @@ class Table(Output):
 
     def _write(self, rows: DataFrame, kept: list[dict], generation: int = 0, **notes) -> DataFrame:
         part = self._new_part(generation)
-        rows.write.parquet(self._folder(part))
-        self._commit(parts=[*kept, part], schema=rows.schema.jsonValue(), is_combined=bool(self._combine), **notes)
+        writer = rows.write
+        if self._buckets:
+            bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            writer = bucketed.write.partitionBy("_bucket")
+        writer.parquet(self._folder(part))
+        layout = {"schema": rows.schema.jsonValue(), "is_combined": bool(self._combine), "buckets": self._buckets}
+        self._commit(parts=[*kept, part], **layout, **notes)
         return self._read([self._folder(part)])
 
     def _merge_small_parts(self) -> None:
@@ -140,6 +184,9 @@ class Table(Output):
             if merged[0]["generation"] != merged[-1]["generation"]:
                 return
             rows = self._read([self._folder(part) for part in merged])
+            if not kept and "_deleted" in rows.columns:
+                # No older part is left in which a deletion marker would have anything to hide.
+                rows = rows.where(~F.col("_deleted"))
             self._write(rows, kept, merged[0]["generation"] + 1)
 
 
@@ -151,8 +198,12 @@ def _stamped(rows: DataFrame, table: Table) -> DataFrame:
 class KeyedTable:
     """A table with one row per key, in which the last write of a key wins."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._parts = Table(spark, path, lambda rows: latest(rows, keys, "_version"))
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_by: str | None = None):
+        self._parts = Table(spark, path, lambda rows: latest(rows, keys, "_version"), bucket_by)
+
+    @property
+    def version(self) -> int:
+        return self._parts.version
 
     @property
     def mark(self) -> Mark:
@@ -172,6 +223,10 @@ class KeyedTable:
             changes = changes.unionByName(delete.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         return self._alive(self._parts.add(_stamped(changes, self._parts), mark))
 
+    def replace(self, rows: DataFrame, mark: Mark = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._parts.replace(_stamped(rows.withColumn("_deleted", F.lit(False)), self._parts), mark)
+
     @staticmethod
     def _alive(rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")

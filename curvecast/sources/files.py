@@ -1,14 +1,24 @@
 """Text inputs: the ticker list, folders of per-ticker files and bulk exports."""
 
+import io
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curvecast.filesystem import Location
 from curvecast.functions.text import PRICE_FILE_SUFFIX, ticker_of
+from curvecast.operators.skew import Lookup
 from curvecast.session import checkpoint
+from curvecast.sinks.files import NAME_TABLE, NAME_TABLE_SCHEMA
 from curvecast.sources.tables import DOC_FIELDS
 
 WHOLE_FILE_BYTES = 4 * 2**20
 
+_LINES_PER_BATCH = 10_000
+
 # How every action line of a bulk file begins. JSON strings escape their quotes, so no body contains it.
 _ACTION_START = '{"index":'
 
@@ -18,16 +28,14 @@ def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:
 
     Quotes mean nothing, spaces are kept and further fields are ignored.
     """
-    fields = F.from_csv("value", "ticker string", {"quote": ""})
+    # The parser drops a byte order mark from the first line that it sees, so an empty field goes before each.
+    fields = F.from_csv(F.concat(F.lit(","), "value"), "nothing string, ticker string", {"quote": ""})
     return spark.read.text(path).select(fields["ticker"].alias("ticker")).dropna()
 
 
 def _plain_file_name() -> Column:
-    """The file's name with percent escapes undone: first those of Spark's URI form, then its own."""
-    name = F.col("_metadata.file_name")
-    for _ in range(2):
-        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-    return name
+    """The file's name as it is on the file system. Spark reports it escaped, as in a URI."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
@@ -58,19 +66,43 @@ def _lines_of_splits(records: DataFrame) -> DataFrame:
     return lines.join(shifts, split).selectExpr("file_name", "int(read_no + shift) AS line_no", "line_text")
 
 
+def _lines_of_hidden_files(folder: Location, spark: SparkSession, names: list[str]) -> DataFrame:
+    """Spark's readers pass over names that begin with a dot or an underscore, so tasks stream such files themselves."""
+    files = folder.for_tasks()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with io.TextIOWrapper(files.open(name), "utf-8-sig", "replace") as file:
+                lines = ((name, number, line.removesuffix("\n")) for number, line in enumerate(file))
+                while rows := list(itertools.islice(lines, _LINES_PER_BATCH)):
+                    yield pa.record_batch(list(map(pa.array, zip(*rows))), ["file_name", "line_no", "line_text"])
+
+    listing = spark.createDataFrame(pa.table({"file_name": names}))
+    lines = listing.mapInArrow(read, "file_name string, line_no bigint, line_text string")
+    return lines.withColumn("line_no", F.col("line_no").cast("int"))
+
+
 def read_lines(
     spark: SparkSession, folder: str, suffix: str = PRICE_FILE_SUFFIX, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Every line of a folder's files that end in ``suffix``: ``file_name``, ``line_no`` from 0 and ``line_text``.
 
     Small files are read whole and need no shuffle. Larger ones are read in parallel splits, so that no file
-    has to fit into one task.
+    has to fit into one task. Names are taken as they are, except where an export's name table says otherwise.
     """
-    size, names = F.col("_metadata.file_size"), f"*{suffix}"
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter=names).where(size.between(1, whole_file_bytes))
-    large = spark.read.text(folder, pathGlobFilter=names).where(size > whole_file_bytes)
-    lines = _lines_of_whole_files(small)
-    return lines if large.isEmpty() else lines.union(_lines_of_splits(large))
+    size, names, location = F.col("_metadata.file_size"), f"*{suffix}", Location(spark, folder)
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=names)
+    lines = _lines_of_whole_files(files.where(size.between(1, whole_file_bytes)))
+    if files.where(size > whole_file_bytes).rdd.getNumPartitions():
+        large = spark.read.text(folder, pathGlobFilter=names).where(size > whole_file_bytes)
+        lines = lines.union(_lines_of_splits(large))
+    if hidden := [name for name in location.matches("[._]*", only_files=True) if name.endswith(suffix)]:
+        lines = lines.union(_lines_of_hidden_files(location, spark, hidden))
+    if not location.has(NAME_TABLE):
+        return lines
+    true_names = Lookup(spark.read.schema(NAME_TABLE_SCHEMA).parquet(f"{folder}/{NAME_TABLE}"), "file_name")
+    named = true_names.attach_to(lines, "line_no")
+    return named.select(F.coalesce("true_name", "file_name").alias("file_name"), "line_no", "line_text")
 
 
 def read_ticker_files(spark: SparkSession, folder: str, fields: str) -> DataFrame:
@@ -79,8 +111,8 @@ def read_ticker_files(spark: SparkSession, folder: str, fields: str) -> DataFram
     return parsed.select(ticker_of("file_name").alias("ticker"), "line_no", "fields.*")
 
 
-def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of newline-delimited bulk files: ``index_name``, ``doc_key`` and ``body``.
+def read_bulk_files(spark: SparkSession, folder: str, fields: str = f"ticker string, {DOC_FIELDS}") -> DataFrame:
+    """The documents of newline-delimited bulk files: ``index_name``, ``doc_key`` and a ``body`` of ``fields``.
 
     Records are separated at the start of each action, which keeps an action with its body in any split.
     """
@@ -90,7 +122,18 @@ def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("value") != "")
         .select(
             F.from_json(lines[0], "index struct<_index string, _id string>")["index"].alias("action"),
-            F.from_json(lines[1], f"ticker string, {DOC_FIELDS}").alias("body"),
+            F.from_json(lines[1], fields).alias("body"),
         )
         .select(F.col("action._index").alias("index_name"), F.col("action._id").alias("doc_key"), "body")
     )
+
+
+def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast documents that a folder sender received: per batch its ``doc_type``, ``batch_no`` and ``docs``."""
+    lines = F.split(F.rtrim("value", F.lit("\n")), "\n")
+    bodies = F.filter(lines, lambda _, position: position % 2 == 1)
+    return spark.read.text(folder, wholetext=True).select(
+        F.from_json(lines[0], "index struct<_type string>")["index"]["_type"].alias("doc_type"),
+        F.regexp_extract("_metadata.file_name", r"(\d+)\.json$", 1).cast("int").alias("batch_no"),
+        F.transform(bodies, lambda body: F.from_json(body, DOC_FIELDS)).alias("docs"),
+    )

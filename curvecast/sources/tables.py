@@ -20,6 +20,10 @@ SCHEMAS = {
         "write_id bigint, index_name string, doc_type string, doc_no int, "
         f"doc struct<{DOC_FIELDS}>, written_at timestamp_ntz"
     ),
+    "corporate_actions": (
+        "action_id bigint, ticker string, ex_date date, kind string, new_shares int, old_shares int, "
+        "cash_amount double, status string, announced_at timestamp_ntz"
+    ),
 }
 
 FILES_PER_BATCH = 1000

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvecast.functions.arrays import digest
 from curvecast.functions.values import finite_or_null, is_finite
 from curvecast.operators.curves import compare_with_target, with_curve
 from curvecast.operators.linear import next_session_line
@@ -53,23 +54,39 @@ class ReturnProfiles(StreamJob):
 
 
 class TargetRecommendations(StreamJob):
-    """One target's recommendations, replaced after every batch from the stored curves of all tickers."""
+    """One target's recommendations, replaced after every batch from every ticker's stored distance.
+
+    A batch measures only the tickers that it holds, unless it changes the target's own curve.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, target: str, settings: RecommendSettings = RecommendSettings()
     ):
         super().__init__(spark, folder)
         self.output = Table(spark, f"{folder}/recommendations")
-        self._profiles = ReturnProfiles(spark, folder, settings)
+        self._windows = RecentBars(spark, f"{folder}/windows", settings)
+        self._distances = KeyedTable(spark, f"{folder}/distances", ["ticker"])
         self._target, self._settings = target, settings
 
     def apply(self, batch: DataFrame) -> None:
-        self._profiles.apply(batch)
-        curves = self._profiles.output.read()
-        peers = recommend_from_report(compare_with_target(curves, self._target), self._settings)
-        dated = curves.join(F.broadcast(peers), "ticker")
+        touched = self._windows.update(batch)
+        own = usable(self._windows.read(self.spark.sql("SELECT ? AS ticker", args=[self._target])))
+        measured_against = {"target": self._target, "closes": [row[0] for row in own.select(digest("closes")).take(1)]}
+        if measured_against == self._distances.mark:
+            self._distances.upsert(self._measured(touched, own), delete=skipped(touched).select("ticker"))
+        else:
+            self._distances.replace(self._measured(self._windows.read(), own), measured_against)
+        distances = self._distances.read()
+        peers = recommend_from_report(distances, self._settings)
+        dated = distances.select("ticker", "last_date").join(F.broadcast(peers), "ticker")
         self.output.replace(dated.select("rank", "ticker", "ssd", "price_gap", "last_date"))
 
+    def _measured(self, screened: DataFrame, own: DataFrame) -> DataFrame:
+        series = usable(screened).where(F.col("ticker") != self._target).union(own)
+        curves = with_curve(series, self._settings.window).withColumn("last_date", F.get("dates", 0))
+        report = compare_with_target(curves, self._target, "last_date")
+        return report.select("target", "ticker", "ssd", "price_gap", "last_date")
+
 
 class NextForecasts(StreamJob):
     """Every ticker's forecast of the coming session, refitted whenever one of its bars arrives."""

@@ -43,8 +43,8 @@ class ForecastErrors(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = KeyedTable(spark, f"{folder}/errors", ["index_name", "ticker"])
-        self._documents = Table(spark, f"{folder}/documents", current_documents)
-        self._bars = Table(spark, f"{folder}/bars", current_bars)
+        self._documents = Table(spark, f"{folder}/documents", current_documents, bucket_by="doc_type")
+        self._bars = Table(spark, f"{folder}/bars", current_bars, bucket_by="ticker")
 
     @staticmethod
     def interleave(writes: DataFrame, feed: DataFrame) -> DataFrame:

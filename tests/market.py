@@ -32,6 +32,9 @@ _COLUMNS = {
     | {"window_len": pa.int32(), "shortlist_len": pa.int32()},
     "index_writes": {"write_id": pa.int64(), "index_name": pa.string(), "doc_type": pa.string()}
     | {"doc_no": pa.int32(), "doc": pa.struct(_DOC), "written_at": _TIME},
+    "corporate_actions": {"action_id": pa.int64(), "ticker": pa.string(), "ex_date": pa.date32(), "kind": pa.string()}
+    | {"new_shares": pa.int32(), "old_shares": pa.int32(), "cash_amount": pa.float64()}
+    | {"status": pa.string(), "announced_at": _TIME},
 }
 
 
@@ -103,12 +106,22 @@ def file_lines(closes_by_ticker: Mapping[str, Sequence[float]]) -> list[tuple]:
     return lines
 
 
+def notices(*terms: tuple) -> list[tuple]:
+    """Notices in order, from ticker, ex-date, a split's new and old shares or else an amount, and maybe a status."""
+    rows = []
+    for ticker, day, what, *status in terms:
+        fields = ("split", *what, None) if isinstance(what, tuple) else ("dividend", None, None, what)
+        rows.append((len(rows), ticker, day, *fields, *(status or ["declared"]), datetime(2025, 1, 1)))
+    return rows
+
+
 def _with(closes: list, r: int, value) -> list:
     return [*closes[: r - 1], value, *closes[r:]]
 
 
 def _quirky_closes() -> dict[str, list]:
     awkward_symbols = ["AB.C", "A/B", "_U", ".H", "A B", "A%20B", "A+B", "A:B", "..", "low", "É", "ｚ", "😀", "N.csv"]
+    awkward_symbols += ["AA", "A%41", "株" * 90, "\ufeffBOM", ""]
     return (
         {TARGET: walk(TARGET, 290), "LONG": walk("LONG", 1200), "DEAR": walk(1, start=700), "PENNY": walk(2, start=0.3)}
         | {symbol: walk(symbol) for symbol in awkward_symbols}
@@ -208,6 +221,17 @@ def _quirky_writes() -> list[tuple]:
     return rows + rows[::11]
 
 
+def _quirky_notices(symbols: list[str]) -> list[tuple]:
+    draw, days = random.Random(3), [LAST_DAY - timedelta(back) for back in (-1, 0, 1, 5, 6, 28, 29, 126, 127, 277, 900)]
+    terms = [(2, 1), (1, 3), (7, 5), (0, 1), (2, None), (-2, -1), 0.1, 0.25, 12.5, 0.0, -1.0, None, math.nan, math.inf]
+    statuses = ["declared", "corrected", "withdrawn", "Withdrawn", None]
+    drawn = [tuple(map(draw.choice, (symbols, days, terms, statuses))) for _ in range(600)]
+    rows = notices(*drawn, ("SPLIT", weekdays(40)[-1], (4, 1)))
+    for kind in ("Split", "spinoff"):
+        rows.append((len(rows), TARGET, days[5], kind, 2, 1, 0.1, None, rows[0][-1]))
+    return rows + rows[::17]
+
+
 def quirky_tables() -> dict[str, list[tuple]]:
     """All tables, with ties, copies, unsafe symbols and every kind of bad value."""
     closes = _quirky_closes()
@@ -224,6 +248,7 @@ def quirky_tables() -> dict[str, list[tuple]]:
         "rec_requests": _quirky_requests(symbols),
         "watch_targets": [(i, ticker, *each) for i, (ticker, each) in enumerate(itertools.product(watched, settings))],
         "index_writes": _quirky_writes(),
+        "corporate_actions": _quirky_notices([*closes, "NOWHERE"]),
     }
 
 

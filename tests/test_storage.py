@@ -11,7 +11,7 @@ from curvecast.operators.versions import current_documents
 from curvecast.session import scratch_folder, shared_folder
 from curvecast.sinks import tables
 from curvecast.sinks.files import safe_file_name, write_named_files
-from curvecast.sinks.tables import Journal, KeyedTable, Table
+from curvecast.sinks.tables import FileSet, Journal, KeyedTable, Table
 from curvecast.sources.files import read_bulk_files, read_lines, read_ticker_list
 from curvecast.sources.tables import table
 from tests.compare import assert_same_rows, column, grouped, rows_of
@@ -65,6 +65,20 @@ def test_upserts_and_deletions_survive_merging_and_nothing_is_removed(spark, tmp
     assert set(as_dict(early_reader).values()) == {0} and early_files <= set(tmp_path.rglob("*"))
 
 
+def test_deletion_markers_go_once_nothing_is_left_to_hide(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+    keyed = KeyedTable(spark, str(tmp_path), ["k"])
+    keyed.upsert(pairs(spark, a=0, gone=0))
+    keyed.upsert(pairs(spark, a=1), delete=pairs(spark, gone=0).select("k"))
+    assert as_dict(spark.read.parquet(*Table(spark, str(tmp_path)).folders())) == {"a": 1}
+
+
+def test_the_newest_version_is_found_however_many_there_are(spark, tmp_path):
+    for version in range(20):
+        assert FileSet(spark, str(tmp_path)).version == version
+        FileSet(spark, str(tmp_path)).replace(lambda folder: None)
+
+
 def test_a_journal_takes_each_id_once(spark, tmp_path):
     for offered in (pairs(spark, a=5, b=7), pairs(spark, b=7, late=1), pairs(spark, a=5).limit(0)):
         journal = Journal(spark, str(tmp_path), "v")
@@ -80,13 +94,13 @@ def test_no_name_can_leave_the_folder_or_hide(name):
 
 def test_named_files_come_back_line_for_line_even_when_split(spark, tmp_path, configured):
     lines = [("BRK.B.csv", no, "" if no % 9 == 0 else f"line {no}") for no in range(3000)]
-    lines += [(name, 0, name) for name in ("../up.csv", "A+B %41.csv", "_é.csv")]
+    lines += [(name, 0, name) for name in ("../up.csv", "A+B %41.csv", "_é.csv", "\ufeff.csv")]
     configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "700", "spark.sql.files.maxPartitionBytes": "3000"})
     folder = tmp_path / "odd folder"
     archive = spark.createDataFrame(lines[::-1], "file_name string, line_no int, line_text string")
     write_named_files(archive, str(folder), "file_name")
     assert (folder / "BRK.B.csv").read_text().startswith("\nline 1\nline 2\n")
-    assert len(list(folder.iterdir())) == 4 and list(tmp_path.iterdir()) == [folder]
+    assert len(list(folder.glob("*.csv"))) == 5 and list(tmp_path.iterdir()) == [folder]
     read_back = rows_of(read_lines(spark, str(folder), whole_file_bytes=11))
     assert sorted(tuple(row.values()) for row in read_back) == sorted(lines)
 

@@ -5,10 +5,11 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from curvecast import RecommendSettings
 from curvecast.plans.catalog import ANALYSES
 from curvecast.plans.sql import statement
 from curvecast.sources.tables import read_stream
-from curvecast.streaming.bars import CurrentBars, NextForecasts
+from curvecast.streaming.bars import CurrentBars, NextForecasts, TargetRecommendations
 from tests.compare import assert_same_rows, column, rows_of, sql_rows
 from tests.market import LAST_DAY, arrow_table, bar, bars, frame, quirky_tables, walk
 
@@ -73,6 +74,21 @@ def test_a_correction_can_take_a_forecast_away_and_bring_it_back(spark, tmp_path
         assert column(rows_of(job.result()), "last_close").tolist() == last_closes
 
 
+def test_a_batch_of_one_ticker_reads_only_its_bucket_and_the_targets(spark, tmp_path):
+    closes = {f"T{i}": [10.0 + i, 10.0, 10.0] for i in range(60)}
+    job = TargetRecommendations(spark, str(tmp_path), "T0", RecommendSettings(window=2, shortlist=2))
+    job.apply(frame(spark, "price_bars", bars(closes)))
+    stored = list(tmp_path.glob("windows/*/*/*.parquet"))
+    others = [file for file in stored if not {"T0", "T50"} & set(pq.ParquetFile(file).read()["ticker"].to_pylist())]
+    assert len(others) >= len(stored) - 2 > 10
+    for file in others:
+        file.write_text("Deliberately unreadable, so that opening it fails the test.")
+    job.apply(frame(spark, "price_bars", [bar(10**6, "T50", LAST_DAY, 10.5)]))
+    assert sorted(column(rows_of(job.result()), "ticker")) == ["T1", "T50"]
+    job.apply(frame(spark, "price_bars", [bar(10**6 + 1, "T50", LAST_DAY, None)]))
+    assert sorted(column(rows_of(job.result()), "ticker")) == ["T1", "T2"]
+
+
 def test_a_continuous_trigger_works_off_many_batches_and_keeps_few_parts(spark, tmp_path):
     (tmp_path / "price_bars.parquet").mkdir()
     feed = read_stream(spark, "price_bars", f"{tmp_path}/price_bars.parquet", files_per_batch=1)
