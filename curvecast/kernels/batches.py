@@ -19,6 +19,15 @@ def without_float_warnings(routine: Callable) -> Callable:
     return quiet
 
 
+def skipping_nulls(routine: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``routine`` on the rows in which the first column has a value, and null for the others."""
+    is_valid = pc.is_valid(columns[0]).to_numpy(zero_copy_only=False)
+    if not is_valid.any():
+        return pa.nulls(len(is_valid))
+    results = routine(*(column.filter(is_valid) for column in columns))
+    return results.take(pa.array(np.cumsum(is_valid) - 1, mask=~is_valid))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)

@@ -11,10 +11,10 @@ import numpy as np
 from curvecast.kernels.batches import without_float_warnings
 
 # Means that differ by less than this share of the largest label differ by rounding alone.
-_NOISE = 1e-12
+NOISE = 1e-12
 
 # Gains within this share of each other are a tie, which the lowest cut wins.
-_TIE = 1e-9
+TIE = 1e-9
 
 
 class Sample(NamedTuple):
@@ -56,7 +56,7 @@ class Histogram:
         self.count, self.total = self.per_bin(sample.count), self.per_bin(sample.total)
         self.low = self.per_bin(sample.low, np.minimum, np.inf)
         self.high = self.per_bin(sample.high, np.maximum, -np.inf)
-        self.noise = _NOISE * np.maximum(abs(sample.low), abs(sample.high)).max(axis=1, keepdims=True)
+        self.noise = NOISE * np.maximum(abs(sample.low), abs(sample.high)).max(axis=1, keepdims=True)
 
     def per_bin(self, values: np.ndarray, combine: np.ufunc = np.add, empty: float = 0.0) -> np.ndarray:
         """Values that are given per entry of the sample, combined per bin."""
@@ -106,7 +106,7 @@ def _grow(histogram: Histogram, count: np.ndarray, total: np.ndarray, depth: int
         gap = abs(sum_left / n_left - sum_right / n_right)
         splits = (n_left > 0) & (n_right > 0) & (gap > histogram.noise)
         gain = np.where(splits, gap * gap * n_left * n_right / (n_left + n_right), 0.0)
-        best = splits & (gain >= (1 - _TIE) * _per_leaf(np.maximum, gain, starts))
+        best = splits & (gain >= (1 - TIE) * _per_leaf(np.maximum, gain, starts))
         starts = starts | (bin_no == _per_leaf(np.minimum, np.where(best, bin_no, len(bin_no)), starts))
     means = _per_leaf(np.add, total, starts) / np.maximum(_per_leaf(np.add, count, starts), 1)
     return Steps(histogram.cuts, starts, means)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curvecast.functions.arrays import at_recencies
 from curvecast.functions.values import mid_price
 from curvecast.operators.series import feed_series
-from curvecast.settings import ForecastSettings
+from curvecast.settings import BOTH_PRICES, ForecastSettings
 
 _SERIES_COLUMN = {"open": "opens", "close": "closes"}
 
@@ -24,12 +24,19 @@ def labels_at(span: range, lag: int = 0) -> Column:
 
 
 def with_examples(series: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Add the newest-first arrays ``train_x``, ``train_y``, ``score_x``, ``score_y`` and ``score_dates``."""
+    """Add the newest-first arrays ``train_x``, ``train_y``, ``score_x``, ``score_y`` and ``score_dates``.
+
+    With both prices as features, the x are the closes, and the opens are in ``train_opens`` and ``score_opens``.
+    """
+    feature = settings.feature
+    if feature == BOTH_PRICES:
+        feature, spans = "close", {"train_opens": settings.train_span, "score_opens": settings.score_span}
+        series = series.withColumns({name: features_at(span, settings, "open") for name, span in spans.items()})
     return series.withColumns(
         {
-            "train_x": features_at(settings.train_span, settings),
+            "train_x": features_at(settings.train_span, settings, feature),
             "train_y": labels_at(settings.train_span),
-            "score_x": features_at(settings.score_span, settings),
+            "score_x": features_at(settings.score_span, settings, feature),
             "score_y": labels_at(settings.score_span, settings.truth_lag),
             "score_dates": at_recencies("dates", settings.score_span),
         }

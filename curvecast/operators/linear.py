@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import dot, minus, plus, sum_of_squares, times
 from curvecast.functions.regression import line_weight, rmse
+from curvecast.kernels.batches import skipping_nulls
 from curvecast.kernels.fits import descend
 from curvecast.operators.examples import features_at, forecast_rows, labels_at, with_examples
-from curvecast.settings import NEXT_SESSION, DescentSettings, ForecastSettings
+from curvecast.settings import BOTH_PRICES, NEXT_SESSION, DescentSettings, ForecastSettings
 
 # Two features count as one if their squared cosine is within this of 1.
 _COLLINEAR = 1e-9
+_ROUNDING = 1e-13
 
 
 def exact_weight() -> Column:
@@ -27,22 +29,43 @@ def descent_fit(settings: DescentSettings) -> Column:
     Only two means per ticker cross over to Python.
     """
 
-    @F.arrow_udf("status string, n_steps int, weight double")
-    def fit(mean_xx: pa.Array, mean_xy: pa.Array) -> pa.Array:
+    def fit_all(mean_xx: pa.Array, mean_xy: pa.Array) -> pa.Array:
         status, steps, weight = descend(mean_xx.to_numpy(), mean_xy.to_numpy(), settings)
         diverged = status == "diverged"
         fields = [pa.array(status), pa.array(steps, mask=diverged), pa.array(weight, mask=diverged)]
         return pa.StructArray.from_arrays(fields, ["status", "n_steps", "weight"])
 
+    @F.arrow_udf("status string, n_steps int, weight double")
+    def fit(mean_xx: pa.Array, mean_xy: pa.Array) -> pa.Array:
+        return skipping_nulls(fit_all, mean_xx, mean_xy)
+
     return fit(sum_of_squares("train_x") / F.size("train_x"), dot("train_x", "train_y") / F.size("train_x"))
 
 
 def with_weight(examples: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Add the line's ``weight`` by the chosen solver; null where descent diverges."""
+    if settings.feature == BOTH_PRICES:
+        raise ValueError("a single weight needs a single feature")
     by_descent = settings.solver == "descent"
     return examples.withColumn("weight", descent_fit(settings.descent)["weight"] if by_descent else exact_weight())
 
 
+def with_plane(examples: DataFrame) -> DataFrame:
+    """Add the least-squares weights of both prices: ``open_weight``, and ``weight`` for the close.
+
+    The open is fitted by its part that the close does not explain, unless that is mere rounding.
+    """
+    is_rounding = sum_of_squares("unexplained") <= _ROUNDING**2 * sum_of_squares("train_opens")
+    left_by_close = minus("train_y", times("train_x", exact_weight()))
+    return (
+        examples.withColumn("open_on_close", line_weight("train_x", "train_opens"))
+        .withColumn("unexplained", minus("train_opens", times("train_x", "open_on_close")))
+        .withColumn("open_weight", F.when(is_rounding, 0.0).otherwise(line_weight("unexplained", left_by_close)))
+        .withColumn("weight", exact_weight() - F.col("open_weight") * F.col("open_on_close"))
+        .drop("open_on_close", "unexplained")
+    )
+
+
 def line_report(examples: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each ticker's training dates, weight, and errors over the training and the scoring period."""
     return with_weight(examples, settings).select(
@@ -141,7 +164,8 @@ def compare_feature_sets(examples: DataFrame, settings: ForecastSettings = Forec
     """Least squares on the previous close, on the previous open and on both, with their errors.
 
     Opens and closes are nearly parallel, which ruins the normal equations. The open is therefore fitted
-    only by its part that the close does not explain. Where no such part is left, the close stands alone.
+    only by its part that the close does not explain. Where no such part is left, the close stands alone, and
+    where every close is 0, the open does.
     """
     prices = examples.select(
         "ticker",
@@ -160,6 +184,7 @@ def compare_feature_sets(examples: DataFrame, settings: ForecastSettings = Forec
         }
     )
     collinear = F.pow(dot("o", "c"), 2) >= (1 - _COLLINEAR) * sum_of_squares("o") * sum_of_squares("c")
+    collinear &= F.exists("c", lambda close: close != 0)
     beside_close = line_weight(minus("o", times("c", "open_on_close")), minus("train_y", times("c", "close_alone")))
     weights = single.withColumn("open_joint", F.when(collinear, 0.0).otherwise(beside_close)).selectExpr(
         "*",

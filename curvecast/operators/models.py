@@ -5,14 +5,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curvecast.functions.arrays import plus, times
 from curvecast.functions.regression import least_error_position, model_value, predict, rmse
 from curvecast.kernels.batches import to_lists, to_matrix
 from curvecast.kernels.fits import isotonic
-from curvecast.operators.examples import features_at, forecast_rows
-from curvecast.operators.linear import with_weight
-from curvecast.operators.series import fault_named
-from curvecast.operators.trees import label_spread, tree_models
-from curvecast.settings import MODEL_NAMES, NEXT_SESSION, ForecastSettings
+from curvecast.operators.examples import features_at, forecast_rows, with_examples
+from curvecast.operators.linear import with_plane, with_weight
+from curvecast.operators.series import SERIES_ARRAYS, fault_named
+from curvecast.operators.trees import joint_tree_values, label_spread, tree_models
+from curvecast.settings import BOTH_PRICES, MODEL_NAMES, NEXT_SESSION, ForecastSettings
 
 
 def _as_model(weight: Column, cuts: Column, leaf_values: Column) -> Column:
@@ -23,6 +24,10 @@ def _name_of(position: Column | str) -> Column:
     return F.get(F.lit(list(MODEL_NAMES)), position)
 
 
+def _recencies(settings: ForecastSettings) -> Column:
+    return F.lit(np.array([*settings.score_span, *settings.train_span], dtype=np.int32))
+
+
 def _errors(period: str) -> Column:
     return F.transform("models", lambda model: rmse(predict(f"{period}_x", model), f"{period}_y"))
 
@@ -31,12 +36,7 @@ def _error_columns(errors: str) -> list[Column]:
     return [F.get(errors, position).alias(f"rmse_{name}") for position, name in enumerate(MODEL_NAMES)]
 
 
-def with_models(examples: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Train and compare the four regressors on every row of examples.
-
-    Adds ``weight``, the arrays ``models`` and ``train_errors`` in the order of ``MODEL_NAMES``, and the
-    position ``winner``, name ``regressionmodel`` and ``train_rmse`` of the model with the least error.
-    """
+def _with_single_models(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
     line = _as_model(F.col("weight"), F.array().cast("array<double>"), F.array(F.lit(0.0)))
     trees = F.transform("trees", lambda tree: _as_model(F.lit(0.0), tree["cuts"], tree["leaf_values"]))
     return (
@@ -44,18 +44,59 @@ def with_models(examples: DataFrame, settings: ForecastSettings = ForecastSettin
         .withColumn("trees", tree_models(settings.trees))
         .withColumn("models", F.concat(F.array(line), trees))
         .withColumn("train_errors", _errors("train"))
+    )
+
+
+def _with_joint_models(examples: DataFrame, settings: ForecastSettings) -> DataFrame:
+    opens, closes = F.concat("score_opens", "train_opens"), F.concat("score_x", "train_x")
+    training = len(settings.score_span) + 1, len(settings.train_span)
+    return (
+        with_plane(examples)
+        .withColumn("trees", joint_tree_values(settings.trees))
+        .withColumn("values", F.concat(F.array(plus(times(opens, "open_weight"), times(closes, "weight"))), "trees"))
+        .withColumn("train_errors", F.transform("values", lambda values: rmse(F.slice(values, *training), "train_y")))
+    )
+
+
+def with_models(examples: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Train and compare the four regressors on every row of examples.
+
+    Adds ``weight``, the arrays ``models`` and ``train_errors`` in the order of ``MODEL_NAMES``, and the
+    position ``winner``, name ``regressionmodel`` and ``train_rmse`` of the model with the least error. Models of
+    both prices are not kept; in place of ``models`` come their ``values`` over the scoring and the training period.
+    """
+    train = _with_joint_models if settings.feature == BOTH_PRICES else _with_single_models
+    return (
+        train(examples, settings)
         .withColumn("winner", least_error_position("train_errors"))
         .withColumns({"regressionmodel": _name_of("winner"), "train_rmse": F.get("train_errors", "winner")})
         .drop("trees")
     )
 
 
-def screen_models(trained: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Add the ``fault`` of tickers whose descent ``diverged`` or that have ``no_model`` good enough."""
+def screened_models(screened: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Every screened ticker :func:`with_models`, or with its ``fault``.
+
+    Besides the faults of its bars, a ticker's descent may have ``diverged`` or it may have ``no_model`` good enough.
+    """
+    sound = screened.withColumns({name: F.when(F.col("fault").isNull(), F.col(name)) for name in SERIES_ARRAYS})
+    trained = with_models(with_examples(sound, settings).drop(*SERIES_ARRAYS), settings)
     found = F.when(F.col("weight").isNull(), fault_named("diverged"))
     if settings.max_rmse is not None:
         found = found.when(F.col("train_rmse") >= settings.max_rmse, fault_named("no_model"))
-    return trained.withColumn("fault", found)
+    return trained.withColumn("fault", F.coalesce("fault", found))
+
+
+def joint_predictions(trained: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """For models of both prices: a row per example of either period, with each model's value and the winner."""
+    columns = {
+        "r": _recencies(settings),
+        "prev_open": F.concat("score_opens", "train_opens"),
+        "prev_close": F.concat("score_x", "train_x"),
+        "label": F.concat("score_y", "train_y"),
+    } | {f"pred_{name}": F.get("values", position) for position, name in enumerate(MODEL_NAMES)}
+    best = F.col("regressionmodel").alias("best_model")
+    return trained.withColumns(columns).select("ticker", F.inline(F.arrays_zip(*columns)), best)
 
 
 def training_report(trained: DataFrame) -> DataFrame:
@@ -80,14 +121,17 @@ def holdout_report(trained: DataFrame) -> DataFrame:
     )
 
 
-def _forecaster(settings: ForecastSettings) -> Column:
-    return F.get("models", MODEL_NAMES.index(settings.predict_with) if settings.predict_with else "winner")
+def _forecaster(settings: ForecastSettings, per_model: str = "models") -> Column:
+    return F.get(per_model, MODEL_NAMES.index(settings.predict_with) if settings.predict_with else "winner")
 
 
 def best_forecast(trained: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """The forecast of every bar in the scoring period, labelled with the ticker's winner and its error."""
-    forecasts = trained.withColumn("predictions", predict("score_x", _forecaster(settings)))
-    return forecast_rows(forecasts, "regressionmodel", "train_rmse")
+    if settings.feature == BOTH_PRICES:
+        predictions = F.slice(_forecaster(settings, "values"), 1, len(settings.score_span))
+    else:
+        predictions = predict("score_x", _forecaster(settings))
+    return forecast_rows(trained.withColumn("predictions", predictions), "regressionmodel", "train_rmse")
 
 
 def next_session(trained: DataFrame, settings: ForecastSettings = NEXT_SESSION) -> DataFrame:
@@ -115,7 +159,7 @@ def score_with(models: DataFrame, examples: DataFrame, settings: ForecastSetting
     model = F.struct("weight", "cuts", "leaf_values")
     by_ticker = models.groupBy("ticker").pivot("model", list(MODEL_NAMES)).agg(F.first(model))
     columns = {
-        "r": F.lit(np.array([*settings.score_span, *settings.train_span], dtype=np.int32)),
+        "r": _recencies(settings),
         "feature": F.concat("score_x", "train_x"),
         "label": F.concat("score_y", "train_y"),
     }

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import centred, map_with, plus, root_mean_square, times
 from curvecast.functions.regression import least_error_position, rmse, step_value
-from curvecast.kernels.batches import to_lists, to_matrix
+from curvecast.kernels.batches import skipping_nulls, to_column, to_lists, to_matrix
+from curvecast.kernels.joint_trees import predict_jointly
 from curvecast.kernels.trees import Histogram, Sample, Steps, average, grow_boosted, grow_tree, weighted_sum
 from curvecast.settings import TreeSettings
 
 _TREES_TYPE = "array<struct<cuts: array<double>, leaf_values: array<double>>>"
 
+# Trees on two features need a histogram per leaf, so fewer tickers are grown at a time.
+_JOINT_TICKERS = 512
+
 
 def _as_arrow(trees: list[Steps]) -> pa.Array:
     """Per ticker, the list of its trees."""
@@ -38,23 +42,52 @@ def _resample(sample: Sample, draws: np.ndarray) -> Sample:
     return sample._replace(count=count, total=count * sample.total)
 
 
-def _grown(grow: Callable[[Sample, list[Sample]], list[Steps]], resamples: int = 0, seed: int = 0) -> Column:
-    """The trees that ``grow`` makes of each row's training examples and of bootstrap resamples of them.
+def _draws(resamples: int, seed: int) -> Column:
+    """Bootstrap resamples of a row's training examples, end to end.
 
-    Resamples are drawn by hashing ticker and seed, so they do not depend on row order or partitioning.
+    They are drawn by hashing ticker and seed, so they do not depend on row order or partitioning.
     """
+    return F.transform(
+        F.array_repeat(F.size("train_x"), F.size("train_x") * resamples),
+        lambda n, draw_no: F.pmod(F.xxhash64("ticker", F.lit(seed), draw_no), n).cast("int"),
+    )
+
+
+def _by_resample(draws: pa.Array, resamples: int, examples: int) -> np.ndarray:
+    return to_matrix(draws).reshape(len(draws), resamples, examples).swapaxes(0, 1)
+
+
+def _grown(grow: Callable[[Sample, list[Sample]], list[Steps]], resamples: int = 0, seed: int = 0) -> Column:
+    """The trees that ``grow`` makes of each row's training examples and of resamples of them; null without any."""
+
+    def grow_all(features: pa.Array, labels: pa.Array, draws: pa.Array) -> pa.Array:
+        sample = Sample.of_examples(to_matrix(features), to_matrix(labels))
+        resampled = [_resample(sample, drawn) for drawn in _by_resample(draws, resamples, sample.x.shape[1])]
+        return _as_arrow(grow(sample, resampled))
 
     @F.arrow_udf(_TREES_TYPE)
     def grow_batch(features: pa.Array, labels: pa.Array, draws: pa.Array) -> pa.Array:
-        sample = Sample.of_examples(to_matrix(features), to_matrix(labels))
-        by_resample = to_matrix(draws).reshape(len(draws), resamples, sample.x.shape[1]).swapaxes(0, 1)
-        return _as_arrow(grow(sample, [_resample(sample, drawn) for drawn in by_resample]))
+        return skipping_nulls(grow_all, features, labels, draws)
 
-    draws = F.transform(
-        F.array_repeat(F.size("train_x"), F.size("train_x") * resamples),
-        lambda n, draw_no: F.pmod(F.xxhash64("ticker", F.lit(seed), draw_no), n).cast("int"),
-    )
-    return grow_batch("train_x", "train_y", draws)
+    return grow_batch("train_x", "train_y", _draws(resamples, seed))
+
+
+def joint_tree_values(settings: TreeSettings) -> Column:
+    """For each tree model on open and close together, its values over the scoring and then the training period."""
+
+    def grow_all(labels: pa.Array, opens: pa.Array, closes: pa.Array, draws: pa.Array) -> pa.Array:
+        features, y = np.stack([to_matrix(opens), to_matrix(closes)]), to_matrix(labels)
+        drawn = _by_resample(draws, settings.forest_trees, y.shape[1])
+        batches = [slice(first, first + _JOINT_TICKERS) for first in range(0, len(y), _JOINT_TICKERS)]
+        values = np.hstack([predict_jointly(features[:, rows], y[rows], drawn[:, rows], settings) for rows in batches])
+        return to_lists(to_column(values.swapaxes(0, 1).reshape(-1, values.shape[2])), np.full(len(y), len(values)))
+
+    @F.arrow_udf("array<array<double>>")
+    def grow_batch(labels: pa.Array, opens: pa.Array, closes: pa.Array, draws: pa.Array) -> pa.Array:
+        return skipping_nulls(grow_all, labels, opens, closes, draws)
+
+    opens, closes = F.concat("score_opens", "train_opens"), F.concat("score_x", "train_x")
+    return grow_batch("train_y", opens, closes, _draws(settings.forest_trees, settings.seed))
 
 
 def grow_tree_models(sample: Sample, resamples: list[Sample], settings: TreeSettings) -> list[Steps]:

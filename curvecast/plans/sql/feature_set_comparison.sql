@@ -10,14 +10,14 @@ WITH sums AS (
     GROUP BY ticker
 ), solved AS (
     SELECT ticker, coalesce(oy / nullif(oo, 0), 0) AS open_alone, coalesce(cy / nullif(cc, 0), 0) AS close_alone,
-        oc * oc >= (1 - 1e-9) * oo * cc AS collinear,
+        oc * oc >= (1 - 1e-9) * oo * cc AS collinear, cc = 0 AS no_close,
         (my * cc - cy * mc) / nullif(mm * cc - mc * mc, 0) AS on_move,
         (cy * mm - my * mc) / nullif(mm * cc - mc * mc, 0) AS on_close
     FROM sums
 ), weights AS (
     SELECT ticker,
         unnest(['close', 'open', 'open_close']) AS feature_set,
-        unnest([0, open_alone, if(collinear, 0, on_move)]) AS w_open,
+        unnest([0, open_alone, if(no_close, open_alone, if(collinear, 0, on_move))]) AS w_open,
         unnest([close_alone, 0, if(collinear, close_alone, on_close - on_move)]) AS w_close
     FROM solved
 )

@@ -21,6 +21,9 @@ WINDOW = 90
 SHORTLIST = 6
 LIMIT = 10
 
+# The feature that stands for the open and the close together.
+BOTH_PRICES = "open_close"
+
 # The most documents that one bulk request carries.
 BULK_SIZE = 180
 
@@ -79,7 +82,7 @@ class ForecastSettings:
     """Train on ``train_len`` older bars, then forecast the mid price of the newest ``score_len`` bars.
 
     Attributes:
-        feature: the price that models learn from, ``close`` or ``open``.
+        feature: the price that models learn from: ``close``, ``open``, or ``open_close`` for both.
         feature_lag: how many bars the feature lies before its label.
         truth_lag: how many bars the reported true price lies before its date.
         trim: how many bars are left out at the newer end of both periods.
@@ -104,8 +107,9 @@ class ForecastSettings:
         _require(min(self.feature_lag, self.truth_lag, self.trim) >= 0, "lags and trim must not be negative")
         _require(self.train_len > self.trim, "the training period must hold at least 1 bar")
         _require(self.score_len >= self.trim, "the scoring period must not be negative")
-        _require(self.feature in ("close", "open"), "feature must be 'close' or 'open'")
+        _require(self.feature in ("close", "open", BOTH_PRICES), "feature must be 'close', 'open' or 'open_close'")
         _require(self.solver in ("exact", "descent"), "solver must be 'exact' or 'descent'")
+        _require(self.solver == "exact" or self.feature != BOTH_PRICES, "descent fits a single feature")
         _require(self.predict_with in (None, *MODEL_NAMES), f"predict_with must be one of {MODEL_NAMES}")
 
     @classmethod
