@@ -17,14 +17,19 @@ from curvecast.filesystem import Location, TaskFolder
 from curvecast.settings import BULK_SIZE
 from curvecast.sinks.files import safe_file_name
 
-# Takes index name, document type, batch number and the bulk payload; raises if it could not deliver.
-Sender = Callable[[str, str, int, str], None]
+# A status code and an error text, if any, for each document of a bulk payload.
+Reply = list[tuple[int, str | None]]
 
-# Takes a bulk payload and answers with a status code and an error text, if any, for each document.
-Service = Callable[[str], list[tuple[int, str | None]]]
+# Takes index name, document type, batch number and the bulk payload. It returns None if it has taken all documents,
+# or else a reply, and raises if it could not deliver.
+Sender = Callable[[str, str, int, str], Reply | None]
 
-_RECEIPT_COLUMNS = ["index_name", "doc_type", "batch_no", "digest"]
-_RECEIPT_SCHEMA = "index_name string, doc_type string, batch_no int, digest string"
+# Takes a bulk payload.
+Service = Callable[[str], Reply]
+
+BATCH_KEY = ["index_name", "doc_type", "batch_no"]
+
+_RECEIPT_SCHEMA = "index_name string, doc_type string, batch_no int, digest string, run_no int, error string"
 _RECEIPTS_PER_FILE = 200
 
 # Timeouts, rate limits and unavailable nodes. Any other refusal is final.
@@ -48,23 +53,63 @@ def _record(folder: TaskFolder, receipts: list[dict]) -> None:
             file.write("".join(json.dumps(receipt) + "\n" for receipt in receipts).encode())
 
 
-def send_batches(batches: DataFrame, sender: Sender, receipts_folder: str) -> None:
-    """Hand each ticker's batches to ``sender`` in order, leaving out those that already have a receipt.
+def _checked(reply: object, documents: int) -> Reply:
+    """``reply`` if it is a well-formed one for so many documents."""
+    match reply:
+        case [*answers] if len(answers) == documents and all(map(_is_answer, answers)):
+            return answers
+    raise ValueError(f"malformed reply: {reply!r:.200}")
+
+
+def _is_answer(answer: object) -> bool:
+    match answer:
+        case [int(code), str() | None]:
+            return 0 <= code < 1000
+    return False
+
+
+def _send(sender: Sender, batch: dict, payload: str) -> None:
+    reply = sender(*(batch[name] for name in BATCH_KEY), payload)
+    for code, error in [] if reply is None else _checked(reply, payload.count("\n") // 2):
+        if not 200 <= code < 300:
+            raise ValueError(f"a document was refused with {code}: {error}")
+
+
+def _latest_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch's receipt from the last run that sent it. Within a run, a success beats a failed attempt."""
+    receipts = spark.read.schema(_RECEIPT_SCHEMA).json(folder)
+    receipt = F.struct("run_no", F.col("error").isNull().alias("is_delivered"), "digest", "error")
+    return receipts.groupBy(*BATCH_KEY).agg(F.max(receipt).alias("last")).select(*BATCH_KEY, "last.*")
+
+
+def send_batches(batches: DataFrame, sender: Sender, receipts_folder: str, stop_on_failure: bool = False) -> DataFrame:
+    """Hand each ticker's stored batches to ``sender`` in order, but for those already recorded as delivered.
+
+    Returns every batch's ``status``, ``delivered`` or ``failed``, and ``error``. An error of the sender, a malformed
+    reply or a refused document fails that batch alone. Where a later batch must not overtake a failed one,
+    ``stop_on_failure`` fails the job instead.
 
     Tasks write receipts as they go, so they outlive a failed job. Delivery is at least once: a batch whose
     receipt was not yet written is sent again, followed by all later ones, which keyed documents tolerate.
-    A receipt holds a digest of its payload, so a last batch that has grown since is sent again too.
+    A receipt holds a digest of its payload, so a batch that has changed since is sent again too.
     Keep ``spark.speculation`` off, or two attempts at one task could overtake each other.
     """
     spark = batches.sparkSession
     folder = Location(spark, receipts_folder).for_tasks()
+    earlier = _latest_receipts(spark, receipts_folder)
+    run_no = (earlier.agg(F.max("run_no")).first()[0] or 0) + 1
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         receipts = []
         try:
             for batch in (row for chunk in chunks for row in chunk.to_pylist()):
-                sender(batch["index_name"], batch["doc_type"], batch["batch_no"], batch.pop("payload"))
-                receipts.append(batch)
+                try:
+                    _send(sender, batch, batch.pop("payload"))
+                except Exception as failure:
+                    if stop_on_failure:
+                        raise
+                    batch["error"] = f"{type(failure).__name__}: {failure}"
+                receipts.append(batch | {"run_no": run_no})
                 if len(receipts) == _RECEIPTS_PER_FILE:
                     _record(folder, receipts)
                     receipts = []
@@ -73,13 +118,14 @@ def send_batches(batches: DataFrame, sender: Sender, receipts_folder: str) -> No
         return iter(())
 
     pending = (
-        batches.withColumn("digest", F.sha2("payload", 256))
-        .select(*_RECEIPT_COLUMNS, "payload")
-        .join(spark.read.schema(_RECEIPT_SCHEMA).json(receipts_folder), _RECEIPT_COLUMNS, "left_anti")
+        batches.select(*BATCH_KEY, F.sha2("payload", 256).alias("digest"), "payload")
+        .join(earlier.where("is_delivered"), [*BATCH_KEY, "digest"], "left_anti")
         .repartition("index_name", "doc_type")
-        .sortWithinPartitions("index_name", "doc_type", "batch_no")
+        .sortWithinPartitions(*BATCH_KEY)
     )
     pending.mapInArrow(send, "sent int").write.format("noop").mode("append").save()
+    outcomes = batches.select(*BATCH_KEY).join(_latest_receipts(spark, receipts_folder), BATCH_KEY)
+    return outcomes.selectExpr(*BATCH_KEY, "if(is_delivered, 'delivered', 'failed') AS status", "error")
 
 
 @dataclass(frozen=True)
@@ -91,7 +137,7 @@ class HttpService:
     timeout_seconds: float = 60.0
     open_request: Callable = urlopen
 
-    def __call__(self, payload: str) -> list[tuple[int, str | None]]:
+    def __call__(self, payload: str) -> Reply:
         headers = {"Content-Type": "application/x-ndjson", **self.headers}
         request = Request(f"{self.url.rstrip('/')}/_bulk", payload.encode(), headers)
         with self.open_request(request, timeout=self.timeout_seconds) as response:
@@ -107,12 +153,14 @@ class Retries:
     pause_seconds: float = 0.5
 
 
-def _offer(service: Service, entries: list[str]) -> list[tuple[int, str | None]]:
+def _offer(service: Service, entries: list[str]) -> Reply:
     """The service's answers. A request that fails as a whole is that failure for each of its documents."""
     try:
-        return service("".join(f"{entry}\n" for entry in entries))
+        return _checked(service("".join(f"{entry}\n" for entry in entries)), len(entries))
     except (OSError, HTTPException) as failure:
         return [(failure.code if isinstance(failure, HTTPError) else 503, str(failure))] * len(entries)
+    except (ValueError, LookupError, TypeError) as failure:
+        return [(502, f"unreadable reply: {failure!r}")] * len(entries)
 
 
 def _deliver(service: Service, entries: list[str], retries: Retries) -> list[dict]:
@@ -132,16 +180,19 @@ def deliver_entries(entries: DataFrame, service: Service, retries: Retries = Ret
     """Send bulk entries, retry those refused for passing reasons, and report on every document.
 
     Evaluating the result is what sends, so write it once. Documents carry their ids, so a task that runs
-    again overwrites what it sent before.
+    again overwrites what it sent before. Once a whole request has used up its attempts, the service is taken to be
+    down, and a task offers each further request just once until one gets through.
     """
     outcome = pa.schema([("attempts", pa.int32()), ("code", pa.int32()), ("error", pa.string())])
 
     def deliver(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_down = False
         for chunk in chunks:
             for start in range(0, chunk.num_rows, BULK_SIZE):
                 bulk = chunk.slice(start, BULK_SIZE)
-                outcomes = pa.RecordBatch.from_pylist(_deliver(service, bulk["entry"].to_pylist(), retries), outcome)
-                columns = [bulk["index_name"], bulk["doc_key"], *outcomes.columns]
+                outcomes = _deliver(service, bulk["entry"].to_pylist(), Retries(attempts=1) if is_down else retries)
+                is_down = all(each["code"] in _PASSING_TROUBLE for each in outcomes)
+                columns = [bulk["index_name"], bulk["doc_key"], *pa.RecordBatch.from_pylist(outcomes, outcome).columns]
                 yield pa.record_batch(columns, ["index_name", "doc_key", *outcome.names])
 
     report = entries.select("index_name", "doc_key", "entry").mapInArrow(
