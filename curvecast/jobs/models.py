@@ -1,12 +1,9 @@
 """Stored models: saving all four regressors, and keeping the lines fresh as the feed grows."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import digest
-from curvecast.functions.values import utc_instant
 from curvecast.operators.examples import with_examples
 from curvecast.operators.linear import with_weight
 from curvecast.operators.models import model_rows, with_models
@@ -14,6 +11,7 @@ from curvecast.operators.series import SERIES_ARRAYS, skipped, usable
 from curvecast.settings import ForecastSettings
 from curvecast.sinks.recent_bars import RecentBars
 from curvecast.sinks.tables import KeyedTable, Table
+from curvecast.sinks.taken_bars import TakenBars
 
 
 def save_models(examples: DataFrame, path: str, settings: ForecastSettings = ForecastSettings()) -> None:
@@ -30,41 +28,32 @@ class LineStore:
     """Every ticker's line, refitted only when a bar in its window has changed."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: ForecastSettings = ForecastSettings()):
+        self._taken = TakenBars(spark, f"{folder}/taken")
         self._windows = RecentBars(spark, f"{folder}/windows", settings)
         self._lines = KeyedTable(spark, f"{folder}/lines", ["ticker"])
         self._settings = settings
 
-    @property
-    def taken_until(self) -> datetime | None:
-        """When the newest row that has been taken in was received."""
-        return datetime.fromisoformat(self._lines.mark) if self._lines.mark else None
-
     def read(self) -> DataFrame:
         """``ticker``, ``weight`` and the ``fingerprint`` of the bars that the line was fitted on."""
         return self._lines.read()
 
-    def refresh(self, feed: DataFrame, before: datetime | None = None) -> DataFrame:
-        """Take in the rows received since the last refresh, optionally only ``before`` a time; return all lines.
+    def refresh(self, feed: DataFrame) -> DataFrame:
+        """Take in the rows that no refresh has taken yet, whenever they were received; return all lines.
 
-        The mark moves in the same step as the lines, so a stopped refresh is simply done again.
+        Rows count as taken only once the lines are stored, so a stopped refresh is simply done again.
         """
-        received, taken_until = F.col("received_at"), self.taken_until
-        if before is not None:
-            feed = feed.where(received < utc_instant(before))
-        if taken_until is not None:
-            feed = feed.where(received >= utc_instant(taken_until))
-        newest = feed.agg(F.max(received)).first()[0]
-        if newest not in (None, taken_until) or not self._lines.exists():
-            self._merge(self._windows.update(feed), newest and newest.isoformat())
+        with self._taken.take(feed) as arrivals:
+            if not (self._lines.exists() and arrivals.isEmpty()):
+                self._merge(self._windows.update(arrivals))
         return self.read()
 
-    def _merge(self, touched: DataFrame, mark: str | None) -> None:
+    def _merge(self, touched: DataFrame) -> None:
         changed = touched.withColumn("fingerprint", F.when(F.col("fault").isNull(), digest(*SERIES_ARRAYS)))
         if self._lines.exists():
             fitted_on = self.read().select("ticker", F.col("fingerprint").alias("fitted_on"))
             changed = changed.join(fitted_on, "ticker", "left").where("fingerprint IS DISTINCT FROM fitted_on")
         lines = with_weight(with_examples(usable(changed), self._settings), self._settings)
-        self._lines.upsert(lines.select("ticker", "weight", "fingerprint"), skipped(changed).select("ticker"), mark)
+        self._lines.upsert(lines.select("ticker", "weight", "fingerprint"), skipped(changed).select("ticker"))
 
 
 def line_changes(old: DataFrame, new: DataFrame) -> DataFrame:
