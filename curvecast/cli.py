@@ -8,17 +8,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curvecast.jobs import forecast, index, prices, recommend
+from curvecast.jobs.lookup import LookupStore
 from curvecast.jobs.models import LineStore
 from curvecast.operators.curves import feed_curves
-from curvecast.operators.documents import FORECAST_INDEX
+from curvecast.operators.documents import FORECAST_INDEX, RECOMMENDATION_INDEX
 from curvecast.operators.examples import feed_examples
 from curvecast.operators.linear import linear_forecast
 from curvecast.operators.price_files import check_lines, file_bars, listed_tickers
 from curvecast.operators.recommend import requested_tickers
 from curvecast.plans.catalog import ANALYSES
 from curvecast.session import build_session
-from curvecast.settings import ForecastSettings, RecommendSettings
-from curvecast.sinks.delivery import HttpService
+from curvecast.settings import BOTH_PRICES, ForecastSettings, RecommendSettings
+from curvecast.sinks.delivery import HttpService, Sender, folder_sender
+from curvecast.sinks.tables import Table
 from curvecast.sources.files import read_lines, read_ticker_list
 from curvecast.sources.tables import read_table
 
@@ -34,6 +36,9 @@ _OPTIONS = {
     "--prices": {"required": True, "help": "a folder of <ticker>.csv files, or their lines as *.parquet"},
     "--folder": {"required": True, "help": "a folder of <ticker>.csv files"},
     "--feed": {"required": True, "help": "the bar feed, in Parquet"},
+    "--adjusted": {"required": True, "help": "the prices folder of an adjust-prices run"},
+    "--actions": {"required": True, "help": "the notices of splits and dividends, in Parquet"},
+    "--writes": {"required": True, "help": "the log of writes to the search index, in Parquet"},
     "--requests": {"required": True, "help": "the request log, in Parquet"},
     "--watchlist": {"required": True, "help": "the saved targets, in Parquet"},
     "--documents": {"required": True, "help": "the index folder of a forecast run"},
@@ -42,17 +47,22 @@ _OPTIONS = {
     "--out": {"required": True, "help": "the folder to write to; give the same one to rerun or resume"},
     "--save": {"help": "a new folder for the whole result, in Parquet; without it the first rows are shown"},
     "--target": {"help": "the symbol, for those that are about a single one"},
-    "--index": {"default": FORECAST_INDEX, "help": "the name of the index to publish to"},
+    "--index": {"help": f"the index to publish to, by default {FORECAST_INDEX} or {RECOMMENDATION_INDEX}"},
+    "--outbox": {"help": "a folder to hand the bulk requests over to, one file each"},
     "--train-len": {"type": int, "default": ForecastSettings.train_len, "help": "bars to train on"},
     "--score-len": {"type": int, "default": ForecastSettings.score_len, "help": "bars to forecast"},
     "--feature": {"choices": ["close", "open"], "default": ForecastSettings.feature, "help": "the price to learn from"},
+    "--both-prices": {"dest": "feature", "action": "store_const", "const": BOTH_PRICES, "help": "learn from both"},
     "--as-written": {"action": "store_true", "help": "use the legacy alignment and gradient descent"},
     "--window": {"type": int, "default": RecommendSettings.window, "help": "bars to compare"},
     "--count": {"type": int, "default": RecommendSettings.shortlist, "help": "closest tickers to keep"},
 }
-_FORECAST_OPTIONS = ("--train-len", "--score-len", "--feature", "--as-written")
+_FORECAST_OPTIONS = ("--train-len", "--score-len", "--feature", "--both-prices", "--as-written")
 _RECOMMEND_OPTIONS = ("--window", "--count")
 
+# Exactly one of these must be given.
+_ANY_PRICES = "--prices|--feed|--adjusted"
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -82,6 +92,23 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, "price_bars", args.feed)
 
 
+def _any_prices(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.adjusted:
+        return Table(spark, args.adjusted).read()
+    return _feed(spark, args) if args.feed else _lines(spark, args)
+
+
+def _sender(spark: SparkSession, args: Namespace) -> Sender | None:
+    return folder_sender(spark, args.outbox) if args.outbox else None
+
+
+def _exit_code(deliveries: DataFrame | None) -> int:
+    """1 if a batch was not delivered."""
+    if failed := deliveries and deliveries.where("status = 'failed'").count():
+        print(f"{failed} batches were not delivered; run the command again to hand them over")
+    return int(bool(failed))
+
+
 def _settings(args: Namespace) -> ForecastSettings | RecommendSettings | None:
     if "train_len" in args:
         make = ForecastSettings.as_written if getattr(args, "as_written", False) else ForecastSettings
@@ -98,58 +125,91 @@ def _run_analysis(name: str, spark: SparkSession, args: Namespace, **options) ->
     return analysis(spark, args.data, **options)
 
 
-@_command("forecast", "--tickers", "--prices", "--out", "--index", *_FORECAST_OPTIONS)
-def _forecast(spark: SparkSession, args: Namespace) -> None:
+@_command("forecast", "--tickers", _ANY_PRICES, "--out", "--index", "--outbox", *_FORECAST_OPTIONS)
+def _forecast(spark: SparkSession, args: Namespace) -> int:
     """Train four regressors per ticker, forecast with the best and publish search documents."""
-    run = forecast.publish_forecasts(_listed(spark, args), _lines(spark, args), args.out, args.settings, args.index)
+    listed, bars, index_name = _listed(spark, args), _any_prices(spark, args), args.index or FORECAST_INDEX
+    run = forecast.publish_forecasts(listed, bars, args.out, args.settings, index_name, _sender(spark, args))
     print(f"published {run.documents.count()} documents, skipped {run.skipped.count()} tickers")
+    return _exit_code(run.deliveries)
 
 
-@_command("compare-models", "--tickers", "--prices", "--out", *_FORECAST_OPTIONS)
+@_command("compare-models", "--tickers", _ANY_PRICES, "--out", *_FORECAST_OPTIONS)
 def _compare_models(spark: SparkSession, args: Namespace) -> None:
     """Train four regressors per ticker and report their errors."""
-    forecast.compare_models(_listed(spark, args), _lines(spark, args), args.out, args.settings).scores.show()
+    forecast.compare_models(_listed(spark, args), _any_prices(spark, args), args.out, args.settings).scores.show()
 
 
 @_command("refresh-models", "--feed", "--out", "--train-len", "--score-len", "--feature")
 def _refresh_models(spark: SparkSession, args: Namespace) -> None:
     """Refit the stored lines of the tickers whose bars have changed."""
-    store = LineStore(spark, args.out, args.settings)
-    print(f"{store.refresh(_feed(spark, args)).count()} lines, feed taken until {store.taken_until}")
+    print(f"{LineStore(spark, args.out, args.settings).refresh(_feed(spark, args)).count()} lines are up to date")
 
 
-@_command("recommend", "target", "--tickers", "--prices", "--out", *_RECOMMEND_OPTIONS)
+@_command("recommend", "target", "--tickers", _ANY_PRICES, "--out", *_RECOMMEND_OPTIONS)
 def _recommend(spark: SparkSession, args: Namespace) -> int:
     """Print the tickers that moved most like the target, nearest in price first."""
-    listed, lines = _listed(spark, args), _lines(spark, args)
-    run = recommend.recommend_for_target(listed, lines, args.target, args.out, args.settings)
+    listed, bars = _listed(spark, args), _any_prices(spark, args)
+    run = recommend.recommend_for_target(listed, bars, args.target, args.out, args.settings)
     for peer in sorted(run.recommendations.collect(), key=lambda row: row["rank"]):
         print(peer["ticker"])
     return int(run.status != "ok")
 
 
-@_command("answer-requests", "--requests", "--tickers", "--prices", "--out", *_RECOMMEND_OPTIONS)
+@_command("answer-requests", "--requests", "--tickers", _ANY_PRICES, "--out", *_RECOMMEND_OPTIONS)
 def _answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer every logged request that has no answer yet."""
-    requests = read_table(spark, "rec_requests", args.requests)
-    answers = recommend.answer_requests(requests, _listed(spark, args), _lines(spark, args), args.out, args.settings)
+    requests, bars = read_table(spark, "rec_requests", args.requests), _any_prices(spark, args)
+    answers = recommend.answer_requests(requests, _listed(spark, args), bars, args.out, args.settings)
     answers.groupBy("status").count().show()
 
 
-@_command("watchlist", "--watchlist", "--feed", "--out", *_RECOMMEND_OPTIONS)
+@_command("watchlist", "--watchlist", _ANY_PRICES, "--out", *_RECOMMEND_OPTIONS)
 def _watchlist(spark: SparkSession, args: Namespace) -> None:
     """Recommend for every saved target under its own settings."""
-    watchlist = read_table(spark, "watch_targets", args.watchlist)
-    recommend.run_watchlist(watchlist, _feed(spark, args), args.out, args.settings).groupBy("status").count().show()
+    watchlist, bars = read_table(spark, "watch_targets", args.watchlist), _any_prices(spark, args)
+    recommend.run_watchlist(watchlist, bars, args.out, args.settings).groupBy("status").count().show()
 
 
-@_command("recommend-all", "--tickers", "--feed", "--out", *_RECOMMEND_OPTIONS)
+@_command("recommend-all", "--tickers", _ANY_PRICES, "--out", *_RECOMMEND_OPTIONS)
 def _recommend_all(spark: SparkSession, args: Namespace) -> None:
     """Precompute every listed ticker's recommendations into a lookup table."""
-    lookup = recommend.build_lookup_table(_listed(spark, args), _feed(spark, args), args.out, args.settings)
+    lookup = recommend.build_lookup_table(_listed(spark, args), _any_prices(spark, args), args.out, args.settings)
     print(f"stored {lookup.count()} recommendations")
 
 
+@_command("answer-all", "--tickers", "--watchlist", _ANY_PRICES, "--out", *_RECOMMEND_OPTIONS)
+def _answer_all(spark: SparkSession, args: Namespace) -> None:
+    """Build one lookup table for every listed ticker and every saved target with its own settings."""
+    watchlist, bars = read_table(spark, "watch_targets", args.watchlist), _any_prices(spark, args)
+    lookup = recommend.build_answer_table(_listed(spark, args), bars, watchlist, args.out, args.settings)
+    lookup.groupBy("status").count().show()
+
+
+@_command("refresh-recommendations", "--tickers", "--feed", "--out", *_RECOMMEND_OPTIONS)
+def _refresh_recommendations(spark: SparkSession, args: Namespace) -> None:
+    """Search again for just the stored recommendations that new bars affect."""
+    lookup = LookupStore(spark, args.out, args.settings).refresh(_listed(spark, args), _feed(spark, args))
+    print(f"{lookup.count()} recommendations are up to date")
+
+
+@_command("publish-recommendations", "--tickers", _ANY_PRICES, "--out", "--index", "--outbox", *_RECOMMEND_OPTIONS)
+def _publish_recommendations(spark: SparkSession, args: Namespace) -> int:
+    """Write every listed ticker's recommendations as bulk documents and print their folder."""
+    listed, bars, sender = _listed(spark, args), _any_prices(spark, args), _sender(spark, args)
+    index_name = args.index or RECOMMENDATION_INDEX
+    folder, deliveries = recommend.publish_recommendations(listed, bars, args.out, args.settings, index_name, sender)
+    print(folder)
+    return _exit_code(deliveries)
+
+
+@_command("adjust-prices", "--feed", "--actions", "--out")
+def _adjust_prices(spark: SparkSession, args: Namespace) -> None:
+    """Restate the feed's whole history for splits and dividends."""
+    run = prices.adjust_prices(_feed(spark, args), read_table(spark, "corporate_actions", args.actions), args.out)
+    print(f"adjusted {run.prices.count()} bars, quarantined {run.quarantine.count()} actions")
+
+
 @_command("ingest", "--folder", "--out")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load price files into a typed table, quarantining bad lines."""
@@ -193,6 +253,13 @@ def _export_bulk(spark: SparkSession, args: Namespace) -> None:
     print(index.write_bulk_files(index.open_index(spark, args.documents).read(), args.out))
 
 
+@_command("repair-index", "--writes", "--feed", "--out")
+def _repair_index(spark: SparkSession, args: Namespace) -> None:
+    """Mend the index that a log of writes has left, keeping what is changed or deleted."""
+    writes = read_table(spark, "index_writes", args.writes)
+    index.repair_index(writes, _feed(spark, args), args.out).groupBy("action").count().show()
+
+
 @_command("deliver", "--documents", "--url", "--out")
 def _deliver(spark: SparkSession, args: Namespace) -> int:
     """Send published documents to a search service, retrying those that it turns away."""
@@ -226,7 +293,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            if "|" in option:
+                choice = command.add_mutually_exclusive_group(required=True)
+                for alternative in option.split("|"):
+                    choice.add_argument(alternative, help=_OPTIONS[alternative]["help"])
+            else:
+                command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
     try:
         args.settings = _settings(args)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvecast.functions.text import PRICE_FILE_SUFFIX, csv_line
-from curvecast.jobs.index import open_index
+from curvecast.jobs.index import hand_over, open_index
 from curvecast.operators.documents import FORECAST_INDEX, as_documents, bulk_requests
-from curvecast.operators.examples import with_examples
-from curvecast.operators.models import best_forecast, screen_models, training_report, with_models
-from curvecast.operators.price_files import screened_files
-from curvecast.operators.series import SERIES_ARRAYS, skipped, usable
+from curvecast.operators.models import best_forecast, screened_models, training_report
+from curvecast.operators.price_forms import screened_prices
+from curvecast.operators.series import skipped, usable
 from curvecast.session import checkpoint
 from curvecast.settings import ForecastSettings
+from curvecast.sinks.delivery import Sender
 from curvecast.sinks.files import write_named_files
 from curvecast.sinks.tables import FileSet, Table
 from curvecast.sources.files import read_ticker_files
@@ -30,51 +30,53 @@ class Comparison(NamedTuple):
 
 
 class Publication(NamedTuple):
-    """What one run stored."""
+    """What one run stored, and the models behind it. There are ``deliveries`` only if it had a sender."""
 
     documents: DataFrame
     batches: DataFrame
+    deliveries: DataFrame | None
+    trained: DataFrame
     scores: DataFrame
     skipped: DataFrame
 
 
 def compare_models(
-    listed: DataFrame, lines: DataFrame, out: str, settings: ForecastSettings = ForecastSettings()
+    listed: DataFrame | None, prices: DataFrame, out: str, settings: ForecastSettings = ForecastSettings()
 ) -> Comparison:
-    """Train the four regressors on every listed ticker's price file.
+    """Train the four regressors on the ``prices``, in any form, of every listed ticker, or of all without a list.
 
     Writes each ticker's errors and winner to ``<out>/scores``, and the tickers that had to be left out, with
     the reason, to ``<out>/skipped``.
     """
-    spark = lines.sparkSession
-    series = checkpoint(screened_files(lines, settings.needs, listed))
-    examples = with_examples(usable(series), settings).drop(*SERIES_ARRAYS)
-    models = checkpoint(screen_models(with_models(examples, settings), settings))
+    spark = prices.sparkSession
+    models = checkpoint(screened_models(screened_prices(prices, settings.needs, listed), settings))
     return Comparison(
         trained=usable(models),
         scores=Table(spark, f"{out}/scores").replace(training_report(usable(models))),
-        skipped=Table(spark, f"{out}/skipped").replace(skipped(series).union(skipped(models))),
+        skipped=Table(spark, f"{out}/skipped").replace(skipped(models)),
     )
 
 
 def publish_forecasts(
-    listed: DataFrame,
-    lines: DataFrame,
+    listed: DataFrame | None,
+    prices: DataFrame,
     out: str,
     settings: ForecastSettings = ForecastSettings(),
     index_name: str = FORECAST_INDEX,
+    sender: Sender | None = None,
 ) -> Publication:
     """:func:`compare_models`, then forecast the scoring period and publish it as search documents.
 
     The documents overwrite those with the same key in ``<out>/index``, all in one step. ``<out>/batches``
-    holds the same documents as bulk requests, ready for a search service.
+    holds the same documents as bulk requests. A ``sender`` is handed those in the same run, and
+    ``<out>/deliveries`` says what became of each; a rerun hands over whatever is not recorded as delivered.
     """
-    spark = lines.sparkSession
-    comparison = compare_models(listed, lines, out, settings)
+    spark = prices.sparkSession
+    comparison = compare_models(listed, prices, out, settings)
     forecast = best_forecast(comparison.trained, settings)
     documents = open_index(spark, f"{out}/index").upsert(as_documents(forecast, index_name))
     batches = Table(spark, f"{out}/batches").replace(bulk_requests(documents, "doc_no"))
-    return Publication(documents, batches, comparison.scores, comparison.skipped)
+    return Publication(documents, batches, sender and hand_over(batches, sender, out), *comparison)
 
 
 def write_forecast_files(forecast: DataFrame, out: str) -> str:

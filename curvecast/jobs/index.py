@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvecast.operators.documents import bulk_entries, write_batches
-from curvecast.operators.versions import DOCUMENT_KEY, current_documents
+from curvecast.operators.documents import bulk_entries, repairs, write_batches
+from curvecast.operators.versions import DOCUMENT_KEY, current_bars, current_documents
 from curvecast.session import checkpoint
 from curvecast.sinks.delivery import Retries, Sender, Service, deliver_entries, send_batches
 from curvecast.sinks.tables import FileSet, KeyedTable, Table
@@ -15,11 +15,11 @@ def open_index(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, DOCUMENT_KEY)
 
 
-def restore_index(writes: DataFrame, path: str) -> KeyedTable:
-    """Open the index at ``path``, first building it from a log of writes if it does not exist yet."""
+def restore_index(writes: DataFrame, path: str, *kept: str) -> KeyedTable:
+    """Open the index at ``path``, first building it from a log of writes, with their ``kept`` columns, if need be."""
     index = open_index(writes.sparkSession, path)
     if not index.exists():
-        index.upsert(current_documents(writes).select(*DOCUMENT_KEY, "doc"))
+        index.upsert(current_documents(writes).select(*DOCUMENT_KEY, *kept, "doc"))
     return index
 
 
@@ -31,6 +31,28 @@ def publish_over(index: KeyedTable, documents: DataFrame) -> DataFrame:
     return index.read().join(actions, DOCUMENT_KEY, "left").fillna("kept", "action")
 
 
+def repair_index(writes: DataFrame, feed: DataFrame, out: str) -> DataFrame:
+    """Mend the index ``<out>/index``, which is first built from the ``writes`` if it does not exist.
+
+    Returns every document key with the ``action`` that it met and its ``doc`` as now stored. What was changed or
+    deleted is kept in ``<out>/former/<index version>``, before the index changes in one step. A stopped repair
+    therefore leaves the index as it was and is simply run again, and a repaired index is not written to.
+    """
+    index = restore_index(writes, f"{out}/index", "write_id")
+    planned = checkpoint(repairs(index.read(), current_bars(feed)))
+    changes = planned.where("action <> 'kept'")
+    if not changes.isEmpty():
+        Table(writes.sparkSession, f"{out}/former/{index.version}").replace(changes.drop("mended"))
+        updated = changes.where("action = 'updated'").selectExpr(*DOCUMENT_KEY, "write_id", "mended AS doc")
+        index.upsert(updated, delete=changes.where("action <> 'updated'").select(*DOCUMENT_KEY))
+    return planned.select(*DOCUMENT_KEY, "action").join(index.read().drop("write_id"), DOCUMENT_KEY, "left")
+
+
+def hand_over(batches: DataFrame, sender: Sender, out: str) -> DataFrame:
+    """Send stored batches, resuming from ``<out>/receipts``, and store each one's outcome in ``<out>/deliveries``."""
+    return Table(batches.sparkSession, f"{out}/deliveries").replace(send_batches(batches, sender, f"{out}/receipts"))
+
+
 def _exportable(documents: DataFrame, out: str) -> DataFrame:
     """The documents' bulk entries, after writing those that can have none to ``<out>/quarantine``."""
     entries = bulk_entries(checkpoint(documents.select(*DOCUMENT_KEY, "doc")))
@@ -51,7 +73,7 @@ def write_bulk_files(documents: DataFrame, out: str) -> str:
 def replay_writes(writes: DataFrame, sender: Sender, out: str) -> DataFrame:
     """Send a log of writes in batches, resuming from the receipts in ``<out>/receipts``; return all batches."""
     batches = checkpoint(write_batches(writes))
-    send_batches(batches, sender, f"{out}/receipts")
+    send_batches(batches, sender, f"{out}/receipts", stop_on_failure=True)
     return batches.drop("payload")
 
 

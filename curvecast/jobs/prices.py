@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curvecast.functions.text import PRICE_FILE_SUFFIX, csv_line
 from curvecast.functions.values import finite_or_null
+from curvecast.operators.actions import adjusted_bars, adjustment_timeline, unusable_actions
 from curvecast.operators.price_files import check_lines, file_bars, rejects_by_job, unloaded_lines
 from curvecast.operators.series import numbered_bars
 from curvecast.operators.versions import BAR_KEY, current_bars
@@ -68,6 +69,17 @@ def ingest_folder(spark: SparkSession, folder: str, out: str) -> Ingestion:
     return Ingestion(prices, Table(spark, f"{out}/quarantine").replace(unloaded_lines(checked, prices)))
 
 
+def adjust_prices(feed: DataFrame, notices: DataFrame, out: str) -> Ingestion:
+    """Replace ``<out>/prices`` with the whole history restated for splits and dividends.
+
+    The forecast and recommendation jobs take that table as their prices. Actions that cannot be applied go to
+    ``<out>/quarantine``. Every run starts from the unadjusted feed, so no action is ever applied twice.
+    """
+    spark, timeline = feed.sparkSession, checkpoint(adjustment_timeline(feed, notices))
+    prices = Table(spark, f"{out}/prices").replace(adjusted_bars(timeline))
+    return Ingestion(prices, Table(spark, f"{out}/quarantine").replace(unusable_actions(timeline)))
+
+
 def _feed_over_files(rows: DataFrame) -> DataFrame:
     """Per bar, the prices with the highest ``bar_id``, or the file's if the feed has none."""
 

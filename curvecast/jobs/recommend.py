@@ -1,4 +1,7 @@
-"""Recommend for one target, for a log of requests, for a watchlist or for everyone."""
+"""Recommend for one target, for a log of requests, for a watchlist or for everyone.
+
+Every job takes its ``prices`` as price-file lines, as the bar feed or as the adjusted price table.
+"""
 
 import logging
 from typing import NamedTuple
@@ -7,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvecast.functions.text import stem_of
+from curvecast.jobs.index import hand_over
 from curvecast.operators import recommend
 from curvecast.operators.curves import compare_with_target, with_curve
-from curvecast.operators.price_files import screened_files
-from curvecast.operators.series import screened_feed, skipped, usable
+from curvecast.operators.documents import RECOMMENDATION_INDEX, in_batches, recommendation_entries
+from curvecast.operators.price_forms import screened_prices
+from curvecast.operators.series import skipped, usable
 from curvecast.operators.skew import Lookup
+from curvecast.operators.watchlist import answer_all, answer_watchlist, watchlist_entries
 from curvecast.session import checkpoint
 from curvecast.settings import RecommendSettings
+from curvecast.sinks.delivery import Sender
 from curvecast.sinks.files import write_named_files
 from curvecast.sinks.tables import FileSet, Journal, Table
 from curvecast.sources.files import read_lines
@@ -45,15 +52,15 @@ def _write_lists(recommendations: DataFrame, out: str) -> str:
 
 
 def recommend_for_target(
-    listed: DataFrame, lines: DataFrame, target: str, out: str, settings: RecommendSettings = RecommendSettings()
+    listed: DataFrame, prices: DataFrame, target: str, out: str, settings: RecommendSettings = RecommendSettings()
 ) -> TargetRun:
-    """Compare every listed ticker's price file with the target's and recommend the closest.
+    """Compare every listed ticker's prices with the target's and recommend the closest.
 
     Writes all five measures of every candidate to ``<out>/report``, the tickers that were left out to
     ``<out>/skipped``, the target among them if need be, and ``<target>.rec`` under ``<out>/files``.
     """
-    spark = lines.sparkSession
-    series = _closes_only(screened_files(lines, settings.needs, listed))
+    spark = prices.sparkSession
+    series = _closes_only(screened_prices(prices, settings.needs, listed))
     own = series.where(F.col("ticker") == target).select("fault.reason").first()
     status = (own["reason"] or "ok") if own else "unlisted"
     left_out = skipped(series)
@@ -77,16 +84,16 @@ def recommend_for_target(
 def answer_requests(
     requests: DataFrame,
     listed: DataFrame,
-    lines: DataFrame,
+    prices: DataFrame,
     out: str,
     settings: RecommendSettings = RecommendSettings(),
 ) -> DataFrame:
     """Append one answer to ``<out>/answers`` for every request that has none yet; return all answers.
 
     The status is ``ok``, ``missing_target``, ``unknown_target`` for a symbol that is not listed, or
-    ``no_service`` for a listed one without a usable price file.
+    ``no_service`` for a listed one without usable prices.
     """
-    curves = with_curve(usable(screened_files(lines, settings.needs, listed)), settings.window)
+    curves = with_curve(usable(screened_prices(prices, settings.needs, listed)), settings.window)
     served = recommend.answer_table(curves, settings, recommend.requested_tickers(requests))
     by_symbol = listed.toDF("q").join(served, "q", "left").fillna("no_service", "status")
     answers = Journal(requests.sparkSession, f"{out}/answers", "request_id")
@@ -95,24 +102,61 @@ def answer_requests(
 
 
 def run_watchlist(
-    watchlist: DataFrame, feed: DataFrame, out: str, defaults: RecommendSettings = RecommendSettings()
+    watchlist: DataFrame, prices: DataFrame, out: str, defaults: RecommendSettings = RecommendSettings()
 ) -> DataFrame:
     """Replace ``<out>/answers`` with the status and peers of every saved entry."""
-    return Table(feed.sparkSession, f"{out}/answers").replace(recommend.answer_watchlist(watchlist, feed, defaults))
+    return Table(prices.sparkSession, f"{out}/answers").replace(answer_watchlist(watchlist, prices, defaults))
 
 
 def build_lookup_table(
-    listed: DataFrame, feed: DataFrame, out: str, settings: RecommendSettings = RecommendSettings()
+    listed: DataFrame, prices: DataFrame, out: str, settings: RecommendSettings = RecommendSettings()
 ) -> DataFrame:
     """Replace ``<out>/lookup`` with every listed ticker's recommendations, and ``<out>/skipped`` with the rest."""
-    spark = feed.sparkSession
-    series = _closes_only(screened_feed(feed, settings.needs, listed))
+    spark = prices.sparkSession
+    series = _closes_only(screened_prices(prices, settings.needs, listed))
     recommendations = recommend.recommend_many(with_curve(usable(series), settings.window), settings)
     lookup = Table(spark, f"{out}/lookup").replace(recommendations)
     Table(spark, f"{out}/skipped").replace(skipped(series))
     return lookup
 
 
+def build_answer_table(
+    listed: DataFrame,
+    prices: DataFrame,
+    watchlist: DataFrame,
+    out: str,
+    defaults: RecommendSettings = RecommendSettings(),
+) -> DataFrame:
+    """Replace ``<out>/lookup`` with the peers of every listed ticker and of every saved target under its settings.
+
+    ``<out>/omitted`` has the saved entries that make no sense, and ``<out>/skipped`` the targets without a curve
+    for their window, both with the reason.
+    """
+    spark, answers = prices.sparkSession, checkpoint(answer_all(listed, watchlist, prices, defaults))
+    omitted = watchlist_entries(watchlist, defaults).where("reason IS NOT NULL").select("watch_id", "ticker", "reason")
+    Table(spark, f"{out}/omitted").replace(omitted)
+    unserved = answers.where("reason IS NOT NULL").selectExpr("target AS ticker", "window_len", "reason").distinct()
+    Table(spark, f"{out}/skipped").replace(unserved)
+    return Table(spark, f"{out}/lookup").replace(answers.drop("reason"))
+
+
+def publish_recommendations(
+    listed: DataFrame,
+    prices: DataFrame,
+    out: str,
+    settings: RecommendSettings = RecommendSettings(),
+    index_name: str = RECOMMENDATION_INDEX,
+    sender: Sender | None = None,
+) -> tuple[str, DataFrame | None]:
+    """:func:`build_lookup_table`, then replace ``<out>/files`` with one bulk document per recommendation.
+
+    A ``sender`` is handed each target's documents in rank order. Returns the files' folder and the deliveries.
+    """
+    entries = recommendation_entries(build_lookup_table(listed, prices, out, settings), index_name)
+    folder = FileSet(prices.sparkSession, f"{out}/files").replace(entries.select("entry").write.text)
+    return folder, sender and hand_over(in_batches(entries, "rank"), sender, out)
+
+
 def write_recommendation_files(
     curves: DataFrame, out: str, settings: RecommendSettings = RecommendSettings(), targets: DataFrame | None = None
 ) -> str:

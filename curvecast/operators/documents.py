@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import collect_in_order
-from curvecast.functions.text import file_name_of, ticker_of
+from curvecast.functions.text import file_name_of, parse_date, ticker_of
 from curvecast.functions.values import finite_or_null, is_finite, is_positive, mid_price
-from curvecast.operators.skew import with_position, with_previous
+from curvecast.operators.skew import Lookup, with_position, with_previous
+from curvecast.operators.versions import DOCUMENT_KEY
+from curvecast.session import checkpoint
 from curvecast.settings import BULK_SIZE
 
 FORECAST_INDEX = "forecasts"
+RECOMMENDATION_INDEX = "predictvalue"
+RECOMMENDATION_FIELDS = "target string, rank int, ticker string, ssd double, price_gap double"
+PRICE_TOLERANCE = 0.00001
 TICKER_KEY = ["index_name", "doc_type"]
 
 
@@ -31,8 +36,14 @@ def as_actions(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("index_name AS _index", "doc_type AS _type", "doc_no AS _id", "doc AS _source")
 
 
+def _entry(action: Sequence[Column], body: Column) -> Column:
+    """An action line and a body line."""
+    action_line = F.to_json(F.struct(F.struct(F.col("index_name").alias("_index"), *action).alias("index")))
+    return F.concat_ws("\n", action_line, F.to_json(body, {"ignoreNullFields": "false"}))
+
+
 def _bulk_entry(action: Sequence[Column], *extra_fields: str) -> Column:
-    """An action line and a body line. JSON has no NaN or infinity, so such prices become null."""
+    """The entry of a forecast document. JSON has no NaN or infinity, so such prices become null."""
     body = F.struct(
         *extra_fields,
         F.col("doc.date").alias("date"),
@@ -40,8 +51,15 @@ def _bulk_entry(action: Sequence[Column], *extra_fields: str) -> Column:
         finite_or_null("doc.predictprice").alias("predictprice"),
         F.col("doc.regressionmodel").alias("regressionmodel"),
     )
-    action_line = F.to_json(F.struct(F.struct(F.col("index_name").alias("_index"), *action).alias("index")))
-    return F.concat_ws("\n", action_line, F.to_json(body, {"ignoreNullFields": "false"}))
+    return _entry(action, body)
+
+
+def recommendation_entries(recommendations: DataFrame, index_name: str = RECOMMENDATION_INDEX) -> DataFrame:
+    """Each recommendation's bulk ``entry``, keyed by target and ``rank``. Its target is its ``doc_type``."""
+    body = F.struct("target", "rank", "ticker", *[finite_or_null(name).alias(name) for name in ("ssd", "price_gap")])
+    entry = _entry([F.concat_ws(":", "target", "rank").alias("_id")], body)
+    named = recommendations.withColumn("index_name", F.lit(index_name))
+    return named.select("index_name", F.col("target").alias("doc_type"), "rank", entry.alias("entry"))
 
 
 def bulk_entries(documents: DataFrame) -> DataFrame:
@@ -57,12 +75,17 @@ def bulk_entries(documents: DataFrame) -> DataFrame:
     )
 
 
+def in_batches(entries: DataFrame, position: str, *summaries: Column, size: int = BULK_SIZE) -> DataFrame:
+    """Cut each ticker's bulk entries, numbered from 1 by ``position``, into ``batch_no`` and ``payload``."""
+    batch_no = F.floor((F.col(position) - 1) / size).cast("int")
+    payload = F.array_join(collect_in_order(F.concat("entry", F.lit("\n")), position), "")
+    return entries.groupBy(*TICKER_KEY, batch_no.alias("batch_no")).agg(*summaries, payload.alias("payload"))
+
+
 def bulk_requests(documents: DataFrame, position: str, *summaries: Column, size: int = BULK_SIZE) -> DataFrame:
-    """Cut each ticker's documents, numbered from 1 by ``position``, into ``batch_no`` and ``payload``."""
+    """Forecast documents :func:`in_batches`, each keyed by index, type and number."""
     entry = _bulk_entry([F.col("doc_type").alias("_type"), F.col("doc_no").alias("_id")])
-    batch_no = F.floor((F.col(position) - 1) / size).cast("int")
-    payload = F.array_join(collect_in_order(F.concat(entry, F.lit("\n")), position), "")
-    return documents.groupBy(*TICKER_KEY, batch_no.alias("batch_no")).agg(*summaries, payload.alias("payload"))
+    return in_batches(documents.withColumn("entry", entry), position, *summaries, size=size)
 
 
 def write_batches(writes: DataFrame, size: int = BULK_SIZE) -> DataFrame:
@@ -93,7 +116,7 @@ def with_actual_price(documents: DataFrame, bars: DataFrame) -> DataFrame:
     return keyed.join(priced, ["ticker", "date"], "left").drop("date")
 
 
-def audit_documents(documents: DataFrame, bars: DataFrame, tolerance: float = 0.00001) -> DataFrame:
+def audit_documents(documents: DataFrame, bars: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
     """Per ticker, the documents without a bar, with a wrong true price or with no usable prediction.
 
     More than one model or write day among a ticker's documents betrays a run that broke off.
@@ -113,6 +136,38 @@ def audit_documents(documents: DataFrame, bars: DataFrame, tolerance: float = 0.
     )
 
 
+def _day_of(text: Column) -> Column:
+    """The day that is written exactly as ``yyyy-MM-dd`` or ``MM/dd/yyyy``; otherwise null."""
+    return F.when(~text.contains(" "), parse_date(F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$1-$2")))
+
+
+def repairs(documents: DataFrame, bars: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
+    """Every stored document with the ``action`` that it needs and, as ``mended``, what is then left of it.
+
+    A document without a day or a finite prediction is ``unusable``, and one is ``repeated`` if a later usable write
+    is about the same day. The others are ``updated`` if their date is not in ISO form or their true price is off
+    their bar's mid price, and else ``kept``.
+    """
+    day = F.when(is_finite("doc.predictprice"), _day_of(F.col("doc.date")))
+    dated, same_day = documents.withColumn("day", day), [*TICKER_KEY, "day"]
+    mid = finite_or_null(mid_price("open_price", "close_price"))
+    mids = bars.select(file_name_of("ticker").alias("doc_type"), F.col("trade_date").alias("day"), mid.alias("mid"))
+    days = dated.dropna(subset="day").groupBy(*same_day).agg(F.max("write_id").alias("last_write"))
+    joined = Lookup(checkpoint(days.join(mids, ["doc_type", "day"], "left")), *same_day).attach_to(dated, "doc_no")
+
+    is_right = F.col("mid").isNull() | (F.abs(F.col("doc.trueprice") - F.col("mid")) <= tolerance)
+    trueprice = F.when(is_right, F.col("doc.trueprice")).otherwise(F.col("mid"))
+    mended = F.col("doc").withField("date", F.col("day").cast("string")).withField("trueprice", trueprice)
+    action = (
+        F.when(F.col("day").isNull(), "unusable")
+        .when(F.col("write_id") < F.col("last_write"), "repeated")
+        .when(mended != F.col("doc"), "updated")
+        .otherwise("kept")
+    )
+    left = F.when(F.col("action").isin("updated", "kept"), mended).alias("mended")
+    return joined.withColumn("action", action).select(*DOCUMENT_KEY, "write_id", "doc", "action", left)
+
+
 def _error() -> Column:
     return finite_or_null("doc.predictprice") - F.col("mid")
 

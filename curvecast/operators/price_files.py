@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curvecast.functions.text import PRICE_FILE_SUFFIX, parse_date, parse_decimal, ticker_of
 from curvecast.functions.values import evaluated_once, is_finite
 from curvecast.operators.series import fault, fault_named, screened_series
+from curvecast.operators.skew import Lookup
 from curvecast.operators.versions import BAR_KEY
 from curvecast.settings import BarNeeds
 
@@ -112,7 +113,7 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def file_bars(checked: DataFrame) -> DataFrame:
-    """One bar per ticker and date: the good line that stands first in its file."""
+    """One bar per ticker and date: the good line that stands first in its file, of ``n_lines`` for that date."""
     return (
         good_lines(checked)
         .groupBy(*BAR_KEY)
@@ -120,11 +121,13 @@ def file_bars(checked: DataFrame) -> DataFrame:
             F.min("line_no").alias("line_no"),
             F.min_by("open_price", "line_no").alias("open_price"),
             F.min_by("close_price", "line_no").alias("close_price"),
+            F.count("*").alias("n_lines"),
         )
     )
 
 
 def unloaded_lines(checked: DataFrame, bars: DataFrame) -> DataFrame:
-    """Quarantine rows for every line that is neither ignored nor one of the loaded ``bars``."""
-    left_over = checked.join(bars.select("ticker", "line_no"), ["ticker", "line_no"], "left_anti")
+    """Quarantine rows for every line that is neither ignored nor one of the stored ``bars``."""
+    repeated = Lookup(bars.where("n_lines > 1").select(*BAR_KEY, F.col("line_no").alias("loaded_line")), *BAR_KEY)
+    left_over = repeated.attach_to(checked, "line_no").where("verdict <> 'good' OR line_no <> loaded_line")
     return bad_lines(left_over.replace("good", "repeated_date", "verdict"))

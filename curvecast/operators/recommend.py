@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import centred, collect_in_order, times
-from curvecast.functions.curves import has_curve, scaled_curve
+from curvecast.functions.curves import scaled_curve
 from curvecast.functions.values import finite_or_null
 from curvecast.operators.curves import with_curve
 from curvecast.operators.linear import next_session_line
 from curvecast.operators.peers import nearest_peers, search_pool
-from curvecast.operators.series import SERIES_ARRAYS, feed_series, newest_bars
+from curvecast.operators.series import SERIES_ARRAYS, feed_series
 from curvecast.operators.skew import Lookup
-from curvecast.session import checkpoint
 from curvecast.settings import LIMIT, PRICE_GAP_DECIMALS, ForecastSettings, RecommendSettings
 
 
@@ -37,7 +36,8 @@ def recommend_many(
     return order_by_price(nearest_peers(pool), settings.limit).drop("space")
 
 
-def _peers_or_empty() -> Column:
+def peers_or_empty() -> Column:
+    """The column ``peers``, with an empty list in place of null."""
     return F.coalesce("peers", F.array().cast("array<string>")).alias("peers")
 
 
@@ -49,7 +49,7 @@ def peer_lists(pool: DataFrame, limit: int = LIMIT) -> DataFrame:
         .agg(collect_in_order("ticker", "rank").alias("peers"))
     )
     targets = pool.where("shortlist > 0").select("space", F.col("ticker").alias("target"))
-    return targets.join(lists, ["target", "space"], "left").select("space", "target", _peers_or_empty())
+    return targets.join(lists, ["target", "space"], "left").select("space", "target", peers_or_empty())
 
 
 def requested_tickers(requests: DataFrame) -> DataFrame:
@@ -77,58 +77,7 @@ def answer(requests: DataFrame, answers: Lookup, otherwise: str) -> DataFrame:
     """
     status = F.when(F.col("q").isNull(), "missing_target").otherwise(F.coalesce("status", F.lit(otherwise)))
     answered = answers.attach_to(requests.select("request_id", "q"), "request_id")
-    return answered.select("request_id", "q", status.alias("status"), _peers_or_empty())
-
-
-def _curves_per_window(feed: DataFrame, questions: DataFrame) -> DataFrame:
-    """All tickers' curves for every window length, as ``space``, at which some target has a curve.
-
-    No such length exceeds the longest history, which bounds their list whatever users have entered.
-    """
-    longest = questions.agg(F.max("space")).first()[0] or 0
-    series = checkpoint(newest_bars(feed, longest + 1).select("ticker", "closes"))
-    has_one = has_curve("closes", F.col("space"))
-    lengths = questions.select("ticker", "space").distinct().join(series, "ticker").where(has_one)
-    per_length = series.withColumn("lengths", lengths.agg(F.collect_set("space")).scalar())
-    return with_curve(per_length.withColumn("space", F.explode("lengths")).where(has_one), F.col("space"))
-
-
-def answer_watchlist(
-    watchlist: DataFrame, feed: DataFrame, defaults: RecommendSettings = RecommendSettings()
-) -> DataFrame:
-    """``status`` and ``peers`` for every saved entry under its own window and shortlist length.
-
-    All window lengths share one search, and entries with the same target and settings share one answer.
-    """
-    window = F.coalesce("window_len", F.lit(defaults.window))
-    shortlist = F.coalesce("shortlist_len", F.lit(defaults.shortlist))
-    refusal = F.when((window < 2) | (shortlist < 1), "bad_settings").when(F.col("ticker").isNull(), "missing_target")
-    entries = watchlist.select(
-        "watch_id",
-        "ticker",
-        window.alias("space"),
-        shortlist.alias("shortlist"),
-        refusal.alias("refusal"),
-        F.concat_ws(":", window, shortlist, "ticker").alias("question"),
-    )
-    questions = checkpoint(entries.where("refusal IS NULL").drop("watch_id", "refusal").distinct())
-    longest_lists = questions.groupBy("space", "ticker").agg(F.max("shortlist").alias("shortlist"))
-    pool = search_pool(_curves_per_window(feed, questions), targets=longest_lists)
-
-    served = questions.join(pool.where("shortlist > 0"), ["space", "ticker"], "left_semi")
-    shortlists = (
-        served.withColumnRenamed("ticker", "target")
-        .join(nearest_peers(pool), ["space", "target"], "left")
-        .where("coalesce(place, 0) <= shortlist")
-    )
-    answers = (
-        order_by_price(shortlists, defaults.limit, ["question"])
-        .groupBy("question")
-        .agg(collect_in_order("ticker", "rank", where=F.col("ticker").isNotNull()).alias("peers"))
-    )
-    status = F.coalesce("refusal", F.when(F.col("peers").isNull(), "no_service"), F.lit("ok"))
-    answered = Lookup(checkpoint(answers), "question").attach_to(entries, "watch_id")
-    return answered.select("watch_id", status.alias("status"), _peers_or_empty())
+    return answered.select("request_id", "q", status.alias("status"), peers_or_empty())
 
 
 def shortlists_by_metric(

@@ -3,7 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curvecast.functions.arrays import collect_in_order
 from curvecast.functions.text import ticker_of
 from curvecast.jobs.forecast import compare_models, publish_forecasts, read_forecast_files, write_forecast_files
 from curvecast.jobs.models import LineStore, line_changes, load_models, save_models
@@ -11,9 +13,11 @@ from curvecast.operators import backtests, linear, models, trees
 from curvecast.operators.examples import example_rows, feed_examples
 from curvecast.operators.pooled import pooled_forecast
 from curvecast.operators.series import feed_series
-from curvecast.plans.inputs import feed, listed, price_lines
+from curvecast.plans.inputs import feed, feed_before, listed, price_lines
 from curvecast.session import checkpoint, scratch_folder
-from curvecast.settings import NEXT_SESSION, ForecastSettings
+from curvecast.settings import BOTH_PRICES, NEXT_SESSION, ForecastSettings
+from curvecast.sinks.delivery import folder_sender
+from curvecast.sources.files import read_outbox
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,29 @@ def forecast_as_written_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_ticker(run.documents)
 
 
+def forecast_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from the price files, hand the documents to an outbox, and show per listed ticker what arrived."""
+    out, tickers = scratch_folder(spark, "handover"), listed(spark, data_dir)
+    publish_forecasts(tickers, price_lines(spark, data_dir), out, sender=folder_sender(spark, f"{out}/outbox"))
+    batches = read_outbox(spark, f"{out}/outbox").groupBy(ticker_of("doc_type").alias("ticker"))
+    received = batches.agg(F.flatten(collect_in_order("docs", "batch_no")).alias("docs"))
+    return tickers.join(received, "ticker", "left").selectExpr(
+        "ticker",
+        "if(docs IS NULL, 'no_service', 'delivered') AS status",
+        "docs[0].regressionmodel AS regressionmodel",
+        "docs.date AS dates",
+        "docs.trueprice AS trueprices",
+        "docs.predictprice AS predictprices",
+    )
+
+
+def forecast_open_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the four regressors on the previous open and close together, publish, and show all their values."""
+    settings = ForecastSettings(feature=BOTH_PRICES)
+    run = publish_forecasts(None, feed(spark, data_dir), scratch_folder(spark, "forecast"), settings)
+    return models.joint_predictions(run.trained, settings)
+
+
 def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the four regressors' training errors and the winner for each listed ticker's price file."""
     run = compare_models(listed(spark, data_dir), price_lines(spark, data_dir), scratch_folder(spark, "comparison"))
@@ -53,9 +80,9 @@ def refresh_changed_models(
     spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2025, 3, 29)
 ) -> DataFrame:
     """Store the lines as of an earlier time, refresh them with the rows received since, and show what changed."""
-    store, bars = LineStore(spark, scratch_folder(spark, "lines")), feed(spark, data_dir)
-    old = store.refresh(bars, before=last_refresh)
-    return line_changes(old, store.refresh(bars))
+    store = LineStore(spark, scratch_folder(spark, "lines"))
+    old = store.refresh(feed_before(spark, data_dir, last_refresh))
+    return line_changes(old, store.refresh(feed(spark, data_dir)))
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

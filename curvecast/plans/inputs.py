@@ -1,7 +1,11 @@
 """The inputs that most analyses take from a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curvecast.functions.values import utc_instant
 from curvecast.operators.curves import feed_curves
 from curvecast.operators.price_files import listed_tickers
 from curvecast.operators.versions import current_documents
@@ -12,6 +16,14 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "price_bars")
 
 
+def feed_before(spark: SparkSession, data_dir: str, instant: datetime) -> DataFrame:
+    return feed(spark, data_dir).where(F.col("received_at") < utc_instant(instant))
+
+
+def notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "corporate_actions")
+
+
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "price_lines")
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curvecast.jobs import prices as jobs
-from curvecast.operators import quality
+from curvecast.operators import actions, quality
 from curvecast.operators.price_files import check_lines, file_bars, unloaded_lines
-from curvecast.plans.inputs import feed, listed, price_lines
+from curvecast.plans.inputs import feed, listed, notices, price_lines
 from curvecast.session import checkpoint, scratch_folder
 from curvecast.sources.tables import table
 
@@ -18,13 +18,13 @@ def ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived price files to a folder and load that into a typed table, quarantining bad lines."""
     out = scratch_folder(spark, "ingest")
     folder = jobs.unpack_files(price_lines(spark, data_dir), f"{out}/files")
-    return jobs.ingest_folder(spark, folder, out).prices.drop("line_no")
+    return jobs.ingest_folder(spark, folder, out).prices.drop("line_no", "n_lines")
 
 
 def quarantined_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that loading would refuse, with its text and the reason, for the files' supplier to mend."""
     checked = checkpoint(check_lines(price_lines(spark, data_dir)))
-    return unloaded_lines(checked, file_bars(checked))
+    return unloaded_lines(checked, checkpoint(file_bars(checked).where("n_lines > 1")))
 
 
 def merge_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def merge_price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.read()
 
 
+def adjust_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate every ticker's whole history for splits and dividends, as a table that the other jobs can read."""
+    return jobs.adjust_prices(feed(spark, data_dir), notices(spark, data_dir), scratch_folder(spark, "adjusted")).prices
+
+
 def rebuild_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed's current bars as one price file per ticker, and read the files back."""
     folder = jobs.write_price_files(feed(spark, data_dir), scratch_folder(spark, "price-files"))
@@ -44,7 +49,8 @@ def rebuild_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived ticker list, and show which symbols lack prices and which prices are not listed."""
     out = scratch_folder(spark, "universe")
-    table(spark, data_dir, "ticker_lines").select("line_text").write.text(f"{out}/list")
+    # An empty line goes before each, or a symbol that opens a file would lose a leading byte order mark.
+    table(spark, data_dir, "ticker_lines").selectExpr("chr(10) || line_text").write.text(f"{out}/list")
     entries = jobs.load_universe(spark, f"{out}/list", f"{out}/tickers")
     return quality.coverage(entries, price_lines(spark, data_dir), feed(spark, data_dir))
 
@@ -64,6 +70,11 @@ def reconcile_files_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.disagreements(_file_bars(spark, data_dir), feed(spark, data_dir))
 
 
+def reconcile_splits_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced splits beside the feed's price jumps, to find missing, misdated and wrong notices."""
+    return actions.reconcile_splits(feed(spark, data_dir), notices(spark, data_dir))
+
+
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed sessions and stale series, which shift windows because bars are aligned by position."""
     return quality.missed_sessions(feed(spark, data_dir))

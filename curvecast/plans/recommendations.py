@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from curvecast.jobs import recommend as jobs
-from curvecast.operators import audience, landscape, peers, recommend, replay
+from curvecast.jobs.lookup import LookupStore
+from curvecast.operators import actions, audience, landscape, peers, recommend, replay
 from curvecast.operators.curves import align_with_target, compare_with_target, profile_rows, rank_on_target_dates
+from curvecast.operators.documents import RECOMMENDATION_FIELDS
 from curvecast.operators.visitors import recommend_to_visitors
 from curvecast.plans import DEFAULT_TARGET
-from curvecast.plans.inputs import curves, feed, listed, price_lines, requests
+from curvecast.plans.inputs import curves, feed, feed_before, listed, notices, price_lines, requests
 from curvecast.session import scratch_folder
+from curvecast.sources.files import read_bulk_files
 from curvecast.sources.tables import table
 
 
@@ -41,6 +44,29 @@ def recommend_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_lookup_table(listed(spark, data_dir), feed(spark, data_dir), scratch_folder(spark, "lookup"))
 
 
+def lookup_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the price files, one lookup table for every listed ticker and every saved target with its settings."""
+    watchlist, out = table(spark, data_dir, "watch_targets"), scratch_folder(spark, "lookup")
+    return jobs.build_answer_table(listed(spark, data_dir), price_lines(spark, data_dir), watchlist, out)
+
+
+def refresh_changed_recommendations(
+    spark: SparkSession, data_dir: str, last_refresh: datetime = datetime(2025, 3, 29)
+) -> DataFrame:
+    """Store the lookup table as of an earlier time, refresh it with the rows received since, and show both ranks."""
+    store, tickers = LookupStore(spark, scratch_folder(spark, "lookup")), listed(spark, data_dir)
+    old = store.refresh(tickers, feed_before(spark, data_dir, last_refresh))
+    new = store.refresh(tickers, feed(spark, data_dir)).withColumnRenamed("rank", "new_rank")
+    return old.selectExpr("target", "ticker", "rank AS old_rank").join(new, ["target", "ticker"], "full")
+
+
+def publish_recommendation_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the price files, write every listed ticker's recommendations as bulk documents, and read them back."""
+    out = scratch_folder(spark, "recommendation-documents")
+    folder, _ = jobs.publish_recommendations(listed(spark, data_dir), price_lines(spark, data_dir), out)
+    return read_bulk_files(spark, folder, RECOMMENDATION_FIELDS).select("index_name", "doc_key", "body.*")
+
+
 def export_recommendation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a recommendation file for every ticker that was asked for, and read the files back."""
     targets = recommend.requested_tickers(requests(spark, data_dir))
@@ -54,6 +80,11 @@ def return_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_rows(curves(spark, data_dir))
 
 
+def split_adjusted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's return curve with splits taken out, so that split tickers do not look like each other."""
+    return actions.split_adjusted_profiles(feed(spark, data_dir), notices(spark, data_dir))
+
+
 def aligned_returns(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Every curve beside the target's, position by position, to show where they part."""
     return align_with_target(curves(spark, data_dir), target)

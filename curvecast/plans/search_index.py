@@ -45,6 +45,12 @@ def index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.audit_documents(published(spark, data_dir), current_bars(feed(spark, data_dir)))
 
 
+def repair_forecast_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the index's true prices and dates, and delete unusable documents and days that are there twice."""
+    writes, out = table(spark, data_dir, "index_writes"), scratch_folder(spark, "repair")
+    return jobs.repair_index(writes, feed(spark, data_dir), out).select(*DOCUMENT_KEY, "action", "doc.*")
+
+
 def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the published forecasts against actual mid prices by model and month, with subtotals."""
     live = published(spark, data_dir).where(F.col("index_name") == documents.FORECAST_INDEX)

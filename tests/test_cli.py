@@ -52,6 +52,13 @@ def test_delivery_fails_if_a_document_is_refused(curvecast, monkeypatch):
     assert curvecast(command, exit_code=1) == "delivered 5 documents, 1 failed"
 
 
+def test_recommend_from_adjusted_prices(curvecast):
+    adjust = f"adjust-prices {FROM_FEED} --actions {{dir}}/corporate_actions.parquet"
+    assert curvecast(adjust) == "adjusted 90 bars, quarantined 0 actions"
+    options = "--tickers {dir}/list.csv --adjusted {dir}/out/prices --out {dir}/peers --window 20 --count 1"
+    assert curvecast(f"recommend A {options}") == "TWIN"
+
+
 def test_recommend_from_rebuilt_files(curvecast):
     rebuilt = curvecast("rebuild-files --feed {dir}/price_bars.parquet --out {dir}/rebuilt")
     options = f"{FROM_FILES} --prices {rebuilt} --window 20 --count 1"
@@ -66,7 +73,14 @@ def test_recommend_from_rebuilt_files(curvecast):
         (f"answer-requests {FROM_FILES} --requests {{dir}}/rec_requests.parquet --window 9", "ok|"),
         (f"watchlist {FROM_FEED} --watchlist {{dir}}/watch_targets.parquet", "ok|"),
         (f"recommend-all {FROM_FEED} --tickers {{dir}}/list.csv --window 9", "stored 6 recommendations"),
-        (f"refresh-models {FROM_FEED} --train-len 5 --score-len 5", "3 lines, feed taken until 2025-03-28 21:00"),
+        (f"refresh-models {FROM_FEED} --train-len 5 --score-len 5", "3 lines are up to date"),
+        (f"recommend-all {FROM_FILES} --window 9", "stored 6 recommendations"),
+        ("watchlist --prices {dir}/files --out {dir}/out --watchlist {dir}/watch_targets.parquet", "ok|"),
+        (f"answer-all {FROM_FILES} --watchlist {{dir}}/watch_targets.parquet --window 9", "ok|    4|"),
+        (f"refresh-recommendations {FROM_FEED} --tickers {{dir}}/list.csv --window 9", "6 recommendations"),
+        (f"publish-recommendations {FROM_FILES} --window 9 --outbox {{dir}}/outbox", "/out/files/v000001"),
+        (f"forecast {FROM_FILES} --train-len 9 --score-len 2 --both-prices --outbox {{dir}}/outbox", "published 6"),
+        (f"repair-index {FROM_FEED} --writes {{dir}}/index_writes.parquet", "action"),
         (f"merge-feed {FROM_FEED} --prices {{dir}}/files", "replaced|"),
         (f"export-forecasts {FROM_FEED} --train-len 5 --score-len 5", "/out/v000001"),
         (f"export-recommendations {FROM_FEED} --requests {{dir}}/rec_requests.parquet --window 9", "/out/v000001"),

@@ -7,10 +7,14 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from curvecast import ForecastSettings, RecommendSettings
+from curvecast.jobs.forecast import publish_forecasts
 from curvecast.jobs.index import deliver_documents, replay_writes
+from curvecast.jobs.recommend import publish_recommendations
+from curvecast.plans.inputs import published
 from curvecast.sinks.delivery import HttpService, Retries, folder_sender
 from tests.compare import column, grouped, rows_of
-from tests.market import frame
+from tests.market import file_lines, frame, listing, walk
 
 NO_PAUSE = Retries(attempts=3, pause_seconds=0)
 
@@ -97,3 +101,52 @@ def test_a_request_that_fails_as_a_whole(spark, tmp_path, code, outcome):
     service = HttpService("http://search.invalid/", open_request=open_request)
     (row,) = rows_of(deliver_documents(writes(spark, A=1).distinct(), service, str(tmp_path), NO_PAUSE))
     assert (row["status"], row["attempts"]) == outcome
+
+
+@pytest.mark.parametrize("reply", [b"<html>", b"{}", b'{"items": []}', b'{"items": [{"index": {"status": "ok"}}]}'])
+def test_a_malformed_reply_is_a_failed_outcome(spark, tmp_path, reply):
+    service = HttpService("http://search.invalid", open_request=lambda request, timeout: io.BytesIO(reply))
+    (row,) = rows_of(deliver_documents(writes(spark, A=1).distinct(), service, str(tmp_path), NO_PAUSE))
+    assert (row["status"], row["attempts"]) == ("failed", 3) and "unreadable reply" in row["error"]
+
+
+def test_a_dead_service_is_not_waited_for_again_and_every_document_is_accounted_for(spark, run, sample_dir, tmp_path):
+    def service(payload: str):
+        raise ConnectionRefusedError
+
+    outcomes = rows_of(deliver_documents(published(spark, sample_dir).coalesce(1), service, str(tmp_path), NO_PAUSE))
+    assert sorted(column(outcomes, "doc_key")) == sorted(column(run("export_bulk_documents", sample_dir), "doc_key"))
+    assert set(column(outcomes, "status")) == {"failed"} and sum(column(outcomes, "attempts") > 1) == 180
+
+
+def test_a_forecast_run_hands_over_every_batch_across_failures_and_a_stop(spark, tmp_path, stopping):
+    log, record = tmp_path / "sent", logging_sender(tmp_path / "sent")
+    trouble = {("B.csv", 0): "not a reply", ("B.csv", 1): [(201, None)] * 19, ("C.csv", 1): [(400, "refused")] * 20}
+
+    def unreliable(index_name: str, doc_type: str, batch_no: int, payload: str):
+        if (doc_type, batch_no) == ("A.csv", 0):
+            raise ConnectionError("the line went dead")
+        return trouble.get((doc_type, batch_no)) or record(index_name, doc_type, batch_no, payload)
+
+    def publish(sender) -> dict[str, str]:
+        lines = frame(spark, "price_lines", file_lines({ticker: walk(ticker, 230) for ticker in "ABC"}))
+        run = publish_forecasts(listing(spark, "ABC"), lines, str(tmp_path), ForecastSettings(20, 200), sender=sender)
+        return {f"{row['doc_type']}:{row['batch_no']}": row["status"] for row in rows_of(run.deliveries)}
+
+    first = publish(unreliable)
+    assert {batch for batch, status in first.items() if status == "delivered"} == {"A.csv:1", "C.csv:0"}
+    with stopping("deliveries"):
+        publish(record)
+    assert publish(record) == dict.fromkeys(first, "delivered")
+    assert sorted(log.read_text().split()) == sorted(first) and len(first) == 6
+
+
+def test_recommendations_are_handed_over_in_rank_order_whenever_they_change(spark, tmp_path):
+    def sender(index_name: str, target: str, batch_no: int, payload: str) -> None:
+        with open(tmp_path / target, "a") as file:
+            file.write("".join(json.loads(body)["ticker"] for body in payload.splitlines()[1::2]) + "\n")
+
+    lines = frame(spark, "price_lines", file_lines({"A": [1, 1, 1], "B": [9, 9, 9], "C": [2, 2, 2]}))
+    for listed in ("ABC", "ABC", "AB", "ABC"):
+        publish_recommendations(listing(spark, listed), lines, str(tmp_path), RecommendSettings(2), sender=sender)
+    assert (tmp_path / "A").read_text().split() == ["CB", "B", "CB"]

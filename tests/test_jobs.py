@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from curvecast import ForecastSettings, RecommendSettings
 from curvecast.jobs import forecast, index, prices, recommend
+from curvecast.jobs.lookup import LookupStore
 from curvecast.jobs.models import LineStore, line_changes
 from curvecast.operators.curves import feed_curves
 from curvecast.operators.documents import as_documents
 from curvecast.operators.examples import feed_examples
 from curvecast.operators.linear import linear_forecast
 from curvecast.operators.price_files import check_lines, file_bars
+from curvecast.operators.recommend import recommend_many
 from curvecast.sinks.tables import Table
 from curvecast.sources.tables import table
 from tests.compare import assert_same_rows, column, grouped, rows_of
-from tests.market import HEADER, bar, bars, file_lines, frame, listing, walk, weekdays
+from tests.market import HEADER, bar, bars, file_lines, frame, listing, notices, walk, weekdays
 
 SHORT = RecommendSettings(window=3, shortlist=2)
 CLOSES = {"A": [13, 12, 11, 10], "B": [14, 12, 11, 10], "C": [130, 120, 110, 100], "D": [7, 8, 9, 10]}
@@ -177,7 +179,7 @@ def test_a_refresh_touches_only_changed_tickers_and_only_once(spark, tmp_path, s
         bar(10**6 + 3, "GROWN", days[10], 31.0, days_late=20),
     ]
     feed, store = frame(spark, "price_bars", rows), lambda: LineStore(spark, f"{tmp_path}/store", settings)
-    old = store().refresh(feed, before=datetime(2025, 3, 29))
+    old = store().refresh(feed.where("received_at < '2025-03-29'"))
     with stopping("lines"):
         store().refresh(feed)
     new = store().refresh(feed)
@@ -194,6 +196,96 @@ def test_a_refresh_touches_only_changed_tickers_and_only_once(spark, tmp_path, s
 
     files = set(tmp_path.rglob("*"))
     store().refresh(feed)
-    assert set(tmp_path.rglob("*")) == files and store().taken_until == max(row[-1] for row in rows)
+    assert set(tmp_path.rglob("*")) == files
     with pytest.raises(ValueError, match="other settings"):
         LineStore(spark, f"{tmp_path}/store", ForecastSettings(5, 5, feature="open"))
+
+
+@pytest.mark.parametrize("days_late", [9, -30], ids=["at the time of the last row", "long before it"])
+def test_a_row_that_lands_late_counts_whenever_it_was_received(spark, tmp_path, days_late):
+    settings, rows = ForecastSettings(5, 5), bars({"A": walk(1, 20)})
+    store = LineStore(spark, f"{tmp_path}/store", settings)
+    old = rows_of(store.refresh(frame(spark, "price_bars", rows)))
+    feed = frame(spark, "price_bars", [*rows, bar(8001, "A", weekdays(8)[7], 99.0, days_late=days_late)])
+    full_fit = rows_of(LineStore(spark, f"{tmp_path}/full", settings).refresh(feed))
+    assert rows_of(store.refresh(feed)) == full_fit != old
+
+
+def test_a_refreshed_lookup_table_equals_a_full_search(spark, tmp_path, stopping):
+    def refresh(listed: list[str], rows: list[tuple]) -> list[dict]:
+        store = LookupStore(spark, str(tmp_path), SHORT)
+        return rows_of(store.refresh(listing(spark, listed), frame(spark, "price_bars", rows)))
+
+    closes = {f"T{i:02d}": [10.0 + i, 10.0, 10.0, 10.0] for i in range(40)}
+    rows, today = bars(closes), weekdays(1)[0]
+    refresh(list(closes)[:-1], rows)
+    rows += [bar(10**6, "T05", today, 30.4), bar(10**6 + 1, "T12", today, None), bar(10**6 + 2, "T30", today, 40.0)]
+    listed = list(closes)[1:]
+    with stopping("lookup"):
+        refresh(listed, rows)
+    curves = feed_curves(frame(spark, "price_bars", rows).where("ticker <> 'T00'"), SHORT)
+    assert_same_rows(refresh(listed, rows), rows_of(recommend_many(curves, SHORT)))
+    rewritten = column(rows_of(spark.read.parquet(Table(spark, f"{tmp_path}/lookup").folders()[-1])), "ticker")
+    assert sorted(int(ticker[1:]) for ticker in rewritten) == [0, 1, 4, 5, 6, 11, 12, 13, 20, 21, 38, 39]
+    files = set(tmp_path.rglob("*"))
+    refresh(listed, rows)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_file_names_are_taken_as_they_are_even_those_that_spark_hides(spark, tmp_path):
+    tickers = ["AA", "A%41", "_U", ".H", "", "A B+C"]
+    (tmp_path / "in").mkdir()
+    for close, ticker in enumerate(tickers):
+        (tmp_path / "in" / f"{ticker}.csv").write_text(f"{HEADER}\r\n2024-01-03,1,0,0,{close}\r\nbad")
+    run = prices.ingest_folder(spark, f"{tmp_path}/in", str(tmp_path))
+    assert [row["ticker"] for row in sorted(rows_of(run.prices), key=lambda row: row["close_price"])] == tickers
+    quarantined = {tuple(row.values()) for row in rows_of(run.quarantine)}
+    assert quarantined == {(f"{ticker}.csv", 2, "bad", "bad_date") for ticker in tickers}
+
+
+def test_any_symbol_gets_a_file_and_comes_back(spark, tmp_path):
+    tickers = ["", "AA", "A%41", "_U", "株" * 29, "株" * 300, "株" * 301, "@names"]
+    folder = prices.write_price_files(frame(spark, "price_bars", bars(dict.fromkeys(tickers, [1.0]))), str(tmp_path))
+    assert len(list(Path(folder).glob("*.csv"))) == len(tickers)
+    assert sorted(column(rows_of(prices.read_price_files(spark, folder)), "ticker")) == sorted(tickers)
+
+
+def test_adjusted_prices_feed_the_other_jobs_and_are_never_adjusted_twice(spark, tmp_path):
+    days, feed = weekdays(4), frame(spark, "price_bars", bars(CLOSES | {"SPLIT": [13, 12, 22, 20]}))
+    announced = notices(("SPLIT", days[1], (2, 1)), ("B", days[0], (0, 1)), ("B", days[0], 12.0), ("C", days[0], -1.0))
+    for _ in range(2):
+        run = prices.adjust_prices(feed, frame(spark, "corporate_actions", announced), str(tmp_path))
+    assert sorted(column(rows_of(run.quarantine), "reason")) == ["amount_reaches_price", "bad_amount", "bad_shares"]
+    peers = recommend.recommend_for_target(listing(spark, [*"ABD", "SPLIT"]), run.prices, "A", f"{tmp_path}/A", SHORT)
+    assert {row["ticker"]: row["ssd"] for row in rows_of(peers.recommendations)} == {"SPLIT": 0, "B": 0.01}
+    published = forecast.publish_forecasts(None, run.prices, f"{tmp_path}/forecast", ForecastSettings(2, 1))
+    assert len(rows_of(published.documents)) == 5
+
+
+def test_a_repair_survives_a_stop_keeps_what_it_changes_and_is_final(spark, run, quirky_dir, tmp_path, stopping):
+    writes, feed = (table(spark, quirky_dir, name) for name in ("index_writes", "price_bars"))
+
+    def repair() -> list[dict]:
+        repaired = index.repair_index(writes, feed, str(tmp_path))
+        return rows_of(repaired.select("index_name", "doc_type", "doc_no", "action", "doc.*"))
+
+    before = rows_of(index.restore_index(writes, f"{tmp_path}/index", "write_id").read())
+    with stopping("index"):
+        repair()
+    assert_same_rows(rows_of(index.open_index(spark, f"{tmp_path}/index").read()), before)
+    repaired = repair()
+    assert_same_rows(repaired, run("repair_forecast_index", quirky_dir))
+    changed = {row["write_id"] for row in stored(spark, tmp_path, "former/1")}
+    assert len(changed) == sum(row["action"] != "kept" for row in repaired)
+    former = [{name: row[name] for name in before[0]} for row in stored(spark, tmp_path, "former/1")]
+    assert_same_rows(former, [row for row in before if row["write_id"] in changed])
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(repair(), [row | {"action": "kept"} for row in repaired if row["date"]])
+    assert set(tmp_path.rglob("*")) == files
+
+
+@pytest.mark.parametrize("settings", [ForecastSettings.as_written(), ForecastSettings(feature="open_close")])
+def test_a_run_in_which_no_ticker_is_usable_only_reports_that(spark, tmp_path, settings):
+    feed = frame(spark, "price_bars", bars(CLOSES))
+    run = forecast.publish_forecasts(listing(spark, "AZ"), feed, str(tmp_path), settings)
+    assert rows_of(run.documents) == [] and reasons(spark, tmp_path) == {"A": "short_history", "Z": "no_data"}

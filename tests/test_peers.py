@@ -1,6 +1,7 @@
 """The peer search must equal comparing all pairs, however the work is divided."""
 
 import itertools
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -8,13 +9,22 @@ import pytest
 
 from curvecast import RecommendSettings
 from curvecast.operators.curves import compare_with_target, feed_curves
-from curvecast.operators.peers import APPROXIMATE, SearchSettings, nearest_peers, pairs_within, search_pool
+from curvecast.operators.peers import (
+    APPROXIMATE,
+    SearchSettings,
+    comparisons,
+    nearest_peers,
+    pairs_within,
+    peers_among,
+    search_pool,
+)
 from curvecast.operators.recommend import answer_table, recommend_from_report, recommend_many
 from curvecast.operators.replay import best_past_matches, daily_recommendations
+from curvecast.operators.watchlist import curves_per_window, screened_questions
 from curvecast.sources.tables import table
 from tests import naive
 from tests.compare import assert_same_rows, column, grouped, rows_of
-from tests.market import TARGET, bars, curve_frame, frame, random_curves
+from tests.market import TARGET, bars, curve_frame, frame, random_curves, walk
 
 SMALL_CELLS = SearchSettings(min_cell=16, max_cell=16)
 OVERSIZED_CELLS = SearchSettings(min_cell=16, max_cell=16, max_sample=60, tile_rows=40)
@@ -26,6 +36,13 @@ def crowded_curves(noise: float) -> dict[str, np.ndarray]:
     return curves | {ticker: draw.normal(0, noise, 20) for ticker in list(curves)[::3]}
 
 
+def share_classes(count: int, cheapest: float = 5.0) -> dict[str, np.ndarray]:
+    """Ordinary curves, and a crowd of proportional prices rounded to four decimals whose tickers sort last."""
+    levels = np.geomspace(cheapest, 500, count)[np.random.default_rng(count).permutation(count)]
+    prices = np.outer(levels, np.array(walk("shared", 21)) / 30).round(4)
+    return random_curves(100) | {f"Z{i:05d}": row[:20] / row[20] - 1 for i, row in enumerate(prices)}
+
+
 def shortlists(found) -> dict[str, list[tuple[float, str]]]:
     by_target = grouped(rows_of(found), "target", "place")
     return {target: [(row["ssd"], row["ticker"]) for row in rows] for target, rows in by_target.items()}
@@ -39,6 +56,8 @@ def shortlists(found) -> dict[str, list[tuple[float, str]]]:
         pytest.param(crowded_curves(0), SMALL_CELLS, id="a crowd of copies"),
         pytest.param(crowded_curves(1e-16), SMALL_CELLS, id="a crowd of proportional prices"),
         pytest.param(crowded_curves(4e-4), SMALL_CELLS, id="a crowd that ties when rounded"),
+        pytest.param(share_classes(200), SMALL_CELLS, id="a crowd of rounded proportional prices"),
+        pytest.param(share_classes(200, 0.005), SMALL_CELLS, id="a crowd with a ragged edge"),
     ],
 )
 def test_search_is_exact(spark, curves, settings):
@@ -48,7 +67,48 @@ def test_search_is_exact(spark, curves, settings):
     assert all(row["price_gap"] == abs(means[row["target"]] - means[row["ticker"]]) for row in rows_of(found))
 
 
-def test_each_target_gets_its_own_shortlist_length(spark):
+def test_doubling_a_crowd_doubles_the_work(spark):
+    cells = SearchSettings(min_cell=64, max_cell=64)
+    once, twice = (comparisons(search_pool(curve_frame(spark, share_classes(n))), cells) for n in (5000, 10_000))
+    assert twice < 2.3 * once < 2.3 * 0.05 * 5000**2
+
+
+def test_targets_meet_only_the_given_candidates_within_their_bounds(spark):
+    curves = random_curves(300)
+    targets, candidates = dict(list(curves.items())[:40]), dict(list(curves.items())[40:])
+    bounded = curve_frame(spark, targets).selectExpr("*", "if(mean_close < 10, 0.02D, NULL) AS max_ssd")
+    found = grouped(rows_of(peers_among(bounded, curve_frame(spark, candidates), 6, SMALL_CELLS)), "target")
+    for number, (target, curve) in enumerate(targets.items()):
+        limit = 0.02 if number < 20 else np.inf
+        within = sorted((row["ssd"], row["ticker"]) for row in found.get(target, []) if row["ssd"] <= limit)
+        closest = naive.closest(candidates | {target: curve}, target, 6)
+        assert within[:6] == [peer for peer in closest if peer[0] <= limit]
+
+
+def test_a_shortlist_of_a_million_is_ranked_apart_and_in_slices(spark, capsys, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    curves = random_curves(1500, 5)
+    targets = spark.createDataFrame(list(zip(curves, [6, 10**6])), "ticker string, shortlist int")
+    found = nearest_peers(search_pool(curve_frame(spark, curves), targets=targets))
+    found.explain()
+    assert re.search(r"WindowGroupLimit .* 6, Partial", capsys.readouterr().out)
+    tasks = column(rows_of(found.selectExpr("spark_partition_id() AS task")), "task")
+    assert len(tasks) == 6 + 1499 and np.bincount(tasks).max() < 500
+
+
+def test_windows_that_no_target_fills_cost_nothing_and_long_ones_are_read_apart(spark, capsys):
+    feed = frame(spark, "price_bars", bars({"A": walk(1, 100), "LONG": walk(2, 1200)}))
+    asked = [("A", 90, 6), ("A", 5000, 6), ("B", 9, 6)]
+    questions = spark.createDataFrame(asked, "ticker string, space int, shortlist int")
+    reasons = {row["space"]: row["reason"] for row in rows_of(screened_questions(questions, feed))}
+    assert reasons == {90: None, 5000: "short_history", 9: "no_data"}
+    curves_per_window(feed, [90, 1100]).explain()
+    assert re.search(r"WindowGroupLimit .* 91, Partial", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("longest_trimmed", [999, 10])
+def test_each_target_gets_its_own_shortlist_length(spark, monkeypatch, longest_trimmed):
+    monkeypatch.setattr("curvecast.operators.peers.LONGEST_TRIMMED", longest_trimmed)
     curves = crowded_curves(0)
     lengths = dict(zip(curves, [1, 40, 3, 150, 6, 1000, 2]))
     targets = spark.createDataFrame(list(lengths.items()), "ticker string, shortlist int")
