@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import numpy as np
+import xxhash
 
 Model = Callable[[np.ndarray], np.ndarray]
 
@@ -59,7 +60,30 @@ def tree(x: np.ndarray, y: np.ndarray, cuts: list[float], depth: int) -> Model:
     return lambda at: np.full(len(at), y.mean())
 
 
-def fit(name: str, x: np.ndarray, y: np.ndarray) -> Model:
+def resamples(ticker: str, size: int) -> np.ndarray:
+    """The positions that the three trees of a ticker's forest are grown on, hashed as by Spark's ``xxhash64``."""
+    seeded = xxhash.xxh64_intdigest((1).to_bytes(4, "little"), xxhash.xxh64_intdigest(ticker.encode(), 42))
+    hashes = [xxhash.xxh64_intdigest(draw.to_bytes(4, "little"), seeded) for draw in range(3 * size)]
+    return np.array(hashes, np.uint64).view(np.int64).reshape(3, size) % size
+
+
+def joint_tree(x: np.ndarray, y: np.ndarray, cuts: list[list[float]], depth: int) -> Model:
+    """Like ``tree``, for one row of ``x`` and one list of ``cuts`` per feature."""
+    splits = [(row, cut) for row, own in enumerate(cuts) for cut in own if x[row].min() <= cut < x[row].max()]
+    if depth and splits:
+        gains = _spread(y) - np.array([_spread(y[x[row] <= cut]) + _spread(y[x[row] > cut]) for row, cut in splits])
+        if gains.max() > 1e-12 * _spread(y):
+            row, cut = splits[np.argmax(gains >= (1 - 1e-9) * gains.max())]
+            left, right = (joint_tree(x[:, side], y[side], cuts, depth - 1) for side in (x[row] <= cut, x[row] > cut))
+            return lambda at: np.where(at[row] <= cut, left(at), right(at))
+    return lambda at: np.full(at.shape[1], y.mean())
+
+
+def fit(name: str, x: np.ndarray, y: np.ndarray, ticker: str = "") -> Model:
+    if name == "forest":
+        drawn = np.argsort(x, kind="stable")[resamples(ticker, len(x))]
+        trees = [tree(x[rows], y[rows], candidate_cuts(x, 30), 5) for rows in drawn]
+        return lambda at: sum(each(at) for each in trees) / 3
     if name == "lrm":
         return lambda at: line_weight(x, y) * at
     if name == "tree":

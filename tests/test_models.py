@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from curvecast.operators.pooled import fit_pooled
 from curvecast.plans.sql import statement
 from curvecast.settings import MODEL_NAMES
 from tests import naive
-from tests.compare import column, grouped, sql_rows
+from tests.compare import column, grouped, rows_of, sql_rows
 
 TOLERANCE = {"rel": 1e-9, "abs": 1e-9}
 
@@ -182,9 +184,8 @@ def test_next_session_is_forecast_from_the_newest_close(run, data_dir):
         assert row["last_date"] == bars[0]["trade_date"]
         assert row["train_rmse"] <= row["rmse_lrm"] == pytest.approx(e.line_rmse, **TOLERANCE)
         assert row["next_lrm"] == pytest.approx(e.weight * close)
-        if row["regressionmodel"] != "forest":
-            model = naive.fit(row["regressionmodel"], e.x, e.y)
-            assert row["next_price"] == pytest.approx(model(np.array([close]))[0], **TOLERANCE)
+        model = naive.fit(row["regressionmodel"], e.x, e.y, row["ticker"])
+        assert row["next_price"] == pytest.approx(model(np.array([close]))[0], **TOLERANCE)
 
 
 def test_comparison_reports_each_models_training_error(run, data_dir):
@@ -195,8 +196,9 @@ def test_comparison_reports_each_models_training_error(run, data_dir):
         e = file_examples(files[row["ticker"]])
         assert row["label_sd"] == pytest.approx(e.y.std(), **TOLERANCE)
         assert row["best_model"] == first_least(row)
-        for name in ("lrm", "tree", "gradient"):
-            assert row[f"rmse_{name}"] == pytest.approx(naive.rmse(naive.fit(name, e.x, e.y)(e.x), e.y), **TOLERANCE)
+        for name in MODEL_NAMES:
+            model = naive.fit(name, e.x, e.y, row["ticker"])
+            assert row[f"rmse_{name}"] == pytest.approx(naive.rmse(model(e.x), e.y), **TOLERANCE)
     varying = [row for row in report if row["label_sd"] > 1e-9]
     for name in MODEL_NAMES:
         assert 0.6 < np.median(column(varying, f"rmse_{name}") / column(varying, "rmse_lrm")) < 1.3
@@ -214,8 +216,8 @@ def test_published_forecast_comes_from_the_winner(run, data_dir):
         assert (column(rows, "date") == column(lines, "date_text")[:90]).all()
         assert (column(rows, "trueprice") == e.score_y).all()
         assert {(row["regressionmodel"], row["train_rmse"]) for row in rows} == {(winner, scores[f"rmse_{winner}"])}
-        if winner != "forest":
-            assert column(rows, "predictprice") == pytest.approx(naive.fit(winner, e.x, e.y)(e.score_x), **TOLERANCE)
+        model = naive.fit(winner, e.x, e.y, scores["ticker"])
+        assert column(rows, "predictprice") == pytest.approx(model(e.score_x), **TOLERANCE)
 
 
 def test_legacy_forecast_keeps_its_offsets_and_its_descent(run, data_dir):
@@ -230,9 +232,49 @@ def test_legacy_forecast_keeps_its_offsets_and_its_descent(run, data_dir):
         assert (column(rows, "date") == column(lines, "date_text")[:89]).all()
         assert (column(rows, "trueprice") == mid[90:179]).all()
         assert column(rows, "predictprice") == pytest.approx(weight * close[:89], **TOLERANCE)
+        x, y = close[90:179], mid[90:179]
+        errors = {name: naive.rmse(naive.fit(name, x, y, ticker)(x), y) for name in MODEL_NAMES[1:]}
+        errors["lrm"] = naive.rmse(weight * x, y)
+        winner = next(name for name in MODEL_NAMES if errors[name] <= min(errors.values()) + 1e-12)
+        assert set(column(rows, "regressionmodel")) == {winner}
     assert not published
 
 
+def test_the_sender_receives_what_was_published_and_every_listed_ticker_is_accounted_for(run, data_dir):
+    published = grouped(run("forecast_publish_job", data_dir), "ticker", "doc_no")
+    received = run("forecast_handover_job", data_dir)
+    listed = sql_rows(data_dir, statement("listed_tickers"))
+    assert sorted(column(received, "ticker")) == sorted(column(listed, "ticker"))
+    for row in received:
+        expected = ["no_service", None, None, None, None]
+        if documents := published.get(row["ticker"]):
+            lists = [column(documents, name).tolist() for name in ("date", "trueprice", "predictprice")]
+            expected = ["delivered", documents[0]["regressionmodel"], *lists]
+        assert list(row.values())[1:] == expected
+
+
+def test_models_of_both_prices_equal_naive_ones(run, data_dir, examples):
+    found = grouped(run("forecast_open_close_job", data_dir), "ticker", "r")
+    assert found.keys() == examples.keys()
+    for number, (ticker, rows) in enumerate(sorted(found.items())):
+        x, e = np.array([column(rows, "prev_open"), column(rows, "prev_close")]), examples[ticker]
+        assert column(rows, "r").tolist() == list(range(1, 181))
+        assert (x[1, 90:] == e.x).all() and column(rows, "label").tolist() == [*e.score_y, *e.y]
+        errors = {name: naive.rmse(column(rows, f"pred_{name}")[90:], e.y) for name in MODEL_NAMES}
+        assert errors[rows[0]["best_model"]] == pytest.approx(min(errors.values()), **TOLERANCE)
+        train = x[:, 90:]
+        assert errors["lrm"] == pytest.approx(naive.rmse(np.linalg.lstsq(train.T, e.y)[0] @ train, e.y), abs=1e-7)
+        if number % 4:
+            continue
+        cuts, finer = ([naive.candidate_cuts(prices, bins) for prices in train] for bins in (30, 32))
+        forest = [naive.joint_tree(train[:, drawn], e.y[drawn], cuts, 5)(x) for drawn in naive.resamples(ticker, 90)]
+        boosted = naive.joint_tree(train, e.y, finer, 3)(x)
+        for _ in range(9):
+            boosted = boosted + 0.1 * naive.joint_tree(train, 2 * (e.y - boosted[90:]), finer, 3)(x)
+        for name, values in zip(MODEL_NAMES[1:], [naive.joint_tree(train, e.y, cuts, 5)(x), sum(forest) / 3, boosted]):
+            assert column(rows, f"pred_{name}") == pytest.approx(values, **TOLERANCE)
+
+
 def test_pooled_models_share_one_function_and_beat_predicting_no_move(run, data_dir):
     expected = sql_rows(
         data_dir,
@@ -257,6 +299,20 @@ def test_pooled_models_share_one_function_and_beat_predicting_no_move(run, data_
         assert len(rows) < 5000 or naive.rmse(column(rows, f"pred_{name}"), y) < 0.98 * naive.rmse(0, y)
 
 
+@pytest.mark.parametrize(("low", "high"), [(-0.00004, 0.00004), (1.5, 9.0)], ids=["tiny moves", "moves above 100%"])
+def test_pooled_trees_learn_at_any_scale_of_the_feature(spark, low, high):
+    share = F.col("id") / 20_000
+    examples = spark.range(20_000).select(
+        F.col("id").alias("ticker"),
+        F.lit(0).alias("trade_date"),
+        (low + (high - low) * share).alias("feature"),
+        ((share - 0.5) * min(high, 0.2)).alias("label"),
+    )
+    rows = rows_of(examples.withColumns(fit_pooled(examples)))
+    for name in MODEL_NAMES[1:]:
+        assert naive.rmse(column(rows, name), column(rows, "label")) < 0.15 * naive.rmse(0, column(rows, "label"))
+
+
 def test_daily_error_quantiles_are_within_a_point_of_rank(run, data_dir):
     errors = sql_rows(
         data_dir,
