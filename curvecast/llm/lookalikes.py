@@ -28,7 +28,8 @@ def _characters(text: Column) -> Column:
 
 
 def _script(text: Column) -> Column:
-    return F.when(text.rlike(r"\p{IsCyrillic}"), "cyrillic").when(text.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+    is_cyrillic, is_greek = text.rlike(r"\p{IsCyrillic}"), text.rlike(r"\p{IsGreek}")
+    return F.when(is_cyrillic, "cyrillic").when(is_greek, "greek").otherwise("latin")
 
 
 def _letters(script: Column, is_vowel: Column) -> Column:

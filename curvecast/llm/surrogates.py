@@ -45,8 +45,8 @@ def _one_pass(waiting: DataFrame, taken: DataFrame, key: str, attempts: range) -
     seeded = waiting.withColumn("attempt", F.explode(F.lit(list(attempts)))).withColumns(
         {"seed": _keyed(key, "attempt", "kind", "value"), "slack": slack}
     )
-    proposal = lookalike(*map(F.col, ("kind", "value", "gender", "seed", "slack")))
-    proposals = checkpoint(seeded.select(F.struct("attempt", "kind", "value").alias("claim"), proposal.alias("surrogate")))
+    proposal = lookalike(*map(F.col, ("kind", "value", "gender", "seed", "slack"))).alias("surrogate")
+    proposals = checkpoint(seeded.select(F.struct("attempt", "kind", "value").alias("claim"), proposal))
     winners = (
         proposals.where("surrogate <> claim.value")
         .groupBy("surrogate")

@@ -20,8 +20,8 @@ CLASHING_NAMES = (
 
 def prose(words: int, seed: int, vocabulary: int = 5000) -> str:
     """Sentences of nonsense words."""
-    draw = random.Random(seed)
-    spelled = (str(draw.randrange(vocabulary) + 1000).translate(str.maketrans("0123456789", "aeioubdkmr")) for _ in range(words))
+    draw, letters = random.Random(seed), str.maketrans("0123456789", "aeioubdkmr")
+    spelled = (str(draw.randrange(vocabulary) + 1000).translate(letters) for _ in range(words))
     return " ".join(word + "." * (at % 12 == 11 or at == words - 1) for at, word in enumerate(spelled))
 
 
@@ -76,7 +76,7 @@ ODD_TEXTS = {
     2: "",
     3: " \t\r\n\x0b\x0c",
     4: "one",
-    5: "naïve café \x00 漢字 🙂   ΟΔΟΣ İ é <|endoftext|> it's \x1c\x85",
+    5: "naïve\u00a0café \x00 漢字 🙂 \u2028 ΟΔΟΣ İ e\u0301 <|endoftext|> it's \x1c\x85",
     6: LONG_TEXT,
     7: "z" * 20_000,
     8: prose(60, seed=1),

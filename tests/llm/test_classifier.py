@@ -98,6 +98,7 @@ def test_the_query_is_right_about_held_out_documents_without_their_labels(spark,
     assert np.mean([found[row["doc_id"]]["predicted"] == row["quality"] for row in unseen]) > 0.97
 
     lies = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.corpus_table(spark, sample_dir, "labels").withColumn("quality", lies).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.corpus_table(spark, sample_dir, "documents")["doc_id", "text"].write.parquet(f"{tmp_path}/documents.parquet")
+    docs, known = (queries.corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    known.withColumn("quality", lies).write.parquet(f"{tmp_path}/labels.parquet")
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(queries.quality_scores(spark, str(tmp_path))) == found

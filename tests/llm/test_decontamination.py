@@ -43,7 +43,7 @@ def test_bit_vectors_equal_the_table(pattern, text):
     assert least_edits(pattern, text) == table_distance(pattern, text)
 
 
-@pytest.mark.parametrize("text", ["Été, d'or\n3×4÷2", "ÉTÉ d’or — 3 «4» 2", "été;D-OR(3)4_2"])
+@pytest.mark.parametrize("text", ["Été, d'or\n3×4÷2", "ÉTÉ d’or — 3 «4»\u00a02", "été;D-OR(3)4_2"])
 def test_case_and_punctuation_do_not_count(text):
     assert plain_words(pa.array([text])).spelled(slice(None)) == "été d or 3 4 2".encode().split()
 
@@ -75,7 +75,8 @@ def test_texts_of_few_words_match_as_by_the_table(spark, at_scale, settings):
 
 def test_odd_rows(spark, odd_docs, no_docs):
     ending = " ".join(words_of(LONG_TEXT[-900:])[-100:])
-    items = with_clashes(benchmark(spark, [(1, None), (2, "?"), (4, ending), (4, ending), (3, ending), (None, prose(60, 4))]))
+    rows = [(1, None), (2, "?"), (4, ending), (4, ending), (3, ending), (None, prose(60, 4))]
+    items = with_clashes(benchmark(spark, rows))
     found = {doc_id: tuple(row.values()) for doc_id, row in by_id(contamination(odd_docs, items)).items()}
     assert found == dict.fromkeys(ODD_TEXTS, (False, 0, None, None)) | {6: (True, 2, 3, 0), 9: (True, 1, None, 0)}
     kept = drop_contaminated(odd_docs, items)

@@ -36,7 +36,9 @@ def test_the_threshold_itself_links_and_chains_connect(spark):
 
 
 @pytest.mark.parametrize(
-    "settings", [JaccardSettings(slice_texts=16), JaccardSettings(3, 0.6, bands=64, band_values=3)], ids=["tiles", "loose"]
+    "settings",
+    [JaccardSettings(slice_texts=16), JaccardSettings(3, 0.6, bands=64, band_values=3)],
+    ids=["tiles", "loose"],
 )
 def test_a_crowd_around_the_threshold(spark, at_scale, settings):
     crowd = [edited(prose(120, seed=0), 1 + seed % 4, seed) for seed in range(90)]

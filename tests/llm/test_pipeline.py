@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from curvecast.llm.queries import corpus_table
@@ -22,8 +21,8 @@ def data_dir(spark, tmp_path_factory):
     folder, texts = tmp_path_factory.mktemp("corpus"), CLEAN | UNWANTED
     docs = documents(spark, texts, ["common" if 60 <= doc_id < 240 else "rare" for doc_id in texts])
     docs.write.parquet(f"{folder}/documents.parquet")
-    labelled = docs.where("doc_id < 400 AND doc_id % 2 = 0")
-    labelled.select("doc_id", (F.col("doc_id") < 300).cast("int").alias("quality")).write.parquet(f"{folder}/labels.parquet")
+    labels = docs.where("doc_id < 400 AND doc_id % 2 = 0").selectExpr("doc_id", "int(doc_id < 300) AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

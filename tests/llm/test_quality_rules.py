@@ -15,7 +15,7 @@ from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, by_id, corpus_sql, documents, prose, words_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-PIECES = ["a ", "b ", "a b a b a ", "\n", "\r\n", " ", "é", "🙂", "#", "<", " ", "\x0c"]
+PIECES = ["a ", "b ", "a b a b a ", "\n", "\r\n", " ", "é", "🙂", "#", "<", "\u00a0", "\x0c"]
 
 
 def plain_counts(text: str | None) -> list[int]:

@@ -56,7 +56,8 @@ def test_a_huge_group_stands_alone_and_the_rest_is_balanced(spark, at_scale):
 def test_groups_by_another_column(spark):
     docs = documents(spark, dict.fromkeys(range(6), "text"), ["b", "a", None, "a", "b", None])
     found = by_id(assign_shards(docs, 3, F.col("source")))
-    assert [(row["shard"], row["slot"]) for _, row in sorted(found.items())] == [(0, 0), (1, 0), (2, 0), (1, 1), (0, 1), (2, 1)]
+    places = [(row["shard"], row["slot"]) for _, row in sorted(found.items())]
+    assert places == [(0, 0), (1, 0), (2, 0), (1, 1), (0, 1), (2, 1)]
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -70,7 +71,7 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_the_query_is_optimal_and_keeps_copies_together(spark, sample_dir):
     found = by_id(queries.balanced_shards(spark, sample_dir))
-    groups = corpus_sql(sample_dir, "SELECT text, list(doc_id) AS ids FROM documents GROUP BY text ORDER BY min(doc_id)")
+    groups = corpus_sql(sample_dir, "SELECT text, list(doc_id) AS ids FROM documents GROUP BY 1 ORDER BY min(doc_id)")
     homes = [{found[doc_id]["shard"] for doc_id in group["ids"]} for group in groups]
     assert [shard for home in homes for shard in home] == sorted(map(min, homes))
     sizes = [(len(group["text"].encode()) + 16) * len(group["ids"]) for group in groups]

@@ -16,7 +16,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, corpus_sql, documents,
 
 def assert_like_brute_force(result, texts: dict, width: int) -> None:
     split = {doc_id: words_of(text) for doc_id, text in texts.items()}
-    runs = {i: [hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)] for i, words in split.items()}
+    runs = {i: [hash(tuple(own[at : at + width])) for at in range(len(own) - width + 1)] for i, own in split.items()}
     counts, found = Counter(run for each in runs.values() for run in each), by_id(result)
     assert found.keys() == texts.keys()
     for doc_id, words in split.items():

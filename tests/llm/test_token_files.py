@@ -25,14 +25,14 @@ RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(0, 1500)), max_size=6)
 
 # Pieces at which a tokenizer's normalising and splitting could depend on the neighbours.
 PIECES = [
-    *"aB's.,!<|>-7 \n\t\x0b\x00\x1c\x85 ̸́​=ΣİßǅÉ漢🙂",
-    *["'LL", "'re", "the", "The", "!!", "###", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
+    *"aB's.,!<|>-7 \n\t\x0b\x00\x1c\x85\u00a0\u0301\u0338\u200b=ΣİßǅÉ漢🙂",
+    *["'LL", "'re", "the", "The", "!!", "###", "J\u030c", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
 ]
 
 
 def expected_ids(tokenizer_file: str, texts: list) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return [each.ids for each in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
 def read_back(spark, folder) -> list[tuple]:
@@ -68,7 +68,7 @@ def test_any_ids_survive_coding(runs):
 
 def test_any_stretch_of_a_file_can_be_read_and_damage_is_noticed():
     ids, sink = np.random.default_rng(1).integers(0, 50_000, 5000).astype(np.uint32), pa.BufferOutputStream()
-    parts = [Encoded(np.array([number]), np.array([len(part)]), part) for number, part in enumerate(np.split(ids, [3, 2048]))]
+    parts = [Encoded(np.array([7]), np.array([len(part)]), part) for part in np.split(ids, [3, 2048])]
     assert write_file(sink, iter(parts), 10**6) == (3, 5000)
     content = sink.getvalue()
     tokens = TokenFile(pa.BufferReader(content))
