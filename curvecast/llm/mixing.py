@@ -4,7 +4,6 @@ A source's weight is its share of the tokens raised to an exponent between 0 (al
 come), normalised. Its budget is filled epoch by epoch, each a fresh permutation of its blocks of documents.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,24 +19,26 @@ from curvecast.operators.skew import Lookup, broadcast_if_small, with_position,
 from curvecast.session import checkpoint
 
 _BISECTIONS = 50
+_USUAL_FLATTENING = 0.75
 
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mixture is flattened until its entropy is ``target_entropy`` times that of equal weights.
+    """The weights are flattened until their entropy is ``target_entropy`` times that of equal weights.
 
+    Without a target, the entropy goes three quarters of the way from the corpus's own to that of equal weights.
     Flattening stops earlier if a source would be read more than ``max_epochs`` times. ``total_tokens`` is the size
     of the mixture: by default that of the corpus, and at most ``max_epochs`` times that.
     """
 
-    target_entropy: float = 0.95
+    target_entropy: float | None = None
     max_epochs: float = 4.0
     total_tokens: int | None = None
     block_documents: int = 32
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 <= self.target_entropy <= 1 or self.max_epochs <= 0 or self.block_documents < 1:
+        if not 0 <= (self.target_entropy or 0) <= 1 or self.max_epochs <= 0 or self.block_documents < 1:
             raise ValueError("target_entropy must lie in [0, 1], and max_epochs and block_documents be positive")
 
 
@@ -69,9 +70,13 @@ def choose_temperature(sizes: np.ndarray, counts: np.ndarray, settings: MixSetti
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sizes**exponent @ counts)
 
+    def entropy(exponent: float) -> float:
+        return -(weights(exponent) * np.log(weights(exponent))) @ counts
+
     def is_flat_enough(exponent: float) -> bool:
-        entropy = -(weights(exponent) * np.log(weights(exponent))) @ counts
-        return entropy >= settings.target_entropy * math.log(counts.sum())
+        if settings.target_entropy is None:
+            return entropy(exponent) >= entropy(1) + _USUAL_FLATTENING * (entropy(0) - entropy(1))
+        return entropy(exponent) >= settings.target_entropy * entropy(0)
 
     def repeats_little_enough(exponent: float) -> bool:
         return (total * weights(exponent) / sizes).max() <= settings.max_epochs

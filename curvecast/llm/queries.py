@@ -50,7 +50,7 @@ def token_digests(docs: DataFrame, folder: str | None = None, tokenizer_dir: str
 
 
 def temperature_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training order that flattens the sources to 95% of the greatest entropy, at the corpus's own size."""
+    """A training order of the corpus's own size in which the sources are three quarters of the way to even."""
     return mixture(corpus_table(spark, data_dir, "documents"))
 
 

@@ -32,6 +32,11 @@ def test_the_entropy_is_reached_and_no_more(target):
     assert weights.sum() == pytest.approx(1) and -weights @ np.log(weights) == pytest.approx(target * math.log(6))
 
 
+def test_by_default_three_quarters_of_the_missing_entropy_are_made_up():
+    natural, mixed = weights_for(MixSettings(0)), weights_for(MixSettings(max_epochs=10**6))
+    assert -mixed @ np.log(mixed) == pytest.approx(-natural @ np.log(natural) / 4 + 0.75 * math.log(6))
+
+
 def test_the_limit_on_repetition_comes_first():
     assert weights_for(MixSettings(1.0, max_epochs=4))[0] * (SIZES @ COUNTS) / 10 == pytest.approx(4)
     assert choose_temperature(SIZES, COUNTS, MixSettings(0.0)).exponent == 1
