@@ -2,23 +2,31 @@
 
 import itertools
 import os
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curvecast.llm.words import Words, bounds_of, ranges
+from curvecast.llm.words import Words, bounds_of, byte_set, ranges
 
 _SLOTS = 2**22
 _REMEMBERED_IDS = 2**23
-_PROBE = " One two's,  THREE\n\nfour.\t56 (7) é\r\nΟΔΟΣ 漢字 - 'll\x0b\x0cend "
+_MARKS = "!\"#$%&()*,-./:;?"
+_IS_MARK = byte_set(_MARKS.encode())
+_PROBE = " One two's,  THREE\n\nfour.\t56 (7) é\r\nΟΔΟΣ 漢字 - 'll\x0b\x0cend " + " ".join(
+    f"{letter}a{mark}{mark}b{mark}7" for letter, mark in zip(string.ascii_uppercase, itertools.cycle(_MARKS))
+)
 
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. Words then go through the
-    tokenizer only when they are not found in a table of fixed size, which makes encoding about ten times faster.
+    tokenizer only when they are not found in a table of fixed size, which makes encoding several times faster.
+    If it also ignores case and sets punctuation apart, that is done beforehand, so there are fewer words to learn.
     """
 
     def __init__(self, definition: str):
@@ -27,7 +35,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.works_by_word = np.array_equal(self._tokenize([_PROBE])[0], self._tokenize(_PROBE.split())[0])
+        # Added tokens are matched as they are written, and a capital may combine with other accents than its letter.
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._delicate = "|".join(["[\u0300-\u036f]", *added])
+        self.works_by_word = not re.search(r"\s", "".join(added)) and self._is_harmless(Words(pa.array([_PROBE])))
+        self._may_simplify = self._is_harmless(self._simple_words(pa.array([_PROBE])))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +48,7 @@ class Encoder:
             return self._tokenize(texts.to_pylist())
         if self._used >= _REMEMBERED_IDS:
             self._forget()
-        words = Words(texts)
+        words = self._simple_words(texts) if self._may_simplify else Words(texts)
         hashes = words.hashes()
         entries = self._table.take((hashes % _SLOTS).view(np.int64))
         missed = np.flatnonzero(entries["hash"] != hashes)
@@ -44,6 +56,20 @@ class Encoder:
         entries[missed] = self._learn(new, words.spelled(missed[first]))[which]
         return self._ids.take(ranges(entries["start"], entries["count"])), words.totals(entries["count"])
 
+    def _simple_words(self, texts: pa.Array) -> Words:
+        """The words with ASCII letters in lower case and cut off from the punctuation after them."""
+        is_delicate = pc.match_substring_regex(texts, self._delicate, ignore_case=True)
+        words = Words(pc.if_else(is_delicate, texts, pc.ascii_lower(texts)))
+        places = np.flatnonzero(words.data - ord("!") <= ord("?") - ord("!"))
+        places = places[_IS_MARK[words.data[places]] & (words.data[places - 1] - ord("a") < 26)]
+        owners = np.searchsorted(words.text_bounds, places, side="right") - 1
+        words.cut_at(places[~is_delicate.to_numpy(zero_copy_only=False)[owners]])
+        return words
+
+    def _is_harmless(self, probe_words: Words) -> bool:
+        pieces = [word.decode() for word in probe_words.spelled(np.arange(len(probe_words)))]
+        return np.array_equal(self._tokenize(pieces)[0], self._tokenize([_PROBE])[0])
+
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)

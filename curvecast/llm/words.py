@@ -106,6 +106,13 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def cut_at(self, places: np.ndarray) -> None:
+        """Divide words at the given ``places`` of ``data``, each of which lies strictly within one."""
+        self.starts = np.sort(np.append(self.starts, places), kind="stable")
+        self.ends = np.sort(np.append(self.ends, places), kind="stable")
+        self.bounds = np.searchsorted(self.starts, self.text_bounds)
+        self.counts = np.diff(self.bounds)
+
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
