@@ -1,5 +1,7 @@
 """Column expressions that make up a value of the same kind, script, gender and format as a real one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,17 +46,19 @@ def _cased_like(character: Column, model: Column) -> Column:
 def _scrambled(value: Column, seed: Column) -> Column:
     """Other digits for digits, and other letters of the same script, case and sort. Hexadecimal stays so."""
 
-    def other(character: Column, place: Column) -> Column:
-        is_vowel = F.lower(character).rlike("[aeiouà-æè-ïò-öù-üаеёиоуыэюяαεηιουωά-ίό-ώ]")
-        is_hexadecimal = value.rlike(r"^(?=\p{XDigit}{8})\p{XDigit}{0,128}+(?![\p{L}&&\P{XDigit}]|[._-])")
-        letters = F.when(is_hexadecimal, "abcdef").otherwise(_letters(_script(character), is_vowel))
-        return (
-            F.when(character.rlike(r"\d"), _draw(seed, place, 10).cast("string"))
-            .when(character.rlike(r"\p{L}"), _cased_like(_one_of(letters, seed, place), character))
-            .otherwise(character)
-        )
-
-    return F.array_join(F.transform(_characters(value), other), "")
+    def alike(character: Column) -> Column:
+        return _letters(_script(character), F.lower(character).rlike("[aeiouà-æè-ïò-öù-üаеёиоуыэюяαεηιουωά-ίό-ώ]"))
+
+    def spelled_with(letters_for: Callable[[Column], Column]) -> Column:
+        def other(character: Column, place: Column) -> Column:
+            letter = _cased_like(_one_of(letters_for(character), seed, place), character)
+            digit = _draw(seed, place, 10).cast("string")
+            return F.when(character.rlike(r"\d"), digit).when(character.rlike(r"\p{L}"), letter).otherwise(character)
+
+        return F.array_join(F.transform(_characters(value), other), "")
+
+    is_hexadecimal = value.rlike(r"^\p{XDigit}{8,}+\P{L}*+$")
+    return F.when(is_hexadecimal, spelled_with(lambda _: F.lit("abcdef"))).otherwise(spelled_with(alike))
 
 
 def _luhn_sum(digits: Column) -> Column:
