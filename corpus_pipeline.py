@@ -34,9 +34,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Write every row, also a repeated one or one without an id, to token files, and describe it as read back."""
-    return token_digests(docs)
+    return token_digests(docs, token_folder)
 
 
 STAGES = [
@@ -48,10 +48,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents. Each result is stored as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the ``STAGES`` to the folder's documents.
+
+    Each stage's result is stored as Parquet in the shared folder, and so are the token files unless they are given a
+    ``token_folder``.
+    """
     docs, folder = corpus_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        options = {"token_folder": token_folder} if stage is encode else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
