@@ -1,5 +1,6 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ END_ID = 1
 SECRET_SETTING = "spark.curvecast.surrogates.secret"
 TRIAL_SECRET = "public key for trial runs"
 
+log = logging.getLogger(__name__)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``benchmark`` or ``conversations`` of a data folder."""
@@ -46,6 +49,7 @@ def token_digests(docs: DataFrame, folder: str | None = None, tokenizer_dir: str
     """Write ``docs`` as token files, by default to a new shared folder, and sum up each document as read back."""
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_tokens(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    log.info("wrote token files to %s", folder)
     return read_tokens(docs.sparkSession, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
@@ -76,6 +80,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates for its personal data. For real data, set ``SECRET_SETTING`` in the session."""
     key = spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    if key == TRIAL_SECRET:
+        log.warning("%s is not set, so anyone can test guesses at the surrogates", SECRET_SETTING)
     return replace_personal_data(corpus_table(spark, data_dir, "documents"), key)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from curvecast.llm.queries import corpus_table
+from curvecast.llm.token_files import read_tokens
 from tests.compare import column, rows_of
 from tests.llm.corpus import documents, edited, prose
 
@@ -27,8 +28,9 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_junk_copies_and_leaks_go_and_the_rest_is_mixed(spark, data_dir):
-    rows = sorted(rows_of(corpus_pipeline.run(spark, data_dir)), key=lambda row: row["start"])
+def test_junk_copies_and_leaks_go_and_the_rest_is_mixed(spark, data_dir, tmp_path):
+    rows = sorted(rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path))), key=lambda row: row["start"])
+    assert read_tokens(spark, str(tmp_path)).count() == len(rows)
     times = Counter(column(rows, "doc_id").tolist())
     assert list(times) == sorted(times) and times.keys() <= CLEAN.keys()
     assert {times[doc_id] for doc_id in range(60)} == {1, 2} and {times[doc_id] for doc_id in range(60, 240)} == {0, 1}
