@@ -125,8 +125,8 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.select("text", "label", F.xxhash64("text").alias("draw"))
 
 
-def _sample(examples: DataFrame, settings: ClassifierSettings) -> pa.Table:
-    """The ``features``, ``label`` and ``draw`` of the distinct examples with the least draws, within the bounds."""
+def _sample(examples: DataFrame, settings: ClassifierSettings) -> list[tuple[int, int, np.ndarray]]:
+    """The draw, label and features of the distinct examples with the least draws, in order and within the bounds."""
     sizes = examples.select("draw", "label", F.octet_length("text").alias("size")).distinct()
     least = sizes.where(F.col("size") <= settings.sample_bytes).orderBy("draw", "label")
     least = least.limit(settings.sample_documents + 1).toArrow()
@@ -140,8 +140,9 @@ def _sample(examples: DataFrame, settings: ClassifierSettings) -> pa.Table:
         return to_blobs(features.astype(np.int32), np.bincount(owners))
 
     features = per_text(feature_lists, "binary")(F.col("text")).alias("features")
-    sample = chosen.distinct().select(features, "label", "draw").toArrow()
-    return sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    sample = chosen.distinct().select("draw", "label", features).toArrow()
+    views = [np.frombuffer(cell.as_buffer(), np.int32) for cell in sample["features"]]
+    return sorted(zip(sample["draw"].to_pylist(), sample["label"].to_pylist(), views), key=lambda row: row[:2])
 
 
 def fit_quality_model(
@@ -155,14 +156,13 @@ def fit_quality_model(
     """
     examples = _examples(docs, labels)
     sample = _sample(examples, settings)
-    if not len(sample):
+    if not sample:
         return QualityModel(np.zeros(FEATURES, np.float32), 0.0)
-    draws, label = sample["draw"].to_numpy(), sample["label"].to_numpy()
+    draws, label = np.transpose([row[:2] for row in sample])
     calibrates = (F.col("draw") <= int(draws[-1])) & (F.pmod("draw", F.lit(_CALIBRATE_ONE_IN)) == 0)
     ratios = log_count_ratios(examples.where(~calibrates)).astype(np.float32)
 
-    features, bounds = from_blobs(sample["features"].combine_chunks(), np.int32)
-    rows = [(columns, ratios[columns] / len(columns) ** 0.5) for columns in np.split(features, bounds[1:-1])]
+    rows = [(features, ratios[features] / len(features) ** 0.5) for _, _, features in sample]
     spare, fitted = np.flatnonzero(draws % _CALIBRATE_ONE_IN == 0), np.flatnonzero(draws % _CALIBRATE_ONE_IN)
     weights, bias = dual_coordinate_descent([rows[at] for at in fitted], 2 * label[fitted] - 1, FEATURES, settings.cost)
     margins = np.array([weights[rows[at][0]] @ rows[at][1] + bias for at in spare])
