@@ -153,7 +153,7 @@ def _crowds(points: DataFrame, cells: _Cells) -> list[tuple[object, tuple]]:
 
     Any further crowd is searched like ordinary curves, which gives the same result more slowly.
     """
-    count = _LEADERS_PER_PLACE * (cells.longest_shortlist + 1)
+    count = min(_LEADERS_PER_PLACE * (cells.longest_shortlist + 1), LONGEST_TRIMMED)
     centres = cells.crowd_centres[: _LEADER_VALUES // (count * cells.longest_curve)]
     if not centres:
         return []

@@ -26,6 +26,9 @@ PARTS_PER_MERGE = 8
 # A new table that is read by key is divided into this many folders per part. It keeps its number for good.
 BUCKETS = 16
 
+# The column that marks a row as the deletion of its key.
+_DELETED = "_deleted"
+
 Mark = int | str | dict | None
 
 
@@ -184,9 +187,9 @@ class Table(Output):
             if merged[0]["generation"] != merged[-1]["generation"]:
                 return
             rows = self._read([self._folder(part) for part in merged])
-            if not kept and "_deleted" in rows.columns:
+            if not kept and _DELETED in rows.columns:
                 # No older part is left in which a deletion marker would have anything to hide.
-                rows = rows.where(~F.col("_deleted"))
+                rows = rows.where(~F.col(_DELETED))
             self._write(rows, kept, merged[0]["generation"] + 1)
 
 
@@ -218,18 +221,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, mark: Mark = None) -> DataFrame:
         """Insert or overwrite ``rows``, drop the other keys given in ``delete``, and return the rows as stored."""
-        changes = rows.withColumn("_deleted", F.lit(False))
+        changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
-            changes = changes.unionByName(delete.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+            changes = changes.unionByName(delete.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
         return self._alive(self._parts.add(_stamped(changes, self._parts), mark))
 
     def replace(self, rows: DataFrame, mark: Mark = None) -> None:
         """Make ``rows`` the whole table."""
-        self._parts.replace(_stamped(rows.withColumn("_deleted", F.lit(False)), self._parts), mark)
+        self._parts.replace(_stamped(rows.withColumn(_DELETED, F.lit(False)), self._parts), mark)
 
     @staticmethod
     def _alive(rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
+        return rows.where(~F.col(_DELETED)).drop("_version", _DELETED)
 
 
 class Journal:
