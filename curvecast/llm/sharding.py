@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvecast.llm.frames import digest, whole_text
-from curvecast.operators.skew import Lookup, with_position, with_total_before
+from curvecast.llm.frames import digest, distinct_documents, whole_text
+from curvecast.operators.skew import Lookup, broadcast_if_small, with_position, with_total_before
 from curvecast.session import checkpoint
 
 ROW_OVERHEAD_BYTES = 16
@@ -135,3 +135,16 @@ def assign_shards(
     slotted = with_position(placed, ["shard"], ["start", "doc_id", "more"], "slot")
     extras = [F.col("more")[name].alias(name) for name in carried]
     return slotted.select("doc_id", "size", "shard", (F.col("slot") - 1).alias("slot"), *extras)
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int, group: Column | None = None) -> None:
+    """Write the rows as Parquet files under ``<folder>/shard=<n>``, each file a run of that shard's ``slot``s.
+
+    Rows are placed as by ``assign_shards`` and keep all their columns, but for any named ``shard`` or ``slot``. Rows
+    without an id are left out, and of those that share one, that with the greatest text is written.
+    """
+    docs = distinct_documents(docs)
+    places = checkpoint(assign_shards(docs, shards, group).select("doc_id", "shard", "slot"))
+    placed = docs.drop("shard", "slot").join(broadcast_if_small(places), "doc_id")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from curvecast.llm import queries
-from curvecast.llm.sharding import assign_shards, minimax_cuts
+from curvecast.llm.sharding import assign_shards, minimax_cuts, write_shards
 from curvecast.llm.words import bounds_of
 from tests.compare import column, grouped, rows_of
-from tests.llm.corpus import ODD_ROWS, by_id, corpus_sql, documents
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, by_id, corpus_sql, documents
 
 
 def least_largest(sizes: list[int], shards: int) -> int:
@@ -69,6 +69,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert rows_of(assign_shards(no_docs, 4)) == []
 
 
+def test_shards_are_written_with_all_columns(spark, odd_docs, tmp_path):
+    write_shards(odd_docs, f"{tmp_path}/shards", 3)
+    stored = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(stored.columns) == sorted(odd_docs.columns) and len(list(tmp_path.glob("shards/shard=*"))) == 3
+    assert {doc_id: row["text"] for doc_id, row in by_id(stored).items()} == ODD_TEXTS
+
+
 def test_the_query_is_optimal_and_keeps_copies_together(spark, sample_dir):
     found = by_id(queries.balanced_shards(spark, sample_dir))
     groups = corpus_sql(sample_dir, "SELECT text, list(doc_id) AS ids FROM documents GROUP BY 1 ORDER BY min(doc_id)")
