@@ -4,11 +4,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvecast.llm.words import chunks
 
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python ``BATCH_BYTES`` at a time, unless it has a setting of its own.
+
+    Spark's default suits narrow rows. With texts it ties up some hundred MB per executor, outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``. Rows without an id go, and of those that share one, the greatest text stays.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curvecast.llm.chats import format_chats
 from curvecast.llm.classifier import fit_quality_model
 from curvecast.llm.decontamination import contamination
-from curvecast.llm.frames import whole_text
+from curvecast.llm.frames import use_small_batches, whole_text
 from curvecast.llm.jaccard import similarity_classes
 from curvecast.llm.mixing import mixture
 from curvecast.llm.quality_rules import judge_quality
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``benchmark`` or ``conversations`` of a data folder."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
