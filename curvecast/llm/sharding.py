@@ -74,7 +74,7 @@ def _locator(edges: np.ndarray) -> Callable[[str], Column]:
 
 
 def _cells(starts: DataFrame, outline: Outline, gaps: np.ndarray, cells: int) -> list[tuple[int, int, int]]:
-    """Survey the boundaries within ``gaps`` in about ``cells`` cells, or one by one if there are no more."""
+    """Sum up the boundaries within ``gaps`` in about ``cells`` cells, or one by one if there are no more."""
     points = np.array(outline.points)
     low, high = points[gaps] + 1, points[gaps + 1]
     is_sparse = np.array(outline.hidden)[gaps].sum() <= cells
