@@ -21,6 +21,10 @@ _PROBE = " One two's,  THREE\n\nfour.\t56 (7) é\r\nΟΔΟΣ 漢字 - 'll\x0b\x0
 )
 
 
+def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
+
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
@@ -40,12 +44,15 @@ class Encoder:
         self._delicate = "|".join(["[\u0300-\u036f]", *added])
         self.works_by_word = not re.search(r"\s", "".join(added)) and self._is_harmless(Words(pa.array([_PROBE])))
         self._may_simplify = self._is_harmless(self._simple_words(pa.array([_PROBE])))
+        self._may_skip_to_model = not any(map(str.isalpha, added)) and all(
+            self._by_model(word) == self._tokenize([word])[0] for word in ("a", "the", string.ascii_lowercase * 9)
+        )
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null ``texts`` end to end, and how many each has."""
         if not self.works_by_word:
-            return self._tokenize(texts.to_pylist())
+            return _end_to_end(self._tokenize(texts.to_pylist()))
         if self._used >= _REMEMBERED_IDS:
             self._forget()
         words = self._simple_words(texts) if self._may_simplify else Words(texts)
@@ -68,18 +75,23 @@ class Encoder:
 
     def _is_harmless(self, probe_words: Words) -> bool:
         pieces = [word.decode() for word in probe_words.spelled(np.arange(len(probe_words)))]
-        return np.array_equal(self._tokenize(pieces)[0], self._tokenize([_PROBE])[0])
+        return [*itertools.chain(*self._tokenize(pieces))] == self._tokenize([_PROBE])[0]
+
+    def _tokenize(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+    def _by_model(self, word: str) -> list[int]:
+        """The ids of a word that normalising and splitting would leave as it is."""
+        return [token.id for token in self._tokenizer.model.tokenize(word)]
 
     def _forget(self) -> None:
         self._table = np.zeros(_SLOTS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
         self._ids, self._used = np.zeros(_REMEMBERED_IDS, np.uint32), 0
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
-        ids, counts = self._tokenize([word.decode() for word in words])
+        marked = [(word.decode(), self._may_skip_to_model and word.isalpha() and word.islower()) for word in words]
+        others = iter(self._tokenize([word for word, is_plain in marked if not is_plain]))
+        ids, counts = _end_to_end([self._by_model(word) if is_plain else next(others) for word, is_plain in marked])
         entries = np.empty(len(hashes), self._table.dtype)
         entries["hash"], entries["start"], entries["count"] = hashes, self._used + bounds_of(counts)[:-1], counts
         if self._used + len(ids) > len(self._ids):
