@@ -27,6 +27,8 @@ from curvecast.session import checkpoint, checkpoint_and_release
 
 _PAIRS_AT_ONCE = 2**18
 _SLICE_SHINGLES = 2**19
+_MOST_SLICE_TEXTS = 4096
+_ENOUGH_SLICES = 8
 _BOTH, _LEFT, _RIGHT = 0, 1, 2
 _SEAT_SCHEMA = "tile bigint, side int, band int, doc_id bigint"
 
@@ -37,7 +39,7 @@ class JaccardSettings:
 
     A pair with similarity ``s`` shares no band with probability ``(1 - s ** band_values) ** bands``. By default
     that is 5e-7 at the threshold and 1e-10 at 0.85; a lower threshold needs shorter bands. ``slice_texts`` only
-    divides the work.
+    divides the work: a bucket with more texts is cut into slices.
     """
 
     shingle_words: int = 5
@@ -76,8 +78,10 @@ def _seats(originals: DataFrame, settings: JaccardSettings) -> DataFrame:
     bands = originals.withColumn("band", F.explode(F.lit(list(range(settings.bands))))).select(
         F.xxhash64("band", band_values).alias("bucket"), "band", "doc_id", "shingles"
     )
-    load = F.greatest("shingles", F.lit(_SLICE_SHINGLES // settings.slice_texts))
-    crowded = bands.groupBy("bucket").agg(F.ceil(F.sum(load) / _SLICE_SHINGLES).alias("slices")).where("slices > 1")
+    # A text is copied once for each slice of its bucket, so beyond a few, slices grow as far as memory allows.
+    for_memory = F.greatest(F.count("*") / _MOST_SLICE_TEXTS, F.sum("shingles") / _SLICE_SHINGLES)
+    slices = F.greatest(F.least(F.count("*") / settings.slice_texts, F.lit(_ENOUGH_SLICES)), for_memory)
+    crowded = bands.groupBy("bucket").agg(F.ceil(slices).alias("slices")).where("slices > 1")
     sliced = (
         Lookup(checkpoint_and_release(crowded), "bucket")
         .attach_to(bands.drop("shingles"), "doc_id")

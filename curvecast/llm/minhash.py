@@ -59,33 +59,42 @@ def prune(pairs: np.ndarray, rows: np.ndarray, needed: list[int]) -> np.ndarray:
     """Those ``pairs`` (two rows of positions among the signatures ``rows``) that pass every look."""
     agreed = np.zeros(pairs.shape[1], np.int32)
     for look, least in enumerate(needed):
-        values = rows[:, look * VALUES_PER_LOOK : (look + 1) * VALUES_PER_LOOK]
-        agreed += (values.take(pairs[0], axis=0) == values.take(pairs[1], axis=0)).sum(axis=1, dtype=np.uint8)
-        pairs, agreed = pairs[:, agreed >= least], agreed[agreed >= least]
+        values = np.ascontiguousarray(rows[:, look * VALUES_PER_LOOK : (look + 1) * VALUES_PER_LOOK])
+        agrees = values.take(pairs[0], axis=0) == values.take(pairs[1], axis=0)
+        agreed += sum(np.bitwise_count(agrees.view(np.uint64)).T)
+        if agreed.min(initial=least) < least:
+            pairs, agreed = pairs.compress(agreed >= least, axis=1), agreed[agreed >= least]
     return pairs
 
 
+def _overlap_matrix(lefts: np.ndarray, rights: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The overlap of each left set with each other right set, as a product of incidence matrices in bounded blocks."""
+    members = np.union1d(lefts, rights)
+    sizes = bounds[members + 1] - bounds[members]
+    codes = pd.factorize(values[ranges(bounds[members], sizes)])[0]
+    left_row, right_row = (pd.Index(side).get_indexer(members).repeat(sizes) for side in (lefts, rights))
+    matters = (np.bincount(codes) > 1) & (np.bincount(codes, left_row >= 0) > 0)
+    columns, count = np.where(matters, np.cumsum(matters) - 1, -1)[codes], int(matters.sum())
+
+    def incidence(row: np.ndarray, rows: int, block: range) -> np.ndarray:
+        inside = (row >= 0) & (columns >= block.start) & (columns < block.stop)
+        matrix = np.zeros((rows, len(block)), np.float32)
+        matrix[row[inside], columns[inside] - block.start] = 1
+        return matrix
+
+    common, width = np.zeros((len(lefts), len(rights))), max(1, _MATRIX_CELLS // len(members))
+    for block in (range(count)[first : first + width] for first in range(0, count, width)):
+        common += incidence(left_row, len(lefts), block) @ incidence(right_row, len(rights), block).T
+    return common
+
+
 def overlaps(pairs: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many values each pair of sets has in common. Set ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 
-    Sparse pairs are intersected one by one. Dense ones come from a product of the sets' incidence matrices.
+    Sparse pairs are intersected one by one, and dense ones all at once.
     """
-    members, seats = np.unique(pairs, return_inverse=True)
-    if pairs.shape[1] <= max(len(members), len(members) ** 2 / _PRODUCTS_PER_PAIR):
-        sets = [values[bounds[member] : bounds[member + 1]] for member in members]
-        return np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in seats.T])
-
-    sizes = bounds[members + 1] - bounds[members]
-    codes = pd.factorize(values[ranges(bounds[members], sizes)])[0]
-    is_shared = np.bincount(codes) > 1
-    rows = np.repeat(np.arange(len(members)), sizes)[is_shared[codes]]
-    columns = np.cumsum(is_shared)[codes[is_shared[codes]]] - 1
-    shared = int(is_shared.sum())
-    common = np.zeros((len(members), len(members)))
-    width = max(1, _MATRIX_CELLS // len(members))
-    for first in range(0, shared, width):
-        inside = (columns >= first) & (columns < first + width)
-        incidence = np.zeros((len(members), min(width, shared - first)), np.float32)
-        incidence[rows[inside], columns[inside] - first] = 1
-        common += incidence @ incidence.T
-    return common[seats[0], seats[1]].astype(np.int64)
+    (left_of, lefts), (right_of, rights) = map(pd.factorize, pairs)
+    if pairs.shape[1] > max(len(lefts) + len(rights), len(lefts) * len(rights) / _PRODUCTS_PER_PAIR):
+        return _overlap_matrix(lefts, rights, values, bounds)[left_of, right_of].astype(np.int64)
+    sets = {member: values[bounds[member] : bounds[member + 1]] for member in {*lefts.tolist(), *rights.tolist()}}
+    return np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs.T.tolist()])
