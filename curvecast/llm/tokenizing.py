@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from curvecast.llm.words import Words, bounds_of, byte_set, ranges
+from curvecast.llm.words import Words, byte_set, ranges
 
 _SLOTS = 2**22
+_REMEMBERED_WORDS = 2**21
 _REMEMBERED_IDS = 2**23
 _MARKS = "!\"#$%&()*,-./:;?"
 _IS_MARK = byte_set(_MARKS.encode())
@@ -25,11 +26,50 @@ def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
 
+def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from ``at`` on: in place if they fit."""
+    if at + len(values) > len(array):
+        return np.concatenate([array[:at], values.astype(array.dtype)])
+    array[at : at + len(values)] = values
+    return array
+
+
+class WordMemory:
+    """The ids of words by their hashes. Words are numbered from 1, and a new one may push an older out of its slot."""
+
+    def __init__(self, id_type: np.dtype):
+        self._slots, self._ids = np.zeros(_SLOTS, np.int32), np.zeros(_REMEMBERED_IDS, id_type)
+        self._hashes, self._ends = np.zeros(_REMEMBERED_WORDS, np.uint64), np.zeros(_REMEMBERED_WORDS, np.int32)
+        self._last = 0
+
+    def is_full(self) -> bool:
+        return self._last >= 0.9 * _REMEMBERED_WORDS or self._ends[self._last] >= 0.9 * _REMEMBERED_IDS
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's number, or 0 if it is not remembered."""
+        numbers = self._slots.take((hashes % _SLOTS).view(np.int64))
+        return numbers * (self._hashes.take(numbers) == hashes)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Remember distinct words with their ids end to end, and return their numbers."""
+        first, used = self._last + 1, int(self._ends[self._last])
+        self._hashes, self._ids = _put(self._hashes, first, hashes), _put(self._ids, used, ids)
+        self._ends, self._last = _put(self._ends, first, used + np.cumsum(counts)), self._last + len(hashes)
+        self._slots[hashes % _SLOTS] = numbers = np.arange(first, self._last + 1)
+        return numbers
+
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered words end to end, and how many each has."""
+        starts = self._ends.take(numbers - 1)
+        counts = self._ends.take(numbers) - starts
+        return self._ids.take(ranges(starts, counts)).astype(np.uint32), counts
+
+
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. Words then go through the
-    tokenizer only when they are not found in a table of fixed size, which makes encoding several times faster.
+    tokenizer only when they are not in a memory of fixed size, which makes encoding several times faster.
     If it also ignores case and sets punctuation apart, that is done beforehand, so there are fewer words to learn.
     """
 
@@ -47,21 +87,23 @@ class Encoder:
         self._may_skip_to_model = not any(map(str.isalpha, added)) and all(
             self._by_model(word) == self._tokenize([word])[0] for word in ("a", "the", string.ascii_lowercase * 9)
         )
-        self._forget()
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._memory = WordMemory(self._id_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null ``texts`` end to end, and how many each has."""
         if not self.works_by_word:
             return _end_to_end(self._tokenize(texts.to_pylist()))
-        if self._used >= _REMEMBERED_IDS:
-            self._forget()
+        if self._memory.is_full():
+            self._memory = WordMemory(self._id_type)
         words = self._simple_words(texts) if self._may_simplify else Words(texts)
         hashes = words.hashes()
-        entries = self._table.take((hashes % _SLOTS).view(np.int64))
-        missed = np.flatnonzero(entries["hash"] != hashes)
+        numbers = self._memory.find(hashes)
+        missed = np.flatnonzero(numbers == 0)
         new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        entries[missed] = self._learn(new, words.spelled(missed[first]))[which]
-        return self._ids.take(ranges(entries["start"], entries["count"])), words.totals(entries["count"])
+        numbers[missed] = self._memory.add(new, *self._by_word(words.spelled(missed[first])))[which]
+        ids, counts = self._memory.ids_of(numbers)
+        return ids, words.totals(counts)
 
     def _simple_words(self, texts: pa.Array) -> Words:
         """The words with ASCII letters in lower case and cut off from the punctuation after them."""
@@ -84,20 +126,7 @@ class Encoder:
         """The ids of a word that normalising and splitting would leave as it is."""
         return [token.id for token in self._tokenizer.model.tokenize(word)]
 
-    def _forget(self) -> None:
-        self._table = np.zeros(_SLOTS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-        self._ids, self._used = np.zeros(_REMEMBERED_IDS, np.uint32), 0
-
-    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
+    def _by_word(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         marked = [(word.decode(), self._may_skip_to_model and word.isalpha() and word.islower()) for word in words]
         others = iter(self._tokenize([word for word, is_plain in marked if not is_plain]))
-        ids, counts = _end_to_end([self._by_model(word) if is_plain else next(others) for word, is_plain in marked])
-        entries = np.empty(len(hashes), self._table.dtype)
-        entries["hash"], entries["start"], entries["count"] = hashes, self._used + bounds_of(counts)[:-1], counts
-        if self._used + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids[: self._used], ids])
-        else:
-            self._ids[self._used : self._used + len(ids)] = ids
-        self._used += len(ids)
-        self._table[hashes % _SLOTS] = entries
-        return entries
+        return _end_to_end([self._by_model(word) if is_plain else next(others) for word, is_plain in marked])

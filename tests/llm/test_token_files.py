@@ -83,6 +83,7 @@ def test_any_stretch_of_a_file_can_be_read_and_damage_is_noticed():
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_remembering_words_changes_no_id(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_SLOTS", 512)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 1300)
     monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", 9000)
     path, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), np.random.default_rng(0)
     texts = ["".join(PIECES[at] for at in draw.integers(0, len(PIECES), draw.integers(0, 12))) for _ in range(20_000)]
