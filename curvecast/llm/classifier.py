@@ -125,24 +125,27 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts.select("text", "label", F.xxhash64("text").alias("draw"))
 
 
-def _sample(examples: DataFrame, settings: ClassifierSettings) -> list[tuple[int, int, np.ndarray]]:
-    """The draw, label and features of the distinct examples with the least draws, in order and within the bounds."""
+def _in_sample(examples: DataFrame, settings: ClassifierSettings) -> Column:
+    """A condition for the examples with the least draws, of which as many distinct ones hold it as the bounds allow."""
     sizes = examples.select("draw", "label", F.octet_length("text").alias("size")).distinct()
     least = sizes.where(F.col("size") <= settings.sample_bytes).orderBy("draw", "label")
     least = least.limit(settings.sample_documents + 1).toArrow()
     fitting = min(settings.sample_documents, int((np.cumsum(least["size"].to_numpy()) <= settings.sample_bytes).sum()))
-    chosen = examples.where(F.octet_length("text") <= settings.sample_bytes)
-    if fitting < len(least):
-        chosen = chosen.where(F.col("draw") < least["draw"][fitting].as_py())
+    is_drawn = F.col("draw") < least["draw"][fitting].as_py() if fitting < len(least) else F.lit(True)
+    return is_drawn & (F.octet_length("text") <= settings.sample_bytes)
+
+
+def _collected(sample: DataFrame) -> list[tuple[int, int, np.ndarray]]:
+    """The draw, label and features of each distinct example, in order."""
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         owners, features = ngram_sets(texts)
         return to_blobs(features.astype(np.int32), np.bincount(owners))
 
     features = per_text(feature_lists, "binary")(F.col("text")).alias("features")
-    sample = chosen.distinct().select("draw", "label", features).toArrow()
-    views = [np.frombuffer(cell.as_buffer(), np.int32) for cell in sample["features"]]
-    return sorted(zip(sample["draw"].to_pylist(), sample["label"].to_pylist(), views), key=lambda row: row[:2])
+    rows = sample.distinct().select("draw", "label", features).toArrow()
+    views = [np.frombuffer(cell.as_buffer(), np.int32) for cell in rows["features"]]
+    return sorted(zip(rows["draw"].to_pylist(), rows["label"].to_pylist(), views), key=lambda row: row[:2])
 
 
 def fit_quality_model(
@@ -155,16 +158,17 @@ def fit_quality_model(
     labelled document, every score is 0.5. The model does not depend on the order or partitioning of the rows.
     """
     examples = _examples(docs, labels)
-    sample = _sample(examples, settings)
-    if not sample:
-        return QualityModel(np.zeros(FEATURES, np.float32), 0.0)
-    draws, label = np.transpose([row[:2] for row in sample])
-    calibrates = (F.col("draw") <= int(draws[-1])) & (F.pmod("draw", F.lit(_CALIBRATE_ONE_IN)) == 0)
-    ratios = log_count_ratios(examples.where(~calibrates)).astype(np.float32)
-
-    rows = [(features, ratios[features] / len(features) ** 0.5) for _, _, features in sample]
-    spare, fitted = np.flatnonzero(draws % _CALIBRATE_ONE_IN == 0), np.flatnonzero(draws % _CALIBRATE_ONE_IN)
-    weights, bias = dual_coordinate_descent([rows[at] for at in fitted], 2 * label[fitted] - 1, FEATURES, settings.cost)
-    margins = np.array([weights[rows[at][0]] @ rows[at][1] + bias for at in spare])
-    slope, offset = calibrate(margins, label[spare])
+    in_sample = _in_sample(examples, settings)
+    ratios = log_count_ratios(examples.where(~in_sample | (F.col("draw") % _CALIBRATE_ONE_IN != 0))).astype(np.float32)
+    sample = _collected(examples.where(in_sample))
+    fitted = [(label, features) for draw, label, features in sample if draw % _CALIBRATE_ONE_IN]
+    spare = [(label, features) for draw, label, features in sample if not draw % _CALIBRATE_ONE_IN]
+
+    def scaled(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return features, ratios.take(features) / len(features) ** 0.5
+
+    signs = np.array([2 * label - 1 for label, _ in fitted])
+    weights, bias = dual_coordinate_descent(lambda row: scaled(fitted[row][1]), signs, FEATURES, settings.cost)
+    margins = np.array([weights[features] @ scaled(features)[1] + bias for _, features in spare])
+    slope, offset = calibrate(margins, np.array([label for label, _ in spare]))
     return QualityModel((slope * weights * ratios).astype(np.float32), slope * bias + offset)

@@ -1,5 +1,7 @@
 """A linear support vector machine on sparse rows, and the calibration of its margins."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 _MOST_EPOCHS = 200
@@ -8,21 +10,22 @@ _NEWTON_STEPS = 100
 
 
 def dual_coordinate_descent(
-    rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, width: int, cost: float
+    row_at: Callable[[int], tuple[np.ndarray, np.ndarray]], signs: np.ndarray, width: int, cost: float
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise ``(|w|² + b²) / 2 + cost * hinge loss``.
 
-    A row is its distinct columns and their values. Each step solves for one row's dual variable exactly, and rows
-    that rest at a bound are skipped until the others have settled (Hsieh and others, "A Dual Coordinate Descent
-    Method for Large-scale Linear SVM", 2008).
+    ``row_at`` gives a row's distinct columns and their values. Each step solves for one row's dual variable exactly,
+    and rows that rest at a bound are skipped until the others have settled (Hsieh and others, "A Dual Coordinate
+    Descent Method for Large-scale Linear SVM", 2008).
     """
+    rows = range(len(signs))
     weights, bias, duals = np.zeros(width), 0.0, [0.0] * len(rows)
-    curvatures, signs = [float(values @ values) + 1 for _, values in rows], signs.tolist()
-    shuffler, active = np.random.default_rng(0), range(len(rows))
+    curvatures, signs = [float(values @ values) + 1 for _, values in map(row_at, rows)], signs.tolist()
+    shuffler, active = np.random.default_rng(0), rows
     for _ in range(_MOST_EPOCHS):
         steepest, unsettled = 0.0, []
         for row in shuffler.permutation(active).tolist():
-            columns, values = rows[row]
+            columns, values = row_at(row)
             gradient = signs[row] * (float(weights.take(columns) @ values) + bias) - 1
             dual = min(max(duals[row] - gradient / curvatures[row], 0.0), cost)
             if step := (dual - duals[row]) * signs[row]:
@@ -31,7 +34,7 @@ def dual_coordinate_descent(
                 unsettled.append(row)
         if steepest < _GRADIENT_TOLERANCE and len(active) == len(rows):
             break
-        active = unsettled if steepest >= _GRADIENT_TOLERANCE else range(len(rows))
+        active = unsettled if steepest >= _GRADIENT_TOLERANCE else rows
     return weights, bias
 
 

@@ -29,7 +29,7 @@ def word_order_corpus(count: int) -> dict[int, str]:
 
 def test_descent_by_hand():
     rows = [(np.array([0]), np.array([2.0])), (np.array([0]), np.array([-2.0])), (np.array([0]), np.array([9.0]))]
-    weights, bias = dual_coordinate_descent(rows, np.array([1, -1, 1]), 1, cost=10)
+    weights, bias = dual_coordinate_descent(rows.__getitem__, np.array([1, -1, 1]), 1, cost=10)
     assert (weights[0], bias) == pytest.approx((0.5, 0), abs=0.03)
 
 
@@ -37,7 +37,7 @@ def test_no_other_weights_do_better():
     draw = np.random.default_rng(0)
     inputs = draw.normal(size=(300, 5))
     signs = np.sign(inputs @ np.arange(5) + 1 + draw.normal(size=300))
-    found = np.append(*dual_coordinate_descent([(np.arange(5), row) for row in inputs], signs, 5, cost=0.1))
+    found = np.append(*dual_coordinate_descent(lambda row: (np.arange(5), inputs[row]), signs, 5, cost=0.1))
 
     def objective(line: np.ndarray) -> float:
         return line @ line / 2 + 0.1 * np.maximum(0, 1 - signs * (inputs @ line[:5] + line[5])).sum()
