@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvecast.operators.skew import Lanes, Lookup
@@ -41,7 +41,7 @@ def _local_roots(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """A row per node and task that saw it, with that task's ``root`` and the least of them as ``parent``."""
+    """A row per node and ``root`` that some task gave it, with the least of those as ``parent``."""
     ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("priority"), F.col(end).alias("node")) for end in "ab"]
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).selectExpr(
         "high.node AS a", "high.priority AS a_priority", "low.node AS b", "low.priority AS b_priority"
@@ -50,8 +50,9 @@ def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     divided = oriented.repartitionByRange(tasks, "a", "b") if tasks > 1 else oriented.coalesce(1)
     kind = links.schema["a"].dataType.simpleString()
     roots = divided.mapInPandas(_local_roots, f"root {kind}, priority bigint, node {kind}")
-    parent = F.min(F.struct("priority", "root")).over(Window.partitionBy("node"))["root"]
-    return checkpoint(roots.select("node", "root", parent.alias("parent")))
+    offered = roots.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("priority", "root"))).alias("offers"))
+    named = offered.selectExpr("node", "offers[0].root AS parent", "offers.root AS roots")
+    return checkpoint(named.select("node", F.explode("roots").alias("root"), "parent"))
 
 
 def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -66,7 +67,7 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     is_settled = F.col("root") == F.col("parent")
     while size := links.count():
         contracted = _contract(links, max(least_tasks, math.ceil(size / links_per_task)), seed=len(levels))
-        levels.append(contracted.where(is_settled).select("node", "parent").distinct())
+        levels.append(contracted.where(is_settled).select("node", "parent"))
         links = contracted.where(~is_settled).selectExpr("root AS a", "parent AS b").distinct()
         least_tasks = 1
 
