@@ -106,8 +106,8 @@ def judge_quality(
 ) -> DataFrame:
     """Every row's ``doc_id`` and text statistics, with the verdict of the ``rules``.
 
-    ``quality`` is the posterior probability of being good, and ``objections`` names the rules that voted bad. A row
-    is ``kept`` if its quality is at least ``least_probability``, unless the SQL condition ``base_failed`` holds.
+    ``posterior`` is the probability of being good, and ``objections`` names the rules that voted bad. A row is
+    ``kept`` if its posterior is at least ``least_probability``, unless the SQL condition ``base_failed`` holds.
 
     Each row is measured whole and judged for itself, whatever its id, and a repeated row votes again. A null or
     empty text has statistics of 0 and fails the default base condition. No rows give no rows.
@@ -122,6 +122,6 @@ def judge_quality(
         *measured.columns,
         F.expr(base_failed).alias("base_failed"),
         (~F.expr(base_failed) & (quality >= least_probability)).alias("kept"),
-        quality.alias("quality"),
+        quality.alias("posterior"),
         F.array_join(objections, ",").alias("objections"),
     )

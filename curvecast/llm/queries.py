@@ -68,7 +68,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts and the weighted verdict of the quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(corpus_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "posterior", "objections")
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
