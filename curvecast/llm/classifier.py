@@ -117,22 +117,23 @@ class QualityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts, each with a ``draw`` that depends on the text alone, so that copies stay together."""
+    """The labelled texts with their ``size`` and a ``draw`` by the text alone, so that copies stay together."""
     usable = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").groupBy("doc_id")
     agreed = usable.agg(F.min("quality").alias("label"), F.max("quality").alias("most")).where("label = most")
     known = broadcast_if_small(checkpoint(agreed.select("doc_id", "label")))
-    texts = docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
-    return texts.select("text", "label", F.xxhash64("text").alias("draw"))
+    # Measuring before the join lets a step that needs no text leave it out of the shuffle.
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")}).join(known, "doc_id")
 
 
 def _in_sample(examples: DataFrame, settings: ClassifierSettings) -> Column:
     """A condition for the examples with the least draws, of which as many distinct ones hold it as the bounds allow."""
-    sizes = examples.select("draw", "label", F.octet_length("text").alias("size")).distinct()
+    sizes = examples.select("draw", "label", "size").distinct()
     least = sizes.where(F.col("size") <= settings.sample_bytes).orderBy("draw", "label")
     least = least.limit(settings.sample_documents + 1).toArrow()
     fitting = min(settings.sample_documents, int((np.cumsum(least["size"].to_numpy()) <= settings.sample_bytes).sum()))
     is_drawn = F.col("draw") < least["draw"][fitting].as_py() if fitting < len(least) else F.lit(True)
-    return is_drawn & (F.octet_length("text") <= settings.sample_bytes)
+    return is_drawn & (F.col("size") <= settings.sample_bytes)
 
 
 def _collected(sample: DataFrame) -> list[tuple[int, int, np.ndarray]]:
