@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvecast.kernels.batches import to_lists
@@ -179,6 +179,21 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     return suffixes.mapInArrow(search, "doc_id bigint, start int, end int")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the ``starts`` and ``ends`` of the stretches that its spans cover.
+
+    With starts and ends each sorted on their own, a gap lies wherever a start is beyond the end before it.
+    """
+    edges = [F.sort_array(F.collect_list(edge)).alias(f"all_{edge}s") for edge in ("start", "end")]
+
+    def follows_gap(place: Column) -> Column:
+        return F.coalesce(F.get("all_starts", place) > F.get("all_ends", place - 1), F.lit(True))
+
+    starts = F.filter("all_starts", lambda _, place: follows_gap(place)).alias("starts")
+    ends = F.filter("all_ends", lambda _, place: follows_gap(place + 1)).alias("ends")
+    return spans.groupBy("doc_id").agg(*edges).select("doc_id", starts, ends)
+
+
 def _cut(docs: pa.RecordBatch) -> pa.RecordBatch:
     """Take the words between the documents' ``starts`` and ``ends`` out, each with the white space after it."""
     words = Words(docs["text"])
@@ -223,9 +238,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     id are left out. Rows that share an id are one document with the greatest of their texts, not copies of it.
     """
     texts = texts_by_id(docs)
-    spans = _repeated_spans(texts, settings).groupBy("doc_id")
-    # Which words are covered does not depend on which start goes with which end.
-    edges = checkpoint_and_release(spans.agg(*(F.collect_list(edge).alias(f"{edge}s") for edge in ("start", "end"))))
+    edges = checkpoint_and_release(_merged(_repeated_spans(texts, settings)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
