@@ -34,8 +34,29 @@ TITLES = {
     "either": "Dr Prof Mx",
 }
 
+# European countries by the length of their international bank account numbers (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+
+# What English street names end in.
+STREET_WORDS = "Avenue Ave Boulevard Blvd Lane Road Rd Street"
+
 NAME_KINDS = ("given", "family")
-DIGIT_KINDS = ("card", "phone", "ssn")
+NUMBER_KINDS = ("card", "iban", "phone", "ssn")
 
 # Scripts without spaces between words are left out, so that a number within such a text is still found.
 _ALPHANUMERIC = "0-9A-Za-zÀ-ÖØ-öø-ɏΆ-ԯ"
@@ -45,6 +66,12 @@ _TITLE = rf"(?=\p{{Lu}})(?:{'|'.join(' '.join(TITLES.values()).split())})\.? "
 _KNOWN_NAME = rf"(?=\p{{Lu}}\p{{L}}++ \p{{Lu}})(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _LABEL = f"[{_ALPHANUMERIC}-]{{1,63}}+"
+_IBAN = "|".join(
+    rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+)
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4}+)"
+# Global, link-local and private IPv6 addresses begin so, and hardly any name in source code does.
+_IPV6_SCOPE = r"[23]\p{XDigit}{3}|(?i:fe80|f[cd]\p{XDigit}{2})"
 
 # Each form is its parts in order: the kind, or None for context, and a pattern without capturing groups.
 PERSON_FORMS = [
@@ -63,10 +90,14 @@ FORMS = [
     [(None, "gh[pousr]_|[rs]k_live_|sk-|xox[abp]-"), ("secret", "[A-Za-z0-9_-]{20,}+")],
     [(None, r"(?i:passw(?:or)?d|token|secret|api[_-]?key)[\"']? ?[=:] ?[\"']?"), ("secret", r"[^\s\"']{8,}+")],
     [("ip", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)")],
+    [(None, _IPV6_SCOPE), ("ipv6", rf"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}}+)(?!\.\d)")],
+    [("mac", rf"(?:{_HEX_PAIR}:){{5}}{_HEX_PAIR}|(?=[\d-]{{0,16}}[A-Fa-f])(?:{_HEX_PAIR}-){{5}}{_HEX_PAIR}")],
+    [("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})")],
     [("card", r"(?=\d)(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})")],
     [("ssn", r"\d{3}-\d{2}-\d{4}")],
     [(None, r"(?:\+\d{1,3}[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")],
     [(None, r"\+(?:\d{1,3}[ .-]|\d)"), ("phone", r"\(?\d(?:\)?[ .-]?\d){6,13}")],
+    [("street", rf"[1-9]\d{{0,4}}[A-Za-z]?(?: {_NAME}){{1,3}}"), (None, f" (?:{STREET_WORDS.replace(' ', '|')})")],
     *PERSON_FORMS,
 ]
 
@@ -105,6 +136,10 @@ def titled_gender(mention: Column) -> Column:
 
 
 def entity_value(kind: Column, written: Column) -> Column:
-    """What the ways to write one entity have in common: a number's digits, and all but secrets in lower case."""
-    digits = F.regexp_replace(written, r"\D", "")
-    return F.when(kind.isin(*DIGIT_KINDS), digits).when(kind == "secret", written).otherwise(F.lower(written))
+    """What the ways to write one entity have in common: numbers without separators, and words in lower case."""
+    return (
+        F.when(kind.isin(*NUMBER_KINDS), F.regexp_replace(written, "[^0-9A-Z]", ""))
+        .when(kind == "mac", F.translate(F.lower(written), "-", ":"))
+        .when(kind == "secret", written)
+        .otherwise(F.lower(written))
+    )

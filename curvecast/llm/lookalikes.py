@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curvecast.llm.entities import DIGIT_KINDS, GIVEN_NAMES, NAME_KINDS
+from curvecast.llm.entities import GIVEN_NAMES, NAME_KINDS, NUMBER_KINDS
 
 # The consonants and the vowels that made-up words of each script are spelled with.
 _LETTERS = {
@@ -57,7 +57,7 @@ def _scrambled(value: Column, seed: Column) -> Column:
 
         return F.array_join(F.transform(_characters(value), other), "")
 
-    is_hexadecimal = value.rlike(r"^\p{XDigit}{8,}+\P{L}*+$")
+    is_hexadecimal = value.rlike(r"^(?:\p{XDigit}{8,}+\P{L}*+|\p{XDigit}*+:[\p{XDigit}:]++)$")
     return F.when(is_hexadecimal, spelled_with(lambda _: F.lit("abcdef"))).otherwise(spelled_with(alike))
 
 
@@ -78,6 +78,17 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(body, F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """The number of an account in a country, with the check digits that leave 1 when it is divided by 97."""
+
+    def carry(remainder: Column, character: Column) -> Column:
+        worth = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(worth < 10, 10).otherwise(100) + worth) % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), carry)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _number(value: Column, seed: Column) -> Column:
     """A leading 0 stays, and no other first digit is one that phone or social security numbers avoid."""
     first = F.when(value.startswith("0"), 0).otherwise(2 + _draw(seed, 0, 7))
@@ -114,23 +125,28 @@ def _family_name(value: Column, seed: Column, slack: Column) -> Column:
 def lookalike(kind: Column, value: Column, gender: Column, seed: Column, slack: Column) -> Column:
     """A made-up entity like ``value``, decided by ``seed``. Each unit of ``slack`` allows many more, longer ones."""
     padded = F.concat(value, F.repeat(F.lit("1"), slack))
+    scrambled = _scrambled(padded, seed)
     return (
         F.when(kind == "given", _given_name(value, gender, seed, slack))
         .when(kind == "family", _family_name(value, seed, slack))
         .when(kind == "ip", _address(value, seed, slack))
         .when(kind == "card", _card(padded, seed))
-        .when(kind.isin(*DIGIT_KINDS), _number(padded, seed))
-        .otherwise(_scrambled(padded, seed))
+        .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))))
+        .when(kind.isin(*NUMBER_KINDS), _number(padded, seed))
+        .when(kind == "street", F.regexp_replace(scrambled, "^0", "1"))
+        .otherwise(scrambled)
     )
 
 
 def written_like(kind: Column, value: Column, model: Column) -> Column:
     """An entity's ``value`` with the separators and capitals of the written entity ``model``."""
-    gaps = F.split(model, r"\d")
+    gaps = F.split(model, "[0-9A-Z]")
     spaced = F.zip_with(gaps, _characters(value), lambda gap, digit: F.concat_ws("", gap, digit))
     capitalised = F.array_join(F.transform(F.split(value, "-"), lambda name: F.initcap(name)), "-")
+    cased = F.array_join(F.zip_with(_characters(value), _characters(model), _cased_like), "")
     return (
-        F.when(kind.isin(*DIGIT_KINDS), F.array_join(spaced, ""))
+        F.when(kind.isin(*NUMBER_KINDS), F.array_join(spaced, ""))
         .when(kind.isin(*NAME_KINDS), F.when(model == F.upper(model), F.upper(value)).otherwise(capitalised))
-        .otherwise(F.array_join(F.zip_with(_characters(value), _characters(model), _cased_like), ""))
+        .when(kind == "mac", F.replace(cased, F.lit(":"), F.substring(model, 3, 1)))
+        .otherwise(cased)
     )

@@ -80,10 +80,10 @@ def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Every ``doc_id`` with surrogates in its ``text``, the number ``n_replaced`` of mentions and their ``kinds``.
 
-    Found are e-mail and IPv4 addresses, card, phone and social security numbers, access keys and passwords, and
-    names after a title or with a known given name. Such a name is also replaced where it stands alone in the same
-    text. The same ``key`` and corpus give the same result. Whoever has the key, or the query plans, which hold
-    values derived from it, can test guesses at what a surrogate stands for.
+    Found are e-mail, IP, MAC and English street addresses, card, European bank account, phone and social security
+    numbers, access keys and passwords, and names after a title or with a known given name. Such a name is also
+    replaced where it stands alone in the same text. The same ``key`` and corpus give the same result. Whoever has
+    the key, or the query plans, which hold values derived from it, can test guesses at what a surrogate stands for.
 
     All else in a text stays as it is, whatever its length; a null text becomes empty. No rows give no rows. Rows
     without an id are left out, and rows that share an id are one document with the greatest of their texts.
