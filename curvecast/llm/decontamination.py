@@ -2,7 +2,8 @@
 
 An item that occurs with at most ``k`` edits has one of any ``k + 1`` pieces intact. So the pieces are looked up
 exactly, and only the words around a hit are checked by edit distance (Myers, "A fast bit-vector algorithm for
-approximate string matching based on dynamic programming", 1999).
+approximate string matching based on dynamic programming", 1999). A phrase that many items share hits far more often
+than any of them occurs, so stretches with too few of the item's words are ruled out first, which loses no match.
 """
 
 import functools
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curvecast.llm.frames import whole_text
-from curvecast.llm.words import Words, byte_set, chunks, combine, from_blobs, portions, ranges
+from curvecast.llm.words import Words, bounds_of, byte_set, chunks, combine, from_blobs, portions, ranges, scramble
 from curvecast.operators.skew import broadcast_if_small, with_total_before
 from curvecast.session import checkpoint
 
 _SEPARATORS = byte_set(bytes(code for code in range(128) if not chr(code).isalnum()))
 _FILTER_SLOTS = 2**22
 _HITS_AT_ONCE = 2**19
+_WORDS_AT_ONCE = 2**17
+_SLOTS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,10 @@ def _growing_hashes(hashes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[i
 
 
 class Pieces(NamedTuple):
-    """Benchmark items and their pieces, the latter sorted by ``key``."""
+    """Benchmark items and their pieces, the latter sorted by ``key``.
+
+    ``may_hit`` and ``may_hold`` are hashed sets, of the keys and of each item's words, that err only by saying yes.
+    """
 
     words: np.ndarray
     bounds: np.ndarray
@@ -97,6 +103,12 @@ class Pieces(NamedTuple):
     offset: np.ndarray
     key_lengths: np.ndarray
     may_hit: np.ndarray
+    may_hold: np.ndarray
+
+
+def _word_slots(items: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, slots: int) -> np.ndarray:
+    """One of ``slots``, a power of two, for each word, where ``lengths[i]`` words in a row go with ``items[i]``."""
+    return ((hashes + scramble(items.astype(np.uint64)).repeat(lengths)) & (slots - 1)).view(np.int64)
 
 
 def cut_into_pieces(items: pa.Array, settings: MatchSettings) -> Pieces:
@@ -115,8 +127,11 @@ def cut_into_pieces(items: pa.Array, settings: MatchSettings) -> Pieces:
         key[lengths == length] = runs[(words.bounds[item] + offset)[lengths == length]]
     may_hit = np.zeros(_FILTER_SLOTS, bool)
     may_hit[key % _FILTER_SLOTS] = True
+    may_hold = np.zeros(2 ** (_SLOTS_PER_WORD * len(hashes)).bit_length(), bool)
+    may_hold[_word_slots(np.arange(len(sizes)), sizes, hashes, len(may_hold))] = True
     order = np.argsort(key)
-    return Pieces(hashes, words.bounds, budgets, key[order], item[order], offset[order], np.unique(lengths), may_hit)
+    by_key = key[order], item[order], offset[order]
+    return Pieces(hashes, words.bounds, budgets, *by_key, np.unique(lengths), may_hit, may_hold)
 
 
 def _hits(hashes: np.ndarray, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,34 +147,40 @@ def _hits(hashes: np.ndarray, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.n
         yield np.repeat(positions[part], counts[part]), ranges(first[part], counts[part])
 
 
-def _stretches(words: Words, hashes: np.ndarray, pieces: Pieces, min_words: int) -> Iterator[list[int]]:
-    """``(item, text, start, end)`` wherever an item may lie around hits. Overlapping stretches are merged."""
+def _stretches(words: Words, hashes: np.ndarray, pieces: Pieces, min_words: int) -> Iterator[np.ndarray]:
+    """Rows of ``(item, text, start, end)`` wherever an item may lie around hits. Overlapping stretches are merged."""
+    sizes = np.diff(pieces.bounds)
     for position, piece in _hits(hashes, pieces):
         item, text = pieces.item[piece], np.searchsorted(words.bounds, position, side="right") - 1
-        size, slack, origin = np.diff(pieces.bounds)[item], pieces.budgets[item], position - pieces.offset[piece]
-        start = np.maximum(origin - slack, words.bounds[text])
-        end = np.minimum(origin + size + slack, words.bounds[text + 1])
-        is_possible = (size >= min_words) | (words.counts[text] == size)
-        merged = None
-        for stretch in np.unique(np.column_stack([item, text, start, end])[is_possible], axis=0).tolist():
-            if merged and merged[:2] == stretch[:2] and stretch[2] <= merged[3]:
-                merged[3] = max(merged[3], stretch[3])
-                continue
-            if merged:
-                yield merged
-            merged = stretch
-        if merged:
-            yield merged
-
-
-def _matches_in(texts: pa.Array, pieces: Pieces, min_words: int) -> np.ndarray:
+        is_possible = (sizes[item] >= min_words) | (words.counts[text] == sizes[item])
+        hits = np.stack([position - pieces.offset[piece], text, item])[:, is_possible]
+        origin, text, item = hits[:, np.lexsort(hits)]
+        start = np.maximum(origin - pieces.budgets[item], words.bounds[text])
+        end = np.minimum(origin + sizes[item] + pieces.budgets[item], words.bounds[text + 1])
+        is_apart = np.ones(len(item) + 1, bool)
+        is_apart[1:-1] = (np.diff(item) != 0) | (np.diff(text) != 0) | (start[1:] > end[:-1])
+        opens, closes = is_apart[:-1], is_apart[1:]
+        merged = np.column_stack([item[opens], text[opens], start[opens], end[closes]])
+        yield from (merged[part] for part in portions(end[closes] - start[opens], _WORDS_AT_ONCE))
+
+
+def _has_enough_words(stretches: np.ndarray, hashes: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Which stretches may have as many of their item's words as its edit budget leaves untouched."""
+    item, _, start, end = stretches.T
+    slots = _word_slots(item, end - start, hashes.take(ranges(start, end - start)), len(pieces.may_hold))
+    shared = np.add.reduceat(pieces.may_hold.take(slots), bounds_of(end - start)[:-1], dtype=np.int64)
+    return shared >= pieces.bounds[item + 1] - pieces.bounds[item] - pieces.budgets[item]
+
+
+def matches_in(texts: pa.Array, pieces: Pieces, min_words: int) -> np.ndarray:
     """Rows of ``(text, item, edits)``, one for each stretch that holds an item."""
     words = plain_words(texts)
     hashes, found = words.hashes(), []
-    for item, text, start, end in _stretches(words, hashes, pieces, min_words):
-        pattern = pieces.words[pieces.bounds[item] : pieces.bounds[item + 1]]
-        if (edits := least_edits(pattern.tolist(), hashes[start:end].tolist())) <= pieces.budgets[item]:
-            found.append((text, item, edits))
+    for stretches in _stretches(words, hashes, pieces, min_words):
+        for item, text, start, end in stretches[_has_enough_words(stretches, hashes, pieces)].tolist():
+            pattern = pieces.words[pieces.bounds[item] : pieces.bounds[item + 1]]
+            if (edits := least_edits(pattern.tolist(), hashes[start:end].tolist())) <= pieces.budgets[item]:
+                found.append((text, item, edits))
     return np.array(found, np.int32).reshape(-1, 3)
 
 
@@ -171,7 +192,7 @@ def _block_matches(texts: DataFrame, block: DataFrame, settings: MatchSettings)
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, arrays = shared.value
         for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            text, item, edits = _matches_in(docs["text"], Pieces(*arrays), settings.min_words).T
+            text, item, edits = matches_in(docs["text"], Pieces(*arrays), settings.min_words).T
             yield pa.record_batch({"doc_id": docs["doc_id"].take(text), "item_id": item_ids.take(item), "edits": edits})
 
     id_type = block.schema["item_id"].dataType.simpleString()

@@ -1,6 +1,7 @@
 """Pieces and bit vectors find the matches that the full distance table would."""
 
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -12,8 +13,10 @@ from curvecast.llm.decontamination import (
     MatchSettings,
     benchmark_matches,
     contamination,
+    cut_into_pieces,
     drop_contaminated,
     least_edits,
+    matches_in,
     plain_words,
 )
 from tests.compare import rows_of
@@ -43,6 +46,30 @@ def test_bit_vectors_equal_the_table(pattern, text):
     assert least_edits(pattern, text) == table_distance(pattern, text)
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.text("abcd", min_size=1, max_size=14), max_size=5),
+    st.lists(st.text("abcde", max_size=30), min_size=1, max_size=5),
+    st.sampled_from([0, 0.15, 0.3, 0.5]),
+)
+def test_no_filter_loses_a_match(items, texts, rate):
+    spaced_items, spaced_texts = (pa.array(map(" ".join, rows), pa.string()) for rows in (items, texts))
+    with mock.patch.multiple("curvecast.llm.decontamination", _HITS_AT_ONCE=7, _WORDS_AT_ONCE=20):
+        rows = matches_in(spaced_texts, cut_into_pieces(spaced_items, MatchSettings(rate, 1)), 1).tolist()
+    distances = {(t, i): table_distance(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {pair: edits for pair, edits in distances.items() if edits <= len(items[pair[1]]) * rate + 1e-9}
+    assert {(text, item): edits for text, item, edits in sorted(rows, reverse=True)} == expected
+
+
+def test_a_phrase_that_all_items_share_costs_no_edit_distances():
+    opening = "which of the following statements about it is true"
+    items = [" ".join([opening, *(f"w{number}x{at}" for at in range(40))]) for number in range(500)]
+    texts = [f"{prose(80, seed)} {opening} {prose(80, seed + 1)}" for seed in range(20)] + [f"see {items[7]}"]
+    with mock.patch("curvecast.llm.decontamination.least_edits", wraps=least_edits) as verify:
+        found = matches_in(pa.array(texts), cut_into_pieces(pa.array(items), MatchSettings()), 8)
+    assert found.tolist() == [[20, 7, 0]] and verify.call_count == 1
+
+
 @pytest.mark.parametrize("text", ["Été, d'or\n3×4÷2", "ÉTÉ d’or — 3 «4»\u00a02", "été;D-OR(3)4_2"])
 def test_case_and_punctuation_do_not_count(text):
     assert plain_words(pa.array([text])).spelled(slice(None)) == "été d or 3 4 2".encode().split()
