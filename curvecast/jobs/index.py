@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvecast.operators.documents import bulk_entries, repairs, write_batches
+from curvecast.operators.documents import bulk_entries, delete_action, repairs, stale_documents, write_batches
 from curvecast.operators.versions import DOCUMENT_KEY, current_bars, current_documents
 from curvecast.session import checkpoint
 from curvecast.sinks.delivery import Retries, Sender, Service, deliver_entries, send_batches
@@ -48,6 +48,17 @@ def repair_index(writes: DataFrame, feed: DataFrame, out: str) -> DataFrame:
     return planned.select(*DOCUMENT_KEY, "action").join(index.read().drop("write_id"), DOCUMENT_KEY, "left")
 
 
+def write_retractions(stored: DataFrame, fresh: DataFrame, out: str) -> tuple[str, DataFrame]:
+    """Replace ``<out>/files`` with bulk deletions of the stored documents that a fresh run does not overwrite.
+
+    The documents themselves go to ``<out>/retracted`` first, so that the deletions can be reviewed and undone.
+    Returns the folder of the files and that table. The index is not touched, and a stopped run is simply run again.
+    """
+    spark = stored.sparkSession
+    stale = Table(spark, f"{out}/retracted").replace(stale_documents(stored, fresh))
+    return FileSet(spark, f"{out}/files").replace(stale.select(delete_action()).write.text), stale
+
+
 def hand_over(batches: DataFrame, sender: Sender, out: str) -> DataFrame:
     """Send stored batches, resuming from ``<out>/receipts``, and store each one's outcome in ``<out>/deliveries``."""
     return Table(batches.sparkSession, f"{out}/deliveries").replace(send_batches(batches, sender, f"{out}/receipts"))

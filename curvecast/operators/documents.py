@@ -101,6 +101,26 @@ def write_batches(writes: DataFrame, size: int = BULK_SIZE) -> DataFrame:
     )
 
 
+def stale_documents(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ``stored`` documents that publishing a whole ``fresh`` run would leave standing, with a ``reason``.
+
+    That is ``no_forecast`` if the run has nothing for the ticker, and else ``outside_forecast``. An index to which
+    the run publishes nothing has no stale documents, so a run on an empty feed retracts none.
+    """
+    keys = checkpoint(fresh.select(*DOCUMENT_KEY))
+    tickers = checkpoint(keys.select(*TICKER_KEY, F.lit("outside_forecast").alias("reason")).distinct())
+    indexes = Lookup(tickers.select("index_name").distinct(), "index_name")
+    left_over = indexes.attach_to(stored.join(keys, DOCUMENT_KEY, "left_anti"), "doc_type", "inner")
+    explained = Lookup(tickers, *TICKER_KEY).attach_to(left_over, "doc_no").fillna("no_forecast", "reason")
+    return explained.select(*DOCUMENT_KEY, "reason", "doc")
+
+
+def delete_action() -> Column:
+    """The bulk line that deletes the document with a row's index name, type and number."""
+    key = F.expr("struct(index_name AS _index, doc_type AS _type, doc_no AS _id)")
+    return F.to_json(F.struct(key.alias("delete")))
+
+
 def with_actual_price(documents: DataFrame, bars: DataFrame) -> DataFrame:
     """Add the ``ticker``, ``trade_date`` and ``mid`` price of the current bar that a document is about.
 

@@ -22,11 +22,22 @@ def forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.as_actions(documents.as_documents(forecast))
 
 
+def _linear_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecast = linear_forecast(feed_examples(feed(spark, data_dir)))
+    return documents.as_documents(forecast.withColumn("regressionmodel", F.lit("lrm")))
+
+
 def upsert_forecast_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish fresh linear forecasts over the existing index, and show what was inserted, replaced and kept."""
     index = jobs.restore_index(table(spark, data_dir, "index_writes"), scratch_folder(spark, "index"))
-    forecast = linear_forecast(feed_examples(feed(spark, data_dir))).withColumn("regressionmodel", F.lit("lrm"))
-    return jobs.publish_over(index, documents.as_documents(forecast)).select(*DOCUMENT_KEY, "doc.*", "action")
+    return jobs.publish_over(index, _linear_documents(spark, data_dir)).select(*DOCUMENT_KEY, "doc.*", "action")
+
+
+def retract_stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write bulk deletions for the published documents that fresh linear forecasts no longer overwrite."""
+    fresh, out = _linear_documents(spark, data_dir), scratch_folder(spark, "retractions")
+    _, stale = jobs.write_retractions(published(spark, data_dir), fresh, out)
+    return stale.select(*DOCUMENT_KEY, "reason", "doc.*")
 
 
 def export_bulk_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -284,6 +284,26 @@ def test_a_repair_survives_a_stop_keeps_what_it_changes_and_is_final(spark, run,
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_retractions_name_just_what_a_run_leaves_behind_in_its_own_index(spark, tmp_path):
+    def documents(*keys: tuple):
+        rows = [(*key, ("2025-01-02",)) for key in keys]
+        return spark.createDataFrame(rows, "index_name string, doc_type string, doc_no int, doc struct<date string>")
+
+    def retract(fresh) -> tuple[list[str], dict]:
+        folder, stale = index.write_retractions(published, fresh, str(tmp_path))
+        why = {(row["doc_type"], row["doc_no"]): row["reason"] for row in rows_of(stale)}
+        return sorted(row["value"] for row in rows_of(spark.read.text(folder))), why
+
+    published = documents(("live", "A.csv", 1), ("live", "A.csv", 2), ("live", 'B".csv', 1), ("trial", "A.csv", 2))
+    lines, why = retract(documents(("live", "A.csv", 1), ("live", "C.csv", 1)))
+    assert why == {("A.csv", 2): "outside_forecast", ('B".csv', 1): "no_forecast"}
+    assert lines == [
+        '{"delete":{"_index":"live","_type":"A.csv","_id":2}}',
+        r'{"delete":{"_index":"live","_type":"B\".csv","_id":1}}',
+    ]
+    assert retract(documents()) == ([], {})
+
+
 @pytest.mark.parametrize("settings", [ForecastSettings.as_written(), ForecastSettings(feature="open_close")])
 def test_a_run_in_which_no_ticker_is_usable_only_reports_that(spark, tmp_path, settings):
     feed = frame(spark, "price_bars", bars(CLOSES))
