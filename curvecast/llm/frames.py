@@ -1,15 +1,20 @@
 """DataFrame steps that several corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvecast.llm.words import chunks
+from curvecast.llm.words import CHUNK_BYTES, chunks
 
 BATCH_BYTES = 4 * 2**20
+TASK_BYTES = 128 * 2**20
+
+Built = TypeVar("Built")
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,6 +28,28 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def tasks_for(spark: SparkSession, shuffled_bytes: float) -> int:
+    """How many tasks should share a shuffle of the given size: the session's number, or more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(shuffled_bytes / TASK_BYTES))
+
+
+def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
+    """For use in tasks: ``build(*arguments)``, which each Python worker makes once and keeps from task to task."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
+def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs whose ``text`` has about ``limit`` bytes."""
+    return (batch[rows] for batch in batches for rows in chunks(batch["text"], limit))
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``. Rows without an id go, and of those that share one, the greatest text stays.
 

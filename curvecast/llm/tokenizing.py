@@ -4,12 +4,16 @@ import itertools
 import os
 import re
 import string
+from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from curvecast.llm.frames import once_per_worker
 from curvecast.llm.words import Words, byte_set, ranges
 
 _SLOTS = 2**22
@@ -22,7 +26,8 @@ _PROBE = " One two's,  THREE\n\nfour.\t56 (7) é\r\nΟΔΟΣ 漢字 - 'll\x0b\x0
 )
 
 
-def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists in one array, and how many each has."""
     return np.fromiter(itertools.chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
 
 
@@ -93,7 +98,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the non-null ``texts`` end to end, and how many each has."""
         if not self.works_by_word:
-            return _end_to_end(self._tokenize(texts.to_pylist()))
+            return end_to_end(self._tokenize(texts.to_pylist()))
         if self._memory.is_full():
             self._memory = WordMemory(self._id_type)
         words = self._simple_words(texts) if self._may_simplify else Words(texts)
@@ -129,4 +134,17 @@ class Encoder:
     def _by_word(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         marked = [(word.decode(), self._may_skip_to_model and word.isalpha() and word.islower()) for word in words]
         others = iter(self._tokenize([word for word, is_plain in marked if not is_plain]))
-        return _end_to_end([self._by_model(word) if is_plain else next(others) for word, is_plain in marked])
+        return end_to_end([self._by_model(word) if is_plain else next(others) for word, is_plain in marked])
+
+
+def document_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """For use in tasks: ``Encoder.encode`` with ``end_id`` after each text. Executors need not have the file."""
+    encoder = once_per_worker(spark, Encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = encoder().encode(texts)
+        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+    return encode

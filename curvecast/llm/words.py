@@ -130,6 +130,18 @@ class Words:
         data = self.data.tobytes()
         return [data[start:end] for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
 
+    def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words with one space after each, and the bounds of the words among them."""
+        lengths = self.ends - self.starts + 1
+        data, bounds = self.data.take(ranges(self.starts, lengths)), bounds_of(lengths)
+        data[bounds[1:] - 1] = ord(" ")
+        return data, bounds
+
+    def codes(self) -> np.ndarray:
+        """A number for each word that just the equal words of this batch share."""
+        words_and_gaps = to_blobs(self.data, np.diff(np.column_stack([self.starts, self.ends]).ravel(), prepend=0))
+        return words_and_gaps.take(np.arange(1, 2 * len(self), 2)).dictionary_encode().indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Ordinary words are read eight bytes at a time, all at once."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
