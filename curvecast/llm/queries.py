@@ -6,22 +6,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curvecast.llm.alignment import align_tokens, groups_digest, link_support
 from curvecast.llm.chats import format_chats
 from curvecast.llm.classifier import fit_quality_model
 from curvecast.llm.decontamination import contamination
 from curvecast.llm.frames import use_small_batches, whole_text
 from curvecast.llm.jaccard import similarity_classes
 from curvecast.llm.mixing import mixture
+from curvecast.llm.packing import pack_pieces, token_pieces
+from curvecast.llm.phrases import collocations
 from curvecast.llm.quality_rules import judge_quality
 from curvecast.llm.sharding import assign_shards
 from curvecast.llm.substrings import remove_repeats
 from curvecast.llm.surrogates import replace_personal_data
 from curvecast.llm.token_files import read_tokens, write_tokens
-from curvecast.session import scratch_folder
+from curvecast.session import checkpoint, scratch_folder
 
 SHARDS = 40
 LEAST_SCORE = 0.3
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_ID = 1
 SECRET_SETTING = "spark.curvecast.surrogates.secret"
 TRIAL_SECRET = "public key for trial runs"
@@ -35,6 +39,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str = TOKENIZER, folder: str | None = None) -> str:
+    """The path of a tokenizer in ``folder``, by default in the one that the environment names as ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def is_held_out() -> Column:
     """True for the fifth of all ids whose labels are never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -114,3 +123,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, give or take 15% of the item's words."""
     return contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place and checksum of each piece of each document in training sequences of 4,096 tokens."""
+    pieces = token_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_file(), END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    aligned = align_tokens(corpus_table(spark, data_dir, "documents"), *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
+    summary = {name: F.size(each).cast("bigint") for name, each in lists.items()} | {"groups_sha256": groups_digest()}
+    stored = checkpoint(aligned.withColumns(summary).drop("a_ids", "b_ids", "a_cuts", "b_cuts"))
+    supported = stored.select("doc_id", *summary).join(link_support(stored), "doc_id", "left").fillna(0)
+    return supported.select("doc_id", *lists, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words among those that occur 30 times or more."""
+    return collocations(corpus_table(spark, data_dir, "documents"))

@@ -1,4 +1,4 @@
-"""Three corpus queries stated a second time, as brute-force DuckDB SQL that the tests compare with."""
+"""Corpus queries stated a second time, as brute-force DuckDB SQL that the tests compare with."""
 
 _WORDS = r"SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents"
 
@@ -64,3 +64,40 @@ SELECT conv_id, part, count(*)::INT AS n_turns, string_agg(head || body || chr(1
         AS trained_spans
 FROM placed GROUP BY conv_id, part
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+clauses AS (SELECT lang, unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')) AS clause FROM lowered),
+split AS (SELECT lang, regexp_extract_all(clause, '[^\x20\x09]+') AS words FROM clauses),
+runs AS (
+    SELECT lang, size, unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+        AS phrase
+    FROM split, range(1, 5) sizes(size)
+),
+counts AS MATERIALIZED (SELECT lang, phrase, size, count(*) AS a FROM runs GROUP BY ALL),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang),
+candidates AS (SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND a >= 30),
+within AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(a) AS longer
+    FROM candidates, range(1, 4) firsts(i), range(2, 5) lasts(j) WHERE i < j AND j <= size AND j - i + 1 < size
+    GROUP BY ALL
+),
+parts AS MATERIALIZED (
+    SELECT lang, phrase, a, k, {lang: lang, phrase: array_to_string(words[1:k], ' ')} AS head,
+        {lang: lang, phrase: array_to_string(words[k + 1:], ' ')} AS tail
+    FROM candidates LEFT JOIN within USING (lang, phrase), range(1, 4) places(k)
+    WHERE k < size AND 100 * coalesce(longer, 0) < 80 * a
+),
+keyed AS MATERIALIZED (SELECT {lang: lang, phrase: phrase} AS key, a AS f FROM counts),
+cuts AS (
+    SELECT lang, phrase, a, heads.f AS l, tails.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM parts JOIN keyed heads ON heads.key = head JOIN keyed tails ON tails.key = tail
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM cuts JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
