@@ -14,20 +14,21 @@ MAX_SALTED_KEYS = 10_000
 
 
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summary: Column, carry: Callable[[str], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], summaries: list[Column], carry: Callable[[str], Column]
 ) -> DataFrame:
-    """Cut the sorted rows into even slices, so that a hot key spans many, and add ``_slice`` and ``_carried``.
+    """Cut the sorted rows into even slices, so that a hot key spans many, and add ``_slice`` and ``_carried<n>``.
 
-    The latter is ``carry`` over the ``summary`` of each earlier slice of the same key. Only a slice's first
-    key can have earlier slices, so at most one row per slice is broadcast. The checkpoint pins the cuts.
+    The latter are ``carry`` over each of the ``summaries`` of the earlier slices of the same key. Only a slice's
+    first key can have earlier slices, so at most one row per slice is broadcast. The checkpoint pins the cuts.
     """
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    names = [f"_carried{number}" for number in range(len(summaries))]
     carries = (
         sliced.groupBy(*keys, "_slice")
-        .agg(summary.alias("_summary"))
-        .select(*keys, "_slice", carry("_summary").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(summary.alias(name) for summary, name in zip(summaries, names)))
+        .withColumns({name: carry(name).over(earlier) for name in names})
+        .where(" OR ".join(f"{name} IS NOT NULL" for name in names))
     )
     # Hashing could bring several slices of a hot key together again, so each slice keeps a task of its own.
     one_per_task = sliced.repartitionById((sliced.agg(F.max("_slice")).first()[0] or 0) + 1, "_slice")
@@ -36,9 +37,9 @@ def _in_slices(
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Like ``row_number`` over non-null ``keys``, without putting a whole key into one task."""
-    sliced = _in_slices(rows, keys, order, F.count("*"), F.sum)
+    sliced = _in_slices(rows, keys, order, [F.count("*")], F.sum)
     in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return sliced.select(*rows.columns, (in_slice + F.coalesce("_carried", F.lit(0))).alias(name))
+    return sliced.select(*rows.columns, (in_slice + F.coalesce("_carried0", F.lit(0))).alias(name))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -47,17 +48,25 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     Adds the struct ``previous`` with the given columns of the row before; it is null in a key's first row.
     """
     value = F.struct(*columns)
-    sliced = _in_slices(rows, keys, order, F.max_by(value, F.struct(*order)), F.last)
+    sliced = _in_slices(rows, keys, order, [F.max_by(value, F.struct(*order))], F.last)
     in_slice = F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return sliced.select(*rows.columns, F.coalesce(in_slice, "_carried").alias("previous"))
+    return sliced.select(*rows.columns, F.coalesce(in_slice, "_carried0").alias("previous"))
 
 
-def with_total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """The sum of ``value`` over the earlier rows of the same non-null ``keys``, with no whole key in one task."""
-    sliced = _in_slices(rows, keys, order, F.sum(value), F.sum)
+def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """The sum of each named value over the earlier rows of the same non-null ``keys``, with no whole key in a task."""
+    sliced = _in_slices(rows, keys, order, [F.sum(value) for value in values.values()], F.sum)
     earlier = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.coalesce("_carried", F.lit(0))
-    return sliced.select(*rows.columns, total.alias(name))
+    totals = [
+        (F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.coalesce(f"_carried{number}", F.lit(0))).alias(name)
+        for number, (name, value) in enumerate(values.items())
+    ]
+    return sliced.select(*rows.columns, *totals)
+
+
+def with_total_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """``with_totals_before`` for one column."""
+    return with_totals_before(rows, keys, order, **{name: F.col(value)})
 
 
 def _is_small(table: DataFrame, most_bytes: int) -> bool:
@@ -70,6 +79,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _is_small(table, BROADCAST_BYTES) else table
 
 
+def count_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``count`` of those distinct rows that are among the stored ``wanted`` ones, however frequent some are."""
+    keys = wanted.columns
+    if _is_small(wanted, BROADCAST_BYTES):
+        return rows.join(F.broadcast(wanted), keys, "left_semi").groupBy(*keys).count()
+    return rows.groupBy(*keys).count().join(wanted, keys, "left_semi")
+
+
 def _one_of(count: Column, spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), count)
 
