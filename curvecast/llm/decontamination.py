@@ -1,246 +1,140 @@
 """Find benchmark items in documents, allowing for a few changed words.
 
-An item that occurs with at most ``k`` edits has one of any ``k + 1`` pieces intact. So the pieces are looked up
-exactly, and only the words around a hit are checked by edit distance (Myers, "A fast bit-vector algorithm for
-approximate string matching based on dynamic programming", 1999). A phrase that many items share hits far more often
-than any of them occurs, so stretches with too few of the item's words are ruled out first, which loses no match.
+The corpus is read twice, however large the benchmark is, and neither passes through one machine:
+
+1. The items are cut into pieces (see :mod:`curvecast.llm.pigeonholes`), whose keys fill a filter of bounded size.
+2. The first reading yields the runs of words that pass the filter. They are joined with the pieces. A phrase that many
+   items share hits far more often than any of them occurs, so the join itself drops hits in the wrong surroundings.
+3. The second reading yields the stretches around the remaining hits, which meet their items for the edit distance.
 """
 
-import functools
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvecast.llm.frames import whole_text
-from curvecast.llm.words import Words, bounds_of, byte_set, chunks, combine, from_blobs, portions, ranges, scramble
-from curvecast.operators.skew import broadcast_if_small, with_total_before
+from curvecast.llm import pigeonholes
+from curvecast.llm.frames import per_text, text_chunks, whole_text
+from curvecast.llm.key_filter import key_filter
+from curvecast.llm.pigeonholes import SET_WORDS
+from curvecast.llm.words import portions, ranges, to_blobs
+from curvecast.operators.skew import Lookup, broadcast_if_small
 from curvecast.session import checkpoint
 
-_SEPARATORS = byte_set(bytes(code for code in range(128) if not chr(code).isalnum()))
-_FILTER_SLOTS = 2**22
-_HITS_AT_ONCE = 2**19
-_WORDS_AT_ONCE = 2**17
-_SLOTS_PER_WORD = 4
+_WORDS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """An item of ``n`` words may occur with ``floor(edit_rate * n)`` words inserted, dropped or replaced.
-
-    An item of fewer than ``min_words`` words could occur anywhere by chance, so it matches only a document that
-    says exactly the same. The corpus is read once for every ``block_bytes`` of benchmark text.
-    """
+    """An item of ``n`` words may occur with ``floor(edit_rate * n)`` words inserted, dropped or replaced."""
 
     edit_rate: float = 0.15
-    min_words: int = 8
-    block_bytes: int = 16 * 2**20
 
     def __post_init__(self):
         if not 0 <= self.edit_rate < 1:
             raise ValueError("edit_rate must lie in [0, 1)")
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters, marks and digits in lower case. Each Chinese or Japanese character is a word."""
-    data = from_blobs(texts, np.uint8)[0]
-    # Texts in unadorned Latin script need no pattern: all their other characters are ASCII.
-    multiply_or_divide = data[np.flatnonzero(data == 0xC3) + 1] | 0x20 == 0xB7
-    if ((data > 0xC9) | (data == 0xC2)).any() or multiply_or_divide.any():
-        texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
-        texts = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
-    return Words(pc.utf8_lower(texts), _SEPARATORS)
+def _with_set(names: str, word_set: str) -> str:
+    return ", ".join(f"{name} bigint" for name in [*names.split(), *(f"{word_set}{n}" for n in range(SET_WORDS))])
 
 
-def least_edits(pattern: Sequence[int], text: Sequence[int]) -> int:
-    """The least edit distance between a non-empty ``pattern`` and any stretch of ``text``.
+def suspect_stretches(texts: DataFrame, items: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Rows of ``doc_id``, ``item`` and word positions ``start:end``, one of which holds each occurrence of an item."""
 
-    A column of the distance table is held as two bit sets, of the rows where it rises and where it falls.
-    """
-    rows_of = {}
-    for row, symbol in enumerate(pattern):
-        rows_of[symbol] = rows_of.get(symbol, 0) | 1 << row
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rises, falls = all_rows, 0
-    least = distance = len(pattern)
-    for symbol in text:
-        equal = rows_of.get(symbol, 0) | falls
-        level = ((equal & rises) + rises ^ rises) | equal
-        grows, shrinks = falls | ~(level | rises), rises & level
-        distance += bool(grows & last_row) - bool(shrinks & last_row)
-        least = min(least, distance)
-        falls = grows << 1 & level & all_rows
-        rises = (shrinks << 1 | ~(grows << 1 | level)) & all_rows
-    return least
-
-
-def _growing_hashes(hashes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the ascending ``lengths``, a hash of every run of that many words."""
-    runs, reached = hashes, 1
-    for length in lengths.tolist():
-        for reached in range(reached + 1, length + 1):
-            runs = combine(runs[:-1], hashes[reached - 1 :])
-        yield length, runs
-
-
-class Pieces(NamedTuple):
-    """Benchmark items and their pieces, the latter sorted by ``key``.
-
-    ``may_hit`` and ``may_hold`` are hashed sets, of the keys and of each item's words, that err only by saying yes.
-    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield from pigeonholes.cut_into_pieces(chunk, settings.edit_rate)
 
-    words: np.ndarray
-    bounds: np.ndarray
-    budgets: np.ndarray
-    key: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
-    key_lengths: np.ndarray
-    may_hit: np.ndarray
-    may_hold: np.ndarray
-
-
-def _word_slots(items: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, slots: int) -> np.ndarray:
-    """One of ``slots``, a power of two, for each word, where ``lengths[i]`` words in a row go with ``items[i]``."""
-    return ((hashes + scramble(items.astype(np.uint64)).repeat(lengths)) & (slots - 1)).view(np.int64)
-
-
-def cut_into_pieces(items: pa.Array, settings: MatchSettings) -> Pieces:
-    """Cut each item into one piece more than its edit budget. Long pieces are keyed by their first words."""
-    words = plain_words(items)
-    hashes, sizes = words.hashes(), words.counts
-    budgets = np.where(sizes < settings.min_words, 0, np.floor(sizes * settings.edit_rate + 1e-9)).astype(np.int64)
-    counts = np.minimum(budgets + 1, sizes)
-    item = np.repeat(np.arange(len(sizes)), counts)
-    number = ranges(np.zeros_like(counts), counts)
-    offset, end = (sizes[item] * edge // counts[item] for edge in (number, number + 1))
-    lengths = np.minimum(end - offset, max(1, settings.min_words))
-
-    key = np.zeros(len(item), np.uint64)
-    for length, runs in _growing_hashes(hashes, np.unique(lengths)):
-        key[lengths == length] = runs[(words.bounds[item] + offset)[lengths == length]]
-    may_hit = np.zeros(_FILTER_SLOTS, bool)
-    may_hit[key % _FILTER_SLOTS] = True
-    may_hold = np.zeros(2 ** (_SLOTS_PER_WORD * len(hashes)).bit_length(), bool)
-    may_hold[_word_slots(np.arange(len(sizes)), sizes, hashes, len(may_hold))] = True
-    order = np.argsort(key)
-    by_key = key[order], item[order], offset[order]
-    return Pieces(hashes, words.bounds, budgets, *by_key, np.unique(lengths), may_hit, may_hold)
-
-
-def _hits(hashes: np.ndarray, pieces: Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word positions and the pieces that begin there, a bounded number at a time."""
-    positions, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for _, runs in _growing_hashes(hashes, pieces.key_lengths):
-        positions.append(np.flatnonzero(pieces.may_hit.take((runs % _FILTER_SLOTS).view(np.int64))))
-        keys.append(runs[positions[-1]])
-    positions, keys = np.concatenate(positions), np.concatenate(keys)
-    first = np.searchsorted(pieces.key, keys)
-    counts = np.searchsorted(pieces.key, keys, side="right") - first
-    for part in portions(counts, _HITS_AT_ONCE):
-        yield np.repeat(positions[part], counts[part]), ranges(first[part], counts[part])
-
-
-def _stretches(words: Words, hashes: np.ndarray, pieces: Pieces, min_words: int) -> Iterator[np.ndarray]:
-    """Rows of ``(item, text, start, end)`` wherever an item may lie around hits. Overlapping stretches are merged."""
-    sizes = np.diff(pieces.bounds)
-    for position, piece in _hits(hashes, pieces):
-        item, text = pieces.item[piece], np.searchsorted(words.bounds, position, side="right") - 1
-        is_possible = (sizes[item] >= min_words) | (words.counts[text] == sizes[item])
-        hits = np.stack([position - pieces.offset[piece], text, item])[:, is_possible]
-        origin, text, item = hits[:, np.lexsort(hits)]
-        start = np.maximum(origin - pieces.budgets[item], words.bounds[text])
-        end = np.minimum(origin + sizes[item] + pieces.budgets[item], words.bounds[text + 1])
-        is_apart = np.ones(len(item) + 1, bool)
-        is_apart[1:-1] = (np.diff(item) != 0) | (np.diff(text) != 0) | (start[1:] > end[:-1])
-        opens, closes = is_apart[:-1], is_apart[1:]
-        merged = np.column_stack([item[opens], text[opens], start[opens], end[closes]])
-        yield from (merged[part] for part in portions(end[closes] - start[opens], _WORDS_AT_ONCE))
-
-
-def _has_enough_words(stretches: np.ndarray, hashes: np.ndarray, pieces: Pieces) -> np.ndarray:
-    """Which stretches may have as many of their item's words as its edit budget leaves untouched."""
-    item, _, start, end = stretches.T
-    slots = _word_slots(item, end - start, hashes.take(ranges(start, end - start)), len(pieces.may_hold))
-    shared = np.add.reduceat(pieces.may_hold.take(slots), bounds_of(end - start)[:-1], dtype=np.int64)
-    return shared >= pieces.bounds[item + 1] - pieces.bounds[item] - pieces.budgets[item]
-
-
-def matches_in(texts: pa.Array, pieces: Pieces, min_words: int) -> np.ndarray:
-    """Rows of ``(text, item, edits)``, one for each stretch that holds an item."""
-    words = plain_words(texts)
-    hashes, found = words.hashes(), []
-    for stretches in _stretches(words, hashes, pieces, min_words):
-        for item, text, start, end in stretches[_has_enough_words(stretches, hashes, pieces)].tolist():
-            pattern = pieces.words[pieces.bounds[item] : pieces.bounds[item + 1]]
-            if (edits := least_edits(pattern.tolist(), hashes[start:end].tolist())) <= pieces.budgets[item]:
-                found.append((text, item, edits))
-    return np.array(found, np.int32).reshape(-1, 3)
-
-
-def _block_matches(texts: DataFrame, block: DataFrame, settings: MatchSettings) -> DataFrame:
-    items = block.toArrow()
-    pieces = cut_into_pieces(items["text"].combine_chunks(), settings)
-    shared = texts.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), tuple(pieces)))
+    schema = _with_set("key key_words item before after slack", "needed")
+    pieces = checkpoint(items.select("item", "text").mapInArrow(cut, schema))
+    key_lengths, may_be_key = sorted(pieces.agg(F.collect_set("key_words")).first()[0]), key_filter(pieces, "key")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, arrays = shared.value
-        for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            text, item, edits = matches_in(docs["text"], Pieces(*arrays), settings.min_words).T
-            yield pa.record_batch({"doc_id": docs["doc_id"].take(text), "item_id": item_ids.take(item), "edits": edits})
+        for chunk in text_chunks(batches):
+            yield from pigeonholes.find_hits(chunk, key_lengths, may_be_key)
+
+    hits = texts.mapInArrow(search, _with_set("key doc_id position", "near"))
+    missing = " + ".join(f"bit_count(needed{n} & ~near{n})" for n in range(SET_WORDS))
+    hopeful = Lookup(pieces, "key").attach_to(hits, "doc_id", "inner").where(f"{missing} <= slack")
+    return hopeful.selectExpr("doc_id", "item", "position - before AS start", "position + after AS end")
 
-    id_type = block.schema["item_id"].dataType.simpleString()
-    return checkpoint(texts.mapInArrow(search, f"doc_id bigint, item_id {id_type}, edits int"))
 
+def _stretch_words(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The word hashes of each ``stretch`` of a ``doc_id`` in which an ``item`` is suspected."""
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items in blocks that stay under ``block_bytes`` without their last item."""
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    sized = checkpoint(items.withColumn("size", F.octet_length("text") + 16))
-    count = math.ceil((sized.agg(F.sum("size")).first()[0] or 0) / block_bytes)
-    if count <= 1:
-        return [sized]
-    placed = checkpoint(with_total_before(sized, [], ["item_id", "text"], "size", "offset"))
-    return [placed.where(F.floor(F.col("offset") / block_bytes) == block) for block in range(count)]
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = pigeonholes.plain_words(chunk["text"])
+            hashes, stretches = words.hashes(), pigeonholes.merged_stretches(words, chunk["suspects"])
+            for part in portions(stretches[3] - stretches[2], _WORDS_AT_ONCE):
+                text, item, start, end = stretches[:, part]
+                stretch = to_blobs(hashes.take(ranges(start, end - start)), end - start)
+                yield pa.record_batch({"doc_id": chunk["doc_id"].take(text), "item": item, "stretch": stretch})
+
+    by_document = suspects.groupBy("doc_id").agg(F.collect_set(F.struct("item", "start", "end")).alias("suspects"))
+    suspected = texts.join(broadcast_if_small(checkpoint(by_document)), "doc_id")
+    return suspected.mapInArrow(read, "doc_id bigint, item bigint, stretch binary")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` such that the document holds the item, with the fewest ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored, and texts of any length
-    are searched whole. Texts and items without words, null or not, match nothing, and neither does an empty table.
-    Repeated rows count once, and a null ``item_id`` is an id like any other. Documents without an id are left out,
-    and rows that share one answer for each other.
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Texts and items of any
+    length are treated alike; a very short item may occur by chance, so its number of words is given as ``item_words``.
+
+    Texts and items without words, null or not, match nothing, and neither does an empty table. Repeated rows count
+    once, and a null ``item_id`` is an id like any other. Documents without an id are left out, and rows that share one
+    answer for each other. Further columns of both tables are ignored, whatever their names.
     """
+
+    def describe(chunk: pa.Array) -> pa.Array:
+        words = pigeonholes.plain_words(chunk)
+        budgets, patterns = pigeonholes.edit_budgets(words.counts, settings.edit_rate), words.hashes()
+        fields = {"item_words": words.counts, "budget": budgets, "pattern": to_blobs(patterns, words.counts)}
+        return pa.record_batch(fields).to_struct_array()
+
+    @F.arrow_udf("int")
+    def least_edits(patterns: pa.Array, stretches: pa.Array) -> pa.Array:
+        sides = ((np.frombuffer(cell, np.uint64).tolist() for cell in side.to_pylist()) for side in (patterns, stretches))
+        return pa.array(map(pigeonholes.least_edits, *sides), pa.int32())
+
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).where("doc_id IS NOT NULL")
-    found = [_block_matches(texts, block, settings) for block in _blocks(benchmark, settings.block_bytes)]
-    return functools.reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
+    distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    numbered = distinct.withColumn("item", F.monotonically_increasing_id())
+    described = per_text(describe, "item_words bigint, budget bigint, pattern binary")(F.col("text")).alias("more")
+    items = checkpoint(numbered.select("*", described).select(*numbered.columns, "more.*"))
+
+    stretches = _stretch_words(texts, suspect_stretches(texts, items, settings))
+    compared = Lookup(items.drop("text"), "item").attach_to(stretches, "doc_id", "inner")
+    measured = compared.groupBy("doc_id", "item_id", "item_words", "budget")
+    found = measured.agg(F.min(least_edits("pattern", "stretch")).alias("edits")).where("edits <= budget")
+    return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"), F.max("item_words").alias("item_words"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """For each ``doc_id``: whether it is ``contaminated``, with ``n_items`` of the ``benchmark_matches``.
 
-    ``closest_item`` is the one with the fewest ``edits``, and of those the least; both are null in a clean document.
+    ``closest_item`` is the one with the fewest ``edits``, and of those the least, and the longest has
+    ``longest_item_words`` words. All three are null in a clean document.
     """
-    matches = benchmark_matches(docs, benchmark, settings).groupBy("doc_id")
-    found = matches.agg(F.count("*").alias("n_items"), F.min(F.struct("edits", "item_id")).alias("closest"))
+    totals = [F.count("*"), F.min(F.struct("edits", "item_id")), F.max("item_words")]
+    found = benchmark_matches(docs, benchmark, settings).groupBy("doc_id").agg(*totals)
     ids = docs.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-    return ids.join(found, "doc_id", "left").selectExpr(
+    return ids.join(found.toDF("doc_id", "n_items", "closest", "longest_item_words"), "doc_id", "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "closest.item_id AS closest_item",
         "closest.edits",
+        "longest_item_words",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """The rows, with all their columns, that have an id and no ``benchmark_matches`` under it."""
+    """The rows, with all their columns under any names, that have an id and no ``benchmark_matches`` under it."""
     leaked = checkpoint(benchmark_matches(docs, benchmark, settings).select("doc_id").distinct())
     return docs.where(F.col("doc_id").isNotNull()).join(broadcast_if_small(leaked), "doc_id", "left_anti")

@@ -1,25 +1,23 @@
 """Pieces and bit vectors find the matches that the full distance table would."""
 
 import random
-from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curvecast.llm import queries
+from curvecast.llm import key_filter, queries
 from curvecast.llm.decontamination import (
     MatchSettings,
     benchmark_matches,
     contamination,
-    cut_into_pieces,
     drop_contaminated,
-    least_edits,
-    matches_in,
-    plain_words,
+    suspect_stretches,
 )
-from tests.compare import rows_of
+from curvecast.llm.pigeonholes import SET_WORDS, cut_into_pieces, find_hits, least_edits, plain_words
+from tests.compare import grouped, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, corpus_sql, documents, edited, prose, with_clashes, words_of
 
 
@@ -37,7 +35,7 @@ def benchmark(spark, items: list):
 
 
 def matches(*arguments) -> set[tuple]:
-    return {tuple(row.values()) for row in rows_of(benchmark_matches(*arguments))}
+    return {(row["doc_id"], row["item_id"], row["edits"]) for row in rows_of(benchmark_matches(*arguments))}
 
 
 @settings(deadline=None)
@@ -46,28 +44,60 @@ def test_bit_vectors_equal_the_table(pattern, text):
     assert least_edits(pattern, text) == table_distance(pattern, text)
 
 
-@settings(deadline=None)
-@given(
-    st.lists(st.text("abcd", min_size=1, max_size=14), max_size=5),
-    st.lists(st.text("abcde", max_size=30), min_size=1, max_size=5),
-    st.sampled_from([0, 0.15, 0.3, 0.5]),
-)
-def test_no_filter_loses_a_match(items, texts, rate):
-    spaced_items, spaced_texts = (pa.array(map(" ".join, rows), pa.string()) for rows in (items, texts))
-    with mock.patch.multiple("curvecast.llm.decontamination", _HITS_AT_ONCE=7, _WORDS_AT_ONCE=20):
-        rows = matches_in(spaced_texts, cut_into_pieces(spaced_items, MatchSettings(rate, 1)), 1).tolist()
-    distances = {(t, i): table_distance(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
-    expected = {pair: edits for pair, edits in distances.items() if edits <= len(items[pair[1]]) * rate + 1e-9}
-    assert {(text, item): edits for text, item, edits in sorted(rows, reverse=True)} == expected
+def edits_around_hits(item: list[str], text: list[str], rate: float) -> int:
+    """The least distance within the stretches that the pieces and their word sets let through."""
+    pieces = cut_into_pieces(pa.record_batch({"item": [0], "text": [" ".join(item)]}), rate)
+    hits = find_hits(pa.record_batch({"doc_id": [0], "text": [" ".join(text)]}), range(1, 9), lambda k: np.arange(len(k)))
+    by_key = grouped([hit for batch in hits for hit in batch.to_pylist()], "key")
+    stretches = {
+        (max(0, hit["position"] - piece["before"]), hit["position"] + piece["after"])
+        for batch in pieces
+        for piece in batch.to_pylist()
+        for hit in by_key.get(piece["key"], [])
+        if sum(((piece[f"needed{n}"] & ~hit[f"near{n}"]) % 2**64).bit_count() for n in range(SET_WORDS)) <= piece["slack"]
+    }
+    return min((least_edits(item, text[start:end]) for start, end in stretches), default=len(item))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("abcd", min_size=1, max_size=14), st.text("abcde", max_size=30), st.sampled_from([0, 0.15, 0.3, 0.5]))
+def test_no_filter_loses_a_match(item, text, rate):
+    beyond = int(len(item) * rate + 1e-9) + 1
+    assert min(edits_around_hits([*item], [*text], rate), beyond) == min(table_distance(item, text), beyond)
+
 
+@pytest.mark.parametrize("rate", [0.02, 0.15, 0.4])
+def test_no_filter_loses_a_long_item_that_uses_up_its_budget(rate):
+    for seed in range(40):
+        item = [f"w{at}" for at in range(60 + 5 * seed)]
+        text = words_of(f"before {edited(' '.join(item), int(len(item) * rate), seed)} after")
+        assert edits_around_hits(item, text, rate) == least_edits(item, text)
 
-def test_a_phrase_that_all_items_share_costs_no_edit_distances():
+
+def test_a_phrase_that_all_items_share_costs_no_edit_distances(spark):
     opening = "which of the following statements about it is true"
     items = [" ".join([opening, *(f"w{number}x{at}" for at in range(40))]) for number in range(500)]
     texts = [f"{prose(80, seed)} {opening} {prose(80, seed + 1)}" for seed in range(20)] + [f"see {items[7]}"]
-    with mock.patch("curvecast.llm.decontamination.least_edits", wraps=least_edits) as verify:
-        found = matches_in(pa.array(texts), cut_into_pieces(pa.array(items), MatchSettings()), 8)
-    assert found.tolist() == [[20, 7, 0]] and verify.call_count == 1
+    numbered = benchmark(spark, list(enumerate(items))).withColumnRenamed("item_id", "item")
+    found = rows_of(suspect_stretches(documents(spark, dict(enumerate(texts))), numbered, MatchSettings()).distinct())
+    assert [(row["doc_id"], row["item"]) for row in found] == [(20, 7)]
+
+
+def test_items_of_every_length_are_found_in_two_readings_even_if_the_filter_is_full(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(key_filter, "MOST_WORDS", 4)
+    items = [(size, " ".join(f"w{size}x{at}" for at in range(size))) for size in [*range(1, 300), 20_000]]
+    texts = {size: f"{prose(30, size)} {item} {prose(9, 0)}" for size, item in items if size in (1, 2, 7, 8, 9, 20_000)}
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts | {0: prose(50, 0)})
+    found = rows_of(benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark(spark, items)))
+    assert sorted(tuple(row.values()) for row in found) == [(size, size, 0, size) for size in texts]
+    assert rows_read.value == 2 * 7
 
 
 @pytest.mark.parametrize("text", ["Été, d'or\n3×4÷2", "ÉTÉ d’or — 3 «4»\u00a02", "été;D-OR(3)4_2"])
@@ -86,10 +116,10 @@ def test_the_budget_is_met_exactly_even_if_only_one_piece_is_left(spark):
     texts |= {10: "据说天上有很多很多的小星星在闪"}
     items = [(1, spoiled()), (2, "yes"), (3, "天上有很多很多的星星")]
     found = matches(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id"), benchmark(spark, items))
-    assert found == {(1, 1, 0), (2, 1, 3), (3, 1, 3), (7, 1, 3), (8, 2, 0), (10, 3, 1)}
+    assert found == {(1, 1, 0), (2, 1, 3), (3, 1, 3), (7, 1, 3), (8, 2, 0), (9, 2, 0), (10, 3, 1)}
 
 
-@pytest.mark.parametrize("settings", [MatchSettings(0.3, 1), MatchSettings(0.1, 4, block_bytes=300)])
+@pytest.mark.parametrize("settings", [MatchSettings(0.3), MatchSettings(0.1)])
 def test_texts_of_few_words_match_as_by_the_table(spark, at_scale, settings):
     draw = random.Random(0)
     items = [(number, " ".join(draw.choices("abcd", k=draw.randrange(4, 25)))) for number in range(15)]
@@ -105,7 +135,8 @@ def test_odd_rows(spark, odd_docs, no_docs):
     rows = [(1, None), (2, "?"), (4, ending), (4, ending), (3, ending), (None, prose(60, 4))]
     items = with_clashes(benchmark(spark, rows))
     found = {doc_id: tuple(row.values()) for doc_id, row in by_id(contamination(odd_docs, items)).items()}
-    assert found == dict.fromkeys(ODD_TEXTS, (False, 0, None, None)) | {6: (True, 2, 3, 0), 9: (True, 1, None, 0)}
+    clean = dict.fromkeys(ODD_TEXTS, (False, 0, None, None, None))
+    assert found == clean | {6: (True, 2, 3, 0, 100), 9: (True, 1, None, 0, 60)}
     kept = drop_contaminated(odd_docs, items)
     assert kept.columns == odd_docs.columns
     assert sorted(row["doc_id"] for row in rows_of(kept)) == sorted([*ODD_TEXTS.keys() - {6, 9}, 8])
