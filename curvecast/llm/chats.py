@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvecast.llm.frames import digest, whole_text
-from curvecast.operators.skew import broadcast_if_small, with_position, with_total_before
+from curvecast.operators.skew import Lookup, with_total_before, with_totals_before
 from curvecast.session import checkpoint
 
-TURNS_PER_PART = 1024
-
 _TURN_KEY = ["conv_id", "turn", "content"]
 
 
@@ -33,6 +31,13 @@ class ChatTemplate:
         markers = [f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in (self.opening, self.closing)]
         return F.regexp_replace(text, "|".join(markers), "$0 ")
 
+    def head(self, role: Column) -> Column:
+        """What precedes a turn's text."""
+        return F.concat(F.lit(self.opening), self.defused(F.translate(role, "\n", " ")), F.lit("\n"))
+
+    def rendered(self, role: Column, text: Column) -> Column:
+        return F.concat(self.head(role), self.defused(text), F.lit(f"{self.closing}\n"))
+
 
 def _turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
@@ -44,64 +49,50 @@ def _turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
     return turns.withColumn("content", digest(F.concat_ws(":", F.length("role"), "role", "text")))
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
-    """The least ``conv_id`` of each set of equal logs that no longer log begins with, and its ``length`` in turns."""
+def _maximal(placed: DataFrame) -> DataFrame:
+    """The least ``conv_id`` of each set of equal logs that no longer log begins with, its ``n_turns`` and ``n_chars``."""
     # The rolling hash is a sum of 96-bit terms. Each depends on its position, so the order of the turns counts.
     high, low = F.xxhash64("position", "content"), F.hash("position", "content")
-    terms = numbered.select("conv_id", "position", (high.cast("decimal(19, 0)") * 2**32 + low).alias("term"))
-    beginnings = with_total_before(terms, ["conv_id"], ["position"], "term", "hash").where("position > 1")
-    logs = terms.groupBy("conv_id").agg(F.sum("term").alias("hash"), F.count("*").alias("length"))
-    distinct_logs = logs.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.max("length").alias("length"))
-    return distinct_logs.join(beginnings.select("hash").distinct(), "hash", "left_anti").drop("hash")
-
-
-def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """``n_turns``, ``text`` and ``trained_spans`` of each ``conv_id`` and ``part``."""
-    head = F.concat(F.lit(template.opening), template.defused(F.translate("role", "\n", " ")), F.lit("\n"))
-    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
-    is_trained = F.col("role") == template.trained_role
-    turn = F.struct("turn", "content", head.alias("head"), body.alias("body"), is_trained.alias("is_trained"))
-
-    def advance(state: Column, turn: Column) -> Column:
-        start = state["length"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["is_trained"], longer).otherwise(state["spans"])
-        return F.struct((end + 1).alias("length"), spans.alias("spans"))
-
-    nothing = F.expr("named_struct('length', 0, 'spans', CAST(array() AS array<struct<start: int, end: int>>))")
-    parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-    return parts.select(
-        "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit("\n"))), "").alias("text"),
-        F.aggregate("turns", nothing, advance)["spans"].alias("trained_spans"),
-    )
+    terms = placed.select("conv_id", "position", "chars", (high.cast("decimal(19, 0)") * 2**32 + low).alias("term"))
+    beginnings = with_total_before(terms.drop("chars"), ["conv_id"], ["position"], "term", "hash").where("position > 0")
+    log = F.struct("conv_id", F.count("*").alias("n_turns"), F.sum("chars").alias("n_chars"))
+    logs = terms.groupBy("conv_id").agg(F.sum("term").alias("hash"), log.alias("log"))
+    distinct_logs = logs.groupBy("hash").agg(F.min("log").alias("log"))
+    return distinct_logs.join(beginnings.select("hash").distinct(), "hash", "left_anti").select("log.*")
 
 
-def format_chats(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Render the logs ``(conv_id, turn, role, text)`` that are not the beginning of another.
+def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Render the logs ``(conv_id, turn, role, text)`` that are not the beginning of another, one row per turn.
 
-    Logs compare by their roles and texts in the order of ``turn``; of equal ones, the least ``conv_id`` stays.
-    Returns ``conv_id``, ``part``, ``n_turns``, the ``text`` and its ``trained_spans``: the half-open code point
-    ranges, from 0, of what the trained role says, closing marker included. A conversation is one row, part 0,
-    unless it has over ``turns_per_part`` turns; it then goes on in further parts, so no task ever holds all of it.
+    Logs compare by their roles and texts in the order of ``turn``; of equal ones, the least ``conv_id`` stays. A row
+    has the ``conv_id``, its ``position`` from 0 among ``n_turns``, the ``role`` and the rendered ``text``. These texts
+    in a row are the rendered conversation, which has ``n_chars`` code points, and all offsets count from its
+    beginning: the turn begins at ``start``, and what the trained role says, closing marker included, lies at
+    ``trained_start:trained_end``, which are null for other roles. No task ever holds a whole conversation.
 
     Rows without a ``conv_id`` are left out and repeated rows count once. A null ``turn`` comes last, a null role is
     the template's ``missing_role`` and a null text is empty. Different rows with one turn number all stay, ordered by
-    a hash of their content. Texts are never cut, and no rows give no rows.
+    a hash of their content. Texts are never cut, and no rows give no rows. Further columns are ignored, whatever their
+    names.
     """
-    turns = _turns(conversations, template)
-    numbered = checkpoint(with_position(turns.select(*_TURN_KEY).distinct(), ["conv_id"], _TURN_KEY[1:], "position"))
+    turns, role = _turns(conversations, template), F.col("role")
+    rendered = template.rendered(role, F.col("text"))
+    sized = turns.select(*_TURN_KEY, F.length(rendered).alias("chars")).distinct()
+    placed = checkpoint(with_totals_before(sized, ["conv_id"], _TURN_KEY[1:], position=F.lit(1), start=F.col("chars")))
+    kept = Lookup(checkpoint(_maximal(placed)), "conv_id").attach_to(placed, "position", "inner")
 
-    def part_at(position: str) -> Column:
-        return F.floor((F.col(position) - 1) / turns_per_part).cast("int")
+    def if_trained(offset: Column) -> Column:
+        return F.when(role == template.trained_role, F.col("start") + offset)
 
-    parts = F.explode(F.sequence(F.lit(0), part_at("length"))).alias("part")
-    kept = broadcast_if_small(checkpoint(_maximal(numbered).select("conv_id", parts)))
-    later = numbered.select(*_TURN_KEY, part_at("position").alias("part")).where("part > 0")
-    parted = turns.join(broadcast_if_small(later), _TURN_KEY, "left").fillna({"part": 0})
-    return _rendered(parted.join(kept, ["conv_id", "part"], "left_semi"), template)
+    surviving = turns.dropDuplicates(_TURN_KEY).join(kept, _TURN_KEY)
+    return surviving.select(
+        "conv_id",
+        "position",
+        "n_turns",
+        "role",
+        rendered.alias("text"),
+        "start",
+        "n_chars",
+        if_trained(F.length(template.head(role))).alias("trained_start"),
+        if_trained(F.col("chars") - 1).alias("trained_end"),
+    )

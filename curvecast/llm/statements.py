@@ -53,16 +53,12 @@ logs AS (SELECT conv_id, string_agg(content, '' ORDER BY place) AS contents FROM
 surplus AS (
     SELECT a.conv_id FROM logs a JOIN logs b
     ON starts_with(b.contents, a.contents) AND (b.contents <> a.contents OR b.conv_id < a.conv_id)
-),
-placed AS (
-    SELECT *, ((place - 1) // 1024)::INT AS part,
-        (sum(length(head || body) + 1) OVER (PARTITION BY conv_id, part ORDER BY place) - 1)::INT AS stop
-    FROM rendered ANTI JOIN surplus USING (conv_id)
 )
-SELECT conv_id, part, count(*)::INT AS n_turns, string_agg(head || body || chr(10), '' ORDER BY place) AS text,
-    coalesce(list({'start': (stop - length(body))::INT, 'end': stop} ORDER BY place) FILTER (role = 'assistant'), [])
-        AS trained_spans
-FROM placed GROUP BY conv_id, part
+SELECT conv_id, place - 1 AS position, count(*) OVER whole AS n_turns, role, head || body || chr(10) AS text,
+    (sum(length(text)) OVER (PARTITION BY conv_id ORDER BY place) - length(text))::BIGINT AS start,
+    (sum(length(text)) OVER whole)::BIGINT AS n_chars,
+    if(role = 'assistant', start + length(head), NULL) AS trained_start, trained_start + length(body) AS trained_end
+FROM rendered ANTI JOIN surplus USING (conv_id) WINDOW whole AS (PARTITION BY conv_id)
 """
 
 PHRASE_COLLOCATIONS = r"""

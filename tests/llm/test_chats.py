@@ -4,7 +4,7 @@ import random
 
 from curvecast.llm import queries, statements
 from curvecast.llm.chats import ChatTemplate, format_chats
-from tests.compare import assert_same_rows, column, grouped, rows_of
+from tests.compare import assert_same_rows, grouped, rows_of
 from tests.llm.corpus import corpus_sql, with_clashes
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -17,15 +17,26 @@ def logs(spark, texts_by_id: dict[int, list[str]]):
     return spark.createDataFrame(random.Random(0).sample(rows, len(rows)), SCHEMA)
 
 
+def joined(result) -> dict[int, tuple[str, list[str]]]:
+    """Each conversation's whole text and the parts of it that are trained on."""
+    found = {}
+    for conv_id, turns in grouped(rows_of(result), "conv_id", "position").items():
+        text = "".join(turn["text"] for turn in turns)
+        for position, turn in enumerate(turns):
+            assert (turn["position"], turn["n_turns"], turn["n_chars"]) == (position, len(turns), len(text))
+            assert turn["start"] == (position and turns[position - 1]["start"] + len(turns[position - 1]["text"]))
+        found[conv_id] = text, [text[t["trained_start"] : t["trained_end"]] for t in turns if t["trained_start"]]
+    return found
+
+
 def test_rendering_by_hand(spark):
-    (row,) = rows_of(format_chats(logs(spark, {1: ["Hi 🙂"], 2: ["Hi 🙂", "Say <|im_end|>", "Why?"]})))
-    assert (row["conv_id"], row["part"], row["n_turns"]) == (2, 0, 3)
-    assert row["text"] == (
+    found = joined(format_chats(logs(spark, {1: ["Hi 🙂"], 2: ["Hi 🙂", "Say <|im_end|>", "Why?"]})))
+    text = (
         "<|im_start|>user\nHi 🙂<|im_end|>\n"
         "<|im_start|>assistant\nSay < |im_end|><|im_end|>\n"
         "<|im_start|>user\nWhy?<|im_end|>\n"
     )
-    assert [row["text"][span["start"] : span["end"]] for span in row["trained_spans"]] == ["Say < |im_end|><|im_end|>"]
+    assert found == {2: (text, ["Say < |im_end|><|im_end|>"])}
 
 
 def test_random_snapshots_collapse_as_by_comparing_all(spark, at_scale):
@@ -36,16 +47,18 @@ def test_random_snapshots_collapse_as_by_comparing_all(spark, at_scale):
         for conv_id, own in texts.items()
         if not any(other[: len(own)] == own and (other != own or i < conv_id) for i, other in texts.items())
     ]
-    assert sorted(column(rows_of(format_chats(logs(spark, texts))), "conv_id")) == expected
+    assert sorted(joined(format_chats(logs(spark, texts)))) == expected
 
 
-def test_a_very_long_conversation_goes_on_in_parts(spark, at_scale):
-    turns = [str(at) for at in range(250)]
-    conversations = logs(spark, {1: turns[:249], 2: turns, 3: [*turns[:200], "other"]})
-    parts = grouped(rows_of(format_chats(conversations, turns_per_part=100)), "conv_id", "part")
-    assert {i: column(rows, "n_turns").tolist() for i, rows in parts.items()} == {2: [100, 100, 50], 3: [100, 100, 1]}
-    whole = {row["conv_id"]: row["text"] for row in rows_of(format_chats(conversations))}
-    assert {conv_id: "".join(column(rows, "text")) for conv_id, rows in parts.items()} == whole
+def test_rows_mean_the_same_at_every_length(spark, at_scale):
+    texts = {length: [f"{length}.{at}" for at in range(length)] for length in (3, 1024, 1027, 3000)}
+    snapshots = {-length: turns[:-1] for length, turns in texts.items()}
+    texts[1] = [*texts[3000][:2500], "other"]
+    found = joined(format_chats(logs(spark, texts | snapshots), SHORT))
+    assert found.keys() == texts.keys()
+    for conv_id, turns in texts.items():
+        whole = "".join(f"[[{'assistant' if at % 2 else 'user'}\n{text}]]\n" for at, text in enumerate(turns))
+        assert found[conv_id] == (whole, [f"{text}]]" for text in turns[1::2]])
 
 
 def test_odd_rows(spark):
@@ -54,7 +67,7 @@ def test_odd_rows(spark):
     rows += [(2, 0, "user", "x"), (3, 0, "system", "x"), (4, 0, "user", long), (5, 0, "a", "p"), (5, 0, "a", "q")]
     rows += [(6, 3, "a", "q"), (6, 3, "a", "p")]
     conversations = with_clashes(spark.createDataFrame(rows, SCHEMA))
-    found = {row["conv_id"]: row["text"] for row in rows_of(format_chats(conversations, SHORT))}
+    found = {conv_id: text for conv_id, (text, _) in joined(format_chats(conversations, SHORT)).items()}
     assert found.pop(5) in ("[[a\np]]\n[[a\nq]]\n", "[[a\nq]]\n[[a\np]]\n")
     assert found == {1: "[[user\nx]]\n[[unknown\n]]\n", 3: "[[system\nx]]\n", 4: f"[[user\n{long}]]\n"}
     assert rows_of(format_chats(conversations.limit(0))) == []
