@@ -100,3 +100,19 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+
+
+def bounded_groups(
+    batches: Iterator[pa.RecordBatch], key: str, most_rows: int
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Batches sorted by the number ``key``, parted into whole groups of up to ``most_rows`` and rows of larger ones."""
+    held, oversized_key = [], []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        keys = rows[key].to_numpy()
+        sizes = np.diff(np.flatnonzero(np.append(keys[1:] != keys[:-1], True)), prepend=-1)
+        is_oversized = (sizes > most_rows).repeat(sizes) | np.isin(keys, oversized_key)
+        oversized_key, closed = (keys[-1:], len(rows)) if is_oversized[-1] else ([], len(rows) - sizes[-1])
+        held, rows, is_oversized = [rows[closed:]], rows[:closed], is_oversized[:closed]
+        yield rows.filter(~is_oversized), rows.filter(is_oversized)
+    yield from ((rows, rows[:0]) for rows in held)

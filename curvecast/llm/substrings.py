@@ -2,28 +2,35 @@
 
 The corpus's suffix tree is never built whole. Suffixes are grouped by their first word, a prefix that too many of
 them share is lengthened word by word, and each group's subtree is built in memory (Mansour and others, "ERA", 2011).
-The trees compare words by 32-bit codes, so two different words pass for equal once in four billion comparisons.
+The most crowded prefixes are lengthened before the shuffle. A group that turns out too large all the same is not held
+but shuffled once more, under longer prefixes.
+
+To keep the shuffle small, the trees compare words by short codes. They miss no repeat, but may see one that is none.
+So each window that they report is then counted by a 128-bit digest of its text, and spared if it occurs only once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvecast.kernels.batches import to_lists
-from curvecast.llm.frames import texts_by_id, whole_groups
+from curvecast.llm.frames import bounded_groups, tasks_for, text_chunks, texts_by_id
 from curvecast.llm.suffix_trees import Subtree, Suffixes, anchored_suffixes
-from curvecast.llm.words import Words, chunks, combine, covered, from_blobs, ranges, to_blobs, window_hashes
+from curvecast.llm.words import Words, combine, covered, from_blobs, ranges, to_blobs, window_hashes
 from curvecast.operators.skew import broadcast_if_small
 from curvecast.session import checkpoint_and_release
 
 MOST_CROWDED_PREFIXES = 4_000_000
+CODE_BITS = 16
 
 _SIGHTINGS_PER_GROUP = 16
+_ROW_BYTES = 80
 _SUFFIX_SCHEMA = "prefix bigint, doc_id bigint, start int, length int, lead int, symbols binary"
 _RESULT_SCHEMA = "text string, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>"
 
@@ -32,8 +39,8 @@ _RESULT_SCHEMA = "text string, n_words bigint, n_removed bigint, removed array<s
 class RepeatSettings:
     """Passages of ``min_words`` words count as repeats. The other settings change the work, never the result.
 
-    ``group_size`` is about the most suffixes that share a prefix, and ``anchor_words`` the least depth of a node
-    that is looked into.
+    A prefix is lengthened if about ``group_size`` suffixes share it, and ``anchor_words`` is the least depth of a
+    node that is looked into.
     """
 
     min_words: int = 35
@@ -44,6 +51,15 @@ class RepeatSettings:
         if not 1 <= self.anchor_words < self.min_words:
             raise ValueError("anchor_words must be at least 1 and below min_words")
 
+    @property
+    def largest_group(self) -> int:
+        """The most suffixes of which a subtree is ever built."""
+        return 2 * self.group_size
+
+    @property
+    def suffixes_per_sighting(self) -> int:
+        return max(1, self.group_size // _SIGHTINGS_PER_GROUP)
+
 
 class _Chunk:
     """The anchored suffixes of a few documents."""
@@ -56,10 +72,10 @@ class _Chunk:
         self._suffixes = anchored_suffixes(self._hashes, starts, settings.min_words, settings.anchor_words)
 
     def sighted_prefixes(self) -> np.ndarray:
-        """All the prefixes by which suffixes can be grouped, for a thin and even selection of the suffixes."""
-        one_in = max(1, self._settings.group_size // _SIGHTINGS_PER_GROUP)
-        sighted = self._suffixes.only(self._scattered(self._suffixes.anchor) % one_in == 0)
-        return np.concatenate([*self._prefixes(sighted), self._windows[self._windows_of(sighted)]])
+        """For a thin and even selection of the suffixes, the empty prefix and all by which they can be grouped."""
+        is_sighted = self._scattered(self._suffixes.anchor) % self._settings.suffixes_per_sighting == 0
+        sighted, roots = self._suffixes.only(is_sighted), np.zeros(is_sighted.sum(), np.uint64)
+        return np.concatenate([roots, *self._prefixes(sighted), self._windows[self._windows_of(sighted)]])
 
     def grouped(self, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Each suffix under its shortest prefix that is not ``crowded``, and the repeats that need no subtree.
@@ -109,74 +125,102 @@ class _Chunk:
         doc_ids, starts = self._located(suffixes.start)
         lengths = suffixes.end - suffixes.start
         sent = lengths * with_symbols
-        symbols = np.maximum(self._hashes[ranges(suffixes.start, sent)].astype(np.uint32), 1)
-        numbers = {"start": starts, "length": lengths, "lead": suffixes.anchor - suffixes.start}
-        numbers = {name: values.astype(np.int32) for name, values in numbers.items()}
-        return pa.record_batch(
-            {"prefix": prefix.view(np.int64), "doc_id": doc_ids, **numbers, "symbols": to_blobs(symbols, sent)}
-        )
+        codes = self._hashes[ranges(suffixes.start, sent)].astype(np.uint16) >> 16 - CODE_BITS
+        symbols = to_blobs(np.maximum(codes, 1), sent)
+        return _suffix_rows(prefix, doc_ids, starts, lengths, suffixes.anchor - suffixes.start, symbols)
 
 
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return np.searchsorted(ordered, values, side="right") > np.searchsorted(ordered, values)
+def _suffix_rows(
+    prefix: np.ndarray, doc_id: np.ndarray, start: np.ndarray, length: np.ndarray, lead: np.ndarray, symbols: pa.Array
+) -> pa.RecordBatch:
+    """Stretches of words with their anchor ``lead`` words in. One without ``symbols`` is a reported repeat."""
+    numbers = {"start": start.astype(np.int32), "length": length.astype(np.int32), "lead": lead.astype(np.int32)}
+    return pa.record_batch({"prefix": prefix.view(np.int64), "doc_id": doc_id, **numbers, "symbols": symbols})
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], settings: RepeatSettings) -> Iterator[_Chunk]:
-    return (_Chunk(batch[rows], settings) for batch in batches for rows in chunks(batch["text"]))
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, values, side="right") > np.searchsorted(ordered, values)
 
 
-def crowded_prefixes(texts: DataFrame, settings: RepeatSettings) -> np.ndarray:
-    """The sorted hashes of the prefixes that more than about ``group_size`` suffixes share: the top of the tree.
+def crowded_prefixes(texts: DataFrame, settings: RepeatSettings) -> tuple[np.ndarray, int]:
+    """The top of the tree, as sorted hashes, and about how many suffixes there are in all.
 
-    If there are over ``MOST_CROWDED_PREFIXES``, the groups are allowed to double until there are not.
+    It has the prefixes that more than about ``group_size`` suffixes share, or the ``MOST_CROWDED_PREFIXES`` of those.
     """
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, settings):
-            yield pa.record_batch({"prefix": chunk.sighted_prefixes().view(np.int64)})
+        for docs in text_chunks(batches):
+            yield pa.record_batch({"prefix": _Chunk(docs, settings).sighted_prefixes().view(np.int64)})
 
-    least = _SIGHTINGS_PER_GROUP
     counts = texts.mapInArrow(sight, "prefix bigint").groupBy("prefix").count()
-    crowded = checkpoint_and_release(counts.where(F.col("count") >= least))
-    while crowded.count() > MOST_CROWDED_PREFIXES:
+    crowded, least = checkpoint_and_release(counts.where(F.col("count") >= _SIGHTINGS_PER_GROUP)), _SIGHTINGS_PER_GROUP
+    size, sighted = crowded.agg(F.count("*"), F.max("count")).first()
+    while size > MOST_CROWDED_PREFIXES:
         least *= 2
-        crowded = crowded.where(F.col("count") >= least)
-    return np.sort(crowded.select("prefix").toArrow()["prefix"].to_numpy().view(np.uint64))
+        size = crowded.where(F.col("count") >= least).count()
+    top = crowded.where(F.col("count") >= least).select("prefix").toArrow()["prefix"].to_numpy()
+    return np.sort(top.view(np.uint64)), (sighted or 0) * settings.suffixes_per_sighting
+
+
+def _as_repeats(rows: pa.RecordBatch, start: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+    nothing = np.zeros(len(rows), np.int64)
+    repeats = _suffix_rows(nothing, rows["doc_id"].to_numpy(), start, length, nothing, pa.repeat(b"", len(rows)))
+    return repeats.filter(length > 0)
 
 
-def _spans_in(groups: pa.RecordBatch, settings: RepeatSettings) -> pa.RecordBatch:
-    """The repeats among whole groups of suffixes. Rows without symbols are repeats as they stand."""
-    symbols, bounds = from_blobs(groups["symbols"], np.uint32)
-    start, length, lead = (groups[name].to_numpy() for name in ("start", "length", "lead"))
-    first, end = start.copy(), start + length
+def _repeats_in(groups: pa.RecordBatch, settings: RepeatSettings) -> pa.RecordBatch:
+    """The repeats among whole groups of suffixes, and those that were reported before."""
+    symbols, bounds = from_blobs(groups["symbols"], np.uint16)
+    start, length, lead = (groups[name].to_numpy().copy() for name in ("start", "length", "lead"))
     if len(symbols):
         rows = np.flatnonzero(np.diff(bounds))
         tree = Subtree(symbols, Suffixes(bounds[rows] + lead[rows], bounds[rows], bounds[rows + 1]))
         back, forth = tree.maximal_repeats(settings.min_words, settings.anchor_words)
-        anchor = start[rows] + lead[rows]
-        first[rows], end[rows] = anchor - back, anchor + forth
-    return pa.record_batch({"doc_id": groups["doc_id"], "start": first, "end": end}).filter(end > first)
+        start[rows], length[rows] = start[rows] + lead[rows] - back, back + forth
+    return _as_repeats(groups, start, length)
+
+
+def _under_whole_anchors(rows: pa.RecordBatch, settings: RepeatSettings) -> pa.RecordBatch:
+    """Suffixes with their prefixes lengthened to all the words of their anchors."""
+    symbols, bounds = from_blobs(rows["symbols"], np.uint16)
+    prefix, suffixes = rows["prefix"].to_numpy().astype(np.uint64), np.flatnonzero(np.diff(bounds))
+    anchors = bounds[suffixes] + rows["lead"].to_numpy()[suffixes]
+    for depth in range(settings.anchor_words):
+        prefix[suffixes] = combine(prefix[suffixes], symbols[anchors + depth])
+    return rows.set_column(0, "prefix", pa.array(prefix.view(np.int64)))
 
 
-def grouped_suffixes(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The anchored suffixes of all texts, each with the hash of the ``prefix`` that names its group."""
-    crowded = texts.sparkSession.sparkContext.broadcast(crowded_prefixes(texts, settings))
+def _under_whole_windows(rows: pa.RecordBatch, _: RepeatSettings) -> pa.RecordBatch:
+    """The longest prefix is a whole window, and below that there is no tree: counting the window decides."""
+    return _as_repeats(rows, rows["start"].to_numpy(), rows["length"].to_numpy())
+
+
+def search_rounds(texts: DataFrame, settings: RepeatSettings) -> list[DataFrame]:
+    """What each shuffle of the suffixes gives: repeats, and with their ``symbols`` the suffixes left for the next."""
+    top, count = crowded_prefixes(texts, settings)
+    crowded = texts.sparkSession.sparkContext.broadcast(top)
+    tasks = tasks_for(texts.sparkSession, count * (_ROW_BYTES + 3 * settings.min_words))
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, settings):
-            yield from chunk.grouped(crowded.value)
+        for docs in text_chunks(batches):
+            yield from _Chunk(docs, settings).grouped(crowded.value)
 
-    return texts.mapInArrow(group, _SUFFIX_SCHEMA)
+    def searched(suffixes: DataFrame, lengthen: Callable) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for groups, oversized in bounded_groups(batches, "prefix", settings.largest_group):
+                yield from (_repeats_in(groups, settings), lengthen(oversized, settings))
 
+        return suffixes.repartition(tasks, "prefix").sortWithinPartitions("prefix").mapInArrow(search, _SUFFIX_SCHEMA)
 
-def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Overlapping word spans ``start:end`` per ``doc_id`` that together cover exactly the repeated windows."""
+    first = checkpoint_and_release(searched(texts.mapInArrow(group, _SUFFIX_SCHEMA), _under_whole_anchors))
+    return [first, searched(first.where(F.length("symbols") > 0), _under_whole_windows)]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spans_in(groups, settings) for groups in whole_groups(batches, "prefix"))
 
-    suffixes = grouped_suffixes(texts, settings).repartition("prefix").sortWithinPartitions("prefix")
-    return suffixes.mapInArrow(search, "doc_id bigint, start int, end int")
+def _reported_windows(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Per ``doc_id``, overlapping spans ``start:end`` of word positions, among which all repeated windows begin."""
+    first, second = search_rounds(texts, settings)
+    end = F.col("start") + F.col("length") - settings.min_words + 1
+    return first.union(second).where(F.length("symbols") == 0).select("doc_id", "start", end.alias("end"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -194,15 +238,41 @@ def _merged(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(*edges).select("doc_id", starts, ends)
 
 
-def _cut(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Take the words between the documents' ``starts`` and ``ends`` out, each with the white space after it."""
+def _among(words: Words, positions: pa.ListArray) -> np.ndarray:
+    """Each text's list of word positions, or null for none, as positions among all ``words``."""
+    return words.bounds[:-1].repeat(positions.value_lengths().fill_null(0)) + positions.flatten().to_numpy()
+
+
+def _unique_windows(reported: DataFrame, min_words: int) -> DataFrame:
+    """Per ``doc_id``, the windows between its ``starts`` and ``ends`` that are ``spared``, as no other has their text.
+
+    All occurrences of a true repeat are reported, so the reported windows need only be counted among themselves.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in text_chunks(batches):
+            words = Words(docs["text"])
+            starts, (data, bounds) = _among(words, docs["starts"]), words.single_spaced()
+            windows, text = ranges(starts, _among(words, docs["ends"]) - starts), data.tobytes()
+            spans = zip(bounds[windows].tolist(), bounds[windows + min_words].tolist())
+            digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[at:end]) for at, end in spans]), np.int64)
+            owners = words.owners()[windows]
+            place = {"doc_id": docs["doc_id"].take(owners), "window": (windows - words.bounds[owners]).astype(np.int32)}
+            yield pa.record_batch({"high": digests[::2].copy(), "low": digests[1::2].copy(), **place})
+
+    windows = reported.mapInArrow(digest, "high bigint, low bigint, doc_id bigint, window int").groupBy("high", "low")
+    counted = windows.agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in ("doc_id", "window")))
+    return counted.where("count = 1").groupBy("doc_id").agg(F.collect_list("window").alias("spared"))
+
+
+def _cut(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Take out the words of the reported windows that are not spared, each with the white space after it."""
     words = Words(docs["text"])
     first_words, owners = words.bounds[:-1], words.owners()
-    starts, ends = (
-        np.repeat(first_words, docs[name].value_lengths().fill_null(0).to_numpy()) + docs[name].flatten().to_numpy()
-        for name in ("starts", "ends")
-    )
-    is_removed = covered(starts, ends, len(words))
+    opens_repeat = covered(_among(words, docs["starts"]), _among(words, docs["ends"]), len(words))
+    opens_repeat[_among(words, docs["spared"])] = False
+    windows = np.flatnonzero(opens_repeat)
+    is_removed = covered(windows, windows + min_words, len(words))
     run = np.where(is_removed, owners, -1)
     first = np.flatnonzero(is_removed & (np.diff(run, prepend=-1) != 0))
     end = np.flatnonzero(is_removed & (np.diff(run, append=-1) != 0)) + 1
@@ -236,11 +306,14 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
     Null, empty and short texts lose nothing, long ones are searched whole, and no rows give no rows. Rows without an
     id are left out. Rows that share an id are one document with the greatest of their texts, not copies of it.
+    Further columns are ignored, whatever their names.
     """
     texts = texts_by_id(docs)
-    edges = checkpoint_and_release(_merged(_repeated_spans(texts, settings)))
+    reported = checkpoint_and_release(_merged(_reported_windows(texts, settings)))
+    spared = _unique_windows(texts.join(broadcast_if_small(reported), "doc_id"), settings.min_words)
+    edges = checkpoint_and_release(reported.join(spared, "doc_id", "left"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
+        return (_cut(chunk, settings.min_words) for chunk in text_chunks(batches))
 
     return texts.join(broadcast_if_small(edges), "doc_id", "left").mapInArrow(cut, f"doc_id bigint, {_RESULT_SCHEMA}")

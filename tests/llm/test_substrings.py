@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from curvecast.llm import queries, statements, substrings
-from curvecast.llm.frames import texts_by_id
-from curvecast.llm.substrings import RepeatSettings, crowded_prefixes, grouped_suffixes, remove_repeats
+from curvecast.llm.frames import bounded_groups, texts_by_id
+from curvecast.llm.substrings import RepeatSettings, crowded_prefixes, remove_repeats, search_rounds
 from curvecast.llm.suffix_trees import Subtree, Suffixes
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, corpus_sql, documents, edited, prose, words_of
@@ -63,21 +64,42 @@ def test_the_size_of_the_groups_does_not_change_the_result(spark, group_size):
     assert_like_brute_force(remove_repeats(documents(spark, texts), RepeatSettings(group_size=group_size)), texts, 35)
 
 
-def test_prefixes_grow_until_their_groups_are_small(spark, at_scale):
-    texts = texts_by_id(documents(spark, crowded_corpus()))
+def test_windows_that_differ_only_in_words_with_one_code_stay(spark):
+    lines = {number: f"{prose(34, seed=1)} w{number}" for number in [21968, 307593, *range(1000)]}
+    assert {row["n_removed"] for row in rows_of(remove_repeats(documents(spark, lines)))} == {0}
 
-    def largest_group(size: int) -> int:
-        suffixes = grouped_suffixes(texts, RepeatSettings(group_size=size))
-        return max(row["count"] for row in rows_of(suffixes.groupBy("prefix").count()))
 
-    assert largest_group(16) < 16 < 80 < largest_group(10**6)
-
-
-def test_the_top_of_the_tree_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "MOST_CROWDED_PREFIXES", 50)
-    texts, settings = crowded_corpus(), RepeatSettings(group_size=16)
-    assert 0 < len(crowded_prefixes(texts_by_id(documents(spark, texts)), settings)) <= 50
-    assert_like_brute_force(remove_repeats(documents(spark, texts), settings), texts, 35)
+def test_codes_of_two_bits_change_nothing(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(substrings, "CODE_BITS", 2)
+    texts = crowded_corpus()
+    assert_like_brute_force(remove_repeats(documents(spark, texts), RepeatSettings(12, 3)), texts, 12)
+
+
+def test_no_oversized_group_is_ever_held():
+    keys = np.repeat([-(2**62), 1, 2, 2**62, 2**62 + 1, 2**62 + 2], [2, 4, 5, 30, 3, 1])
+    for batch_rows in (1, 3, 7, 100):
+        batches = (pa.record_batch({"key": keys[at : at + batch_rows]}) for at in range(0, len(keys), batch_rows))
+        groups, oversized = zip(*bounded_groups(batches, "key", 4))
+        sizes = [size for rows in groups for size in Counter(rows["key"].to_pylist()).values()]
+        assert sizes == [2, 4, 3, 1] and sum(map(len, oversized)) == 35 and max(map(len, oversized)) <= batch_rows + 4
+
+
+@pytest.mark.parametrize("most_prefixes", [0, 50, 10**6])
+def test_groups_stay_small_however_little_of_the_top_of_the_tree_is_known(spark, at_scale, monkeypatch, most_prefixes):
+    draw, settings, search = random.Random(1), RepeatSettings(group_size=16), substrings._repeats_in
+    texts = crowded_corpus() | {1000 + i: " ".join(draw.choices("abcdefgh", k=300)) for i in range(40)}
+
+    def search_small_groups(groups, settings):
+        assert max(Counter(groups["prefix"].to_pylist()).values(), default=0) <= 32
+        return search(groups, settings)
+
+    monkeypatch.setattr(substrings, "MOST_CROWDED_PREFIXES", most_prefixes)
+    monkeypatch.setattr(substrings, "_repeats_in", search_small_groups)
+    docs = texts_by_id(documents(spark, texts))
+    assert len(crowded_prefixes(docs, settings)[0]) <= most_prefixes
+    shuffled_again = search_rounds(docs, settings)[0].where("length(symbols) > 0").count()
+    assert (shuffled_again > 0) == (most_prefixes < 10**6)
+    assert_like_brute_force(remove_repeats(docs, settings), texts, 35)
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
