@@ -4,10 +4,14 @@ Laid end to end, the groups mark boundaries on an axis of bytes. A capacity is f
 last boundary within reach covers the axis, and the least feasible one is found by binary search. There may be far
 more boundaries than one machine can hold, so the search runs on an outline of the axis, in which it may cut
 anywhere in a gap that hides boundaries. That can only flatter a capacity. The outline is refined around the cuts
-until all of them are real, and they are then optimal.
+until all of them are real, and the capacity is then optimal.
+
+Greedy cuts leave all spare room in the last shards. So a second greedy pass, from the end, finds the earliest place
+that the capacity allows for each cut, and between the two limits the cut goes to the boundary nearest an even share.
 """
 
 import bisect
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -28,6 +32,7 @@ class Outline:
 
     def __init__(self, total: int, groups: int):
         self.points, self.hidden = [0, total], [groups - 1, 0]
+        self._asked = []
 
     def greedy_ends(self, capacity: int, shards: int) -> list[int]:
         """Where each shard ends. A group that is larger than the capacity gets a shard to itself."""
@@ -43,6 +48,49 @@ class Outline:
         total = self.points[-1]
         return bisect.bisect_left(range(total), True, 1, key=lambda size: self.greedy_ends(size, shards)[-1] == total)
 
+    def greedy_reaches(self, shards: int) -> list[int]:
+        """The offsets on whose surroundings it depends whether the ``least_capacity`` is truly feasible."""
+        capacity = self.least_capacity(shards)
+        return [start + capacity for start in [0, *self.greedy_ends(capacity, shards)[:-1]]]
+
+    def even_cuts(self, capacity: int, shards: int) -> tuple[list[int], list[int]]:
+        """Where the second and later shards begin, and the offsets on whose surroundings that depends."""
+        self._asked, ranks = [], list(itertools.accumulate((count + 1 for count in self.hidden[:-1]), initial=0))
+        rank_at, cuts = dict(zip(self.points, ranks)), []
+        for (start, end), count in self._stretches(capacity, shards, rank_at).items():
+            earliest = [end]
+            while len(earliest) < count:
+                earliest.append(self._around(max(earliest[-1] - capacity, start))[1])
+            cuts.append(start)
+            for later in range(count - 1, 0, -1):
+                # Each later shard needs a group. If that limit is hidden, asking just short of a point reveals it.
+                point = bisect.bisect_left(ranks, rank_at[end] - later)
+                latest = min(cuts[-1] + capacity, self.points[point] - (ranks[point] > rank_at[end] - later))
+                share = min(max(cuts[-1] + max(1, (end - cuts[-1]) // (later + 1)), earliest[later]), latest)
+                below, above = self._around(share)
+                is_above = below == cuts[-1] or (above <= latest and above - share < share - below)
+                cuts.append(above if is_above else below)
+        return cuts[1:], self._asked
+
+    def _stretches(self, capacity: int, shards: int, rank_at: dict[int, int]) -> dict[tuple[int, int], int]:
+        """The number of shards for each oversized group and each stretch between those. Spare ones go to the fullest."""
+        edges = [0, *self.greedy_ends(capacity, shards)]
+        oversized = [place for place in range(len(edges) - 1) if edges[place + 1] - edges[place] > capacity]
+        walls = sorted({0, len(edges) - 1, *oversized, *(place + 1 for place in oversized)})
+        counts = {(edges[first], edges[last]): last - first for first, last in itertools.pairwise(walls)}
+        for _ in range(shards - len(edges) + 1):
+            divisible = (span for span, count in counts.items() if count < rank_at[span[1]] - rank_at[span[0]])
+            counts[max(divisible, key=lambda span: (span[1] - span[0]) / (counts[span] + 1))] += 1
+        return counts
+
+    def _around(self, offset: int) -> tuple[int, int]:
+        """The nearest boundaries at or below and at or above ``offset``, which is one itself if it lies in hiding."""
+        self._asked.append(offset)
+        gap = bisect.bisect_right(self.points, offset) - 1
+        if self.points[gap] == offset or self.hidden[gap]:
+            return offset, offset
+        return self.points[gap], self.points[gap + 1]
+
     def gaps_to_open(self, reaches: np.ndarray, cells: int) -> np.ndarray:
         """The hiding gaps that the ``reaches`` fall into, if any, and with them the nearest that hide few."""
         points, hidden = np.array(self.points), np.array(self.hidden)
@@ -90,16 +138,18 @@ def minimax_cuts(groups: DataFrame, shards: int, cells: int = CELLS_PER_LOOK) ->
     if not count:
         return []
     starts, outline, shards = groups.select("start"), Outline(total, count), min(shards, count)
+
+    def reveals_more(offsets: list[int]) -> bool:
+        if len(gaps := outline.gaps_to_open(np.sort(offsets), cells)):
+            outline.open(gaps, _cells(starts, outline, gaps, cells))
+        return len(gaps) > 0
+
+    while reveals_more(reaches := outline.greedy_reaches(shards)):
+        pass
     while True:
-        capacity = outline.least_capacity(shards)
-        cuts = outline.greedy_ends(capacity, shards)[:-1]
-        gaps = outline.gaps_to_open(np.array([0, *cuts]) + capacity, cells)
-        if not len(gaps):
-            break
-        outline.open(gaps, _cells(starts, outline, gaps, cells))
-    # Greedy cuts may leave shards over. The last groups then get one each, which makes no shard larger.
-    last_starts = sorted(row.start for row in starts.orderBy(F.desc("start")).take(shards - 1))
-    return [min(cut, latest) for cut, latest in zip(cuts + [total] * shards, last_starts)]
+        cuts, asked = outline.even_cuts(reaches[0], shards)
+        if not reveals_more(asked):
+            return cuts
 
 
 def assign_shards(
@@ -113,7 +163,8 @@ def assign_shards(
     stay empty only if there are too few groups. The columns in ``carried`` are added to the result.
 
     A null text is in the group of the empty one. Repeated rows and rows without an id each get a slot, the latter
-    first in their group; ties between groups go by a hash. No rows give no rows.
+    first in their group; ties between groups go by a hash. No rows give no rows. Further columns are ignored, whatever
+    their names.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from curvecast.llm import queries
-from curvecast.llm.sharding import assign_shards, minimax_cuts, write_shards
+from curvecast.llm.sharding import Outline, assign_shards, minimax_cuts, write_shards
 from curvecast.llm.words import bounds_of
 from tests.compare import column, grouped, rows_of
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, by_id, corpus_sql, documents
@@ -48,6 +50,46 @@ def test_cuts_are_optimal_and_leave_no_shard_empty(spark, sizes, shards, cells):
     assert loads.max() == least_largest(sizes, shards)
 
 
+def even_loads(sizes: list[int], shards: int) -> tuple[list[int], int]:
+    """The loads and the capacity if no boundary is hidden."""
+    starts, outline = bounds_of(sizes).tolist(), Outline(sum(sizes), len(sizes))
+    outline.open([0], [(start, start, 1) for start in starts[1:-1]])
+    capacity = outline.least_capacity(shards)
+    return np.diff([0, *outline.even_cuts(capacity, shards)[0], starts[-1]]).tolist(), capacity
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(1, 9) | st.integers(1, 200), min_size=1, max_size=40), st.integers(1, 12))
+def test_evening_out_never_enlarges_a_shard_beyond_the_capacity(sizes, shards):
+    loads, capacity = even_loads(sizes, min(shards, len(sizes)))
+    assert set(bounds_of(loads)) <= set(bounds_of(sizes)) and len(loads) == min(shards, len(sizes)) and min(loads) > 0
+    assert max(loads) == least_largest(sizes, shards)
+    assert [load for load in loads if load > capacity] == [size for size in sizes if size > capacity]
+
+
+@pytest.mark.parametrize("count", [40, 41, 79, 401, 439, 1234])
+def test_equal_groups_differ_by_one_at_most(count):
+    assert set(even_loads([7] * count, 40)[0]) == {count // 40 * 7, -(-count // 40) * 7}
+
+
+def test_spare_shards_go_to_both_sides_of_a_huge_group():
+    loads = even_loads([1] * 101 + [500] + [1] * 301, 41)[0]
+    assert loads.index(500) == 10 and set(loads) == {10, 11, 500}
+
+
+def test_hidden_boundaries_change_no_cut(spark):
+    sizes = [random.Random(at).randrange(1, 99) for at in range(3000)]
+    starts = bounds_of(sizes).tolist()
+    groups = spark.createDataFrame(list(zip(starts, sizes)), "start bigint, size bigint").coalesce(2)
+    loads = np.diff([0, *minimax_cuts(groups, 9, 64), starts[-1]]).tolist()
+    assert loads == even_loads(sizes, 9)[0] and max(loads) - min(loads) < 2 * max(sizes)
+
+
+def test_the_last_shards_do_not_starve(spark):
+    rows = rows_of(assign_shards(documents(spark, {doc_id: f"{doc_id:04d}" for doc_id in range(401)}), 40))
+    assert Counter(shard_sizes(rows)) == {200: 39, 220: 1}
+
+
 def test_a_huge_group_stands_alone_and_the_rest_is_balanced(spark, at_scale):
     texts = {doc_id: "copy" if doc_id % 3 == 0 else f"{doc_id:04d}" for doc_id in range(300)}
     assert shard_sizes(rows_of(assign_shards(documents(spark, texts), 6))) == [2000, 800, 800, 800, 800, 800]
