@@ -8,6 +8,7 @@ some batch of texts. Those occurrences have been compared word by word, so a tal
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -55,7 +56,7 @@ def _order_by(keys: np.ndarray) -> np.ndarray:
 def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The tallies of the phrases of 0 to ``most_words`` words within clauses, per ``lang``, with their buckets.
 
-    They come in the order of the buckets. The phrase of no words occurs before every word.
+    The phrase of no words occurs before every word.
     """
     words, languages = clause_words(docs["text"]), docs["lang"].dictionary_encode()
     owners, codes, words_left = words.owners(), words.codes(), _words_left_in_clause(words)
@@ -84,36 +85,36 @@ def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[
         found["doc_id"], found["position"] = docs["doc_id"].to_numpy()[owner], starts[first] - words.bounds[owner]
         tallies.append(found)
         homes.append((hashes[first] >> 32) * buckets >> 32)
-    order = _order_by(homes := np.concatenate(homes))
-    return np.concatenate(tallies).take(order), homes[order].astype(np.int64)
+    return _joined(tallies), np.concatenate(homes)
 
 
-def _byte_places(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """For each byte of a tally, where the tallies have it in cells that hold all first bytes, then all second ones."""
-    places, strides = ranges(bounds_of(lengths)[:-1] * TALLY.itemsize, lengths), lengths.repeat(lengths)
-    for _ in range(TALLY.itemsize):
-        yield places
-        places += strides
-
-
-def to_cells(tallies: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive tallies as binary cells of the given lengths, with like bytes together so that they compress."""
-    cells = np.empty(tallies.nbytes, np.uint8)
-    for places, values in zip(_byte_places(lengths), tallies.view(np.uint8).reshape(-1, TALLY.itemsize).T):
-        cells[places] = values
-    return to_blobs(cells, lengths * TALLY.itemsize)
+def to_cells(tallies: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
+    """The ``tallies`` of each ``home`` in a binary cell: all first bytes, then all second ones, so that they compress."""
+    order = _order_by(homes)
+    opening = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
+    parts = np.split(_as_bytes(tallies).take(order, axis=0), opening[1:])
+    lengths = np.diff(opening, append=len(order)) * TALLY.itemsize
+    cells = to_blobs(np.concatenate([part.T.ravel() for part in parts]), lengths)
+    return pa.record_batch({"home": homes[order[opening]].astype(np.int32), "tallies": cells})
 
 
 def from_cells(cells: pa.Array) -> np.ndarray:
     """The tallies that ``to_cells`` has stored."""
     values, bounds = from_blobs(cells, np.uint8)
-    tallies = np.empty((len(values) // TALLY.itemsize, TALLY.itemsize), np.uint8)
-    for byte, places in enumerate(_byte_places(np.diff(bounds) // TALLY.itemsize)):
-        tallies[:, byte] = values.take(places)
-    return tallies.ravel().view(TALLY)
+    by_byte = np.hstack([part.reshape(TALLY.itemsize, -1) for part in np.split(values, bounds[1:-1])])
+    return by_byte.T.ravel().view(TALLY)
+
+
+def _as_bytes(tallies: np.ndarray) -> np.ndarray:
+    """Tallies as rows of bytes, which NumPy copies several times faster than field by field."""
+    return tallies.view(np.uint8).reshape(-1, TALLY.itemsize)
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(TALLY)
 
 
-def frequent_tallies(portions: Iterator[np.ndarray], least: int, held: int = 2**20) -> Iterator[np.ndarray]:
+def frequent_tallies(portions: Iterator[np.ndarray], least: int, held: int = 2**21) -> Iterator[np.ndarray]:
     """Of one bucket's tallies, those whose fingerprint is counted ``least`` times or more in all.
 
     They are passed on whenever about ``held`` more have arrived, so under ``least`` tallies of a fingerprint wait
@@ -127,17 +128,17 @@ def frequent_tallies(portions: Iterator[np.ndarray], least: int, held: int = 2**
             arrived += len(more)
         if not arrived:
             return
-        waiting = np.concatenate(parts)
+        waiting = _joined(parts)
         order = _order_by(waiting["fingerprint"])
         ordered = waiting["fingerprint"][order]
         opening = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         totals = np.add.reduceat(waiting["count"][order], opening, dtype=np.int64)
-        is_enough = (totals >= least) | np.isin(ordered[opening], frequent, assume_unique=True)
+        is_enough = (totals >= least) | pd.Index(ordered[opening]).isin(frequent)
         frequent = np.union1d(frequent, ordered[opening[is_enough]])
         is_frequent = np.zeros(len(waiting), bool)
         is_frequent[order[is_enough.repeat(np.diff(opening, append=len(order)))]] = True
-        yield waiting[is_frequent]
-        waiting = waiting[~is_frequent]
+        yield _as_bytes(waiting).compress(is_frequent, axis=0).ravel().view(TALLY)
+        waiting = _as_bytes(waiting).compress(~is_frequent, axis=0).ravel().view(TALLY)
 
 
 def phrases_at(texts: pa.Array, owners: np.ndarray, positions: np.ndarray, lengths: np.ndarray) -> pa.Array:

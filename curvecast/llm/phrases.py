@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ SCORE_SCALE = 1_000_000
 
 # Prose gives about this many bytes of tallies for each of its own and each length of phrase.
 _TALLY_BYTES_PER_BYTE = 2
+_CELLS = "home int, tallies binary"
+# A prime and one of its primitive roots.
+_MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
 
 
 @dataclass(frozen=True)
@@ -49,31 +53,36 @@ class PhraseSettings:
             raise ValueError("most_words must lie in 2..127, and least_count, top and batch_bytes be positive")
 
 
-def _frequent_pointers(texts: DataFrame, settings: PhraseSettings) -> DataFrame:
-    """The ``doc_id``, ``position``, ``words`` and ``count`` of each tally that has a frequent fingerprint."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # A bucket gets about as many tallies as a batch sends.
-    buckets = math.ceil((text_bytes + 1) / settings.batch_bytes)
+def _shelf(doc_id: Column | np.ndarray, shelves: int) -> Column | np.ndarray:
+    """A hash of ids that Spark and NumPy compute alike, so that pointers can be sent to their texts in bulk."""
+    return (doc_id % _MODULUS + _MODULUS) * _MULTIPLIER % _MODULUS % shelves
+
+
+def _frequent_tallies(texts: DataFrame, homes: int, tasks: int, settings: PhraseSettings) -> DataFrame:
+    """Cells of the ``tallies`` that have a frequent fingerprint, each with the shelf of its documents as ``home``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in text_chunks(batches, settings.batch_bytes):
-            tallies, homes = fingerprints.tally_phrases(docs, settings.most_words, buckets)
-            opening = np.flatnonzero(np.diff(homes, prepend=-1))
-            cells = fingerprints.to_cells(tallies, np.diff(opening, append=len(homes)))
-            yield pa.record_batch({"bucket": homes[opening], "tallies": cells})
+            yield fingerprints.to_cells(*fingerprints.tally_phrases(docs, settings.most_words, homes))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((bucket, batch["tallies"][rows]) for batch in batches for bucket, rows in runs(batch["bucket"]))
+        parts = ((bucket, batch["tallies"][rows]) for batch in batches for bucket, rows in runs(batch["home"]))
         for _, its_parts in itertools.groupby(parts, lambda part: part[0]):
             arriving = (fingerprints.from_cells(cells) for _, cells in its_parts)
             for found in fingerprints.frequent_tallies(arriving, settings.least_count):
-                numbers = {name: found[name].astype(np.int32) for name in ("position", "words", "count")}
-                yield pa.record_batch({"doc_id": found["doc_id"].copy(), **numbers})
+                # Fingerprints have done their work, and zeros compress to nothing.
+                found["fingerprint"] = 0
+                yield fingerprints.to_cells(found, _shelf(found["doc_id"], homes))
+
+    by_bucket = texts.mapInArrow(tally, _CELLS).repartitionById(tasks, "home").sortWithinPartitions("home")
+    return by_bucket.mapInArrow(sift, _CELLS)
 
-    tasks = tasks_for(texts.sparkSession, text_bytes * settings.most_words * _TALLY_BYTES_PER_BYTE)
-    tallies = texts.mapInArrow(tally, "bucket bigint, tallies binary")
-    by_bucket = tallies.repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(sift, "doc_id bigint, position int, words int, count int").repartition(tasks, "doc_id")
+
+def _phrases_on_shelf(docs: pa.Table, cells: pa.Table) -> pa.Table:
+    tallies = fingerprints.from_cells(cells["tallies"].combine_chunks())
+    owners = pd.Index(docs["doc_id"].to_numpy()).get_indexer(tallies["doc_id"])
+    phrases = fingerprints.phrases_at(docs["text"].combine_chunks(), owners, tallies["position"], tallies["words"])
+    return pa.table({"lang": docs["lang"].take(owners), "phrase": phrases, "count": tallies["count"].copy()})
 
 
 def frequent_phrases(docs: DataFrame, settings: PhraseSettings = PhraseSettings()) -> DataFrame:
@@ -84,20 +93,18 @@ def frequent_phrases(docs: DataFrame, settings: PhraseSettings = PhraseSettings(
     """
     language = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     texts = distinct_documents(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), language))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            owners = np.arange(len(chunk)).repeat(chunk["count"].value_lengths())
-            positions, lengths, counts = (chunk[name].flatten().to_numpy() for name in ("position", "words", "count"))
-            phrases = fingerprints.phrases_at(chunk["text"], owners, positions, lengths)
-            yield pa.record_batch({"lang": chunk["lang"].take(owners), "phrase": phrases, "count": counts})
-
-    pointer = F.struct("position", "words", "count")
-    by_document = _frequent_pointers(texts, settings).groupBy("doc_id").agg(F.collect_list(pointer).alias("pointers"))
-    pointed = texts.join(by_document.hint("merge"), "doc_id")
-    lists = pointed.select("lang", "text", "pointers.position", "pointers.words", "pointers.count")
-    verified = lists.mapInArrow(read, "lang string, phrase string, count int").groupBy("lang", "phrase")
-    return verified.agg(F.sum("count").alias("count")).where(F.col("count") >= settings.least_count)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A bucket of fingerprints gets about as many tallies as a batch sends, and a shelf of texts is as large as a batch.
+    homes = math.ceil((text_bytes + 1) / settings.batch_bytes)
+    tasks = tasks_for(docs.sparkSession, text_bytes * settings.most_words * _TALLY_BYTES_PER_BYTE)
+    cells = checkpoint_and_release(_frequent_tallies(texts, homes, tasks, settings))
+
+    shelved = texts.withColumn("home", _shelf(F.col("doc_id"), homes).cast("int"))
+    readers = tasks_for(docs.sparkSession, text_bytes)
+    shelves, pointers = (side.repartition(readers, "home").groupBy("home") for side in (shelved, cells))
+    read = shelves.cogroup(pointers).applyInArrow(_phrases_on_shelf, "lang string, phrase string, count int")
+    verified = read.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return verified.where(F.col("count") >= settings.least_count)
 
 
 def _part(first: Column | int, length: Column) -> Column:
