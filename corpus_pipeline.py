@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curvecast.llm.decontamination import drop_contaminated
 from curvecast.llm.jaccard import drop_near_duplicates
 from curvecast.llm.mixing import mix_sources
-from curvecast.llm.queries import LEAST_SCORE, corpus_table, quality_score, token_digests
+from curvecast.llm.queries import LEAST_SCORE, corpus_table, quality_score, token_digests, tokenizer_file
+from curvecast.llm.token_files import token_count
 from curvecast.session import scratch_folder
 
 
@@ -30,13 +31,19 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each id as often as the mixture reads it, which may be never. Null is a source, and rows without an id go."""
-    return mix_sources(docs)
+    """The rows in training order, each id as often as the mixture reads it, which may be never.
+
+    Sources are weighed in the ids that the next stage writes. Null is a source, and rows without an id go.
+    """
+    return mix_sources(docs, tokens=token_count(spark, tokenizer_file()))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Write every row, also a repeated one or one without an id, to token files, and describe it as read back."""
-    return token_digests(docs, token_folder)
+    """Write every row, also a repeated one or one without an id, to token files, and describe it as read back.
+
+    The files keep the order in which the rows are stored, so reading them from front to back follows the mixture.
+    """
+    return token_digests(docs, token_folder, keep_order=True)
 
 
 STAGES = [

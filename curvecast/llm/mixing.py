@@ -125,7 +125,8 @@ def mixture(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Colu
 
     Null is a source like any other. A null or empty text counts as one token, and a long one is never cut. No rows
     give no rows. Rows without an id are left out, and of rows that share one, that with the greatest text counts.
-    The result depends on the ``seed`` but not on the order or partitioning of the rows.
+    The result depends on the ``seed`` but not on the order or partitioning of the rows. Further columns are ignored,
+    whatever their names.
     """
     seed, sized = F.lit(settings.seed), checkpoint(_sized(docs, tokens))
     budgeted = Lookup(source_budgets(sized, settings), "origin").attach_to(sized, "doc_id").where("budget > 0")
@@ -153,6 +154,7 @@ def mixture(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Colu
 
 
 def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Column | None = None) -> DataFrame:
-    """Each row, with all its columns, as often as the ``mixture`` reads it."""
+    """Each row as often as the ``mixture`` reads it and in that order, with all its columns under any names."""
     docs = distinct_documents(docs)
-    return docs.join(broadcast_if_small(checkpoint(mixture(docs, settings, tokens).select("doc_id"))), "doc_id")
+    readings = broadcast_if_small(checkpoint(mixture(docs, settings, tokens).select("doc_id", "position")))
+    return docs.select("doc_id", F.struct("*").alias("row")).join(readings, "doc_id").orderBy("position").select("row.*")

@@ -55,10 +55,10 @@ def quality_score(spark: SparkSession, data_dir: str) -> Column:
     return fit_quality_model(corpus_table(spark, data_dir, "documents"), labels).score(spark, whole_text())
 
 
-def token_digests(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(docs: DataFrame, folder: str | None = None, keep_order: bool = False) -> DataFrame:
     """Write ``docs`` as token files, by default to a new shared folder, and sum up each document as read back."""
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    write_tokens(docs, folder, tokenizer_file(), END_ID, keep_order=keep_order)
     log.info("wrote token files to %s", folder)
     return read_tokens(docs.sparkSession, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
@@ -101,7 +101,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that are no snapshot of a longer one, in ChatML."""
+    """The turns of the conversations that are no snapshot of a longer one, in ChatML."""
     return format_chats(corpus_table(spark, data_dir, "conversations"))
 
 

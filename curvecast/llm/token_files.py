@@ -12,22 +12,23 @@ task, are no part of the output.
 import itertools
 import uuid
 from collections.abc import Iterator
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvecast.filesystem import Location
+from curvecast.kernels.batches import runs
 from curvecast.llm import simple8b
-from curvecast.llm.frames import whole_text
+from curvecast.llm.frames import per_text, text_chunks, whole_text
 from curvecast.llm.simple8b import BLOCK_IDS
-from curvecast.llm.tokenizing import Encoder
-from curvecast.llm.words import bounds_of, chunks, portions, to_blobs
-from curvecast.operators.skew import with_position, with_total_before
-from curvecast.session import checkpoint, checkpoint_and_release
+from curvecast.llm.tokenizing import document_encoder
+from curvecast.llm.words import bounds_of, portions, to_blobs
+from curvecast.operators.skew import with_totals_before
+from curvecast.session import checkpoint_and_release
 
 MAGIC = b"S8BTOK01"
 IDS_PER_FILE = 2**28
@@ -95,51 +96,83 @@ class TokenFile:
         return np.frombuffer(self._stream.read_at(8 * int(count), 8 * int(first)), "<i8")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: dict, end_id: int) -> Iterator[Encoded]:
-    for batch in batches:
-        # A broadcast value outlives the task in its worker, and so do the words that the encoder has learned.
-        if "encoder" not in tokenizer:
-            tokenizer["encoder"] = Encoder(tokenizer["definition"])
-        doc_ids = np.array(batch["doc_id"].fill_null(_NO_ID))
-        for rows in chunks(batch["text"]):
-            ids, counts = tokenizer["encoder"].encode(batch["text"][rows])
-            yield Encoded(doc_ids[rows], counts + 1, np.insert(ids, np.cumsum(counts), end_id))
+def token_count(spark: SparkSession, tokenizer_file: str) -> Column:
+    """How many ids ``write_tokens`` writes for the column ``text``, the end id included."""
+    encode = document_encoder(spark, tokenizer_file, 0)
+    return per_text(lambda texts: pa.array(encode(texts)[1]), "bigint")(whole_text())
+
+
+def _by_partition(rows: DataFrame) -> DataFrame:
+    return rows.select("doc_id", "text", F.format_string("%010d", F.spark_partition_id()).alias("part"))
+
+
+def _by_id(rows: DataFrame) -> DataFrame:
+    tied = rows.withColumn("tie", F.xxhash64("text"))
+    return _by_partition(tied.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie"))
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    """Rows with the name of their ``part``, such that the parts in the order of their names are the stored table.
+
+    Spark reads the pieces of files in any order, but each piece from front to back, and it numbers the files of a
+    sorted table in order. Rows that do not come straight from the files of one table have their partitions' order.
+    """
+    file, start = F.input_file_name(), F.input_file_block_start()
+    part = F.format_string("%06d %s %020d %010d", F.length(file), file, start, F.spark_partition_id())
+    try:
+        return rows.withColumn("part", part)
+    except AnalysisException as error:
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return _by_partition(rows)
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, ids_per_file: int = IDS_PER_FILE
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    ids_per_file: int = IDS_PER_FILE,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Encode every row's whole text, append ``end_id`` and write the ids to ``folder`` in ascending ``doc_id``.
 
+    With ``keep_order`` they are written in the order of ``docs`` instead, a sorted DataFrame or a table written from
+    one, and nothing is shuffled. That is how a training order reaches the files.
+
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which executors need not have. A file is closed
     after the document batch that reaches ``ids_per_file``. Returns the manifest: each ``file`` with its ``number``
     from 1, ``n_documents``, ``n_tokens`` and, as ``start``, the number of ids in the files before it.
 
     A null or empty text is the end id alone. Every row is written, also a repeated one, so a mixture keeps its
-    weights. Rows without an id come first, and rows that share one are ordered by a hash of their texts. No rows
-    give an empty manifest. A folder that has a manifest already is refused.
+    weights. By id, rows without one come first, and rows that share one are ordered by a hash of their texts. No rows
+    give an empty manifest. Further columns are ignored, whatever their names. A folder that has a manifest already
+    is refused.
     """
     spark, manifest_path = docs.sparkSession, f"{folder}/manifest"
     if Location(spark, manifest_path).exists():
         raise FileExistsError(f"{folder} already holds token files")
-    files = Location(spark, folder).for_tasks()
-    tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    files, encode = Location(spark, folder).for_tasks(), document_encoder(spark, tokenizer_file, end_id)
+
+    def encoded(chunk: pa.RecordBatch) -> Encoded:
+        ids, lengths = encode(chunk["text"])
+        return Encoded(np.array(chunk["doc_id"].fill_null(_NO_ID)), lengths, ids)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, its_batches in itertools.groupby(batches, lambda batch: batch["part"][0].as_py()):
-            documents = _encoded(its_batches, tokenizer.value, end_id)
-            for number, first in enumerate(documents):
-                name = f"tokens-{part:08d}-{number:06d}-{uuid.uuid4().hex[:12]}.s8b"
-                with files.create(name) as stream:
+        parts = ((part, batch[rows]) for batch in batches for part, rows in runs(batch["part"]))
+        for part, its_rows in itertools.groupby(parts, lambda each: each[0]):
+            documents = map(encoded, text_chunks(rows for _, rows in its_rows))
+            for place, first in enumerate(documents):
+                entry = {"part": part, "place": place, "file": f"tokens-{uuid.uuid4().hex}.s8b"}
+                with files.create(entry["file"]) as stream:
                     n_documents, n_ids = write_file(stream, itertools.chain([first], documents), ids_per_file)
-                yield pa.record_batch({"file": [name], "n_documents": [n_documents], "n_tokens": [n_ids]})
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).withColumn("tie", F.xxhash64("text"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    parts = ordered.select("doc_id", "text", F.spark_partition_id().alias("part"))
-    written = checkpoint_and_release(parts.mapInArrow(write, "file string, n_documents bigint, n_tokens bigint"))
-    numbered = checkpoint(with_position(written, [], ["file"], "number"))
-    manifest = with_total_before(numbered, [], ["number"], "n_tokens", "start")
+                yield pa.RecordBatch.from_pylist([entry | {"n_documents": n_documents, "n_tokens": n_ids}])
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    schema = "part string, place bigint, file string, n_documents bigint, n_tokens bigint"
+    written = checkpoint_and_release((_as_stored if keep_order else _by_id)(rows).mapInArrow(write, schema))
+    placed = with_totals_before(written, [], ["part", "place"], earlier=F.lit(1), start=F.col("n_tokens"))
+    manifest = placed.selectExpr("file", "n_documents", "n_tokens", "earlier + 1 AS number", "start")
     manifest.write.parquet(manifest_path)
     return spark.read.schema(manifest.schema).parquet(manifest_path)
 

@@ -2,18 +2,22 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from curvecast.llm.queries import corpus_table
-from curvecast.llm.token_files import read_tokens
-from tests.compare import column, rows_of
-from tests.llm.corpus import documents, edited, prose
+from curvecast.llm.mixing import mixture
+from curvecast.llm.queries import LEAST_SCORE, corpus_table, quality_score
+from curvecast.llm.token_files import read_tokens, token_count
+from tests.compare import column, grouped, rows_of
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, edited, prose
 
-ITEM = prose(30, seed=9000)
+ITEM, SHORT_ITEM = prose(30, seed=9000), prose(7, seed=9001)
 CLEAN = {doc_id: prose(120, doc_id, 300) for doc_id in range(240)}
 JUNK = {doc_id: prose(120, doc_id, 300).replace(" ", "### ") for doc_id in range(300, 380)}
 UNWANTED = JUNK | {400: CLEAN[0], 401: edited(CLEAN[1], 1, 0), 402: f"{prose(90, 402, 300)} {edited(ITEM, 2, 0)}"}
+UNWANTED[403] = f"{prose(60, 403, 300)} {SHORT_ITEM} {prose(53, 404, 300)}"
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +28,8 @@ def data_dir(spark, tmp_path_factory):
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = docs.where("doc_id < 400 AND doc_id % 2 = 0").selectExpr("doc_id", "int(doc_id < 300) AS quality")
     labels.write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame([(1, ITEM), (2, SHORT_ITEM)], "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -32,21 +37,65 @@ def test_junk_copies_and_leaks_go_and_the_rest_is_mixed(spark, data_dir, tmp_pat
     rows = sorted(rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path))), key=lambda row: row["start"])
     assert read_tokens(spark, str(tmp_path)).count() == len(rows)
     times = Counter(column(rows, "doc_id").tolist())
-    assert list(times) == sorted(times) and times.keys() <= CLEAN.keys()
+    assert times.keys() <= CLEAN.keys()
     assert {times[doc_id] for doc_id in range(60)} == {1, 2} and {times[doc_id] for doc_id in range(60, 240)} == {0, 1}
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_the_token_files_follow_the_mixture(spark, at_scale, configured, tokenizer_file, tmp_path, is_stored):
+    # One source has a token per word and the other several, so weighing by words would show.
+    texts = {doc_id: "the cat " * 20 if doc_id % 4 else prose(8, doc_id) for doc_id in range(4000)}
+    docs = documents(spark, texts, ["plain" if doc_id % 4 else "odd" for doc_id in texts])
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    if is_stored:
+        mixed.write.option("parquet.block.size", 4000).parquet(f"{tmp_path}/mixed")
+        configured({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"})
+        mixed = spark.read.parquet(f"{tmp_path}/mixed")
+    written = sorted(rows_of(corpus_pipeline.encode(spark, mixed, "")), key=lambda row: row["start"])
+    wanted = sorted(rows_of(mixture(docs, tokens=token_count(spark, tokenizer_file))), key=lambda row: row["position"])
+    assert column(written, "doc_id").tolist() == column(wanted, "doc_id").tolist()
+    for stretch in (written[:600], written):
+        tokens, weight = column(stretch, "n_tokens"), grouped(wanted, "source")["odd"][0]["weight"]
+        assert tokens[column(stretch, "doc_id") % 4 == 0].sum() / tokens.sum() == pytest.approx(weight, abs=0.03)
+
+
 def test_each_filter_removes_only_its_own_cases(spark, data_dir):
     docs = corpus_table(spark, data_dir, "documents")
-    for (_, stage), expected in zip(corpus_pipeline.STAGES, [JUNK.keys(), {400, 401}, {402}]):
+    for (_, stage), expected in zip(corpus_pipeline.STAGES, [JUNK.keys(), {400, 401}, {402, 403}]):
         kept = column(rows_of(stage(spark, docs, data_dir)), "doc_id")
         assert (CLEAN | UNWANTED).keys() - set(kept) == expected
 
 
-@pytest.mark.parametrize(("number", "rows"), [(0, range(6, 15)), (1, [10]), (2, [12]), (3, [10]), (4, [14])])
-def test_odd_rows(spark, data_dir, odd_docs, no_docs, tmp_path, number, rows):
-    name, stage = corpus_pipeline.STAGES[number]
+def test_the_classifier_judges_each_odd_row_by_its_text_alone(spark, data_dir, odd_docs, no_docs):
+    numbered = documents(spark, dict(enumerate(text or "" for _, text in ODD_ROWS)))
+    scores = dict(numbered.select("doc_id", quality_score(spark, data_dir)).collect())
+    kept = corpus_pipeline.keep_good(spark, odd_docs, data_dir)
+    expected = Counter(row for number, row in enumerate(ODD_ROWS) if scores[number] >= LEAST_SCORE)
+    assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept)) == expected and expected[8, ODD_TEXTS[8]] == 2
+    assert kept.columns == odd_docs.columns and rows_of(corpus_pipeline.keep_good(spark, no_docs, data_dir)) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        pytest.param("near_duplicates", ODD_TEXTS.items(), id="near_duplicates"),
+        pytest.param("decontamination", [row for row in ODD_ROWS if row[0] is not None], id="decontamination"),
+        pytest.param("source_mixing", ODD_TEXTS.items(), id="source_mixing"),
+    ],
+)
+def test_odd_rows(spark, data_dir, odd_docs, no_docs, tmp_path, name, expected):
+    stage = dict(corpus_pipeline.STAGES)[name]
     stage(spark, odd_docs, data_dir).write.parquet(f"{tmp_path}/{name}")
     stored = spark.read.parquet(f"{tmp_path}/{name}")
-    assert stored.count() in rows and (stored.columns == odd_docs.columns or name == "token_output")
-    assert rows_of(stage(spark, no_docs, data_dir)) == []
+    assert Counter((row["doc_id"], row["text"]) for row in rows_of(stored)) == Counter(expected)
+    assert stored.columns == odd_docs.columns and rows_of(stage(spark, no_docs, data_dir)) == []
+
+
+def test_odd_rows_are_encoded_as_they_are_stored(spark, odd_docs, no_docs, tokenizer_file, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/odd")
+    stored = [row for file in sorted(tmp_path.glob("odd/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    encode = Tokenizer.from_file(tokenizer_file).encode
+    expected = [(row["doc_id"], len(encode(row["text"] or "", add_special_tokens=False)) + 1) for row in stored]
+    written = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/odd"), "").orderBy("start")
+    assert [(row["doc_id"], row["n_tokens"]) for row in rows_of(written)] == expected
+    assert rows_of(corpus_pipeline.encode(spark, no_docs, "")) == []
