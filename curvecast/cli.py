@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curvecast.jobs import forecast, index, prices, recommend
+from curvecast.jobs import forecast, index, prices, recommend, release, trading
 from curvecast.jobs.lookup import LookupStore
 from curvecast.jobs.models import LineStore
 from curvecast.operators.curves import feed_curves
@@ -16,6 +16,7 @@ from curvecast.operators.examples import feed_examples
 from curvecast.operators.linear import linear_forecast
 from curvecast.operators.price_files import check_lines, file_bars, listed_tickers
 from curvecast.operators.recommend import requested_tickers
+from curvecast.operators.trading import PairSettings
 from curvecast.plans.catalog import ANALYSES
 from curvecast.session import build_session
 from curvecast.settings import BOTH_PRICES, ForecastSettings, RecommendSettings
@@ -56,6 +57,10 @@ _OPTIONS = {
     "--as-written": {"action": "store_true", "help": "use the legacy alignment and gradient descent"},
     "--window": {"type": int, "default": RecommendSettings.window, "help": "bars to compare"},
     "--count": {"type": int, "default": RecommendSettings.shortlist, "help": "closest tickers to keep"},
+    "--formation-len": {"type": int, "default": PairSettings.formation_len, "help": "bars to form the pairs on"},
+    "--trading-len": {"type": int, "default": PairSettings.trading_len, "help": "bars to trade"},
+    "--entry-sds": {"type": float, "default": PairSettings.entry_sds, "help": "the divergence that opens a trade"},
+    "--span": {"type": int, "default": RecommendSettings.window, "help": "bars to average over"},
 }
 _FORECAST_OPTIONS = ("--train-len", "--score-len", "--feature", "--both-prices", "--as-written")
 _RECOMMEND_OPTIONS = ("--window", "--count")
@@ -109,7 +114,9 @@ def _exit_code(deliveries: DataFrame | None) -> int:
     return int(bool(failed))
 
 
-def _settings(args: Namespace) -> ForecastSettings | RecommendSettings | None:
+def _settings(args: Namespace) -> ForecastSettings | RecommendSettings | PairSettings | None:
+    if "entry_sds" in args:
+        return PairSettings(args.formation_len, args.trading_len, args.entry_sds)
     if "train_len" in args:
         make = ForecastSettings.as_written if getattr(args, "as_written", False) else ForecastSettings
         return make(args.train_len, args.score_len, feature=args.feature)
@@ -203,6 +210,35 @@ def _publish_recommendations(spark: SparkSession, args: Namespace) -> int:
     return _exit_code(deliveries)
 
 
+@_command("release", "--tickers", "--feed", "--actions", "--out", *_RECOMMEND_OPTIONS)
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Publish every listed ticker's recommendations and next-session forecast as one release."""
+    notices = read_table(spark, "corporate_actions", args.actions)
+    run = release.publish_release(_listed(spark, args), _feed(spark, args), notices, args.out, args.settings)
+    print(f"released {run.outlook.count()} tickers, skipped {run.skipped.count()}")
+
+
+@_command("trade-forecasts", _ANY_PRICES, "--out", "--train-len", "--score-len", "--feature")
+def _trade_forecasts(spark: SparkSession, args: Namespace) -> None:
+    """Replay daily trading on the forecasts and show the portfolio's last days."""
+    run = trading.trade_forecasts(_any_prices(spark, args), args.out, args.settings)
+    run.portfolio.orderBy("trade_date", ascending=False).show()
+
+
+@_command("trade-pairs", _ANY_PRICES, "--out", "--formation-len", "--trading-len", "--entry-sds")
+def _trade_pairs(spark: SparkSession, args: Namespace) -> None:
+    """Replay trading on the divergences of look-alike tickers and show the mean profit."""
+    run = trading.trade_pairs(_any_prices(spark, args), args.out, args.settings)
+    run.trades.groupBy("converged").agg({"*": "count", "profit": "avg"}).show()
+
+
+@_command("indicators", "--feed", "--out", "--span")
+def _indicators(spark: SparkSession, args: Namespace) -> None:
+    """Store every bar's moving averages, volatility and momentum."""
+    run = prices.write_indicators(_feed(spark, args), args.out, args.span)
+    print(f"measured {run.prices.count()} bars, quarantined {run.quarantine.count()}")
+
+
 @_command("adjust-prices", "--feed", "--actions", "--out")
 def _adjust_prices(spark: SparkSession, args: Namespace) -> None:
     """Restate the feed's whole history for splits and dividends."""

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from curvecast.functions.text import PRICE_FILE_SUFFIX, csv_line
 from curvecast.functions.values import finite_or_null
 from curvecast.operators.actions import adjusted_bars, adjustment_timeline, unusable_actions
+from curvecast.operators.indicators import indicators, unpriced_bars
 from curvecast.operators.price_files import check_lines, file_bars, rejects_by_job, unloaded_lines
 from curvecast.operators.series import numbered_bars
 from curvecast.operators.versions import BAR_KEY, current_bars
 from curvecast.session import checkpoint
-from curvecast.settings import ForecastSettings, RecommendSettings
+from curvecast.settings import WINDOW, ForecastSettings, RecommendSettings
 from curvecast.sinks.files import write_named_files
 from curvecast.sinks.tables import FileSet, Table
 from curvecast.sources.files import read_lines, read_ticker_files, read_ticker_list
@@ -80,6 +81,13 @@ def adjust_prices(feed: DataFrame, notices: DataFrame, out: str) -> Ingestion:
     return Ingestion(prices, Table(spark, f"{out}/quarantine").replace(unusable_actions(timeline)))
 
 
+def write_indicators(feed: DataFrame, out: str, window: int = WINDOW) -> Ingestion:
+    """Replace ``<out>/indicators`` with every bar's; bars without a usable close go to ``<out>/quarantine``."""
+    spark, bars = feed.sparkSession, checkpoint(current_bars(feed.select(*BAR_KEY, "bar_id", "close_price")))
+    quarantine = Table(spark, f"{out}/quarantine").replace(unpriced_bars(bars))
+    return Ingestion(Table(spark, f"{out}/indicators").replace(indicators(bars, window)), quarantine)
+
+
 def _feed_over_files(rows: DataFrame) -> DataFrame:
     """Per bar, the prices with the highest ``bar_id``, or the file's if the feed has none."""
 

@@ -157,6 +157,7 @@ def fit_quality_model(
     Null ids, null or other labels, and ids whose labels disagree are ignored; a repeated label counts once. Every
     labelled row counts in the ratios, a null text as the empty one, and equal texts once in the sample. Without any
     labelled document, every score is 0.5. The model does not depend on the order or partitioning of the rows.
+    Further columns of both tables are ignored, whatever their names.
     """
     examples = _examples(docs, labels)
     in_sample = _in_sample(examples, settings)

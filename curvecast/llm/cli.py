@@ -34,13 +34,6 @@ def _command(name: str, **options: dict) -> Callable[[Command], Command]:
     return register
 
 
-def _banded_for(threshold: float) -> JaccardSettings:
-    """Settings with the longest bands that miss under one in a million pairs at the threshold."""
-    length = JaccardSettings().signature_length
-    values = next((size for size in (6, 4, 3, 2) if (1 - threshold**size) ** (length // size) < 1e-6), 1)
-    return JaccardSettings(threshold=threshold, bands=length // values, band_values=values)
-
-
 @_command("judge")
 def _judge(docs: DataFrame, args: Namespace) -> DataFrame:
     """Each document's statistics and the weighted verdict of the quality rules."""
@@ -54,10 +47,15 @@ def _keep_good(docs: DataFrame, args: Namespace) -> DataFrame:
     return docs.where(model.score(docs.sparkSession, whole_text()) >= args.least_score)
 
 
-@_command("deduplicate", threshold={"type": float, "default": JaccardSettings.threshold})
+@_command(
+    "deduplicate",
+    threshold={"type": float, "default": JaccardSettings.threshold},
+    shingle_words={"type": int, "default": JaccardSettings.shingle_words},
+    miss_rate={"type": float, "default": JaccardSettings.miss_rate},
+)
 def _deduplicate(docs: DataFrame, args: Namespace) -> DataFrame:
     """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs, _banded_for(args.threshold))
+    return drop_near_duplicates(docs, JaccardSettings(args.shingle_words, args.threshold, miss_rate=args.miss_rate))
 
 
 @_command("remove-repeats", min_words={"type": int, "default": RepeatSettings.min_words})

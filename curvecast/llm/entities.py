@@ -1,39 +1,12 @@
-"""Detect personal data and credentials with regular expressions, in Spark SQL alone.
+"""Detect personal data and credentials of a fixed format with regular expressions, in Spark SQL alone.
 
 A *mention* is a stretch of text in one of the ``FORMS``. Each of its *parts* is either an entity of some kind, such
-as a surname or the digits of a phone number, or context that stays, such as a title or a country code.
+as a mailbox or the digits of a phone number, or context that stays, such as a country code.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. Names that are also everyday words are left out.
-GIVEN_NAMES = {
-    ("latin", "female"): (
-        "Alice Amelia Ana Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima Hannah "
-        "Helen Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía Maria María Marie Mary Monika "
-        "Olivia Patricia Priya Sarah Sofia Sophie Susan"
-    ),
-    ("latin", "male"): (
-        "Ahmed Andreas Andrew Antonio Carlos Charles Daniel David Diego François George Hans Henry Jacques James "
-        "Javier John José Joseph Juan Klaus Louis Lukas Manuel Matthew Michael Mohammed Paul Peter Pierre Rahul "
-        "Richard Robert Stefan Thomas William"
-    ),
-    ("latin", "either"): "Alex Casey Dominique Jamie Kim Noa Riley Sasha",
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Пётр Сергей",
-    ("cyrillic", "either"): "Валя Женя Саша Шура",
-    ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία",
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος",
-}
-
-# Forms of address in English, German, French and Spanish, by gender.
-TITLES = {
-    "female": "Mrs Ms Miss Frau Mme Mlle Madame Sra Srta Señora",
-    "male": "Mr Herr Herrn Monsieur Sr Señor",
-    "either": "Dr Prof Mx",
-}
-
 # European countries by the length of their international bank account numbers (ISO 13616).
 IBAN_COUNTRIES = {
     15: "NO",
@@ -60,10 +33,8 @@ NUMBER_KINDS = ("card", "iban", "phone", "ssn")
 
 # Scripts without spaces between words are left out, so that a number within such a text is still found.
 _ALPHANUMERIC = "0-9A-Za-zÀ-ÖØ-öø-ɏΆ-ԯ"
-_STARTS, _ENDS = f"(?<![{_ALPHANUMERIC}])", f"(?![{_ALPHANUMERIC}])"
+STARTS, ENDS = f"(?<![{_ALPHANUMERIC}])", f"(?![{_ALPHANUMERIC}])"
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}{1,40}+(?:-\p{Lu}\p{L}{1,40}+)?"
-_TITLE = rf"(?=\p{{Lu}})(?:{'|'.join(' '.join(TITLES.values()).split())})\.? "
-_KNOWN_NAME = rf"(?=\p{{Lu}}\p{{L}}++ \p{{Lu}})(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _LABEL = f"[{_ALPHANUMERIC}-]{{1,63}}+"
 _IBAN = "|".join(
@@ -72,13 +43,15 @@ _IBAN = "|".join(
 _HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4}+)"
 # Global, link-local and private IPv6 addresses begin so, and hardly any name in source code does.
 _IPV6_SCOPE = r"[23]\p{XDigit}{3}|(?i:fe80|f[cd]\p{XDigit}{2})"
+# A private key block as it stands or in a string literal, with any header lines, up to its end or where it is cut off.
+_LINE_END, _BASE64 = r"(?:\s|\\[nr])", "[A-Za-z0-9+/=]"
+_KEY_OPENING = rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----(?:\s++[\w-]++: .*+)*+{_LINE_END}*+"
+_KEY_BODY = rf"{_BASE64}++(?:{_LINE_END}++(?:{_BASE64}{{16,}}+|{_BASE64}++(?={_LINE_END}*+(?:-----END|=)|\z)))*+"
+# In prose, "token:" or "secret:" is followed by an ordinary word.
+_PLAIN_WORD = r"\p{Lu}?\p{Ll}{1,24}+(?:-\p{Ll}++)?\p{P}{0,3}+(?!\S)"
+_SECRET_LABEL = rf"(?!(?i:token|secret) ?: ?{_PLAIN_WORD})(?i:passw(?:or)?d|token|secret|api[_-]?key)"
 
 # Each form is its parts in order: the kind, or None for context, and a pattern without capturing groups.
-PERSON_FORMS = [
-    [(None, _TITLE), ("given", f"(?!{_TITLE}){_NAME}"), (None, " "), ("family", _NAME)],
-    [(None, _TITLE), ("family", f"(?!{_TITLE}){_NAME}")],
-    [("given", _KNOWN_NAME), (None, r" (?:\p{Lu}\. )?"), ("family", _NAME)],
-]
 FORMS = [
     [
         ("mailbox", f"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+"),
@@ -88,7 +61,10 @@ FORMS = [
     ],
     [(None, "AKIA|ASIA"), ("secret", "[A-Z0-9]{16}")],
     [(None, "gh[pousr]_|[rs]k_live_|sk-|xox[abp]-"), ("secret", "[A-Za-z0-9_-]{20,}+")],
-    [(None, r"(?i:passw(?:or)?d|token|secret|api[_-]?key)[\"']? ?[=:] ?[\"']?"), ("secret", r"[^\s\"']{8,}+")],
+    [(None, rf"{_SECRET_LABEL}[\"']? ?[=:] ?[\"']?"), ("secret", r"[^\s\"']{8,}+")],
+    [(None, "eyJ"), ("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++")],
+    [(None, "Bearer (?!eyJ)"), ("secret", r"(?=[A-Za-z]{0,19}+\d)[\w~+/=-]{20,}+")],
+    [(None, _KEY_OPENING), ("secret", _KEY_BODY)],
     [("ip", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)")],
     [(None, _IPV6_SCOPE), ("ipv6", rf"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}}+)(?!\.\d)")],
     [("mac", rf"(?:{_HEX_PAIR}:){{5}}{_HEX_PAIR}|(?=[\d-]{{0,16}}[A-Fa-f])(?:{_HEX_PAIR}-){{5}}{_HEX_PAIR}")],
@@ -98,25 +74,13 @@ FORMS = [
     [(None, r"(?:\+\d{1,3}[ .-]?)?"), ("phone", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}")],
     [(None, r"\+(?:\d{1,3}[ .-]|\d)"), ("phone", r"\(?\d(?:\)?[ .-]?\d){6,13}")],
     [("street", rf"[1-9]\d{{0,4}}[A-Za-z]?(?: {_NAME}){{1,3}}"), (None, f" (?:{STREET_WORDS.replace(' ', '|')})")],
-    *PERSON_FORMS,
 ]
 
-
-def _any_of(forms: list) -> str:
-    return "|".join("".join(f"(?:{pattern})" for _, pattern in form) for form in forms)
-
-
-def mention_pattern(text: Column) -> Column:
-    """The pattern of all mentions in ``text``: the ``FORMS``, and any name from one of them that stands alone."""
-    people = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_STARTS}(?:{_any_of(PERSON_FORMS)}){_ENDS}"), 0)
-    names = F.regexp_extract_all(F.regexp_replace(F.array_join(people, " "), _STARTS + _TITLE, ""), F.lit(_NAME), 0)
-    # In descending order, a double name is tried before its first half.
-    choices = F.concat_ws("|", F.lit(_any_of(FORMS)), F.sort_array(F.array_distinct(names), asc=False))
-    return F.concat(F.lit(f"{_STARTS}(?:"), choices, F.lit(f"){_ENDS}"))
+ANY_FORM = "(?:" + "|".join("".join(f"(?:{pattern})" for _, pattern in form) for form in FORMS) + f"){ENDS}"
 
 
 def mention_parts(mention: Column) -> Column:
-    """The ``kind`` and ``written`` form of each part of a mention. A name on its own has the kind ``name``."""
+    """The ``kind`` and ``written`` form of each part of a mention."""
 
     def part(kind: str | None, written: Column) -> Column:
         return F.struct(F.lit(kind).cast("string").alias("kind"), written.alias("written"))
@@ -126,13 +90,7 @@ def mention_parts(mention: Column) -> Column:
         parts = [part(kind, F.regexp_extract(mention, whole, at)) for at, (kind, _) in enumerate(form, 1)]
         return F.when(mention.rlike(whole), F.array(*parts))
 
-    return F.coalesce(*map(parts_if, FORMS), F.array(part("name", mention)))
-
-
-def titled_gender(mention: Column) -> Column:
-    """``female`` or ``male`` if the mention opens with a title that says so, else null."""
-    first_word = F.regexp_extract(mention, r"^(\p{L}+)\.? ", 1)
-    return F.coalesce(*(F.when(first_word.isin(TITLES[gender].split()), gender) for gender in ("female", "male")))
+    return F.coalesce(*map(parts_if, FORMS))
 
 
 def entity_value(kind: Column, written: Column) -> Column:

@@ -16,7 +16,8 @@ import xxhash
 from curvecast.llm.words import Words, bounds_of, byte_set, from_blobs, ranges, scramble, to_blobs
 
 TALLY = np.dtype([("fingerprint", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("words", "u1"), ("count", "<i4")])
-FINGERPRINT_BITS = 32
+# Other bits of a phrase's hash choose its bucket, and a bucket has about a million phrases however large the corpus is.
+FINGERPRINT_BITS = 24
 
 # What ends a clause, and what else stands between words.
 _CLAUSE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
@@ -67,10 +68,9 @@ def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[
     for length in range(most_words + 1):
         starts = np.flatnonzero(words_left >= length)
         hashes = scramble(polynomials.of_runs(starts, length) + salts[language[starts]] + np.uint64(length))
-        fingerprints = hashes & np.uint64(2**FINGERPRINT_BITS - 1)
-        order = _order_by(fingerprints)
-        # Only neighbours with one fingerprint can be one phrase, and their words decide whether they are.
-        alike = np.flatnonzero(np.diff(fingerprints[order]) == 0)
+        order = _order_by(keys := hashes & np.uint64(2 ** (FINGERPRINT_BITS + 8) - 1))
+        # Only neighbours with one key can be one phrase, and their words decide whether they are.
+        alike = np.flatnonzero(np.diff(keys[order]) == 0)
         earlier, later = starts[order[alike]], starts[order[alike + 1]]
         is_equal = language[earlier] == language[later]
         for step in range(length):
@@ -81,7 +81,7 @@ def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[
 
         first = np.flatnonzero(counts)
         owner, found = owners[starts[first]], np.empty(len(first), TALLY)
-        found["fingerprint"], found["words"], found["count"] = fingerprints[first], length, counts[first]
+        found["fingerprint"], found["words"], found["count"] = keys[first] >> 8, length, counts[first]
         found["doc_id"], found["position"] = docs["doc_id"].to_numpy()[owner], starts[first] - words.bounds[owner]
         tallies.append(found)
         homes.append((hashes[first] >> 32) * buckets >> 32)
@@ -89,20 +89,33 @@ def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[
 
 
 def to_cells(tallies: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
-    """The ``tallies`` of each ``home`` in a binary cell: all first bytes, then all second ones, so that they compress."""
+    """The ``tallies`` of each ``home`` in one compressed cell, and their ``number``.
+
+    A cell has the differences of ids in their place, and all first bytes before all second ones. That leaves about
+    five bytes of a tally.
+    """
     order = _order_by(homes)
     opening = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
-    parts = np.split(_as_bytes(tallies).take(order, axis=0), opening[1:])
-    lengths = np.diff(opening, append=len(order)) * TALLY.itemsize
-    cells = to_blobs(np.concatenate([part.T.ravel() for part in parts]), lengths)
-    return pa.record_batch({"home": homes[order[opening]].astype(np.int32), "tallies": cells})
+    rows, numbers = _as_bytes(tallies).take(order, axis=0), np.diff(opening, append=len(order))
+    doc_ids = rows.ravel().view(TALLY)["doc_id"]
+    earlier_ids = np.roll(doc_ids, 1)
+    earlier_ids[opening] = 0
+    doc_ids -= earlier_ids
+    parts = (rows[first : first + number].T.ravel() for first, number in zip(opening.tolist(), numbers.tolist()))
+    cells = pa.array([pa.compress(part, "zstd", asbytes=True) for part in parts], pa.binary())
+    return pa.record_batch({"home": homes[order[opening]].astype(np.int32), "number": numbers, "tallies": cells})
 
 
-def from_cells(cells: pa.Array) -> np.ndarray:
+def from_cells(cells: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The tallies that ``to_cells`` has stored."""
-    values, bounds = from_blobs(cells, np.uint8)
-    by_byte = np.hstack([part.reshape(TALLY.itemsize, -1) for part in np.split(values, bounds[1:-1])])
-    return by_byte.T.ravel().view(TALLY)
+    numbers = cells["number"].to_numpy()
+    sizes = (numbers * TALLY.itemsize).tolist()
+    parts = (pa.decompress(cell, size, "zstd") for cell, size in zip(cells["tallies"].to_pylist(), sizes))
+    by_byte = np.hstack([np.frombuffer(part, np.uint8).reshape(TALLY.itemsize, -1) for part in parts])
+    tallies = by_byte.T.ravel().view(TALLY)
+    totals = bounds_of(tallies["doc_id"])
+    tallies["doc_id"] = totals[1:] - totals[bounds_of(numbers)[:-1]].repeat(numbers)
+    return tallies
 
 
 def _as_bytes(tallies: np.ndarray) -> np.ndarray:
@@ -114,7 +127,7 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(TALLY)
 
 
-def frequent_tallies(portions: Iterator[np.ndarray], least: int, held: int = 2**21) -> Iterator[np.ndarray]:
+def frequent_tallies(portions: Iterator[np.ndarray], least: int, held: int = 2**20) -> Iterator[np.ndarray]:
     """Of one bucket's tallies, those whose fingerprint is counted ``least`` times or more in all.
 
     They are passed on whenever about ``held`` more have arrived, so under ``least`` tallies of a fingerprint wait

@@ -10,6 +10,7 @@
 Pairs never leave a tile. It reports a count per text and enough links to connect its texts.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ _PAIRS_AT_ONCE = 2**18
 _SLICE_SHINGLES = 2**19
 _MOST_SLICE_TEXTS = 4096
 _ENOUGH_SLICES = 8
+_USUAL_SIGNATURE = 288
+_BAND_LENGTHS = range(3, 8)
 _BOTH, _LEFT, _RIGHT = 0, 1, 2
 _SEAT_SCHEMA = "tile bigint, side int, band int, doc_id bigint"
 
@@ -37,21 +40,34 @@ _SEAT_SCHEMA = "tile bigint, side int, band int, doc_id bigint"
 class JaccardSettings:
     """Texts are linked if their sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
 
-    A pair with similarity ``s`` shares no band with probability ``(1 - s ** band_values) ** bands``. By default
-    that is 5e-7 at the threshold and 1e-10 at 0.85; a lower threshold needs shorter bands. ``slice_texts`` only
-    divides the work: a bucket with more texts is cut into slices.
+    The bands follow from the threshold: a pair right at it shares none with a probability of ``miss_rate`` at most,
+    and a closer pair far more rarely. Pruning drops a pair when its chance is below ``tolerance``. ``slice_texts``
+    only divides the work: a bucket with more texts is cut into slices.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     tolerance: float = 1e-9
-    bands: int = 48
-    band_values: int = 6
+    miss_rate: float = 5e-7
     slice_texts: int = 256
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 1 <= self.band_values <= 7 and min(self.shingle_words, self.bands) >= 1):
-            raise ValueError("threshold must lie in (0, 1], band_values in 1..7, and counts must be positive")
+        if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1 and min(self.shingle_words, self.slice_texts) >= 1):
+            raise ValueError("threshold must lie in (0, 1], miss_rate in (0, 1), and counts must be positive")
+
+    def _bands_of(self, values: int) -> int:
+        """A pair with similarity ``s`` shares none of ``b`` such bands with probability ``(1 - s ** values) ** b``."""
+        return 1 if self.threshold == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**values)))
+
+    @property
+    def band_values(self) -> int:
+        """Longer bands bring fewer unlike texts together, so they are as long as the usual signature allows."""
+        fitting = (values for values in _BAND_LENGTHS if values * self._bands_of(values) <= _USUAL_SIGNATURE)
+        return max(fitting, default=_BAND_LENGTHS[0])
+
+    @property
+    def bands(self) -> int:
+        return self._bands_of(self.band_values)
 
     @property
     def signature_length(self) -> int:
@@ -194,7 +210,8 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     compared as they are. Long texts are compared whole, and one shorter than a shingle is its only shingle.
 
     A text without words, null or not, has no links and is a class of its own. No rows give no rows. Rows without an
-    id are left out, and rows that share an id are one document with the greatest of their texts.
+    id are left out, and rows that share an id are one document with the greatest of their texts. Further columns are
+    ignored, whatever their names.
     """
     texts = texts_by_id(docs)
     signed = checkpoint(_signed(texts, settings))
@@ -211,7 +228,7 @@ def similarity_classes(docs: DataFrame, settings: JaccardSettings = JaccardSetti
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """The row with the least id of each of the ``similarity_classes``, with all its columns."""
+    """The row with the least id of each of the ``similarity_classes``, with all its columns under any names."""
     docs = distinct_documents(docs)
     surplus = similarity_classes(docs, settings).where("doc_id <> class_id").select("doc_id")
     return docs.join(broadcast_if_small(checkpoint(surplus)), "doc_id", "left_anti")

@@ -1,5 +1,6 @@
 """A linear support vector machine on sparse rows, and the calibration of its margins."""
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -16,7 +17,7 @@ def dual_coordinate_descent(
 
     ``row_at`` gives a row's distinct columns and their values. Each step solves for one row's dual variable exactly,
     and rows that rest at a bound are skipped until the others have settled (Hsieh and others, "A Dual Coordinate
-    Descent Method for Large-scale Linear SVM", 2008).
+    Descent Method for Large-scale Linear SVM", 2008). If they never do, a warning is logged.
     """
     rows = range(len(signs))
     weights, bias, duals = np.zeros(width), 0.0, [0.0] * len(rows)
@@ -35,6 +36,8 @@ def dual_coordinate_descent(
         if steepest < _GRADIENT_TOLERANCE and len(active) == len(rows):
             break
         active = unsettled if steepest >= _GRADIENT_TOLERANCE else rows
+    else:
+        logging.getLogger(__name__).warning("not converged after %d epochs: gradient %.3g", _MOST_EPOCHS, steepest)
     return weights, bias
 
 

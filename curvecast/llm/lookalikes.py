@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curvecast.llm.entities import GIVEN_NAMES, NAME_KINDS, NUMBER_KINDS
+from curvecast.llm.entities import NAME_KINDS, NUMBER_KINDS
+from curvecast.llm.name_lists import GIVEN_NAMES
 
 # The consonants and the vowels that made-up words of each script are spelled with.
 _LETTERS = {
@@ -15,6 +16,12 @@ _LETTERS = {
 }
 # Surname endings that show gender, longest first. A made-up surname keeps them.
 _GENDERED_ENDING = "(ская|ский|ова|ева|ина|ов|ев|ин|ος|ης|ας|ου|η|α)$"
+# What made-up given names end in, by script and gender.
+_GIVEN_ENDINGS = {
+    "latin": {"female": "a", "male": "o", "either": "i"},
+    "cyrillic": {"female": "а", "male": "ий", "either": "я"},
+    "greek": {"female": "α", "male": "ος", "either": "ι"},
+}
 
 
 def _draw(seed: Column, place: Column | int, choices: Column | int) -> Column:
@@ -106,20 +113,27 @@ def _address(value: Column, seed: Column, slack: Column) -> Column:
     return F.array_join(F.transform(octets, octet), ".")
 
 
+def _stem(value: Column, seed: Column, slack: Column) -> Column:
+    places = F.sequence(F.lit(0), 4 + 2 * slack + 2 * _draw(seed, -1, 2))
+    letters = F.transform(places, lambda place: _one_of(_letters(_script(value), place % 2 == 1), seed, place))
+    return F.array_join(letters, "")
+
+
 def _given_name(value: Column, gender: Column, seed: Column, slack: Column) -> Column:
-    """A name of the same script and gender, or with slack a double name. A known name's gender beats its title's."""
-    pools = {key: names.lower().split() for key, names in GIVEN_NAMES.items()}
-    by_name = [F.when(value.isin(names), F.lit(names)) for names in pools.values()]
-    wanted = F.array(_script(value), F.coalesce(gender, F.lit("either")))
-    by_title = [F.when(wanted == F.lit(list(key)), F.lit(names)) for key, names in pools.items()]
-    pool = F.coalesce(*by_name, *by_title, F.lit(pools["greek", "female"] + pools["greek", "male"]))
-    return F.array_join(F.transform(F.sequence(F.lit(0), slack), lambda at: pool[_draw(seed, at, F.size(pool))]), "-")
+    """A listed name of the same script and gender, or with slack a made-up one that ends like such names."""
+
+    def entry_of(table: dict[tuple[str, str], str]) -> Column:
+        entries = ",".join(f"{' '.join(key)}:{entry.lower()}" for key, entry in table.items())
+        return F.try_element_at(F.str_to_map(F.lit(entries)), F.concat_ws(" ", _script(value), gender))
+
+    endings = {(script, each): ending for script, own in _GIVEN_ENDINGS.items() for each, ending in own.items()}
+    pool = F.split(entry_of(GIVEN_NAMES), " ")
+    made_up = F.concat(_stem(value, seed, F.greatest(slack - 1, F.lit(0))), entry_of(endings))
+    return F.coalesce(F.when(slack == 0, F.get(pool, _draw(seed, 0, F.array_size(pool)))), made_up)
 
 
 def _family_name(value: Column, seed: Column, slack: Column) -> Column:
-    places = F.sequence(F.lit(0), 4 + 2 * slack + 2 * _draw(seed, -1, 2))
-    stem = F.transform(places, lambda place: _one_of(_letters(_script(value), place % 2 == 1), seed, place))
-    return F.concat(F.array_join(stem, ""), F.regexp_extract(value, _GENDERED_ENDING, 1))
+    return F.concat(_stem(value, seed, slack), F.regexp_extract(value, _GENDERED_ENDING, 1))
 
 
 def lookalike(kind: Column, value: Column, gender: Column, seed: Column, slack: Column) -> Column:
@@ -142,11 +156,10 @@ def written_like(kind: Column, value: Column, model: Column) -> Column:
     """An entity's ``value`` with the separators and capitals of the written entity ``model``."""
     gaps = F.split(model, "[0-9A-Z]")
     spaced = F.zip_with(gaps, _characters(value), lambda gap, digit: F.concat_ws("", gap, digit))
-    capitalised = F.array_join(F.transform(F.split(value, "-"), lambda name: F.initcap(name)), "-")
     cased = F.array_join(F.zip_with(_characters(value), _characters(model), _cased_like), "")
     return (
         F.when(kind.isin(*NUMBER_KINDS), F.array_join(spaced, ""))
-        .when(kind.isin(*NAME_KINDS), F.when(model == F.upper(model), F.upper(value)).otherwise(capitalised))
+        .when(kind.isin(*NAME_KINDS), F.when(model == F.upper(model), F.upper(value)).otherwise(F.initcap(value)))
         .when(kind == "mac", F.replace(cased, F.lit(":"), F.substring(model, 3, 1)))
         .otherwise(cased)
     )

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from curvecast.kernels.batches import runs
 from curvecast.llm import fingerprints
-from curvecast.llm.frames import distinct_documents, tasks_for, text_chunks, whole_text
+from curvecast.llm.frames import distinct_documents, text_chunks, whole_text
+from curvecast.llm.words import portions
 from curvecast.operators.skew import Lookup, with_position
 from curvecast.session import checkpoint, checkpoint_and_release
 
 SCORE_SCALE = 1_000_000
 
-# Prose gives about this many bytes of tallies for each of its own and each length of phrase.
-_TALLY_BYTES_PER_BYTE = 2
-_CELLS = "home int, tallies binary"
+_HOMES_PER_TASK = 16
+_TALLIES_AT_ONCE = 2**18
+_CELLS = "home int, number bigint, tallies binary"
 # A prime and one of its primitive roots.
 _MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
 
@@ -66,9 +67,13 @@ def _frequent_tallies(texts: DataFrame, homes: int, tasks: int, settings: Phrase
             yield fingerprints.to_cells(*fingerprints.tally_phrases(docs, settings.most_words, homes))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((bucket, batch["tallies"][rows]) for batch in batches for bucket, rows in runs(batch["home"]))
+        parts = ((bucket, batch[rows]) for batch in batches for bucket, rows in runs(batch["home"]))
         for _, its_parts in itertools.groupby(parts, lambda part: part[0]):
-            arriving = (fingerprints.from_cells(cells) for _, cells in its_parts)
+            arriving = (
+                fingerprints.from_cells(cells[rows])
+                for _, cells in its_parts
+                for rows in portions(cells["number"].to_numpy(), _TALLIES_AT_ONCE)
+            )
             for found in fingerprints.frequent_tallies(arriving, settings.least_count):
                 # Fingerprints have done their work, and zeros compress to nothing.
                 found["fingerprint"] = 0
@@ -79,7 +84,7 @@ def _frequent_tallies(texts: DataFrame, homes: int, tasks: int, settings: Phrase
 
 
 def _phrases_on_shelf(docs: pa.Table, cells: pa.Table) -> pa.Table:
-    tallies = fingerprints.from_cells(cells["tallies"].combine_chunks())
+    tallies = fingerprints.from_cells(cells) if len(cells) else np.zeros(0, fingerprints.TALLY)
     owners = pd.Index(docs["doc_id"].to_numpy()).get_indexer(tallies["doc_id"])
     phrases = fingerprints.phrases_at(docs["text"].combine_chunks(), owners, tallies["position"], tallies["words"])
     return pa.table({"lang": docs["lang"].take(owners), "phrase": phrases, "count": tallies["count"].copy()})
@@ -96,12 +101,12 @@ def frequent_phrases(docs: DataFrame, settings: PhraseSettings = PhraseSettings(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A bucket of fingerprints gets about as many tallies as a batch sends, and a shelf of texts is as large as a batch.
     homes = math.ceil((text_bytes + 1) / settings.batch_bytes)
-    tasks = tasks_for(docs.sparkSession, text_bytes * settings.most_words * _TALLY_BYTES_PER_BYTE)
+    # A task adds up the phrases of all its shelves before they are shuffled.
+    tasks = max(math.ceil(homes / _HOMES_PER_TASK), min(homes, docs.sparkSession.sparkContext.defaultParallelism))
     cells = checkpoint_and_release(_frequent_tallies(texts, homes, tasks, settings))
 
     shelved = texts.withColumn("home", _shelf(F.col("doc_id"), homes).cast("int"))
-    readers = tasks_for(docs.sparkSession, text_bytes)
-    shelves, pointers = (side.repartition(readers, "home").groupBy("home") for side in (shelved, cells))
+    shelves, pointers = (side.repartition(tasks, "home").groupBy("home") for side in (shelved, cells))
     read = shelves.cogroup(pointers).applyInArrow(_phrases_on_shelf, "lang string, phrase string, count int")
     verified = read.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return verified.where(F.col("count") >= settings.least_count)

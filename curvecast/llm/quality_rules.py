@@ -110,7 +110,8 @@ def judge_quality(
     ``kept`` if its posterior is at least ``least_probability``, unless the SQL condition ``base_failed`` holds.
 
     Each row is measured whole and judged for itself, whatever its id, and a repeated row votes again. A null or
-    empty text has statistics of 0 and fails the default base condition. No rows give no rows.
+    empty text has statistics of 0 and fails the default base condition. No rows give no rows. Further columns are
+    ignored, whatever their names.
     """
     if not 1 <= len(rules) <= MOST_RULES:
         raise ValueError(f"there must be 1 to {MOST_RULES} rules")

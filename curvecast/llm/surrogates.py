@@ -1,51 +1,81 @@
 """Replace personal data by made-up surrogates, in Spark SQL alone.
 
 Throughout the corpus, one entity has one surrogate, different entities have different ones, and no surrogate is an
-entity that really occurs. Only given names are exempt from the last rule, since a large corpus holds them all.
+entity that really occurs. Initials are too few for the last rule, so each just becomes another letter.
 """
 
 import functools
 import hashlib
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvecast.llm.entities import NAME_KINDS, entity_value, mention_parts, mention_pattern, titled_gender
+from curvecast.llm.entities import ANY_FORM, STARTS, entity_value, mention_parts
 from curvecast.llm.frames import texts_by_id
 from curvecast.llm.lookalikes import lookalike, written_like
+from curvecast.llm.name_lists import INTRODUCTIONS
+from curvecast.llm.names import RUN, listed_names, name_parts
 from curvecast.operators.skew import Lookup, broadcast_if_small
 from curvecast.session import checkpoint
 
+# Most words are in lower case and open no mention. Ruling them out first saves trying every form on them.
+_INTRODUCING = "|".join(sorted({introduction.split()[0] for introduction in INTRODUCTIONS}))
+MENTION = rf"{STARTS}(?:(?!\p{{Ll}}*+[,.]?\s(?![=:]))|(?=(?:{_INTRODUCING}) ))(?:{ANY_FORM}|{RUN})"
+
 _ATTEMPTS_PER_RETRY = 12
 _ATTEMPTS_PER_FORMAT = 1 + 3 * _ATTEMPTS_PER_RETRY
+_ATTEMPTS_PER_NAME_LIST = 9
+_PART = ["doc_id", "mention", "part", "written", "kind", "value", "gender", "as_given"]
+# The code points of Latin, accented Latin, Greek and Cyrillic capitals.
+_ALPHABETS = (range(0x41, 0x5B), range(0xC0, 0x250), range(0x386, 0x3AC), range(0x400, 0x430))
 
 
-def detected_parts(texts: DataFrame) -> DataFrame:
-    """Each part of each mention: ``doc_id``, ``mention``, ``part``, ``written``, ``kind``, ``value``, ``gender``."""
-    found = F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)
-    mentions = texts.select("doc_id", F.posexplode(found).alias("mention", "whole"))
+def detected_parts(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``part`` of each personal ``mention`` in a ``doc_id``, as ``written`` and as a ``kind`` and ``value``."""
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(MENTION), 0)).alias("mention", "whole")
+    mentions = checkpoint(texts.select("doc_id", found).withColumn("is_run", ~F.col("whole").rlike(rf"\A{ANY_FORM}\z")))
     split = F.posexplode(mention_parts(F.col("whole"))).alias("part", "piece")
-    parts = mentions.select("doc_id", "mention", titled_gender(F.col("whole")).alias("gender"), split)
-    kind, written = F.col("piece.kind"), F.col("piece.written")
-    as_introduced = F.min(F.when(kind.isin(*NAME_KINDS), kind)).over(Window.partitionBy("doc_id", "value"))
-    resolved = F.when(kind == "name", F.coalesce(as_introduced, F.lit("family"))).otherwise(kind)
-    valued = parts.withColumn("value", entity_value(kind, written)).repartition("doc_id")
-    return valued.select("doc_id", "mention", "part", written, resolved.alias("kind"), "value", "gender")
+    formatted = mentions.where("NOT is_run").select("doc_id", "mention", split).select(*_PART[:3], "piece.*")
+    valued = formatted.withColumn("value", entity_value(F.col("kind"), F.col("written")))
+    return name_parts(texts, mentions.where("is_run"), listed)[_PART].unionByName(valued, allowMissingColumns=True)
+
+
+def entities(parts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each distinct ``kind`` and ``value`` with the ``form`` and ``gender`` that its surrogate must have.
+
+    A name that is not listed is a given name if it stands like one more often than like a surname. Its gender is that
+    of most of its titles. Ties make it a surname, and of either gender.
+    """
+    leaning = F.count_if(F.col("gender") == "female") - F.count_if(F.col("gender") == "male")
+    titled = F.when(leaning > 0, "female").when(leaning < 0, "male").otherwise("either").alias("titled")
+    placed = F.when(F.sum("as_given") > 0, "given").otherwise("family").alias("placed")
+    voted = parts.where("kind <> 'initial'").groupBy("kind", "value").agg(titled, placed)
+    return voted.join(listed, "value", "left").selectExpr(
+        "kind",
+        "value",
+        "if(kind = 'name', coalesce(listed, placed), kind) AS form",
+        "if(listed_gender IN ('female', 'male'), listed_gender, titled) AS gender",
+    )
+
+
+def _secret_digest(key: str, purpose: str) -> str:
+    return hashlib.sha256(f"{purpose}:{key}".encode()).hexdigest()
 
 
 def _keyed(key: str, *fields: str) -> Column:
     """A secret function of ``fields``: SHA-256 nested as in HMAC."""
-    inner, outer = (F.lit(hashlib.sha256(f"{pad}:{key}".encode()).hexdigest()) for pad in ("inner", "outer"))
+    inner, outer = (F.lit(_secret_digest(key, pad)) for pad in ("inner", "outer"))
     return F.sha2(F.concat(outer, F.sha2(F.concat_ws(":", inner, *fields), 256)), 256)
 
 
 def _one_pass(waiting: DataFrame, taken: DataFrame, key: str, attempts: range) -> DataFrame:
     """The ``waiting`` entities with the first ``surrogate`` among ``attempts`` that is free and theirs, or null."""
-    slack = F.floor(F.col("attempt") / _ATTEMPTS_PER_FORMAT).cast("int")
+    per_format = F.when(F.col("form") == "given", _ATTEMPTS_PER_NAME_LIST).otherwise(_ATTEMPTS_PER_FORMAT)
+    slack = F.floor(F.col("attempt") / per_format).cast("int")
     seeded = waiting.withColumn("attempt", F.explode(F.lit(list(attempts)))).withColumns(
         {"seed": _keyed(key, "attempt", "kind", "value"), "slack": slack}
     )
-    proposal = lookalike(*map(F.col, ("kind", "value", "gender", "seed", "slack"))).alias("surrogate")
+    proposal = lookalike(*map(F.col, ("form", "value", "gender", "seed", "slack"))).alias("surrogate")
     proposals = checkpoint(seeded.select(F.struct("attempt", "kind", "value").alias("claim"), proposal))
     winners = (
         proposals.where("surrogate <> claim.value")
@@ -58,15 +88,14 @@ def _one_pass(waiting: DataFrame, taken: DataFrame, key: str, attempts: range) -
     return checkpoint(waiting.join(winners, ["kind", "value"], "left"))
 
 
-def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each ``kind`` and ``value`` among the ``detected_parts``.
+def assign_surrogates(waiting: DataFrame, key: str) -> DataFrame:
+    """The stored ``entities``, each with a ``surrogate``.
 
     Every entity proposes a lookalike drawn with the ``key``. A proposal fails if it is a real entity, has been given
     away, or is also made by an entity that sorts earlier. Those that failed try again, and after many failures in a
     slightly longer format, so the search ends even if a format is used up.
     """
-    waiting = checkpoint(parts.where("kind IS NOT NULL").groupBy("kind", "value").agg(F.min("gender").alias("gender")))
-    taken = waiting.where("kind <> 'given'").selectExpr("value AS surrogate")
+    taken = waiting.selectExpr("value AS surrogate")
     assigned, attempts = [], range(1)
     while not assigned or waiting.count():
         outcome = _one_pass(waiting, taken, key, attempts)
@@ -77,41 +106,61 @@ def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
     return functools.reduce(DataFrame.union, assigned)
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def _other_initial(initial: Column, key: str) -> Column:
+    """The next letter in a secret order of the initial's alphabet."""
+    capitals = (filter(str.isupper, map(chr, alphabet)) for alphabet in _ALPHABETS)
+    rings = ["".join(sorted(letters, key=lambda letter: _secret_digest(key, letter))) for letters in capitals]
+    return F.translate(initial, "".join(rings), "".join(ring[1:] + ring[0] for ring in rings))
+
+
+def _replacements(parts: DataFrame, surrogates: DataFrame, key: str) -> DataFrame:
+    """Per ``doc_id``, the ``changes`` to its mentions in order, each a ``mention`` and what is ``new``, and ``kinds``."""
+    kind, written = F.col("kind"), F.col("written")
+    rewritten = F.when(kind.isNull(), written).when(kind == "initial", _other_initial(written, key))
+    rewritten = rewritten.otherwise(written_like(F.col("form"), F.col("surrogate"), written)).alias("new")
+    new = F.array_join(F.sort_array(F.collect_list(F.struct("part", rewritten)))["new"], "").alias("new")
+    matched = Lookup(surrogates, "kind", "value").attach_to(parts, "doc_id").repartition("doc_id")
+    mentions = matched.groupBy("doc_id", "mention").agg(new, F.collect_set("form").alias("kinds"))
+    return mentions.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("mention", "new"))).alias("changes"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds"),
+    )
+
+
+def _changed_text(key: str) -> Column:
+    """The ``text`` with its ``changes``. It is cut around every mention, at a mark that no text holds unknowingly."""
+    mark = f"\x00{_secret_digest(key, 'mark')[:16]}"
+    pieces = F.split(F.regexp_replace("text", MENTION, f"{mark}$0{mark}"), mark)
+
+    def after_unchanged(change: Column, place: Column) -> Column:
+        first_unchanged = F.coalesce(2 * F.get("changes", place - 1)["mention"] + 2, F.lit(0))
+        unchanged = F.array_repeat(F.lit(None).cast("string"), 2 * change["mention"] + 1 - first_unchanged)
+        return F.concat(unchanged, F.array(change["new"]))
+
+    new_pieces = F.flatten(F.transform("changes", after_unchanged))
+    return F.array_join(F.zip_with(new_pieces, pieces, lambda new, old: F.coalesce(new, old)), "")
+
+
+def replace_personal_data(docs: DataFrame, key: str, known_names: DataFrame | None = None) -> DataFrame:
     """Every ``doc_id`` with surrogates in its ``text``, the number ``n_replaced`` of mentions and their ``kinds``.
 
     Found are e-mail, IP, MAC and English street addresses, card, European bank account, phone and social security
-    numbers, access keys and passwords, and names after a title or with a known given name. Such a name is also
-    replaced where it stands alone in the same text. The same ``key`` and corpus give the same result. Whoever has
-    the key, or the query plans, which hold values derived from it, can test guesses at what a surrogate stands for.
-
-    All else in a text stays as it is, whatever its length; a null text becomes empty. No rows give no rows. Rows
-    without an id are left out, and rows that share an id are one document with the greatest of their texts.
+    numbers, access tokens, private keys and passwords, and the names that the corpus introduces anywhere (see
+    :mod:`curvecast.llm.names`). ``known_names``, a table of any size with ``name``, ``kind`` (``given`` or ``family``)
+    and ``gender``, adds to the built-in lists. The same ``key`` and corpus give the same result. Whoever has the key,
+    or the query plans, which hold values derived from it, can test guesses at what a surrogate stands for.
+
+    All else in a text stays as it is, whatever its length; a null text becomes empty. A name that has as many female
+    titles as male ones gets a surrogate for either gender. No rows give no rows. Rows without an id are left out, and
+    rows that share an id are one document with the greatest of their texts. Further columns are ignored, whatever
+    their names.
     """
-    texts = texts_by_id(docs)
-    parts = checkpoint(detected_parts(texts))
-    matched = Lookup(assign_surrogates(parts, key), "kind", "value").attach_to(parts, "doc_id")
-    rewritten = F.when(F.col("kind").isNull(), F.col("written")).otherwise(
-        written_like(F.col("kind"), F.col("surrogate"), F.col("written"))
-    )
-
-    def in_order(position: str, value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
-
-    mentions = matched.repartition("doc_id").groupBy("doc_id", "mention")
-    replacements = checkpoint(
-        mentions.agg(F.array_join(in_order("part", rewritten), "").alias("new"), F.collect_set("kind").alias("kinds"))
-        .groupBy("doc_id")
-        .agg(
-            in_order("mention", F.col("new")).alias("new"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds"),
-        )
-    )
-    between = F.split("text", mention_pattern(F.col("text")))
-    woven = F.array_join(F.zip_with(between, "new", lambda old, new: F.concat_ws("", old, new)), "")
+    texts, listed = texts_by_id(docs), checkpoint(listed_names(docs.sparkSession, known_names))
+    parts = checkpoint(detected_parts(texts, listed))
+    replacements = checkpoint(_replacements(parts, assign_surrogates(checkpoint(entities(parts, listed)), key), key))
     return texts.join(broadcast_if_small(replacements), "doc_id", "left").select(
         "doc_id",
-        F.when(F.col("new").isNull(), F.col("text")).otherwise(woven).alias("text"),
-        F.coalesce(F.array_size("new"), F.lit(0)).alias("n_replaced"),
+        F.when(F.col("changes").isNull(), F.col("text")).otherwise(_changed_text(key)).alias("text"),
+        F.coalesce(F.array_size("changes"), F.lit(0)).alias("n_replaced"),
         F.concat_ws(",", "kinds").alias("kinds"),
     )

@@ -99,6 +99,14 @@ def unusable_actions(timeline: DataFrame) -> DataFrame:
     return timeline.where("reason IS NOT NULL").select(*terms, "reason")
 
 
+def unusable_splits(notices: DataFrame) -> DataFrame:
+    """The last notice of each split that no bars could make usable, with the ``reason``."""
+    reason = F.when(F.col("status") == "withdrawn", "withdrawn").when(_split_multiplier().isNull(), "bad_shares")
+    splits = latest(notices.where("kind = 'split'"), ["ticker", "ex_date"], "action_id")
+    terms = ["action_id", "ticker", "ex_date", "new_shares", "old_shares"]
+    return splits.select(*terms, reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def split_adjusted_profiles(
     feed: DataFrame, notices: DataFrame, settings: RecommendSettings = RecommendSettings()
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The universe of curves as a whole: networks of peers, clusters and the spread of distances."""
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -9,8 +10,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvecast.functions.arrays import digest
+from curvecast.functions.arrays import digest, times
 from curvecast.functions.curves import rounded_distance, squared_distance
+from curvecast.functions.values import finite_or_null
 from curvecast.operators.graph import connected_groups, shortest_paths
 from curvecast.operators.peers import nearest_peers, search_pool
 from curvecast.operators.skew import Lookup, with_position
@@ -25,6 +27,9 @@ _CURVES_PER_TASK = 100_000
 # K-means stops when its centres do. This only guards against cycling.
 _MOST_ITERATIONS = 1000
 
+# Values below 2 to this power can be squared and summed without overflow.
+_SAFE_EXPONENT = 490
+
 
 def mutual_peer_groups(curves: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
     """Groups of tickers that chains of mutual recommendations connect, each named for its least ticker."""
@@ -54,21 +59,21 @@ def reach_from(curves: DataFrame, target: str, shortlist: int = SHORTLIST) -> Da
     return shortest_paths(links, pool.where(F.col("ticker") == target))
 
 
-def _around_centres(members: DataFrame) -> DataFrame:
+def _around_centres(members: DataFrame, scale: float) -> DataFrame:
     """Add each cluster's name and size and each member's distance. One row per cluster is broadcast."""
     clusters = members.groupBy("cluster").agg(
         F.min("ticker").alias("cluster_ticker"),
         F.count("*").alias("cluster_size"),
         F.min("shape").alias("anchor"),
-        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
+        times(vector_to_array(Summarizer.mean(F.col("features"))), F.lit(1 / scale)).alias("centre"),
     )
     return members.join(F.broadcast(clusters), "cluster").withColumn("distance", squared_distance("ratios", "centre"))
 
 
-def _split_off(members: DataFrame, count: int) -> DataFrame:
+def _split_off(members: DataFrame, scale: float, count: int) -> DataFrame:
     """Give the ``count`` most outlying distinct curves clusters of their own, without emptying any."""
     outliers = (
-        _around_centres(members)
+        _around_centres(members, scale)
         .where(F.col("shape") != F.col("anchor"))
         .groupBy("shape")
         .agg(F.max("distance").alias("outlying"))
@@ -82,19 +87,22 @@ def _split_off(members: DataFrame, count: int) -> DataFrame:
 def cluster_curves(curves: DataFrame, clusters: int = 12, seed: int = 1) -> DataFrame:
     """Divide tickers by k-means into exactly ``clusters`` groups, or one per distinct curve if fewer exist."""
     points = checkpoint(curves.select("ticker", "ratios"))
-    size = points.count()
+    size, largest = points.agg(F.count("*"), F.max(F.greatest(F.array_max("ratios"), -F.array_min("ratios")))).first()
+    # A common power of two changes no digit and no cluster.
+    scale = 2.0 ** min(0, _SAFE_EXPONENT - math.frexp(min(largest or 0, sys.float_info.max))[1])
     # Seeding samples by partition and position, so both are fixed by the data alone.
     points = points.repartition(max(8, size // _CURVES_PER_TASK), "ticker").sortWithinPartitions("ticker")
-    bounded = F.transform("ratios", lambda ratio: F.greatest(F.least(ratio, F.lit(1e100)), F.lit(-1e100)))
-    members = points.withColumns({"features": array_to_vector(bounded), "shape": digest("ratios")})
+    # A ratio that has itself overflowed lies just beyond all that have not.
+    scaled = F.transform("ratios", lambda x: F.coalesce(finite_or_null(x) * scale, F.signum(x) * 2.0**_SAFE_EXPONENT))
+    members = points.withColumns({"features": array_to_vector(scaled), "shape": digest("ratios")})
     if size <= clusters:
         members = members.withColumn("cluster", F.col("shape"))
     else:
-        model = KMeans(k=clusters, seed=seed, maxIter=_MOST_ITERATIONS, tol=1e-3).fit(members)
+        model = KMeans(k=clusters, seed=seed, maxIter=_MOST_ITERATIONS, tol=1e-3 * scale).fit(members)
         members = model.transform(members).withColumn("cluster", F.col("prediction").cast("string"))
         if missing := clusters - sum(count > 0 for count in model.summary.clusterSizes):
-            members = _split_off(members, missing)
-    return _around_centres(members).select("ticker", "cluster_ticker", "cluster_size", "distance")
+            members = _split_off(members, scale, missing)
+    return _around_centres(members, scale).select("ticker", "cluster_ticker", "cluster_size", "distance")
 
 
 def sampled_distances(curves: DataFrame, pairs: int = SAMPLED_PAIRS) -> DataFrame:

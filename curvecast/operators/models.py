@@ -125,13 +125,16 @@ def _forecaster(settings: ForecastSettings, per_model: str = "models") -> Column
     return F.get(per_model, MODEL_NAMES.index(settings.predict_with) if settings.predict_with else "winner")
 
 
+def best_predictions(settings: ForecastSettings = ForecastSettings()) -> Column:
+    """A trained ticker's forecasts over the scoring period, newest first."""
+    if settings.feature == BOTH_PRICES:
+        return F.slice(_forecaster(settings, "values"), 1, len(settings.score_span))
+    return predict("score_x", _forecaster(settings))
+
+
 def best_forecast(trained: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """The forecast of every bar in the scoring period, labelled with the ticker's winner and its error."""
-    if settings.feature == BOTH_PRICES:
-        predictions = F.slice(_forecaster(settings, "values"), 1, len(settings.score_span))
-    else:
-        predictions = predict("score_x", _forecaster(settings))
-    return forecast_rows(trained.withColumn("predictions", predictions), "regressionmodel", "train_rmse")
+    return forecast_rows(trained.withColumn("predictions", best_predictions(settings)), "regressionmodel", "train_rmse")
 
 
 def next_session(trained: DataFrame, settings: ForecastSettings = NEXT_SESSION) -> DataFrame:

@@ -187,25 +187,33 @@ def _with_home(points: DataFrame, cells: _Cells) -> DataFrame:
     return points.withColumn("salt", F.xxhash64("ticker")).mapInArrow(locate, f"{points.schema.toDDL()}, cell int")
 
 
-def _route(points: DataFrame, cells: _Cells, reach: float, radius: float | None = None) -> DataFrame:
+def _nearby_crowds(crowds: Broadcast, space: object, sketches: np.ndarray) -> Iterator[tuple[int, Crowd]]:
+    """The crowds that some of the curves may follow or rival, each with the number of its cell."""
+    for number, (its_space, fields) in enumerate(crowds.value, 1):
+        if its_space == space and len(members_of((crowd := Crowd(*fields)).centre, sketches, radii=2)):
+            yield -number, crowd
+
+
+def _route(
+    points: DataFrame, cells: _Cells, reach: float, radius: float | None = None, crowds: Broadcast | None = None
+) -> DataFrame:
     """First pass: add ``cell``, the squared ``radius`` to search and the cells that each target ``visits``.
 
     ``stays`` lists the cells in which a curve is a candidate: its own, and that of any crowd which it rivals.
     """
     layouts = cells.layouts
-    crowds = points.sparkSession.sparkContext.broadcast(_crowds(points, cells) if radius is None else [])
+    crowds = crowds or points.sparkSession.sparkContext.broadcast(_crowds(points, cells) if radius is None else [])
 
     def route(cell: pa.Table) -> pa.Table:
         curves, shortlist = to_matrix(cell["ratios"]), cell["shortlist"].to_numpy().astype(np.int64)
         space, sketches, is_roaming = cell["space"][0].as_py(), sketch(curves), shortlist > 0
         visits, stays = [], [(np.arange(len(cell)), cell["cell"].to_numpy())]
-        for number, (its_space, fields) in enumerate(crowds.value, 1):
-            if its_space == space and len(members_of((crowd := Crowd(*fields)).centre, sketches, radii=2)):
-                # A target is its own nearest candidate, so it needs one more than its shortlist.
-                following = followers(crowd, sketches, curves, shortlist + 1)
-                visits.append((following[is_roaming[following]], -number))
-                stays.append((rivals(crowd, sketches, cell["ticker"].to_numpy()), -number))
-                is_roaming[following] = False
+        for number, crowd in _nearby_crowds(crowds, space, sketches):
+            # A target is its own nearest candidate, so it needs one more than its shortlist.
+            following = followers(crowd, sketches, curves, shortlist + 1)
+            visits.append((following[is_roaming[following]], number))
+            stays.append((rivals(crowd, sketches, cell["ticker"].to_numpy()), number))
+            is_roaming[following] = False
         targets = np.flatnonzero(is_roaming)
         radii = np.full(len(cell), RESOLUTION + (radius or 0.0))
         if radius is None:
@@ -327,42 +335,91 @@ def nearest_peers(pool: DataFrame, settings: SearchSettings = SearchSettings())
     return peers.select(*columns).union(ranked.select(*columns))
 
 
-def comparisons(pool: DataFrame, settings: SearchSettings = SearchSettings()) -> int:
-    """How many pairs of curves the second pass would compare, which shows what a pool or a setting costs."""
-    routed = _route(_as_targets(pool), _place_cells(pool, settings), settings.reach)
+def nearest_in_groups(curves: DataFrame, shortlist: int, settings: SearchSettings = SearchSettings()) -> DataFrame:
+    """``target``, ``ticker`` and ``ssd`` of the :func:`nearest_peers` of all curves, in any number of spaces.
+
+    A space that fits into one cell needs no routing, so only the larger ones become spaces of a pool.
+    """
+
+    def compare(members: pa.Table) -> pa.Table:
+        members = members.sort_by("ticker")
+        ratios, tickers = to_matrix(members["ratios"]), members["ticker"]
+        limits = np.full(len(members), shortlist + 1), np.full(len(members), math.inf)
+        target, peer, distance = close_pairs(ratios, ratios, *limits)
+        return pa.table({"target": tickers.take(target), "ticker": tickers.take(peer), "ssd": distance})
+
+    points = search_pool(curves, shortlist)
+    sizes = checkpoint(points.groupBy("space").count().where("count > 1"))
+    sized = checkpoint(Lookup(sizes, "space").attach_to(points, "ticker", "inner"))
+    small, large = sized.where(F.col("count") <= settings.max_cell), sized.where(F.col("count") > settings.max_cell)
+    pairs = small.groupBy("space").applyInArrow(compare, "target string, ticker string, ssd double")
+    pairs = pairs.withColumns({"ssd": rounded_distance("ssd"), "space": F.lit(0), "shortlist": F.lit(shortlist)})
+    peers = _closest(pairs.where("target <> ticker"), shortlist).select("target", "ticker", "ssd")
+    return peers if large.isEmpty() else peers.union(nearest_peers(large, settings).select(*peers.columns))
+
+
+def _comparisons(routed: DataFrame, candidates: DataFrame) -> int:
     visitors, residents = (
-        routed.select("space", F.explode(role).alias("cell")).groupBy("space", "cell").agg(F.count("*").alias(role))
-        for role in ("visits", "stays")
+        side.select("space", F.explode(role).alias("cell")).groupBy("space", "cell").agg(F.count("*").alias(role))
+        for side, role in ((routed, "visits"), (candidates, "stays"))
     )
     return visitors.join(residents, ["space", "cell"]).agg(F.sum(F.col("visits") * F.col("stays"))).first()[0] or 0
 
 
-def peers_among(
-    targets: DataFrame, candidates: DataFrame, shortlist: int, settings: SearchSettings = SearchSettings()
-) -> DataFrame:
-    """Rows that include each target's ``shortlist`` closest candidates up to its rounded distance ``max_ssd``.
+def comparisons(pool: DataFrame, settings: SearchSettings = SearchSettings()) -> int:
+    """How many pairs of curves the second pass would compare, which shows what a pool or a setting costs."""
+    routed = _route(_as_targets(pool), _place_cells(pool, settings), settings.reach)
+    return _comparisons(routed, routed)
 
-    Both sides are curves, with no ticker in common. The columns are ``target``, ``ticker``, ``ssd`` and ``price_gap``.
-    """
-    pool = search_pool(candidates, shortlist=0)
-    cells = _place_cells(pool, settings)
-    layouts = cells.layouts
+
+def _route_among(
+    targets: DataFrame, candidates: DataFrame, shortlist: int, settings: SearchSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The targets with the cells that they visit, and the candidates that can be chosen with those they stay in."""
+    twin_no = F.row_number().over(Window.partitionBy("twins").orderBy("ticker"))
+    numbered = candidates.withColumn("twins", _shape()).withColumn("twin_no", twin_no)
+    pool = _as_targets(search_pool(numbered.where(F.col("twin_no") <= shortlist), shortlist=0))
+    cells = replace(_place_cells(pool, settings), longest_shortlist=shortlist)
+    layouts, crowds = cells.layouts, pool.sparkSession.sparkContext.broadcast(_crowds(pool, cells))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for space, rows, sketches in _by_space(batches):
-            visits = cells_in_reach(layouts.value.get(space, 0), sketches, rows["radius"].to_numpy())
-            yield rows.append_column("visits", _cells_by_row([visits], len(rows)))
+            visits, is_roaming = [], np.ones(len(rows), bool)
+            for number, crowd in _nearby_crowds(crowds, space, sketches):
+                following = followers(crowd, sketches, to_matrix(rows["ratios"]), np.full(len(rows), shortlist))
+                visits.append((following[is_roaming[following]], number))
+                is_roaming[following] = False
+            roaming, radii = np.flatnonzero(is_roaming), rows["radius"].to_numpy()
+            visitor, visited = cells_in_reach(layouts.value.get(space, 0), sketches[roaming], radii[roaming])
+            yield rows.append_column("visits", _cells_by_row([*visits, (roaming[visitor], visited)], len(rows)))
 
     radius = F.nanvl(F.coalesce("max_ssd", F.lit(math.inf)), F.lit(math.inf)) + RESOLUTION
     visitors = targets.withColumn("radius", radius).selectExpr(
-        "0 AS space", "ticker AS target", "mean_close", f"{shortlist:d} AS shortlist", "ratios", "radius"
+        "0 AS space", "-1 AS cell", "ticker AS target", "mean_close", f"{shortlist:d} AS shortlist", "ratios", "radius"
     )
     routed = checkpoint(visitors.mapInArrow(route, f"{visitors.schema.toDDL()}, visits array<int>"))
-    residents = checkpoint(_with_home(pool, cells).withColumn("stays", F.array("cell")))
-    pairs = _visit(routed.withColumn("cell", F.lit(-1)), residents, shortlist, settings.tile_rows)
+    return routed, _route(pool, cells, settings.reach, crowds=crowds)
+
+
+def peers_among(
+    targets: DataFrame, candidates: DataFrame, shortlist: int, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """Rows that include each target's ``shortlist`` closest candidates up to its rounded distance ``max_ssd``.
+
+    Both sides are curves, with no ticker in common. The columns are ``target``, ``ticker``, ``ssd`` and ``price_gap``.
+    Of a crowd of equal or tied candidates, a target meets only the least tickers.
+    """
+    pairs = _visit(*_route_among(targets, candidates, shortlist, settings), shortlist, settings.tile_rows)
     return pairs.select("target", "ticker", "ssd", _price_gap())
 
 
+def comparisons_among(
+    targets: DataFrame, candidates: DataFrame, shortlist: int, settings: SearchSettings = SearchSettings()
+) -> int:
+    """How many pairs of curves :func:`peers_among` would compare."""
+    return _comparisons(*_route_among(targets, candidates, shortlist, settings))
+
+
 def pairs_within(curves: DataFrame, max_ssd: float, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """Every pair of tickers whose rounded distance is at most ``max_ssd``, once, however many there are."""
     pool = search_pool(curves, _UNLIMITED)

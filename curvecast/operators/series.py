@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import collect_in_order
-from curvecast.functions.values import finite_or_null, is_finite
+from curvecast.functions.values import finite_or_null, is_finite, is_positive
 from curvecast.operators.versions import current_bars
 from curvecast.settings import BarNeeds
 
@@ -35,9 +35,10 @@ def fault_named(reason: str, first_bad_line: Column | None = None) -> Column:
 def fault(needs: BarNeeds) -> Column:
     """Aggregate a ticker's numbered bars to ``reason`` and ``first_bad_line``; null if the needs are met."""
     needed = F.col("r").between(needs.first, needs.last)
-    priced = is_finite("close_price")
+    is_usable = is_positive if needs.positive else is_finite
+    priced = is_usable("close_price")
     if needs.opens:
-        priced = priced & is_finite("open_price")
+        priced = priced & is_usable("open_price")
     first_bad = F.min(F.when(needed & ~priced, F.col("r")))
     found = F.when(F.count_if(needed) <= needs.last - needs.first, fault_named("short_history"))
     found = found.when(first_bad.isNotNull(), fault_named("bad_price", first_bad))

@@ -40,6 +40,11 @@ def adjust_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.adjust_prices(feed(spark, data_dir), notices(spark, data_dir), scratch_folder(spark, "adjusted")).prices
 
 
+def price_indicators_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every bar's moving averages, volatility and momentum, for charts and as further features."""
+    return jobs.write_indicators(feed(spark, data_dir), scratch_folder(spark, "indicators")).prices
+
+
 def rebuild_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed's current bars as one price file per ticker, and read the files back."""
     folder = jobs.write_price_files(feed(spark, data_dir), scratch_folder(spark, "price-files"))

@@ -41,6 +41,7 @@ class BarNeeds:
     first: int = 1
     opens: bool = True
     nonzero_base: bool = False
+    positive: bool = False
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,6 @@ for clean-up. An output has one writer at a time.
 """
 
 import bisect
-import functools
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -18,13 +17,15 @@ from pyspark.sql.types import StructType
 
 from curvecast.filesystem import Location
 from curvecast.operators.versions import latest
+from curvecast.session import checkpoint
 
 # This many parts of one generation are merged into one part of the next. After n writes a table has
 # O(log n) parts, and a row has been rewritten O(log n) times.
 PARTS_PER_MERGE = 8
 
-# A new table that is read by key is divided into this many folders per part. It keeps its number for good.
-BUCKETS = 16
+# Each part of a table that is read by key has a folder for about this many keys, up to a number that can be listed.
+KEYS_PER_BUCKET = 256
+MOST_BUCKETS = 2**20
 
 # The column that marks a row as the deletion of its key.
 _DELETED = "_deleted"
@@ -108,7 +109,8 @@ class Table(Output):
 
     Adding costs only the size of the new rows. ``combine`` reduces the rows of several parts to one per
     key, for example by keeping the newest or by summing; it must be associative. With ``bucket_by``, every part
-    is divided by a hash of that column, and reading a few of its values opens only their buckets.
+    is divided by a hash of that column into as many buckets as its size asks for. Reading a few values opens only
+    their buckets, so its cost follows the number of those values and not the size of the table.
     """
 
     def __init__(
@@ -120,7 +122,7 @@ class Table(Output):
     ):
         super().__init__(spark, path)
         self._combine = combine
-        self._buckets = self._manifest.get("buckets") if self.exists() else bucket_by and [bucket_by, BUCKETS]
+        self._bucket_by = self._manifest.get("bucket_by", bucket_by)
 
     @property
     def mark(self) -> Mark:
@@ -131,7 +133,7 @@ class Table(Output):
         """All rows, or those whose key columns match a row of ``only``."""
         if self._manifest.get("is_combined") and not self._combine:
             raise ValueError(f"{self.path} holds changes by key; open it with the class that wrote it")
-        return self._read(self.folders(), only)
+        return self._read(self._folders_for(only), only)
 
     def replace(self, rows: DataFrame, mark: Mark = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -147,37 +149,42 @@ class Table(Output):
         """Add a summary of the journal's rows that are not yet accounted for, so that each counts exactly once."""
         self.add(summarise(journal.read(after_version=self.mark or 0)), mark=journal.version)
 
-    def _bucket(self) -> Column:
-        column, count = self._buckets
-        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
-
-    def _scan(self, folders: list[str], only: DataFrame | None) -> DataFrame:
-        schema = StructType.fromJson(self._manifest["schema"])
-        if not self._buckets:
-            return self.spark.read.schema(schema).parquet(*folders)
-        reader = self.spark.read.schema(schema.add("_bucket", "integer"))
-        rows = functools.reduce(DataFrame.union, map(reader.parquet, folders))
-        if only is not None and self._buckets[0] in only.columns:
-            rows = rows.where(F.col("_bucket").isin(only.agg(F.collect_set(self._bucket())).first()[0]))
-        return rows.drop("_bucket")
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(buckets))
+
+    def _folders_for(self, only: DataFrame | None) -> list[str]:
+        """The folders that may hold rows of ``only``. Bucket counts are powers of two, so the largest serves all."""
+        counts = [part.get("buckets", 1) for part in self._manifest["parts"]]
+        if only is None or self._bucket_by not in only.columns or max(counts, default=1) == 1:
+            return self.folders()
+        finest, found = only.agg(F.collect_set(self._bucket(max(counts)))).first()[0], []
+        for folder, buckets in zip(self.folders(), counts):
+            names = sorted({f"_bucket={bucket % buckets}" for bucket in finest})
+            filled = (f"{folder}/{name}" for name in filter(Location(self.spark, folder).has, names))
+            found += [folder] if len(names) == buckets else filled
+        return found
 
     def _read(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folders, only)
-        columns = rows.columns
+        schema = StructType.fromJson(self._manifest["schema"])
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if self._combine and len(folders) > 1:
             rows = self._combine(rows)
-        return rows.select(*columns)
+        return rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, kept: list[dict], generation: int = 0, **notes) -> DataFrame:
         part = self._new_part(generation)
+        if self._bucket_by:
+            rows = checkpoint(rows)
+            keys = rows.agg(F.approx_count_distinct(self._bucket_by)).first()[0]
+            part["buckets"] = min(2 ** (keys // KEYS_PER_BUCKET).bit_length(), MOST_BUCKETS)
         writer = rows.write
-        if self._buckets:
-            bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        if part.get("buckets", 1) > 1:
+            bucketed = rows.withColumn("_bucket", self._bucket(part["buckets"])).hint("rebalance", "_bucket")
             writer = bucketed.write.partitionBy("_bucket")
         writer.parquet(self._folder(part))
-        layout = {"schema": rows.schema.jsonValue(), "is_combined": bool(self._combine), "buckets": self._buckets}
+        layout = {"schema": rows.schema.jsonValue(), "is_combined": bool(self._combine), "bucket_by": self._bucket_by}
         self._commit(parts=[*kept, part], **layout, **notes)
         return self._read([self._folder(part)])
 

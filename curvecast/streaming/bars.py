@@ -11,11 +11,15 @@ from curvecast.operators.recommend import recommend_from_report
 from curvecast.operators.series import skipped, usable
 from curvecast.operators.skew import Lookup
 from curvecast.operators.versions import BAR_KEY, current_bars
+from curvecast.session import checkpoint
 from curvecast.settings import NEXT_SESSION, ForecastSettings, RecommendSettings
 from curvecast.sinks.recent_bars import RecentBars
 from curvecast.sinks.tables import Journal, KeyedTable, Table
 from curvecast.streaming.base import LookupJob, StreamJob
 
+# How many tickers beyond its shortlist a followed target keeps in reserve.
+SPARE_PEERS = 1000
+
 
 class CurrentBars(StreamJob):
     """One bar per ticker and day. The highest ``bar_id`` wins, whenever it arrives."""
@@ -54,9 +58,10 @@ class ReturnProfiles(StreamJob):
 
 
 class TargetRecommendations(StreamJob):
-    """One target's recommendations, replaced after every batch from every ticker's stored distance.
+    """One target's recommendations, replaced after every batch from a stored reserve of its closest tickers.
 
-    A batch measures only the tickers that it holds, unless it changes the target's own curve.
+    The reserve holds every ticker up to some distance, its ``edge``. A batch measures only the tickers that it holds.
+    All are measured only if it changes the target's own curve, or if too few are left within the edge.
     """
 
     def __init__(
@@ -65,22 +70,34 @@ class TargetRecommendations(StreamJob):
         super().__init__(spark, folder)
         self.output = Table(spark, f"{folder}/recommendations")
         self._windows = RecentBars(spark, f"{folder}/windows", settings)
-        self._distances = KeyedTable(spark, f"{folder}/distances", ["ticker"])
+        self._reserve = Table(spark, f"{folder}/reserve")
         self._target, self._settings = target, settings
 
     def apply(self, batch: DataFrame) -> None:
         touched = self._windows.update(batch)
         own = usable(self._windows.read(self.spark.sql("SELECT ? AS ticker", args=[self._target])))
-        measured_against = {"target": self._target, "closes": [row[0] for row in own.select(digest("closes")).take(1)]}
-        if measured_against == self._distances.mark:
-            self._distances.upsert(self._measured(touched, own), delete=skipped(touched).select("ticker"))
-        else:
-            self._distances.replace(self._measured(self._windows.read(), own), measured_against)
-        distances = self._distances.read()
-        peers = recommend_from_report(distances, self._settings)
-        dated = distances.select("ticker", "last_date").join(F.broadcast(peers), "ticker")
+        against = [self._target, *(row[0] for row in own.select(digest("closes")).take(1))]
+        mark, is_current = self._reserve.mark, False
+        if mark and mark["against"] == against:
+            unchanged = self._reserve.read().join(touched, "ticker", "left_anti")
+            is_current = self._restock(self._measured(touched, own).unionByName(unchanged), against, mark["edge"])
+        if not is_current:
+            self._restock(self._measured(self._windows.read(), own), against, edge=None)
+        reserve = self._reserve.read()
+        dated = recommend_from_report(reserve, self._settings).join(reserve.select("ticker", "last_date"), "ticker")
         self.output.replace(dated.select("rank", "ticker", "ssd", "price_gap", "last_date"))
 
+    def _restock(self, distances: DataFrame, against: list[str], edge: list | None) -> bool:
+        """Store the closest of ``distances``, which are complete up to ``edge``, unless they leave a place open."""
+        place, size = F.struct("ssd", "ticker"), self._settings.shortlist + SPARE_PEERS
+        if edge:
+            distances = distances.where(place <= F.struct(F.lit(edge[0]).alias("ssd"), F.lit(edge[1]).alias("ticker")))
+        closest = checkpoint(distances.orderBy("ssd", "ticker").limit(size))
+        count, last = closest.agg(F.count("*"), F.max(place)).first()
+        if is_enough := not edge or count >= self._settings.shortlist:
+            self._reserve.replace(closest, {"against": against, "edge": list(last) if count == size else edge})
+        return is_enough
+
     def _measured(self, screened: DataFrame, own: DataFrame) -> DataFrame:
         series = usable(screened).where(F.col("ticker") != self._target).union(own)
         curves = with_curve(series, self._settings.window).withColumn("last_date", F.get("dates", 0))

@@ -1,6 +1,8 @@
 """The machine reaches its optimum, and the model is right about documents that it has not seen."""
 
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,30 @@ def test_word_pairs_are_learned_from_a_bounded_sample_however_rows_are_divided(s
     assert np.array_equal(again.weights, model.weights) and again.bias == model.bias
 
 
+def test_scores_equal_those_of_a_dense_machine_solved_by_another_method(spark):
+    texts = word_order_corpus(300)
+    quality = {i: int(i % 2 != (i % 23 == 0)) for i in texts}
+    docs, grams = documents(spark, texts), [ngram_sets(pa.array([text]))[1].tolist() for text in texts.values()]
+    fitted = sorted(row["doc_id"] for row in rows_of(docs.where(F.xxhash64("text") % 5 != 0)))
+    spare = sorted(texts.keys() - fitted)
+
+    bad, good = (Counter(gram for i in fitted if quality[i] == label for gram in grams[i]) for label in (0, 1))
+    scale = (bad.total() + FEATURES) / (good.total() + FEATURES)
+    ratios = {gram: math.log((good[gram] + 1) / (bad[gram] + 1) * scale) for gram in bad + good}
+    scaled = ([ratio * (gram in own) / len(own) ** 0.5 for gram, ratio in ratios.items()] for own in map(set, grams))
+    inputs = np.array([[*row, 1] for row in scaled])
+    signed = inputs[fitted] * [[2 * quality[i] - 1] for i in fitted]
+    products, duals = signed @ signed.T, np.zeros(len(fitted))
+    step = 1 / np.linalg.eigvalsh(products)[-1]
+    for _ in range(20_000):
+        duals = np.clip(duals + step * (1 - products @ duals), 0, 1)
+    margins = inputs @ (duals @ signed)
+    slope, offset = calibrate(margins[spare], np.array([quality[i] for i in spare]))
+
+    found = scores(fit_quality_model(docs, labels(spark, list(quality.items()))), docs.orderBy("doc_id"))
+    assert column(found, "score") == pytest.approx(sigmoid(slope * margins + offset), abs=0.02)
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     usable = [(1, 0), (2, 0), (6, 1), (8, 1), (9, 1)]
     noisy = with_clashes(labels(spark, [*usable, (8, 1), (None, 1), (3, None), (4, 0), (4, 1), (5, 7), (99, 0)]))

@@ -37,7 +37,7 @@ def test_the_threshold_itself_links_and_chains_connect(spark):
 
 @pytest.mark.parametrize(
     "settings",
-    [JaccardSettings(slice_texts=16), JaccardSettings(3, 0.6, bands=64, band_values=3)],
+    [JaccardSettings(slice_texts=16), JaccardSettings(3, 0.6)],
     ids=["tiles", "loose"],
 )
 def test_a_crowd_around_the_threshold(spark, at_scale, settings):
@@ -48,6 +48,24 @@ def test_a_crowd_around_the_threshold(spark, at_scale, settings):
     assert by_id(similarity_classes(documents(spark, texts), settings)) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.7, 0.8, 0.95, 1])
+@pytest.mark.parametrize("miss_rate", [1e-2, 5e-7])
+def test_the_bands_are_the_fewest_that_keep_the_miss_rate(threshold, miss_rate):
+    settings = JaccardSettings(threshold=threshold, miss_rate=miss_rate)
+    per_band = 1 - threshold**settings.band_values
+    assert per_band**settings.bands <= miss_rate < per_band ** (settings.bands - 1)
+
+
+@pytest.mark.parametrize(("threshold", "shared"), [(0.5, 60), (0.8, 80)])
+def test_pairs_at_the_threshold_are_missed_as_rarely_as_stated(threshold, shared):
+    settings = JaccardSettings(1, threshold, miss_rate=0.05)
+    sides = range(90), range(90 - shared, 180 - shared)
+    texts = [" ".join(f"{pair}.{at}" for at in side) for pair in range(2000) for side in sides]
+    rows = minhash.signatures(*minhash.shingles(pa.array(texts), 1), settings.signature_length)
+    shares_band = (rows[::2] == rows[1::2]).reshape(2000, settings.bands, -1).all(axis=2).any(axis=1)
+    assert 0.02 < 1 - shares_band.mean() < 0.065
+
+
 def test_agreement_estimates_similarity():
     words = words_of(prose(1504, seed=2))
     rows = minhash.signatures(*minhash.shingles(pa.array([" ".join(words[:1004]), " ".join(words[500:])]), 5), 4000)

@@ -1,10 +1,13 @@
 """The exponent meets its targets, and the mixture meets the weights."""
 
+import itertools
 import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from curvecast.llm import queries
@@ -60,6 +63,40 @@ def test_budgets_are_met_evenly_and_all_along_the_order(uneven):
     assert first != second and sorted(first) == sorted(second) == list(range(900, 990))
 
 
+def drawn(*fields: bytes) -> int:
+    """What Spark's ``xxhash64`` makes of some values, given as their bytes."""
+    state = 42
+    for field in fields:
+        state = xxhash.xxh64_intdigest(field, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_order(sizes: dict[str, dict[int, int]], entropy: float, total: int, block_documents: int) -> list[tuple]:
+    """Each reading's id and epoch under seed 0, by trying all exponents and then walking through the budgets."""
+    tokens, seed = np.array([sum(own.values()) for own in sizes.values()]), struct.pack("<i", 0)
+    shares = tokens ** np.linspace(0, 1, 2_000_001)[:, None]
+    shares /= shares.sum(axis=1, keepdims=True)
+    weights, readings = shares[-(shares * np.log(shares)).sum(axis=1) >= entropy * math.log(len(sizes))][-1], []
+    for (source, own), weight in zip(sizes.items(), weights):
+        budget, blocks, done = round(weight * total), {}, 0
+        for doc_id in sorted(own, key=lambda doc_id: drawn(struct.pack("<q", doc_id), seed)):
+            number = drawn(seed, struct.pack("<q", doc_id)) % math.ceil(len(own) / block_documents)
+            blocks.setdefault(struct.pack("<q", number), []).append(doc_id)
+        for epoch in itertools.takewhile(lambda _: done < budget, itertools.count()):
+            for block in sorted(blocks, key=lambda block: drawn(seed, source.encode(), struct.pack("<i", epoch), block)):
+                pace = (done + min(done + sum(map(own.get, blocks[block])), budget)) / budget
+                for doc_id in blocks[block]:
+                    readings += [(pace, source, done, doc_id, epoch)] * (done + own[doc_id] / 2 <= budget)
+                    done += own[doc_id]
+    return [reading[3:] for reading in sorted(readings)]
+
+
+def test_the_order_equals_walking_through_the_budgets(uneven):
+    sizes = {name or "rare": {i: 5 + i % 11 for i, own in enumerate(SOURCES) if own == name} for name in set(SOURCES)}
+    found = mixture(uneven.fillna("rare"), MixSettings(0.7, 50, 12_000, 4)).orderBy("position")
+    assert [(row["doc_id"], row["epoch"]) for row in rows_of(found)] == plain_order(sizes, 0.7, 12_000, 4)
+
+
 def test_only_the_seed_decides_the_order(uneven, request):
     def order(docs, seed: int) -> list[tuple]:
         return sorted((row["position"], row["doc_id"]) for row in rows_of(mixture(docs, MixSettings(seed=seed))))

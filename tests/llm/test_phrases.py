@@ -69,7 +69,8 @@ def test_tallies_pass_cells_unchanged_and_a_hot_fingerprint_does_not_pile_up():
     tallies = np.zeros(900, TALLY)
     tallies["fingerprint"], tallies["doc_id"], tallies["count"] = np.arange(900) * (np.arange(900) % 3 > 0), -7, 1
     tallies["position"], tallies["fingerprint"][[1, 400, 800]] = np.arange(900), 2**32 - 1
-    assert (from_cells(to_cells(tallies, np.arange(900) // 899)["tallies"]) == tallies).all()
+    tallies["doc_id"][[5, 6]] = -(2**63), 2**63 - 1
+    assert (from_cells(to_cells(tallies, np.arange(900) // 899)) == tallies).all()
     passed = list(frequent_tallies(iter(np.split(tallies, 30)), least=3, held=30))
     assert sorted(np.concatenate(passed)["position"]) == sorted([*range(0, 900, 3), 1, 400, 800])
     assert max(map(len, passed)) == 13

@@ -1,7 +1,9 @@
 """The statistics are exact, and the votes are weighed by how often the rules are right."""
 
+import math
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,6 +58,30 @@ def test_an_unreliable_objection_is_outweighed_and_junk_goes(spark):
     assert not any(row["base_failed"] for row in found.values())
 
 
+def plain_posteriors(votes: list[tuple[int, ...]]) -> list[float]:
+    """Expectation-maximisation document by document, in probabilities rather than odds."""
+    prior, accuracies = 0.5, [0.8] * len(votes[0])
+    for _ in range(300):
+        posteriors = []
+        for own in votes:
+            if_good = prior * math.prod(right if vote > 0 else 1 - right for vote, right in zip(own, accuracies) if vote)
+            if_bad = math.prod(right if vote < 0 else 1 - right for vote, right in zip(own, accuracies) if vote)
+            posteriors.append(if_good / (if_good + (1 - prior) * if_bad))
+        cast = [[good if vote > 0 else 1 - good for vote, good in zip(rule, posteriors) if vote] for rule in zip(*votes)]
+        accuracies = [max(0.5, (sum(right) + 8) / (len(right) + 10)) for right in cast]
+        prior = (sum(posteriors) + 1) / (len(votes) + 2)
+    return posteriors
+
+
+def test_posteriors_and_verdicts_equal_a_plain_fit(spark, sample_dir):
+    judged = judge_quality(queries.corpus_table(spark, sample_dir, "documents")).toArrow()
+    votes = ", ".join(f"CASE WHEN {rule.bad} THEN -1 WHEN {rule.good} THEN 1 ELSE 0 END" for rule in RULES)
+    expected = plain_posteriors(duckdb.from_arrow(judged).project(votes).fetchall())
+    assert judged["posterior"].to_pylist() == pytest.approx(expected, abs=1e-6)
+    kept = [good >= 0.5 and not failed for good, failed in zip(expected, judged["base_failed"].to_pylist())]
+    assert judged["kept"].to_pylist() == kept
+
+
 def test_the_base_limits_are_exact(spark):
     twice = "a b c d e x a b c d e "
     texts = {9: prose(9, 1), 10: prose(10, 1), 49: twice + prose(38, 2), 50: twice + prose(39, 2)}

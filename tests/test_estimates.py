@@ -57,6 +57,16 @@ def test_approximate_peers_carry_true_distances(run, data_dir):
     assert np.mean(hits) >= 0.9
 
 
+def test_enormous_ratios_are_neither_cut_nor_confused(spark):
+    def level(value: float) -> np.ndarray:
+        return np.full(20, value)
+
+    enormous = {"A": level(1e120), "B": level(1e150), "C": level(-1e300), "D": level(1e300), "E": level(np.inf)}
+    found = grouped(rows_of(cluster_curves(curve_frame(spark, random_curves(40) | enormous))), "ticker")
+    assert [(found[ticker][0]["cluster_size"], found[ticker][0]["distance"]) for ticker in "ABCD"] == [(1, 0)] * 4
+    assert found["E"][0]["cluster_size"] == 1
+
+
 def test_clusters_are_tight_and_settled(run, data_dir):
     profiles = grouped(sql_rows(data_dir, statement("return_profiles")), "ticker", "r")
     curves = {ticker: column(rows, "ratio") for ticker, rows in profiles.items()}

@@ -13,6 +13,8 @@ from curvecast.operators.peers import (
     APPROXIMATE,
     SearchSettings,
     comparisons,
+    comparisons_among,
+    nearest_in_groups,
     nearest_peers,
     pairs_within,
     peers_among,
@@ -73,9 +75,36 @@ def test_doubling_a_crowd_doubles_the_work(spark):
     assert twice < 2.3 * once < 2.3 * 0.05 * 5000**2
 
 
-def test_targets_meet_only_the_given_candidates_within_their_bounds(spark):
-    curves = random_curves(300)
-    targets, candidates = dict(list(curves.items())[:40]), dict(list(curves.items())[40:])
+def flat_curves(count: int) -> dict[str, np.ndarray]:
+    return {f"Z{i:05d}": np.zeros(20) for i in range(count)}
+
+
+@pytest.mark.parametrize("crowd", [flat_curves, share_classes])
+def test_doubling_a_crowd_of_targets_and_newcomers_doubles_the_work(spark, crowd):
+    def work(count: int) -> int:
+        curves = curve_frame(spark, crowd(2 * count)).selectExpr("*", "0D AS max_ssd")
+        sides = curves.where("mean_close % 1 = 0"), curves.where("mean_close % 1 > 0")
+        return comparisons_among(*sides, 6, SearchSettings(min_cell=64, max_cell=64))
+
+    once, twice = work(4000), work(8000)
+    assert twice < 2.3 * once < 2.3 * 0.05 * 4000**2
+
+
+def test_small_and_large_groups_are_searched_alike(spark):
+    curves = crowded_curves(0)
+    group_of = {ticker: 0 if number < 120 else int((number - 119) ** 0.5) for number, ticker in enumerate(curves)}
+    spaces = curve_frame(spark, curves).selectExpr("*", "int(sqrt(greatest(2 * mean_close - 119, 0))) AS space")
+    found = grouped(rows_of(nearest_in_groups(spaces, 2, SMALL_CELLS)), "target")
+    for target, own in group_of.items():
+        rivals = {ticker: curve for ticker, curve in curves.items() if group_of[ticker] == own}
+        assert sorted((row["ssd"], row["ticker"]) for row in found.get(target, [])) == naive.closest(rivals, target, 2)
+
+
+@pytest.mark.parametrize(
+    "curves", [random_curves(300), crowded_curves(0), share_classes(200)], ids=["no crowd", "copies", "ties"]
+)
+def test_targets_meet_only_the_given_candidates_within_their_bounds(spark, curves):
+    targets, candidates = dict(list(curves.items())[-40:]), dict(list(curves.items())[:-40])
     bounded = curve_frame(spark, targets).selectExpr("*", "if(mean_close < 10, 0.02D, NULL) AS max_ssd")
     found = grouped(rows_of(peers_among(bounded, curve_frame(spark, candidates), 6, SMALL_CELLS)), "target")
     for number, (target, curve) in enumerate(targets.items()):

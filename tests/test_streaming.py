@@ -8,6 +8,7 @@ import pytest
 from curvecast import RecommendSettings
 from curvecast.plans.catalog import ANALYSES
 from curvecast.plans.sql import statement
+from curvecast.sinks.tables import KeyedTable
 from curvecast.sources.tables import read_stream
 from curvecast.streaming.bars import CurrentBars, NextForecasts, TargetRecommendations
 from tests.compare import assert_same_rows, column, rows_of, sql_rows
@@ -41,8 +42,10 @@ def land(data_dir, name: str, rows: list[tuple]) -> None:
     ],
 )
 def test_shuffled_batches_with_a_stop_give_the_batch_result(
-    spark, tables, quirky_dir, tmp_path, stopping, name, streamed, last_output
+    spark, tables, quirky_dir, tmp_path, stopping, monkeypatch, name, streamed, last_output
 ):
+    monkeypatch.setattr("curvecast.sinks.tables.KEYS_PER_BUCKET", 4)
+
     def catch_up():
         return ANALYSES[name](spark, str(tmp_path), out=f"{tmp_path}/out")
 
@@ -74,7 +77,30 @@ def test_a_correction_can_take_a_forecast_away_and_bring_it_back(spark, tmp_path
         assert column(rows_of(job.result()), "last_close").tolist() == last_closes
 
 
-def test_a_batch_of_one_ticker_reads_only_its_bucket_and_the_targets(spark, tmp_path):
+def test_the_share_of_the_state_that_a_batch_reads_shrinks_as_the_state_grows(spark, tmp_path):
+    batch, shares = spark.range(100).selectExpr("'T' || id AS ticker"), []
+    for size in (20_000, 200_000):
+        state = KeyedTable(spark, f"{tmp_path}/{size}", ["ticker"], bucket_by="ticker")
+        state.upsert(spark.range(size).selectExpr("'T' || id AS ticker", "id"))
+        state.upsert(spark.range(50).selectExpr("'T' || id AS ticker", "-id AS id"))
+        found = state.read(only=batch)
+        assert sorted(column(rows_of(found), "id")) == [*range(-49, 1), *range(50, 100)]
+        shares.append(sum(pq.read_metadata(file).num_rows for file in found.inputFiles()) / size)
+    assert shares[1] < 0.11 and shares[1] < shares[0] / 4
+
+
+def test_a_reserve_that_runs_out_is_made_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("curvecast.streaming.bars.SPARE_PEERS", 1)
+    job = TargetRecommendations(spark, str(tmp_path), "T0", RecommendSettings(window=2, shortlist=2))
+    job.apply(frame(spark, "price_bars", bars({f"T{i}": [10.0 + i, 10.0, 10.0] for i in range(9)})))
+    moves = [("T1", 16.5, ["T2", "T3"]), ("T2", 15.5, ["T3", "T4"]), ("T8", 10.0, ["T3", "T8"])]
+    for bar_id, (ticker, close, expected) in enumerate(moves, 10**6):
+        job.apply(frame(spark, "price_bars", [bar(bar_id, ticker, LAST_DAY, close)]))
+        assert sorted(column(rows_of(job.result()), "ticker")) == expected
+
+
+def test_a_batch_of_one_ticker_reads_only_its_bucket_and_the_targets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("curvecast.sinks.tables.KEYS_PER_BUCKET", 4)
     closes = {f"T{i}": [10.0 + i, 10.0, 10.0] for i in range(60)}
     job = TargetRecommendations(spark, str(tmp_path), "T0", RecommendSettings(window=2, shortlist=2))
     job.apply(frame(spark, "price_bars", bars(closes)))
