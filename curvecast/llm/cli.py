@@ -7,12 +7,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curvecast.llm.alignment import align_tokens, link_counts
 from curvecast.llm.chats import format_chats
 from curvecast.llm.classifier import fit_quality_model
 from curvecast.llm.decontamination import MatchSettings, drop_contaminated
 from curvecast.llm.frames import use_small_batches, whole_text
 from curvecast.llm.jaccard import JaccardSettings, drop_near_duplicates
 from curvecast.llm.mixing import MixSettings, mixture
+from curvecast.llm.packing import SEQUENCE_TOKENS, packed_sequences
+from curvecast.llm.phrases import PhraseSettings, collocations
 from curvecast.llm.quality_rules import judge_quality
 from curvecast.llm.queries import LEAST_SCORE
 from curvecast.llm.sharding import write_shards
@@ -70,10 +73,11 @@ def _decontaminate(docs: DataFrame, args: Namespace) -> DataFrame:
     return drop_contaminated(docs, docs.sparkSession.read.parquet(args.benchmark), MatchSettings(args.edit_rate))
 
 
-@_command("replace-personal-data", key_file={"required": True, "type": Path})
+@_command("replace-personal-data", key_file={"required": True, "type": Path}, known_names={})
 def _replace_personal_data(docs: DataFrame, args: Namespace) -> DataFrame:
     """The texts with surrogates for personal data, drawn with the secret in a local file."""
-    return replace_personal_data(docs, args.key_file.read_text(encoding="utf-8").strip())
+    known_names = docs.sparkSession.read.parquet(args.known_names) if args.known_names else None
+    return replace_personal_data(docs, args.key_file.read_text(encoding="utf-8").strip(), known_names)
 
 
 @_command(
@@ -100,6 +104,40 @@ def _encode(docs: DataFrame, args: Namespace) -> None:
     write_tokens(docs, args.out, args.tokenizer_file, args.end_id)
 
 
+@_command(
+    "pack",
+    tokenizer_file={"required": True},
+    end_id={"required": True, "type": int},
+    capacity={"type": int, "default": SEQUENCE_TOKENS},
+)
+def _pack(docs: DataFrame, args: Namespace) -> DataFrame:
+    """The documents' token ids in as few training sequences as can be found."""
+    return packed_sequences(docs, args.tokenizer_file, args.end_id, args.capacity)
+
+
+@_command("align", a_file={"required": True}, b_file={"required": True})
+def _align(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Each document's ids under two tokenizers, cut into the groups that spell the same bytes."""
+    return align_tokens(docs, args.a_file, args.b_file)
+
+
+@_command("link-vocabularies", a_file={"required": True}, b_file={"required": True})
+def _link_vocabularies(docs: DataFrame, args: Namespace) -> DataFrame:
+    """How often each id of one tokenizer ends where each id of another does."""
+    return link_counts(align_tokens(docs, args.a_file, args.b_file))
+
+
+@_command(
+    "mine-phrases",
+    most_words={"type": int, "default": PhraseSettings.most_words},
+    least_count={"type": int, "default": PhraseSettings.least_count},
+    top={"type": int, "default": PhraseSettings.top},
+)
+def _mine_phrases(docs: DataFrame, args: Namespace) -> DataFrame:
+    """The phrases whose words go together most firmly in each language."""
+    return collocations(docs, PhraseSettings(args.most_words, args.least_count, top=args.top))
+
+
 @_command("format-chats")
 def _format_chats(conversations: DataFrame, args: Namespace) -> DataFrame:
     """The logged conversations that no longer one continues, in ChatML."""

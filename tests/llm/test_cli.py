@@ -1,8 +1,14 @@
 """Every command reads a table and writes its operator's result."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
+from curvecast.llm import queries
 from curvecast.llm.cli import main
+from tests.compare import rows_of
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -40,3 +46,52 @@ def test_command(spark, folder, tmp_path, command, rows):
 def test_encoding_writes_token_files(spark, folder, tmp_path, tokenizer_file):
     main(["encode", f"{folder}/docs", str(tmp_path), "--tokenizer-file", tokenizer_file, "--end-id", "1"])
     assert len(list(tmp_path.glob("*.s8b"))) == spark.read.parquet(f"{tmp_path}/manifest").count() > 0
+
+
+@pytest.fixture
+def written(spark, tmp_path):
+    """The rows that a command writes for the given texts."""
+
+    def run(texts: dict[int, str], command: str, *options: str) -> list[dict]:
+        docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+        docs.selectExpr("*", "'en' AS lang").coalesce(1).write.parquet(f"{tmp_path}/{command}/docs")
+        main([command, f"{tmp_path}/{command}/docs", f"{tmp_path}/{command}/out", *options])
+        return rows_of(spark.read.parquet(f"{tmp_path}/{command}/out"))
+
+    return run
+
+
+def test_packed_sequences_hold_every_id(written, tokenizer_file):
+    texts = {1: "the cat " * 9, 2: "a dog", 3: ""}
+    rows = written(texts, "pack", "--tokenizer-file", tokenizer_file, "--end-id", "1", "--capacity", "8")
+    encode = Tokenizer.from_file(tokenizer_file).encode
+    expected = [each for text in texts.values() for each in [*encode(text, add_special_tokens=False).ids, 1]]
+    assert sorted(np.frombuffer(b"".join(row["ids"] for row in rows), "<u4")) == sorted(expected)
+    assert sorted(row["n_tokens"] for row in rows) == [7, 8, 8]
+
+
+def test_vocabulary_links_add_up_the_alignments(written):
+    texts = {1: "unbelievably small words", 2: "small words, small deeds"}
+    a_file, b_file = map(queries.tokenizer_file, queries.ALIGNED_TOKENIZERS)
+    options = "--a-file", a_file, "--b-file", b_file
+    expected = Counter(
+        (row["a_ids"][a - 1], row["b_ids"][b - 1])
+        for row in written(texts, "align", *options)
+        for a, b in zip(row["a_cuts"], row["b_cuts"])
+    )
+    links = {(row["a_id"], row["b_id"]): row["count"] for row in written(texts, "link-vocabularies", *options)}
+    assert links == expected and max(links.values()) == 3
+
+
+def test_phrase_options_take_effect(written):
+    options = "--most-words 2 --least-count 3 --top 1".split()
+    rows = written({1: "Ad hoc. " * 3, 2: "red wine, red car, " * 3}, "mine-phrases", *options)
+    assert [(row["phrase"], row["a"], row["score"]) for row in rows] == [("ad hoc", 3, 1_000_000)]
+
+
+def test_known_names_are_replaced_too(spark, written, folder, tmp_path):
+    # The name is made up for the test.
+    spark.sql("SELECT 'Quorvath' AS name, 'family' AS kind, 'either' AS gender").write.parquet(f"{tmp_path}/names")
+    options = "--key-file", f"{folder}/key", "--known-names", f"{tmp_path}/names"
+    (row,) = written({1: "we met Ilvo Quorvath there"}, "replace-personal-data", *options)
+    assert row["n_replaced"] == 1 and not {"Ilvo", "Quorvath"} & set(row["text"].split())
