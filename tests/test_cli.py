@@ -32,6 +32,7 @@ def curvecast(spark, tmp_path, capsys):
 
 FROM_FILES = "--tickers {dir}/list.csv --prices {dir}/files --out {dir}/out"
 FROM_FEED = "--feed {dir}/price_bars.parquet --out {dir}/out"
+WITH_NOTICES = "--tickers {dir}/list.csv --actions {dir}/corporate_actions.parquet"
 
 
 def test_forecast_in_both_modes_and_export(curvecast):
@@ -84,6 +85,10 @@ def test_recommend_from_rebuilt_files(curvecast):
         (f"merge-feed {FROM_FEED} --prices {{dir}}/files", "replaced|"),
         (f"export-forecasts {FROM_FEED} --train-len 5 --score-len 5", "/out/v000001"),
         (f"export-recommendations {FROM_FEED} --requests {{dir}}/rec_requests.parquet --window 9", "/out/v000001"),
+        (f"release {FROM_FEED} {WITH_NOTICES} --window 9", "released 3 tickers, skipped 1"),
+        (f"trade-forecasts {FROM_FEED} --train-len 9 --score-len 3", "drawdown"),
+        (f"trade-pairs {FROM_FEED} --formation-len 9 --trading-len 9 --entry-sds 0.5", "avg(profit)"),
+        (f"indicators {FROM_FEED} --span 5", "measured 90 bars, quarantined 0"),
         ("ingest --folder {dir}/files --out {dir}/out", "loaded 90 bars, quarantined 0 lines"),
         ("stream current_bars --data {dir} --out {dir}/out", "close_price"),
         ("analyse similarity_report --data {dir} --target A", "diff_var_norm"),
