@@ -2,7 +2,7 @@
 
 A *tally* says that the phrase of ``words`` words at ``position`` in document ``doc_id`` occurs ``count`` times in
 some batch of texts. Those occurrences have been compared word by word, so a tally is right even if its
-``fingerprint`` is another phrase's too.
+``fingerprint`` is another phrase's too. Its ``home`` is the number of the place to which it is being sent.
 """
 
 from collections.abc import Iterator
@@ -13,9 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from curvecast.llm.words import Words, bounds_of, byte_set, from_blobs, ranges, scramble, to_blobs
+from curvecast.llm.words import Words, bounds_of, byte_set, portions, ranges, scramble, to_blobs
 
-TALLY = np.dtype([("fingerprint", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("words", "u1"), ("count", "<i4")])
+TALLY = np.dtype(
+    [("fingerprint", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("words", "u1"), ("count", "<i4"), ("home", "<i4")]
+)
 # Other bits of a phrase's hash choose its bucket, and a bucket has about a million phrases however large the corpus is.
 FINGERPRINT_BITS = 24
 
@@ -24,6 +26,7 @@ _CLAUSE_ENDS, _SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 _IS_CLAUSE_END, _IS_GAP = byte_set(_CLAUSE_ENDS), byte_set(_CLAUSE_ENDS + _SPACES)
 # Any odd base has an inverse modulo 2 ** 64.
 _BASE = 0xD6E8FEB86659FD93
+_TALLIES_AT_ONCE = 2**18
 
 
 def clause_words(texts: pa.Array) -> Words:
@@ -54,8 +57,8 @@ def _order_by(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)).astype(np.uint32)
 
 
-def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tallies of the phrases of 0 to ``most_words`` words within clauses, per ``lang``, with their buckets.
+def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> np.ndarray:
+    """The tallies of the phrases of 0 to ``most_words`` words within clauses, per ``lang``, with buckets as homes.
 
     The phrase of no words occurs before every word.
     """
@@ -63,7 +66,7 @@ def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[
     owners, codes, words_left = words.owners(), words.codes(), _words_left_in_clause(words)
     language = languages.indices.to_numpy()[owners]
     salts = np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in languages.dictionary.to_pylist()], np.uint64)
-    polynomials, tallies, homes = PrefixPolynomials(words.hashes()), [], []
+    polynomials, tallies = PrefixPolynomials(words.hashes()), []
 
     for length in range(most_words + 1):
         starts = np.flatnonzero(words_left >= length)
@@ -83,18 +86,18 @@ def tally_phrases(docs: pa.RecordBatch, most_words: int, buckets: int) -> tuple[
         owner, found = owners[starts[first]], np.empty(len(first), TALLY)
         found["fingerprint"], found["words"], found["count"] = keys[first] >> 8, length, counts[first]
         found["doc_id"], found["position"] = docs["doc_id"].to_numpy()[owner], starts[first] - words.bounds[owner]
+        found["home"] = (hashes[first] >> 32) * buckets >> 32
         tallies.append(found)
-        homes.append((hashes[first] >> 32) * buckets >> 32)
-    return _joined(tallies), np.concatenate(homes)
+    return _joined(tallies)
 
 
-def to_cells(tallies: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
-    """The ``tallies`` of each ``home`` in one compressed cell, and their ``number``.
+def to_cells(tallies: np.ndarray, span: int = 1) -> pa.RecordBatch:
+    """The ``tallies`` of each ``span`` homes in one compressed cell, with their ``number`` and the span's as ``home``.
 
     A cell has the differences of ids in their place, and all first bytes before all second ones. That leaves about
     five bytes of a tally.
     """
-    order = _order_by(homes)
+    order = _order_by(homes := tallies["home"] // span)
     opening = np.flatnonzero(np.diff(homes[order].astype(np.int64), prepend=-1))
     rows, numbers = _as_bytes(tallies).take(order, axis=0), np.diff(opening, append=len(order))
     doc_ids = rows.ravel().view(TALLY)["doc_id"]
@@ -103,7 +106,7 @@ def to_cells(tallies: np.ndarray, homes: np.ndarray) -> pa.RecordBatch:
     doc_ids -= earlier_ids
     parts = (rows[first : first + number].T.ravel() for first, number in zip(opening.tolist(), numbers.tolist()))
     cells = pa.array([pa.compress(part, "zstd", asbytes=True) for part in parts], pa.binary())
-    return pa.record_batch({"home": homes[order[opening]].astype(np.int32), "number": numbers, "tallies": cells})
+    return pa.record_batch({"home": homes[order[opening]], "number": numbers, "tallies": cells})
 
 
 def from_cells(cells: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -118,6 +121,28 @@ def from_cells(cells: pa.RecordBatch | pa.Table) -> np.ndarray:
     return tallies
 
 
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tallies in batches of cells, a few at a time."""
+    for cells in batches:
+        yield from (from_cells(cells[rows]) for rows in portions(cells["number"].to_numpy(), _TALLIES_AT_ONCE))
+
+
+def _next_parts(arriving: Iterator[np.ndarray], enough: int) -> list[np.ndarray]:
+    """As many of the ``arriving`` arrays as hold ``enough`` tallies, or all that are left."""
+    parts, arrived = [], 0
+    while arrived < enough and (more := next(arriving, None)) is not None:
+        parts.append(more)
+        arrived += len(more)
+    return parts
+
+
+def regroup_cells(batches: Iterator[pa.RecordBatch], span: int, held: int = 2**20) -> Iterator[pa.RecordBatch]:
+    """Pool cells of a wider span, about ``held`` tallies at a time, and part them into cells of the given one."""
+    arriving = unpacked(batches)
+    while parts := _next_parts(arriving, held):
+        yield to_cells(_joined(parts), span)
+
+
 def _as_bytes(tallies: np.ndarray) -> np.ndarray:
     """Tallies as rows of bytes, which NumPy copies several times faster than field by field."""
     return tallies.view(np.uint8).reshape(-1, TALLY.itemsize)
@@ -127,21 +152,15 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(TALLY)
 
 
-def frequent_tallies(portions: Iterator[np.ndarray], least: int, held: int = 2**20) -> Iterator[np.ndarray]:
+def frequent_tallies(arriving: Iterator[np.ndarray], least: int, held: int = 2**20) -> Iterator[np.ndarray]:
     """Of one bucket's tallies, those whose fingerprint is counted ``least`` times or more in all.
 
     They are passed on whenever about ``held`` more have arrived, so under ``least`` tallies of a fingerprint wait
     beyond that, however frequent it is.
     """
     waiting, frequent = np.zeros(0, TALLY), np.zeros(0, np.uint32)
-    while True:
-        parts, arrived = [waiting], 0
-        while arrived < held and (more := next(portions, None)) is not None:
-            parts.append(more)
-            arrived += len(more)
-        if not arrived:
-            return
-        waiting = _joined(parts)
+    while parts := _next_parts(arriving, held):
+        waiting = _joined([waiting, *parts])
         order = _order_by(waiting["fingerprint"])
         ordered = waiting["fingerprint"][order]
         opening = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))

@@ -8,6 +8,7 @@ Most n-grams of a corpus are rare, so they are counted without their text:
    by text parts any phrases that collided, so all counts are exact.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 from curvecast.kernels.batches import runs
 from curvecast.llm import fingerprints
 from curvecast.llm.frames import distinct_documents, text_chunks, whole_text
-from curvecast.llm.words import portions
 from curvecast.operators.skew import Lookup, with_position
 from curvecast.session import checkpoint, checkpoint_and_release
 
 SCORE_SCALE = 1_000_000
+# A batch has about a million tallies, and a cell needs a hundred or so to repay compressing it.
+MOST_CELLS = 8192
 
 _HOMES_PER_TASK = 16
-_TALLIES_AT_ONCE = 2**18
 _CELLS = "home int, number bigint, tallies binary"
 # A prime and one of its primitive roots.
 _MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
@@ -59,28 +60,46 @@ def _shelf(doc_id: Column | np.ndarray, shelves: int) -> Column | np.ndarray:
     return (doc_id % _MODULUS + _MODULUS) * _MULTIPLIER % _MODULUS % shelves
 
 
+def cell_spans(homes: int) -> list[int]:
+    """How many homes share a cell in each successive shuffle, such that no batch is parted into over ``MOST_CELLS``.
+
+    With batches of 4 MB, one shuffle serves 32 GB of text and two serve 256 TB.
+    """
+    shuffles = next(count for count in itertools.count(1) if MOST_CELLS**count >= homes)
+    parts = next(count for count in itertools.count(1) if count**shuffles >= homes)
+    return [parts**power for power in reversed(range(shuffles))]
+
+
+def _relayed(cells: DataFrame, homes: int) -> DataFrame:
+    """Cells of the first of the ``cell_spans``, pooled and parted until each has a single home."""
+    for span, narrower in itertools.pairwise(cell_spans(homes)):
+        lanes = math.ceil(span / _HOMES_PER_TASK)
+        # A task that runs again may put its tallies into other cells, so the lane goes by the task and not by the cell.
+        laned = cells.withColumn("relay", F.col("home") * lanes + F.spark_partition_id() % lanes)
+        pooled = laned.repartitionById(math.ceil(homes / span) * lanes, "relay")
+        cells = pooled.mapInArrow(functools.partial(fingerprints.regroup_cells, span=narrower), _CELLS)
+    return cells
+
+
 def _frequent_tallies(texts: DataFrame, homes: int, tasks: int, settings: PhraseSettings) -> DataFrame:
     """Cells of the ``tallies`` that have a frequent fingerprint, each with the shelf of its documents as ``home``."""
+    span = cell_spans(homes)[0]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in text_chunks(batches, settings.batch_bytes):
-            yield fingerprints.to_cells(*fingerprints.tally_phrases(docs, settings.most_words, homes))
+            yield fingerprints.to_cells(fingerprints.tally_phrases(docs, settings.most_words, homes), span)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = ((bucket, batch[rows]) for batch in batches for bucket, rows in runs(batch["home"]))
         for _, its_parts in itertools.groupby(parts, lambda part: part[0]):
-            arriving = (
-                fingerprints.from_cells(cells[rows])
-                for _, cells in its_parts
-                for rows in portions(cells["number"].to_numpy(), _TALLIES_AT_ONCE)
-            )
+            arriving = fingerprints.unpacked(cells for _, cells in its_parts)
             for found in fingerprints.frequent_tallies(arriving, settings.least_count):
                 # Fingerprints have done their work, and zeros compress to nothing.
-                found["fingerprint"] = 0
-                yield fingerprints.to_cells(found, _shelf(found["doc_id"], homes))
+                found["fingerprint"], found["home"] = 0, _shelf(found["doc_id"], homes)
+                yield fingerprints.to_cells(found, span)
 
-    by_bucket = texts.mapInArrow(tally, _CELLS).repartitionById(tasks, "home").sortWithinPartitions("home")
-    return by_bucket.mapInArrow(sift, _CELLS)
+    by_bucket = _relayed(texts.mapInArrow(tally, _CELLS), homes).repartitionById(tasks, "home")
+    return _relayed(by_bucket.sortWithinPartitions("home").mapInArrow(sift, _CELLS), homes)
 
 
 def _phrases_on_shelf(docs: pa.Table, cells: pa.Table) -> pa.Table:

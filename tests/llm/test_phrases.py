@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curvecast.llm import fingerprints, queries, statements
-from curvecast.llm.fingerprints import TALLY, PrefixPolynomials, frequent_tallies, from_cells, to_cells
-from curvecast.llm.phrases import PhraseSettings, collocations, frequent_phrases, score_phrases
+from curvecast.llm import fingerprints, phrases, queries, statements
+from curvecast.llm.fingerprints import TALLY, PrefixPolynomials, frequent_tallies, from_cells, regroup_cells, to_cells
+from curvecast.llm.phrases import PhraseSettings, cell_spans, collocations, frequent_phrases, score_phrases
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents
 
@@ -70,15 +70,34 @@ def test_tallies_pass_cells_unchanged_and_a_hot_fingerprint_does_not_pile_up():
     tallies["fingerprint"], tallies["doc_id"], tallies["count"] = np.arange(900) * (np.arange(900) % 3 > 0), -7, 1
     tallies["position"], tallies["fingerprint"][[1, 400, 800]] = np.arange(900), 2**32 - 1
     tallies["doc_id"][[5, 6]] = -(2**63), 2**63 - 1
-    assert (from_cells(to_cells(tallies, np.arange(900) // 899)) == tallies).all()
+    tallies["home"] = np.arange(900) // 899
+    assert (from_cells(to_cells(tallies)) == tallies).all()
     passed = list(frequent_tallies(iter(np.split(tallies, 30)), least=3, held=30))
     assert sorted(np.concatenate(passed)["position"]) == sorted([*range(0, 900, 3), 1, 400, 800])
     assert max(map(len, passed)) == 13
 
 
-@pytest.mark.parametrize("bits", [2, 32])
-def test_counts_are_exact_even_if_most_fingerprints_collide(spark, at_scale, monkeypatch, bits):
+@pytest.mark.parametrize("homes, shuffles", [(1, 1), (8192, 1), (8193, 2), (25_000_000, 2), (2**31 - 1, 3)])
+def test_a_batch_is_parted_into_few_cells_however_many_homes_there_are(homes, shuffles):
+    spans = cell_spans(homes)
+    assert (len(spans), spans[-1]) == (shuffles, 1)
+    assert all(wider <= span * phrases.MOST_CELLS for wider, span in zip([homes, *spans], spans))
+
+
+def test_regrouping_pools_small_cells_and_keeps_every_tally():
+    tallies = np.zeros(6000, TALLY)
+    tallies["doc_id"], tallies["home"] = np.arange(6000) - 50, 70 + np.arange(6000) % 10
+    regrouped = list(regroup_cells((to_cells(part, 10) for part in np.split(tallies, 600)), span=1, held=2000))
+    assert [cells["number"].to_pylist() for cells in regrouped] == [[200] * 10] * 3
+    assert all((from_cells(cells)["home"] == cells["home"].to_numpy().repeat(200)).all() for cells in regrouped)
+    assert (np.sort(np.concatenate([*map(from_cells, regrouped)]), order="doc_id") == tallies).all()
+    assert list(regroup_cells(iter([]), span=1)) == []
+
+
+@pytest.mark.parametrize("bits, most_cells", [(2, phrases.MOST_CELLS), (32, phrases.MOST_CELLS), (24, 3)])
+def test_counts_are_exact_whatever_collides_or_is_relayed(spark, at_scale, monkeypatch, bits, most_cells):
     monkeypatch.setattr(fingerprints, "FINGERPRINT_BITS", bits)
+    monkeypatch.setattr(phrases, "MOST_CELLS", most_cells)
     docs, settings = babble(300), PhraseSettings(least_count=4, batch_bytes=3000)
     expected = [(lang, " ".join(words), count) for (lang, *words), count in plain_counts(docs, 4).items() if count >= 4]
     assert tuples(frequent_phrases(in_languages(spark, docs), settings)) == sorted(expected)
