@@ -108,7 +108,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     described = per_text(describe, "item_words bigint, budget bigint, pattern binary")(F.col("text")).alias("more")
     items = checkpoint(numbered.select("*", described).select(*numbered.columns, "more.*"))
 
-    stretches = _stretch_words(texts, suspect_stretches(texts, items, settings))
+    # Reading and comparing in one stage would take two Python workers per core. Executors keep their workers, and
+    # each of them loads its own copy of whatever later jobs need, such as a tokenizer.
+    stretches = checkpoint(_stretch_words(texts, suspect_stretches(texts, items, settings)))
     compared = Lookup(items.drop("text"), "item").attach_to(stretches, "doc_id", "inner")
     measured = compared.groupBy("doc_id", "item_id", "item_words", "budget")
     found = measured.agg(F.min(least_edits("pattern", "stretch")).alias("edits")).where("edits <= budget")

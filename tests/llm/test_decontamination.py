@@ -130,6 +130,14 @@ def test_texts_of_few_words_match_as_by_the_table(spark, at_scale, settings):
     assert matches(documents(spark, texts), benchmark(spark, items), settings) == expected
 
 
+def test_reading_and_comparing_stretches_need_no_second_python_worker(spark, capsys):
+    found = benchmark_matches(documents(spark, {1: prose(40, 1)}), benchmark(spark, [(7, prose(40, 1))]))
+    found.explain()
+    steps = capsys.readouterr().out
+    assert steps.count("ArrowEvalPython") + steps.count("MapInArrow") == 1
+    assert [(row["doc_id"], row["item_id"], row["edits"]) for row in rows_of(found)] == [(1, 7, 0)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     ending = " ".join(words_of(LONG_TEXT[-900:])[-100:])
     rows = [(1, None), (2, "?"), (4, ending), (4, ending), (3, ending), (None, prose(60, 4))]
