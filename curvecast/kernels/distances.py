@@ -4,7 +4,7 @@ A matrix product brackets all distances of a block cheaply. Only the few pairs t
 then subtracted term by term, so reported distances carry none of its cancellation error.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -74,6 +74,26 @@ def close_pairs(
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def best_pairs(blocks: Iterable[tuple], k: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the :func:`close_pairs` with several blocks of candidates, those that may be among a target's k best."""
+
+    def trimmed(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        target, candidate, distance = (np.concatenate(column) for column in zip(*parts))
+        counts, worst = np.bincount(target, minlength=len(k)), np.full(len(k), np.inf)
+        kth = (np.cumsum(counts) - counts + k - 1)[counts > k]
+        if len(kth):
+            worst[counts > k] = distance[np.lexsort((distance, target))[kth]]
+        possible = ~(distance > worst[target] + 2 * RESOLUTION)
+        return target[possible], candidate[possible], distance[possible]
+
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for block in blocks:
+        found.append(block)
+        if sum(len(target) for target, _, _ in found[1:]) > 2 * k.sum():
+            found = [trimmed(found)]
+    return trimmed(found)
+
+
 def curve_positions(closes: np.ndarray, window: int) -> np.ndarray:
     """The positions in newest-first closes at which a whole return curve has its newest bar."""
     bad_before = np.concatenate([[0], np.cumsum(~np.isfinite(closes))])

@@ -5,13 +5,15 @@ of k Nearest Neighbor Joins using MapReduce", 2012):
 
 1. Curves are shuffled into evenly filled cells of similar curves. Within its own cell, every target finds a
    radius that is sure to hold its shortlist.
-2. Every target visits only the cells that its radius touches, and each visit returns a handful of rows. In a
+2. Every target visits only the cells that its radius touches. The larger the pool, the more cells those are, so
+   adjoining cells form a *region*, to which a target is sent once and which returns a handful of rows. In a
    crowd, where all distances tie, it visits just the least tickers (see :mod:`curvecast.kernels.crowds`).
 
 A *pool* has the columns ``space``, ``ticker``, ``ratios``, ``mean_close`` and ``shortlist``. Every row is a
 candidate; rows with a ``shortlist`` above 0 are targets too. Curves are compared only within a ``space``,
 which lets one search serve several window lengths, measures or days. The number of spaces must not grow
-with the data, because one row for each is broadcast.
+with the data, because one row for each is broadcast. The ``ratios`` may be packed, which changes no result (see
+:mod:`curvecast.kernels.packed_curves`).
 """
 
 import math
@@ -26,10 +28,11 @@ from pyspark.sql import functions as F
 
 from curvecast.functions.arrays import digest
 from curvecast.functions.curves import rounded_distance
-from curvecast.kernels.batches import positions_by_value, to_column, to_lists, to_matrix
+from curvecast.kernels.batches import positions_by_value, runs, to_column, to_lists, to_matrix
 from curvecast.kernels.cells import cells_in_reach, home_cells, lay_out, sketch
 from curvecast.kernels.crowds import Crowd, crowd_centres, followers, members_of, rivals
-from curvecast.kernels.distances import RESOLUTION, close_pairs, kth_distance_bound
+from curvecast.kernels.distances import RESOLUTION, best_pairs, close_pairs, kth_distance_bound
+from curvecast.kernels.packed_curves import WINDOW_BYTES, curve_matrix
 from curvecast.operators.skew import Lookup, apply_to_tiles, with_position
 from curvecast.session import checkpoint
 from curvecast.settings import SHORTLIST
@@ -42,7 +45,11 @@ LONGEST_TRIMMED = 999
 _SAMPLES_PER_CELL = 16
 _LEADERS_PER_PLACE = 8
 _LEADER_VALUES = 4_000_000
+_LEAST_TWIN_SHARE = 0.1
 _PAIRS_PER_TILE = 8_000_000
+_REGIONS_PER_SPACE = 8
+_REGIONS_PER_CORE = 4
+_REGION_VALUES = 16_000_000
 _UNLIMITED = 2**31 - 1
 
 
@@ -54,7 +61,7 @@ class SearchSettings:
         min_cell, max_cell: curves per cell. Small pools get small cells, so that all cores have work.
         max_sample: the most sketches, of 128 bytes each, that are collected to place the cells. It also
             bounds the number of cells; those of a still larger pool grow and are searched in tiles.
-        tile_rows: about the most candidates that a task holds at a time.
+        tile_rows: about the most candidates that a task holds at a time for each cell of a region.
         reach: the share of a target's squared radius within which cells are visited. Below 1 the search is
             approximate: no returned distance exceeds the true one of its place divided by ``reach``.
     """
@@ -71,17 +78,19 @@ APPROXIMATE = SearchSettings(reach=0.2)
 
 
 def search_pool(
-    curves: DataFrame, shortlist: int = SHORTLIST, targets: DataFrame | None = None, keep: Sequence[str] = ()
+    curves: DataFrame, shortlist: int = SHORTLIST, targets: DataFrame | Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Checkpoint curves as a pool, with the further columns in ``keep``.
 
     By default every ticker is a target. Otherwise ``targets`` names them, each once, by ``ticker`` and
-    optionally ``space``; it may give each its own ``shortlist``.
+    optionally ``space``; it may give each its own ``shortlist``. A condition on the curves saves that join.
     """
     if "space" not in curves.columns:
         curves = curves.withColumn("space", F.lit(0))
     if targets is None:
         pool = curves.withColumn("shortlist", F.lit(shortlist))
+    elif isinstance(targets, Column):
+        pool = curves.withColumn("shortlist", F.when(targets, shortlist).otherwise(0))
     else:
         wanted = targets if "shortlist" in targets.columns else targets.withColumn("shortlist", F.lit(shortlist))
         pool = curves.join(wanted, wanted.drop("shortlist").columns, "left").fillna(0, "shortlist")
@@ -93,16 +102,46 @@ class _Cells:
     """The cells of a pool, and what else was learned while placing them."""
 
     layouts: Broadcast
+    per_region: int
     oversize: int
     longest_shortlist: int
     longest_curve: int
-    has_twins: bool
+    twin_share: float
     crowd_centres: list[tuple[object, np.ndarray]]
 
+    @property
+    def leaders_per_crowd(self) -> int:
+        return min(_LEADERS_PER_PLACE * (self.longest_shortlist + 1), LONGEST_TRIMMED)
 
-def _shape() -> Column:
+    @property
+    def most_crowds(self) -> int:
+        return _LEADER_VALUES // (self.leaders_per_crowd * self.longest_curve)
+
+    @property
+    def merges_twins(self) -> bool:
+        """Merging equal curves shuffles the whole pool, so a small share of them is searched as crowds if it can be."""
+        return self.twin_share > (_LEAST_TWIN_SHARE if len(self.crowd_centres) <= self.most_crowds else 0)
+
+
+def _is_packed(curves: DataFrame) -> bool:
+    return dict(curves.dtypes)["ratios"] == "binary"
+
+
+def _curve_length(curves: DataFrame) -> Column:
+    if _is_packed(curves):
+        return F.conv(F.hex(F.substring("ratios", 1, WINDOW_BYTES)), 16, 10).cast("int")
+    return F.size("ratios")
+
+
+def _shape(curves: DataFrame) -> Column:
     """A key that equal curves share. Those of proportional prices are equal but for their last bits."""
-    return digest(F.transform("ratios", lambda ratio: F.rint(ratio * 1e12)))
+
+    @F.arrow_udf("array<double>")
+    def unpacked(packed: pa.Array) -> pa.Array:
+        return to_column(curve_matrix(packed))
+
+    ratios = unpacked("ratios") if _is_packed(curves) else F.col("ratios")
+    return digest(F.transform(ratios, lambda ratio: F.rint(ratio * 1e12)))
 
 
 def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, pa.RecordBatch, np.ndarray]]:
@@ -110,7 +149,7 @@ def _by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, pa.Re
     for batch in batches:
         for space, positions in positions_by_value(batch["space"]):
             rows = batch.take(positions)
-            yield space, rows, sketch(to_matrix(rows["ratios"]))
+            yield space, rows, sketch(curve_matrix(rows["ratios"]))
 
 
 def _sample(pool: DataFrame, one_in: int) -> pa.Table:
@@ -121,29 +160,33 @@ def _sample(pool: DataFrame, one_in: int) -> pa.Table:
             yield rows.drop_columns("ratios").append_column("sketch", to_column(sketches))
 
     drawn = pool.where(F.xxhash64("ticker", "space") / 2.0**64 + 0.5 <= 1 / one_in).select(
-        "space", F.xxhash64("ticker").alias("salt"), F.xxhash64("space", _shape()).alias("shape"), "ratios"
+        "space", F.xxhash64("ticker").alias("salt"), F.xxhash64("space", _shape(pool)).alias("shape"), "ratios"
     )
     return drawn.mapInArrow(sketched, f"{drawn.drop('ratios').schema.toDDL()}, sketch array<double>").toArrow()
 
 
 def _place_cells(pool: DataFrame, settings: SearchSettings) -> _Cells:
-    size, longest, longest_curve = pool.agg(F.count("*"), F.max("shortlist"), F.max(F.size("ratios"))).first()
+    size, longest, longest_curve = pool.agg(F.count("*"), F.max("shortlist"), F.max(_curve_length(pool))).first()
     cell_size = min(max(size // 16, settings.min_cell), settings.max_cell)
     one_in = max(math.ceil(cell_size / _SAMPLES_PER_CELL), math.ceil(1.1 * size / settings.max_sample))
     sample = _sample(pool, one_in).sort_by([("space", "ascending"), ("salt", "ascending")])
-    layouts, crowds = {}, []
+    layouts, crowds, cell_count = {}, [], 0
     for space, positions in positions_by_value(sample["space"].combine_chunks()):
         rows = sample.take(positions)
         sketches, cells = to_matrix(rows["sketch"]), range(max(1, round(len(rows) / _SAMPLES_PER_CELL)))
         layouts[space] = lay_out(sketches, rows["salt"].to_numpy(), cells)
         crowds += [(count, space, centre) for count, centre in crowd_centres(sketches, 2 * _SAMPLES_PER_CELL)]
-    most_copies = np.unique(sample["shape"].to_numpy(), return_counts=True)[1].max(initial=0)
+        cell_count += len(cells)
+    copies = np.unique(sample["shape"].to_numpy(), return_counts=True)[1]
+    context = pool.sparkSession.sparkContext
+    regions = max(_REGIONS_PER_SPACE * len(layouts), _REGIONS_PER_CORE * context.defaultParallelism)
     return _Cells(
-        layouts=pool.sparkSession.sparkContext.broadcast(layouts),
+        layouts=context.broadcast(layouts),
+        per_region=math.ceil(cell_count / regions),
         oversize=max(1, one_in * _SAMPLES_PER_CELL // settings.max_cell),
         longest_shortlist=min(longest or 0, size),
         longest_curve=longest_curve or 1,
-        has_twins=most_copies > _SAMPLES_PER_CELL,
+        twin_share=copies[copies > _SAMPLES_PER_CELL].sum() / max(1, len(sample)),
         crowd_centres=[crowd[1:] for crowd in sorted(crowds, key=lambda crowd: -crowd[0])],
     )
 
@@ -153,8 +196,7 @@ def _crowds(points: DataFrame, cells: _Cells) -> list[tuple[object, tuple]]:
 
     Any further crowd is searched like ordinary curves, which gives the same result more slowly.
     """
-    count = min(_LEADERS_PER_PLACE * (cells.longest_shortlist + 1), LONGEST_TRIMMED)
-    centres = cells.crowd_centres[: _LEADER_VALUES // (count * cells.longest_curve)]
+    count, centres = cells.leaders_per_crowd, cells.crowd_centres[: cells.most_crowds]
     if not centres:
         return []
 
@@ -171,7 +213,7 @@ def _crowds(points: DataFrame, cells: _Cells) -> list[tuple[object, tuple]]:
     found = []
     for number, positions in sorted(positions_by_value(leaders["crowd"].combine_chunks()), key=lambda each: each[0]):
         (space, centre), own = centres[number], leaders.take(positions)
-        found.append((space, (centre, to_matrix(own["ratios"]), max(own["ticker"].to_pylist()))))
+        found.append((space, (centre, curve_matrix(own["ratios"]), max(own["ticker"].to_pylist()))))
     return found
 
 
@@ -205,7 +247,7 @@ def _route(
     crowds = crowds or points.sparkSession.sparkContext.broadcast(_crowds(points, cells) if radius is None else [])
 
     def route(cell: pa.Table) -> pa.Table:
-        curves, shortlist = to_matrix(cell["ratios"]), cell["shortlist"].to_numpy().astype(np.int64)
+        curves, shortlist = curve_matrix(cell["ratios"]), cell["shortlist"].to_numpy().astype(np.int64)
         space, sketches, is_roaming = cell["space"][0].as_py(), sketch(curves), shortlist > 0
         visits, stays = [], [(np.arange(len(cell)), cell["cell"].to_numpy())]
         for number, crowd in _nearby_crowds(crowds, space, sketches):
@@ -236,39 +278,60 @@ def _cells_by_row(entries: list[tuple[np.ndarray, np.ndarray | int]], size: int)
     return to_lists(cells[np.argsort(rows, kind="stable")].astype(np.int32), np.bincount(rows, minlength=size))
 
 
-def _visit(routed: DataFrame, candidates: DataFrame, longest_shortlist: int, tile_rows: int) -> DataFrame:
-    """Second pass: every target's best candidates in each cell that it visits, itself included."""
-    of_target = ["space", "target", "target_mean", "shortlist", "at_home"]
+def _region_width(cells: _Cells, tile_rows: int) -> int:
+    """Cells per region. Regions grow with the pool for as long as their curves and pairs fit in a task."""
+    most_rows = min(_REGION_VALUES // cells.longest_curve, _PAIRS_PER_TILE // (cells.longest_shortlist + 1))
+    return max(1, min(cells.per_region, most_rows // (tile_rows * cells.oversize)))
+
+
+def _visit(routed: DataFrame, candidates: DataFrame, cells: _Cells, tile_rows: int) -> DataFrame:
+    """Second pass: every target's best candidates in each region that it visits, itself included."""
+    of_target, width = ["space", "target", "target_mean", "shortlist"], _region_width(cells, tile_rows)
 
     def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        residents = residents.sort_by("ticker")
-        visitor, resident, distance = close_pairs(
-            to_matrix(visitors["ratios"]),
-            to_matrix(residents["ratios"]),
-            visitors["shortlist"].to_numpy().astype(np.int64) + 1,
-            visitors["radius"].to_numpy(),
-        )
+        residents = residents.sort_by([("cell", "ascending"), ("ticker", "ascending")])
+        curves, radii = curve_matrix(visitors["ratios"]), visitors["radius"].to_numpy()
+        wanted, visits = visitors["shortlist"].to_numpy().astype(np.int64) + 1, visitors["visits"].combine_chunks()
+        visiting, visited = visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()
+
+        def by_cell() -> Iterator[tuple]:
+            for cell, rows in runs(residents["cell"].combine_chunks()):
+                if len(guests := visiting[visited == cell]):
+                    hosts = curve_matrix(residents["ratios"][rows])
+                    guest, host, distance = close_pairs(curves[guests], hosts, wanted[guests], radii[guests])
+                    yield guests[guest], rows.start + host, distance
+
+        visitor, resident, distance = best_pairs(by_cell(), wanted)
         pairs = visitors.select(of_target).take(visitor)
         for name in ("ticker", "mean_close"):
             pairs = pairs.append_column(name, residents[name].take(resident))
-        return pairs.append_column("ssd", pa.array(distance))
+        at_home = visitors["cell"].to_numpy()[visitor] == residents["cell"].to_numpy()[resident]
+        return pairs.append_column("ssd", pa.array(distance)).append_column("at_home", pa.array(at_home))
+
+    def region_of(cell: Column) -> Column:
+        """The cells of crowds, which have negative numbers, adjoin no others."""
+        return F.when(cell < 0, cell).otherwise(F.floor(cell / width))
 
+    visits_there = F.filter("visits", lambda cell: region_of(cell) == F.col("region"))
     visitors = (
-        routed.withColumn("visited", F.explode("visits"))
-        .withColumns({"target_mean": F.col("mean_close"), "at_home": F.col("visited") == F.col("cell")})
-        .select(*of_target, F.col("visited").alias("cell"), "ratios", "radius")
+        routed.withColumn("region", F.explode(F.array_distinct(F.transform("visits", region_of))))
+        .withColumns({"target_mean": F.col("mean_close"), "visits": visits_there})
+        .select(*of_target, "region", "cell", "visits", "ratios", "radius")
     )
     residents = candidates.select("space", F.explode("stays").alias("cell"), "ticker", "mean_close", "ratios")
-    schema = f"{visitors.select(*of_target).schema.toDDL()}, ticker string, mean_close double, ssd double"
+    residents = residents.withColumn("region", region_of(F.col("cell")))
+    found = "ticker string, mean_close double, ssd double, at_home boolean"
+    schema = f"{visitors.select(*of_target).schema.toDDL()}, {found}"
     # Many visitors per tile save copies of the residents, as long as the pairs that they return fit in memory.
-    tile = (min(8 * tile_rows, _PAIRS_PER_TILE // min(longest_shortlist + 1, tile_rows)), tile_rows)
-    pairs = apply_to_tiles(visitors, residents, ["space", "cell"], ("target", "ticker"), compare, schema, tile)
+    most_visitors = min(max(8, width) * tile_rows, _PAIRS_PER_TILE // min(cells.longest_shortlist + 1, tile_rows))
+    tile = (most_visitors, width * tile_rows)
+    pairs = apply_to_tiles(visitors, residents, ["space", "region"], ("target", "ticker"), compare, schema, tile)
     return pairs.withColumn("ssd", rounded_distance("ssd"))
 
 
 def _search(points: DataFrame, cells: _Cells, settings: SearchSettings) -> DataFrame:
     routed = _route(points, cells, settings.reach)
-    return _visit(routed, routed, cells.longest_shortlist, settings.tile_rows)
+    return _visit(routed, routed, cells, settings.tile_rows)
 
 
 def _closest(pairs: DataFrame, longest: int, extra: int = 0) -> DataFrame:
@@ -285,7 +348,7 @@ def _search_once_per_curve(pool: DataFrame, longest: int, settings: SearchSettin
 
     Of equal curves, only the first few by ticker can ever be chosen, and one search answers for them all.
     """
-    members = pool.withColumn("twins", F.concat_ws(":", _shape(), "shortlist", "space"))
+    members = pool.withColumn("twins", F.concat_ws(":", _shape(pool), "shortlist", "space"))
     twin_no = F.col("twin_no")
     kept = checkpoint(
         members.withColumn("twin_no", F.row_number().over(Window.partitionBy("twins").orderBy("ticker")))
@@ -321,7 +384,7 @@ def nearest_peers(pool: DataFrame, settings: SearchSettings = SearchSettings())
     usual = _as_targets(pool, ~is_long if has_long else None)
     if has_long:
         longest = usual.agg(F.max("shortlist")).first()[0]
-    if cells.has_twins:
+    if cells.merges_twins:
         pairs = _search_once_per_curve(usual, longest, settings)
     else:
         pairs = _search(usual, replace(cells, longest_shortlist=longest), settings)
@@ -343,7 +406,7 @@ def nearest_in_groups(curves: DataFrame, shortlist: int, settings: SearchSetting
 
     def compare(members: pa.Table) -> pa.Table:
         members = members.sort_by("ticker")
-        ratios, tickers = to_matrix(members["ratios"]), members["ticker"]
+        ratios, tickers = curve_matrix(members["ratios"]), members["ticker"]
         limits = np.full(len(members), shortlist + 1), np.full(len(members), math.inf)
         target, peer, distance = close_pairs(ratios, ratios, *limits)
         return pa.table({"target": tickers.take(target), "ticker": tickers.take(peer), "ssd": distance})
@@ -374,10 +437,10 @@ def comparisons(pool: DataFrame, settings: SearchSettings = SearchSettings()) ->
 
 def _route_among(
     targets: DataFrame, candidates: DataFrame, shortlist: int, settings: SearchSettings
-) -> tuple[DataFrame, DataFrame]:
-    """The targets with the cells that they visit, and the candidates that can be chosen with those they stay in."""
+) -> tuple[DataFrame, DataFrame, _Cells]:
+    """The targets with their ``visits``, the candidates that can be chosen with their ``stays``, and the cells."""
     twin_no = F.row_number().over(Window.partitionBy("twins").orderBy("ticker"))
-    numbered = candidates.withColumn("twins", _shape()).withColumn("twin_no", twin_no)
+    numbered = candidates.withColumn("twins", _shape(candidates)).withColumn("twin_no", twin_no)
     pool = _as_targets(search_pool(numbered.where(F.col("twin_no") <= shortlist), shortlist=0))
     cells = replace(_place_cells(pool, settings), longest_shortlist=shortlist)
     layouts, crowds = cells.layouts, pool.sparkSession.sparkContext.broadcast(_crowds(pool, cells))
@@ -386,7 +449,7 @@ def _route_among(
         for space, rows, sketches in _by_space(batches):
             visits, is_roaming = [], np.ones(len(rows), bool)
             for number, crowd in _nearby_crowds(crowds, space, sketches):
-                following = followers(crowd, sketches, to_matrix(rows["ratios"]), np.full(len(rows), shortlist))
+                following = followers(crowd, sketches, curve_matrix(rows["ratios"]), np.full(len(rows), shortlist))
                 visits.append((following[is_roaming[following]], number))
                 is_roaming[following] = False
             roaming, radii = np.flatnonzero(is_roaming), rows["radius"].to_numpy()
@@ -398,7 +461,7 @@ def _route_among(
         "0 AS space", "-1 AS cell", "ticker AS target", "mean_close", f"{shortlist:d} AS shortlist", "ratios", "radius"
     )
     routed = checkpoint(visitors.mapInArrow(route, f"{visitors.schema.toDDL()}, visits array<int>"))
-    return routed, _route(pool, cells, settings.reach, crowds=crowds)
+    return routed, _route(pool, cells, settings.reach, crowds=crowds), cells
 
 
 def peers_among(
@@ -409,7 +472,7 @@ def peers_among(
     Both sides are curves, with no ticker in common. The columns are ``target``, ``ticker``, ``ssd`` and ``price_gap``.
     Of a crowd of equal or tied candidates, a target meets only the least tickers.
     """
-    pairs = _visit(*_route_among(targets, candidates, shortlist, settings), shortlist, settings.tile_rows)
+    pairs = _visit(*_route_among(targets, candidates, shortlist, settings), settings.tile_rows)
     return pairs.select("target", "ticker", "ssd", _price_gap())
 
 
@@ -417,7 +480,7 @@ def comparisons_among(
     targets: DataFrame, candidates: DataFrame, shortlist: int, settings: SearchSettings = SearchSettings()
 ) -> int:
     """How many pairs of curves :func:`peers_among` would compare."""
-    return _comparisons(*_route_among(targets, candidates, shortlist, settings))
+    return _comparisons(*_route_among(targets, candidates, shortlist, settings)[:2])
 
 
 def pairs_within(curves: DataFrame, max_ssd: float, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -429,7 +492,7 @@ def pairs_within(curves: DataFrame, max_ssd: float, settings: SearchSettings = S
     upwards = routed.withColumn("visits", F.filter("visits", lambda visited: visited >= F.col("cell")))
     once = ~F.col("at_home") | (F.col("target") < F.col("ticker"))
     return (
-        _visit(upwards, routed, cells.longest_shortlist, settings.tile_rows)
+        _visit(upwards, routed, cells, settings.tile_rows)
         .where(once & (F.col("ssd") <= max_ssd))
         .select(
             F.least("target", "ticker").alias("ticker_a"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from curvecast.functions.arrays import collect_in_order
 from curvecast.functions.curves import rounded_distance, squared_distance
 from curvecast.functions.values import finite_or_null
-from curvecast.kernels.batches import to_column
 from curvecast.kernels.distances import curve_positions, curves_at
+from curvecast.kernels.packed_curves import pack_curves
 from curvecast.operators.curves import feed_curves, with_curve
 from curvecast.operators.peers import nearest_peers, search_pool
 from curvecast.operators.recommend import order_by_price, peer_lists
@@ -29,15 +29,16 @@ def _expand_histories(histories: DataFrame, expand: Callable[..., dict[str, np.n
     """Turn every ticker's row into the many rows that ``expand`` makes of its other columns.
 
     Sliding a window along a history costs an order of magnitude less in NumPy than in array expressions.
-    Lists arrive as arrays with NaN for null, and a matrix in the result becomes a column of lists.
+    Lists arrive as arrays with NaN for null, and a matrix of closes in the result becomes packed curves.
     """
     fields = histories.drop("ticker").columns
 
     def expand_part(part: pa.RecordBatch) -> pa.RecordBatch:
         found = [expand(*row) for row in zip(*(part[name].to_numpy(zero_copy_only=False) for name in fields))]
         source = np.repeat(np.arange(len(found)), [len(next(iter(columns.values()))) for columns in found])
-        stacked = {name: to_column(np.concatenate([columns[name] for columns in found])) for name in found[0]}
-        return pa.record_batch({"ticker": part["ticker"].take(source), **stacked})
+        stacked = {name: np.concatenate([columns[name] for columns in found]) for name in found[0]}
+        packed = {name: pack_curves(values) for name, values in stacked.items() if values.ndim > 1}
+        return pa.record_batch({"ticker": part["ticker"].take(source), **stacked, **packed})
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,14 +154,18 @@ def _versions_in_force(feed: DataFrame, days: list[date], window: int) -> DataFr
     )
 
 
-def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) -> DataFrame:
-    """Every ticker's curve on each of ``days``, as ``space``, from the rows received before that day began.
+def curves_known_on(feed: DataFrame, asked: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Every ticker's curve on each day in the ``space`` of ``asked``, from the rows received before that day began.
 
-    The feed is reduced once, not once per day.
+    ``is_asked`` marks the tickers that ``asked`` names for the day. The feed is reduced once, not once per day. A
+    history makes as many curves as there are days, so it is joined before it is expanded, and the curves are packed.
     """
+    days = asked.agg(F.collect_set("space")).first()[0]
     calendar = np.array(days, dtype="datetime64[D]")
 
-    def daily_curves(starts: np.ndarray, ends: np.ndarray, closes: np.ndarray) -> dict[str, np.ndarray]:
+    def daily_curves(
+        starts: np.ndarray, ends: np.ndarray, closes: np.ndarray, asked_on: np.ndarray
+    ) -> dict[str, np.ndarray]:
         in_force = (starts <= calendar[:, None]) & (calendar[:, None] < ends)
         recency = np.cumsum(in_force, axis=1)
         long_enough = recency[:, -1] > window
@@ -168,11 +173,16 @@ def curves_known_on(feed: DataFrame, days: list[date], window: int = WINDOW) ->
         windows = closes[np.nonzero((in_force & (recency <= window + 1))[long_enough])[1]]
         positions = np.arange(0, len(windows), window + 1)
         whole = np.isin(positions, curve_positions(windows, window))
-        ratios, means = curves_at(windows, positions[whole], window)
-        return {"space": calendar[long_enough][whole], "ratios": ratios, "mean_close": means}
-
-    histories = _versions_in_force(feed, days, window)
-    return _expand_histories(histories, daily_curves, "space date, ratios array<double>, mean_close double")
+        _, means = curves_at(windows, positions[whole], window)
+        spaces, spans = calendar[long_enough][whole], windows.reshape(-1, window + 1)[whole]
+        return {"space": spaces, "ratios": spans, "mean_close": means, "is_asked": np.isin(spaces, asked_on)}
+
+    histories = (
+        _versions_in_force(feed, days, window)
+        .join(asked.groupBy("ticker").agg(F.collect_set("space").alias("asked_on")), "ticker", "left")
+        .withColumn("asked_on", F.coalesce("asked_on", F.array().cast("array<date>")))
+    )
+    return _expand_histories(histories, daily_curves, "space date, ratios binary, mean_close double, is_asked boolean")
 
 
 def answers_as_of(requests: DataFrame, feed: DataFrame, settings: RecommendSettings = RecommendSettings()) -> DataFrame:
@@ -182,8 +192,7 @@ def answers_as_of(requests: DataFrame, feed: DataFrame, settings: RecommendSetti
         .groupBy(F.to_date("requested_at").alias("space"), F.col("q").alias("ticker"))
         .agg(F.count_distinct("request_id").alias("n_requests"))
     )
-    days = asked.agg(F.collect_set("space")).first()[0]
-    pool = search_pool(curves_known_on(feed, days, settings.window), settings.shortlist, asked.drop("n_requests"))
+    pool = search_pool(curves_known_on(feed, asked, settings.window), settings.shortlist, F.col("is_asked"))
     return (
         peer_lists(pool, settings.limit)
         .join(asked.withColumnRenamed("ticker", "target"), ["space", "target"])

@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from curvecast.kernels.cells import cells_in_reach, home_cells, lay_out, sketch
-from curvecast.kernels.distances import RESOLUTION, close_pairs, kth_distance_bound
+from curvecast.kernels.distances import RESOLUTION, best_pairs, close_pairs, kth_distance_bound
 from curvecast.kernels.fits import isotonic
+from curvecast.kernels.packed_curves import curve_matrix, pack_curves
 from curvecast.kernels.trees import Histogram, Sample, grow_tree
 from tests import naive
 
@@ -77,3 +78,23 @@ def test_isotonic_fit_equals_its_closed_form(points):
         for i in range(len(knots))
     ]
     assert values == pytest.approx(expected, abs=1e-9)
+
+
+quoted_prices = st.integers(-(10**7), 10**7).map(lambda cents: cents / 100)
+close_shapes = st.tuples(st.integers(2, 6), st.integers(2, 20))
+
+
+@repeatable
+@given(arrays(float, close_shapes, elements=quoted_prices) | arrays(float, close_shapes, elements=st.floats()))
+def test_packing_changes_no_curve(closes):
+    with np.errstate(all="ignore"):
+        expected = closes[:, :-1] / closes[:, -1:] - 1
+    assert np.array_equal(curve_matrix(pack_curves(closes)), expected, equal_nan=True)
+    assert np.array_equal(curve_matrix(pack_curves(closes)[1:]), expected[1:], equal_nan=True)
+    assert len(pack_curves(closes[:0])) == 0
+
+
+def test_trimming_pairs_keeps_all_that_tie_when_rounded():
+    distances = [0.5, 0.100004, 0.3, 0.0, 0.099996, 0.2, 0.4]
+    blocks = [(np.array([0]), np.array([number]), np.array([distance])) for number, distance in enumerate(distances)]
+    assert best_pairs(blocks, np.array([2]))[1].tolist() == [1, 3, 4]

@@ -3,6 +3,8 @@
 import itertools
 import re
 from dataclasses import replace
+from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -21,12 +23,13 @@ from curvecast.operators.peers import (
     search_pool,
 )
 from curvecast.operators.recommend import answer_table, recommend_from_report, recommend_many
-from curvecast.operators.replay import best_past_matches, daily_recommendations
+from curvecast.operators.replay import best_past_matches, curves_known_on, daily_recommendations
+from curvecast.operators.skew import apply_to_tiles
 from curvecast.operators.watchlist import curves_per_window, screened_questions
 from curvecast.sources.tables import table
 from tests import naive
 from tests.compare import assert_same_rows, column, grouped, rows_of
-from tests.market import TARGET, bars, curve_frame, frame, random_curves, walk
+from tests.market import LAST_DAY, TARGET, bars, curve_frame, frame, random_curves, walk
 
 SMALL_CELLS = SearchSettings(min_cell=16, max_cell=16)
 OVERSIZED_CELLS = SearchSettings(min_cell=16, max_cell=16, max_sample=60, tile_rows=40)
@@ -69,6 +72,39 @@ def test_search_is_exact(spark, curves, settings):
     assert all(row["price_gap"] == abs(means[row["target"]] - means[row["ticker"]]) for row in rows_of(found))
 
 
+@pytest.mark.parametrize("curves", [random_curves(1500), share_classes(400, 0.005)], ids=["no crowd", "ties"])
+def test_a_target_is_sent_to_a_few_regions_however_many_cells_it_visits(spark, monkeypatch, curves):
+    tiled = Mock(wraps=apply_to_tiles)
+    monkeypatch.setattr("curvecast.operators.peers.apply_to_tiles", tiled)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    found = shortlists(nearest_peers(search_pool(curve_frame(spark, curves)), SMALL_CELLS))
+    assert tiled.call_args.args[0].count() <= 8 * len(curves) and len(found) == len(curves)
+    assert all(found[target] == naive.closest(curves, target, 6) for target in list(curves)[::7])
+
+
+def test_a_small_share_of_equal_curves_costs_no_further_shuffle_of_the_pool(spark, monkeypatch):
+    monkeypatch.setattr("curvecast.operators.peers._search_once_per_curve", Mock(side_effect=AssertionError))
+    curves = random_curves(900) | flat_curves(70)
+    found = shortlists(nearest_peers(search_pool(curve_frame(spark, curves)), SMALL_CELLS))
+    assert len(found) == len(curves)
+    assert all(found[target] == naive.closest(curves, target, 6) for target in list(curves)[::5])
+
+
+@pytest.mark.parametrize("halted", [0, 60])
+def test_daily_curves_take_few_bytes_and_have_the_same_peers(spark, halted):
+    closes = {f"T{i}": walk(i, 91) for i in range(100)} | {f"H{i}": [5.0 + i] * 91 for i in range(halted)}
+    closes["THIRDS"] = [close / 3 for close in closes["T0"]]
+    days = [LAST_DAY + timedelta(1), LAST_DAY + timedelta(2)]
+    asked = spark.createDataFrame([(days[0], t) for t in closes] + [(days[1], "?")], "space date, ticker string")
+    daily = curves_known_on(frame(spark, "price_bars", bars(closes)), asked)
+    pool = search_pool(daily, targets=daily["is_asked"])
+    ratios = pool.toArrow()["ratios"]
+    assert len(ratios) == 2 * len(closes) and ratios.nbytes < 2 * 90 * len(ratios)
+    curves = {ticker: np.array(prices[:90]) / prices[90] - 1 for ticker, prices in closes.items()}
+    expected = {target: naive.closest(curves, target, 6) for target in curves}
+    assert shortlists(nearest_peers(pool, SMALL_CELLS)) == expected
+
+
 def test_doubling_a_crowd_doubles_the_work(spark):
     cells = SearchSettings(min_cell=64, max_cell=64)
     once, twice = (comparisons(search_pool(curve_frame(spark, share_classes(n))), cells) for n in (5000, 10_000))
