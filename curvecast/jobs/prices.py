@@ -108,7 +108,7 @@ class PriceTable:
     _COLUMNS = (*BAR_KEY, "open_price", "close_price")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _feed_over_files)
+        self._table = Table(spark, path, _feed_over_files, keys=BAR_KEY)
 
     def exists(self) -> bool:
         return self._table.exists()

@@ -8,6 +8,7 @@ for clean-up. An output has one writer at a time.
 
 import bisect
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -27,6 +28,9 @@ PARTS_PER_MERGE = 8
 KEYS_PER_BUCKET = 256
 MOST_BUCKETS = 2**20
 
+# The stored bytes that one task combines. In its hash table, narrow rows take some twenty times as much.
+BYTES_PER_COMBINE = 8 * 2**20
+
 # The column that marks a row as the deletion of its key.
 _DELETED = "_deleted"
 
@@ -111,6 +115,8 @@ class Table(Output):
     key, for example by keeping the newest or by summing; it must be associative. With ``bucket_by``, every part
     is divided by a hash of that column into as many buckets as its size asks for. Reading a few values opens only
     their buckets, so its cost follows the number of those values and not the size of the table.
+
+    Given the ``keys`` that ``combine`` groups by, a task's share of the work does not grow with the table.
     """
 
     def __init__(
@@ -119,9 +125,10 @@ class Table(Output):
         path: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         bucket_by: str | None = None,
+        keys: Sequence[str] = (),
     ):
         super().__init__(spark, path)
-        self._combine = combine
+        self._combine, self._keys = combine, keys
         self._bucket_by = self._manifest.get("bucket_by", bucket_by)
 
     @property
@@ -170,9 +177,18 @@ class Table(Output):
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if self._combine and len(folders) > 1:
-            rows = self._combine(rows)
+            rows = self._combine(self._dealt_by_key(rows, folders) if self._keys and only is None else rows)
         return rows.select(*schema.names)
 
+    def _dealt_by_key(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        """The rows in shares of ``BYTES_PER_COMBINE``, unless a share per core is as small.
+
+        A part holds each key once, so combining before the shuffle would keep a whole input split in memory for
+        nothing, and no key can crowd a task.
+        """
+        tasks = math.ceil(sum(Location(self.spark, folder).size() for folder in folders) / BYTES_PER_COMBINE)
+        return rows.repartition(tasks, *self._keys) if tasks > self.spark.sparkContext.defaultParallelism else rows
+
     def _write(self, rows: DataFrame, kept: list[dict], generation: int = 0, **notes) -> DataFrame:
         part = self._new_part(generation)
         if self._bucket_by:
@@ -209,7 +225,7 @@ class KeyedTable:
     """A table with one row per key, in which the last write of a key wins."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_by: str | None = None):
-        self._parts = Table(spark, path, lambda rows: latest(rows, keys, "_version"), bucket_by)
+        self._parts = Table(spark, path, lambda rows: latest(rows, keys, "_version"), bucket_by, keys)
 
     @property
     def version(self) -> int:

@@ -23,7 +23,7 @@ class TakenBars:
     """The ``bar_id`` of every row taken so far, as 64-bit words."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _united)
+        self._table = Table(spark, path, _united, keys=["word_no"])
 
     @contextmanager
     def take(self, feed: DataFrame) -> Iterator[DataFrame]:

@@ -26,7 +26,7 @@ class CurrentBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = Table(spark, f"{folder}/bars", current_bars)
+        self.output = Table(spark, f"{folder}/bars", current_bars, keys=BAR_KEY)
 
     def apply(self, batch: DataFrame) -> None:
         self.output.add(current_bars(batch.select(*BAR_KEY, "bar_id", "open_price", "close_price", "volume")))

@@ -22,7 +22,7 @@ class IndexUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = Table(spark, f"{folder}/index", _newest_and_count)
+        self.output = Table(spark, f"{folder}/index", _newest_and_count, keys=DOCUMENT_KEY)
         self._applied = Journal(spark, f"{folder}/writes", "write_id")
 
     def apply(self, batch: DataFrame) -> None:
@@ -43,8 +43,8 @@ class ForecastErrors(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = KeyedTable(spark, f"{folder}/errors", ["index_name", "ticker"])
-        self._documents = Table(spark, f"{folder}/documents", current_documents, bucket_by="doc_type")
-        self._bars = Table(spark, f"{folder}/bars", current_bars, bucket_by="ticker")
+        self._documents = Table(spark, f"{folder}/documents", current_documents, "doc_type", DOCUMENT_KEY)
+        self._bars = Table(spark, f"{folder}/bars", current_bars, "ticker", BAR_KEY)
 
     @staticmethod
     def interleave(writes: DataFrame, feed: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class RequestCounts(LookupJob):
 
     def __init__(self, spark: SparkSession, folder: str, listed: DataFrame):
         super().__init__(spark, folder)
-        self.output = Table(spark, f"{folder}/counts", _add_up)
+        self.output = Table(spark, f"{folder}/counts", _add_up, keys=HOUR_KEY)
         self._counted = Journal(spark, f"{folder}/counted", "request_id")
         self._listed = listed
 

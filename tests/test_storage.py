@@ -4,9 +4,11 @@ import json
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from curvecast.jobs.index import write_bulk_files
+from curvecast.jobs.prices import PriceTable
 from curvecast.operators.versions import current_documents
 from curvecast.session import scratch_folder, shared_folder
 from curvecast.sinks import tables
@@ -47,6 +49,26 @@ def test_a_second_writer_is_refused_and_an_unwritten_table_says_so(spark, tmp_pa
         second.replace(pairs(spark, a=2))
 
 
+def test_a_larger_price_table_is_combined_by_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "BYTES_PER_COMBINE", 20_000, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    def largest_task(count: int) -> int:
+        bars = spark.range(count).selectExpr(
+            "string(id) AS ticker", "date'2025-01-02' AS trade_date", "id AS bar_id", "1D open_price", "2D close_price"
+        )
+        prices = PriceTable(spark, f"{tmp_path}/{count}")
+        prices.start_from(bars)
+        prices.merge(bars.where("bar_id % 2 = 0"))
+        rows = rows_of(prices.read().selectExpr("origin", "spark_partition_id() AS task"))
+        assert sorted(column(rows, "origin")) == ["file"] * (count // 2) + ["replaced"] * (count // 2)
+        prices.read().explain()
+        assert "Aggregate" not in capsys.readouterr().out.partition("Exchange")[2]
+        return np.bincount(column(rows, "task")).max()
+
+    assert largest_task(40_000) < 1.5 * largest_task(10_000)
+
+
 def test_upserts_and_deletions_survive_merging_and_nothing_is_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
     keyed = KeyedTable(spark, str(tmp_path), ["k"])
