@@ -1,7 +1,7 @@
 """Tree models for every ticker, as data.
 
 A ticker's training set is tiny and there are very many of them, so the work is spread across tickers: each
-task grows the trees of a whole Arrow batch of them together. Trees come back as structs of ``cuts`` and
+task grows the trees of a fixed number of them at a time. Trees come back as structs of ``cuts`` and
 ``leaf_values`` that Spark can store and apply by itself.
 """
 
@@ -22,6 +22,9 @@ from curvecast.settings import TreeSettings
 
 _TREES_TYPE = "array<struct<cuts: array<double>, leaf_values: array<double>>>"
 
+# Growing takes some 30 KB per ticker, many times the size of its examples, so an Arrow batch is taken in portions.
+_TICKERS = 1024
+
 # Trees on two features need a histogram per leaf, so fewer tickers are grown at a time.
 _JOINT_TICKERS = 512
 
@@ -60,11 +63,15 @@ def _by_resample(draws: pa.Array, resamples: int, examples: int) -> np.ndarray:
 def _grown(grow: Callable[[Sample, list[Sample]], list[Steps]], resamples: int = 0, seed: int = 0) -> Column:
     """The trees that ``grow`` makes of each row's training examples and of resamples of them; null without any."""
 
-    def grow_all(features: pa.Array, labels: pa.Array, draws: pa.Array) -> pa.Array:
+    def grow_some(features: pa.Array, labels: pa.Array, draws: pa.Array) -> pa.Array:
         sample = Sample.of_examples(to_matrix(features), to_matrix(labels))
         resampled = [_resample(sample, drawn) for drawn in _by_resample(draws, resamples, sample.x.shape[1])]
         return _as_arrow(grow(sample, resampled))
 
+    def grow_all(*columns: pa.Array) -> pa.Array:
+        firsts = range(0, len(columns[0]), _TICKERS)
+        return pa.concat_arrays([grow_some(*(column.slice(first, _TICKERS) for column in columns)) for first in firsts])
+
     @F.arrow_udf(_TREES_TYPE)
     def grow_batch(features: pa.Array, labels: pa.Array, draws: pa.Array) -> pa.Array:
         return skipping_nulls(grow_all, features, labels, draws)

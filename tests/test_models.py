@@ -5,12 +5,14 @@ import statistics
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from curvecast.operators.pooled import fit_pooled
+from curvecast.operators.trees import grow_tree_models, tree_models
 from curvecast.plans.sql import statement
-from curvecast.settings import MODEL_NAMES
+from curvecast.settings import MODEL_NAMES, TreeSettings
 from tests import naive
 from tests.compare import column, grouped, rows_of, sql_rows
 
@@ -326,3 +328,21 @@ def test_daily_error_quantiles_are_within_a_point_of_rank(run, data_dir):
         off = column(by_day[row["trade_date"]], "error") - row[f"p{percent}"]
         assert abs(off).min() < 1e-9
         assert 100 * np.mean(off < -1e-9) <= percent + 1 and 100 * np.mean(off <= 1e-9) >= percent - 1
+
+
+def test_a_large_batch_is_grown_in_portions_with_the_same_trees(spark, configured, monkeypatch):
+    x, y = np.random.default_rng(0).normal(30, 2, (2, 2500, 12))
+    rows = pa.table({"ticker": [f"T{i}" for i in range(len(x))], "train_x": [None, *x[1:]], "train_y": list(y)})
+    training = spark.createDataFrame(rows).coalesce(1)
+
+    def grow_few(sample, resamples, settings):
+        if len(sample.x) > 1024:
+            raise MemoryError(f"{len(sample.x)} tickers at once")
+        return grow_tree_models(sample, resamples, settings)
+
+    def models(batch_rows: int) -> list[dict]:
+        configured({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+        return rows_of(training.select("ticker", tree_models(TreeSettings()).alias("trees")))
+
+    monkeypatch.setattr("curvecast.operators.trees.grow_tree_models", grow_few)
+    assert models(10_000) == models(300)
