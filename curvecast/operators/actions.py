@@ -142,16 +142,24 @@ def reconcile_splits(feed: DataFrame, notices: DataFrame) -> DataFrame:
         .when(~within(move, JUMP_LIMITS), "wrong_ratio")
         .otherwise("no_jump")
     )
+    before = {
+        "previous_date": F.last("trade_date", ignorenulls=True).over(_earlier()),
+        "move": F.col("close_price") / F.last("close_price", ignorenulls=True).over(_earlier()),
+        "follows_bar": F.last("is_bar").over(_earlier()),
+    }
+    is_quiet = F.col("is_bar") & F.col("follows_bar") & within(move, JUMP_LIMITS)
+    # The history is sorted once and its quiet bars are dropped. A bar and its splits share their previous bar.
     return (
         _timeline(bars, current_actions(notices.where("kind = 'split'")))
-        .withColumn("trade_date", _next_bar_date())
-        .groupBy(*BAR_KEY)
+        .withColumns(before)
+        .where(F.col("previous_date").isNotNull() & ~is_quiet)
+        .groupBy("ticker", "previous_date")
         .agg(
-            F.max("close_price").alias("close"),
+            F.max("trade_date").alias("trade_date"),
+            F.max("move").alias("move"),
             F.count(_split_multiplier()).cast("int").alias("n_splits"),
             F.coalesce(F.product(_split_multiplier()), F.lit(1.0)).alias("expected_move"),
         )
-        .withColumn("move", F.col("close") / F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date")))
         .where(move.isNotNull() & ~(is_unannounced & within(move, JUMP_LIMITS)))
         .select(*BAR_KEY, "n_splits", move, expected, finding.alias("finding"))
     )

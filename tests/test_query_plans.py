@@ -55,3 +55,9 @@ def test_trees_are_grown_once(plan, name):
 def test_the_peer_search_joins_on_keys_only(plan):
     steps = plan("recommend_all_approx")
     assert "FlatMapCoGroupsInArrow" in steps and not re.search("NestedLoop|Cartesian|SinglePartition", steps)
+
+
+def test_reconciling_splits_sorts_the_history_once_and_groups_only_its_events(plan):
+    steps = plan("reconcile_splits_with_feed")
+    last_stage = re.findall(r"- (HashAggregate|Filter|Window|Sort)\b", steps[: steps.index("Exchange")])
+    assert last_stage == ["Filter", "HashAggregate", "HashAggregate", "Filter", "Window", "Sort"]
